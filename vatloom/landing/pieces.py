@@ -1,0 +1,156 @@
+"""Cutting text files into pieces of whole records, in parallel.
+
+Whether a separator ends a record depends on all the quotes and brackets before it, which is why
+Spark reads multi-line CSV and JSON with one task per file. Here each block of a large file is first
+summarised for both cases: starting inside a quoted value and outside one. Those few values per block
+settle the true case at every block's start, after which each block finds its first record by itself.
+"""
+
+import re
+from dataclasses import dataclass
+from types import SimpleNamespace
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
+
+from vatloom.landing.folder import LandingFolder, for_each
+from vatloom.sources.schemas import LONG
+from vatloom.sources.scratch import materialize, materialize_with
+
+PIECE_BYTES = 16 << 20
+_FILES_PER_TASK = 500
+_SEARCH_BYTES = 1 << 16
+
+
+@dataclass(frozen=True)
+class Syntax:
+    """What separates a format's records. `quoted` matches a quoted value, closed or not."""
+
+    separator: bytes
+    quoted: bytes
+    opening: bytes = b""
+    closing: bytes = b""
+    record_depth: int = 0
+
+
+def cut_into_pieces(
+    folder: LandingFolder, files: DataFrame, syntax: Syntax, piece_bytes: int
+) -> DataFrame:
+    """One row (file_name, piece_no, start, end, is_last) per piece, spread over tasks.
+
+    `files` has `file_name` and `size_bytes`. Every piece but a file's last ends with the separator.
+    """
+    files, seen = materialize_with(
+        files,
+        count=F.count("*"),
+        bytes=F.zeroifnull(F.sum("size_bytes")),
+        largest=F.zeroifnull(F.max("size_bytes")),
+    )
+    tasks = max(
+        min(files.sparkSession.sparkContext.defaultParallelism, seen["count"]),
+        seen["bytes"] // PIECE_BYTES + seen["count"] // _FILES_PER_TASK + 1,
+    )
+    starts = files.selectExpr("file_name", "size_bytes", "0L AS start")
+    if seen["largest"] <= piece_bytes:
+        whole = ("file_name", "0 AS piece_no", "start", "size_bytes AS end", "true AS is_last")
+        return starts.selectExpr(*whole).repartition(tasks)
+
+    blocks = files.filter(f"size_bytes > {piece_bytes}").selectExpr(
+        "*", f"explode(sequence(0L, size_bytes - 1, {piece_bytes})) AS offset"
+    )
+    later_starts = _record_starts(_Blocks(folder, syntax, piece_bytes), blocks, tasks)
+    in_order = Window.partitionBy("file_name").orderBy("start")
+    pieces = starts.unionByName(later_starts).select(
+        "file_name",
+        (F.row_number().over(in_order) - 1).alias("piece_no"),
+        "start",
+        F.coalesce(F.lead("start").over(in_order), "size_bytes").alias("end"),
+        F.lead("start").over(in_order).isNull().alias("is_last"),
+    )
+    return materialize(pieces).repartition(tasks)
+
+
+def read_piece(folder: LandingFolder, piece: SimpleNamespace, errors: str = "strict") -> str:
+    with folder.open(piece.file_name) as source:
+        content = source.read_at(piece.end - piece.start, piece.start)
+    return content.decode("utf-8" if piece.start else "utf-8-sig", errors)
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Reads blocks. Each begins and ends just after a separator, so never within an escape."""
+
+    folder: LandingFolder
+    syntax: Syntax
+    block_bytes: int
+
+    def summarise(self, block: SimpleNamespace) -> dict[str, list]:
+        """Whether the block ends quoted and how it changes the depth, starting unquoted or quoted."""
+        content, syntax = self._read(block), self.syntax
+        bare = [re.sub(syntax.quoted, b"_", opened + content) for opened in (b"", b'"')]
+        return {
+            "ends_quoted": [text.endswith(b"_") for text in bare],
+            "deepens": [
+                sum(map(text.count, syntax.opening)) - sum(map(text.count, syntax.closing))
+                for text in bare
+            ],
+        }
+
+    def first_record(self, block: SimpleNamespace) -> dict[str, int | None]:
+        """Where in the file the first record starts whose separator lies in the block."""
+        syntax, depth = self.syntax, block.depth
+        opened = b'"' if block.quoted else b""
+        marks = re.escape(syntax.separator + syntax.opening + syntax.closing)
+        for token in re.finditer(b"%b|[%b]" % (syntax.quoted, marks), opened + self._read(block)):
+            if token[0] == syntax.separator and depth == syntax.record_depth:
+                with self.folder.open(block.file_name) as source:
+                    return {"start": self._edge(source, block.offset) + token.end() - len(opened)}
+            depth += (token[0] in syntax.opening) - (token[0] in syntax.closing)
+        return {"start": None}
+
+    def _read(self, block: SimpleNamespace) -> bytes:
+        with self.folder.open(block.file_name) as source:
+            start = self._edge(source, block.offset)
+            return source.read_at(self._edge(source, block.offset + self.block_bytes) - start, start)
+
+    def _edge(self, source: pa.NativeFile, offset: int) -> int:
+        if offset == 0:
+            return 0
+        for position in range(offset, source.size(), _SEARCH_BYTES):
+            found = source.read_at(_SEARCH_BYTES, position).find(self.syntax.separator)
+            if found >= 0:
+                return position + found + 1
+        return source.size()
+
+
+def _record_starts(reader: _Blocks, blocks: DataFrame, tasks: int) -> DataFrame:
+    summaries = for_each(
+        blocks.repartition(tasks),
+        reader.summarise,
+        ends_quoted=ArrayType(BooleanType()),
+        deepens=ArrayType(LONG),
+    )
+    located = for_each(_with_states(summaries).repartition(tasks), reader.first_record, start=LONG)
+    return located.filter("start < size_bytes").select("file_name", "size_bytes", "start")
+
+
+def _with_states(summaries: DataFrame) -> DataFrame:
+    """Add `quoted` and `depth`, the true state at its start, to every block after a file's first.
+
+    A block either keeps the quoting state, flips it, or ends the same way from both starts. So the
+    state is the parity of the blocks that end quoted from an unquoted start, counted from the last
+    block of the third kind.
+    """
+    before = (
+        Window.partitionBy("file_name").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        summaries.withColumn("flips", F.expr("count_if(ends_quoted[0])").over(before))
+        .withColumn("void", F.expr("max(if(ends_quoted[0] = ends_quoted[1], flips, 0))").over(before))
+        .withColumn("quoted", F.expr("(flips - zeroifnull(void)) % 2 = 1"))
+        .withColumn("depth", F.expr("sum(deepens[int(quoted)])").over(before))
+        .filter("offset > 0")
+        .select("file_name", "size_bytes", "offset", "quoted", "depth")
+    )
