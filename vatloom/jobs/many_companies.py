@@ -5,7 +5,7 @@ companies cost one Spark plan instead of a thousand, and one large company uses
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -21,10 +21,10 @@ from vatloom.plans.parties import company_records
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, MasterData, vat_table
 from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.publish import put_in_place
-from vatloom.sources.schemas import HEADER, LINES, PARTIES, VAT_CODES, Table
+from vatloom.sources.schemas import HEADER, LINES, PARTIES, TEXT, VAT_CODES, Table, struct
 from vatloom.sources.scratch import scratch_path
 from vatloom.sources.stored import empty_table
-from vatloom.sources.tables import InputError, read_checked
+from vatloom.sources.tables import InputError, check, scan
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +53,22 @@ def export_companies(
     A company with an absent or misshapen input, or without exactly one header row, is reported and
     skipped.
     """
-    folders = _Folders(spark, layout, work_date, list(dict.fromkeys(folder_names)))
-    inputs = folders.read_usable()
-    for name, reason in folders.failed.items():
+
+    def read(table: Table, names: Sequence[str]) -> DataFrame:
+        paths = {name: layout.input_path(name, work_date, table) for name in names}
+        return _with_folder_name(scan(spark, table, *paths.values()), paths)
+
+    names = list(dict.fromkeys(folder_names))
+    failed = _for_each(names, lambda name: _input_fault(spark, layout, name, work_date))
+    if readable := [name for name in names if name not in failed]:
+        failed |= _header_faults(read(HEADER, readable), readable)
+    for name, reason in failed.items():
         log.error("%s is skipped: %s", name, reason)
-    if not folders.names:
-        return Exports({}, folders.failed)
+    usable = [name for name in names if name not in failed]
+    if not usable:
+        return Exports({}, failed)
 
-    lines, parties, vat_codes, header = inputs
+    lines, parties, vat_codes, header = (read(table, usable) for table in _INPUTS)
     master = MasterData(parties, vat_codes, FewRows(company_records(parties, header, _BY), _BY))
     staged = scratch_path(spark, "companies")
     vat_table(lines, master, accounts).write.partitionBy(*_BY).parquet(staged)
@@ -73,66 +81,39 @@ def export_companies(
         put_in_place(spark, rows, path, VAT_TABLE_SCHEMA)
         return path
 
-    with ThreadPoolExecutor() as pool:
-        return Exports(dict(zip(folders.names, pool.map(publish, folders.names))), folders.failed)
+    return Exports(_for_each(usable, publish), failed)
 
 
 def read_exports(spark: SparkSession, published: Mapping[str, str]) -> DataFrame:
     """Published VAT tables as one, with `folder_name` in front."""
+    if not published:
+        return empty_table(spark, struct(*struct(folder_name=TEXT), *VAT_TABLE_SCHEMA))
     tables = spark.read.schema(VAT_TABLE_SCHEMA).parquet(*published.values())
     return _with_folder_name(tables, published)
 
 
-class _Folders:
-    """The companies still taking part in a run, and the reasons for those that dropped out."""
-
-    def __init__(self, spark: SparkSession, layout: Layout, work_date: date, names: list[str]):
-        self._spark, self._layout, self._work_date = spark, layout, work_date
-        self.names = names
-        self.failed: dict[str, str] = {}
-
-    def read_usable(self) -> list[DataFrame]:
-        """The four inputs of all usable companies. Folders are checked singly only after a fault."""
-        try:
-            inputs = self._read_all()
-        except InputError:
-            with ThreadPoolExecutor() as pool:
-                self._drop(dict(zip(self.names, pool.map(self._fault, self.names))))
-            inputs = self._read_all()
-        if not inputs:
-            return []
-        # One row per company that was asked for.
-        header_rows = dict(inputs[_INPUTS.index(HEADER)].groupBy(*_BY).count().collect())
-        self._drop(
-            {
-                name: f"company_header must have exactly one row, but has {header_rows.get(name, 0)}"
-                for name in self.names
-                if header_rows.get(name) != 1
-            }
-        )
-        return [rows.filter(F.col("folder_name").isin(self.names)) for rows in inputs]
-
-    def _read_all(self) -> list[DataFrame]:
-        return [self._read(table) for table in _INPUTS] if self.names else []
-
-    def _read(self, table: Table) -> DataFrame:
-        paths = {name: self._path(name, table) for name in self.names}
-        return _with_folder_name(read_checked(self._spark, table, *paths.values()), paths)
-
-    def _fault(self, name: str) -> str | None:
-        try:
-            for table in _INPUTS:
-                read_checked(self._spark, table, self._path(name, table))
-        except InputError as error:
-            return str(error)
-        return None
-
-    def _drop(self, reasons: Mapping[str, str | None]) -> None:
-        self.failed.update({name: reason for name, reason in reasons.items() if reason})
-        self.names = [name for name in self.names if name not in self.failed]
-
-    def _path(self, name: str, table: Table) -> str:
-        return self._layout.input_path(name, self._work_date, table)
+def _for_each(names: Sequence[str], work: Callable[[str], str | None]) -> dict[str, str]:
+    """Do a little file-system work for all companies side by side; keeps the answers given."""
+    with ThreadPoolExecutor() as pool:
+        return {name: answer for name, answer in zip(names, pool.map(work, names)) if answer}
+
+
+def _input_fault(spark: SparkSession, layout: Layout, name: str, work_date: date) -> str | None:
+    try:
+        for table in _INPUTS:
+            check(spark, table, layout.input_path(name, work_date, table))
+    except InputError as error:
+        return str(error)
+    return None
+
+
+def _header_faults(headers: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    rows = dict.fromkeys(names, 0) | dict(headers.groupBy(*_BY).count().collect())
+    return {
+        name: f"company_header must have exactly one row, but has {count}"
+        for name, count in rows.items()
+        if count != 1
+    }
 
 
 def _with_folder_name(scanned: DataFrame, paths: Mapping[str, str]) -> DataFrame:

@@ -4,3 +4,10 @@ Every file has its own columns and gets its own output, which Spark's readers an
 do with a job per file. Here all files of a folder go through the same few stages together, and a
 large file is cut into pieces so that it too is shared among tasks.
 """
+
+from pyspark import cloudpickle
+
+import vatloom
+
+# Only this package runs Python in tasks. The code travels with them, so executors need no install.
+cloudpickle.register_pickle_by_value(vatloom)

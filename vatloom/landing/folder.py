@@ -3,7 +3,6 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from types import SimpleNamespace
 from typing import Any
 
@@ -26,18 +25,19 @@ _LISTED_PER_BATCH = 10_000
 class LandingFolder:
     """A folder on a shared mount or any store that `pyarrow.fs` knows."""
 
-    uri: str
+    store: fs.FileSystem
+    root: str
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "LandingFolder":
-        return cls(re.sub("^s3[an]:", "s3:", HadoopPath(spark, folder).uri()))
+        uri = re.sub("^s3[an]:", "s3:", HadoopPath(spark, folder).uri())
+        return cls(*fs.FileSystem.from_uri(uri))
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """All direct entries. Unlike Spark's own listing, this has empty and hidden files too."""
 
         def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, root = _connect(self.uri)
-            found = store.get_file_info(fs.FileSelector(root))
+            found = self.store.get_file_info(fs.FileSelector(self.root))
             columns = {
                 "entry_name": pa.array([entry.base_name for entry in found], pa.string()),
                 "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
@@ -56,16 +56,12 @@ class LandingFolder:
 
     def with_sizes(self, names: DataFrame) -> DataFrame:
         """Add `size_bytes` to each `file_name`; 0 if there is no such file."""
-
-        def size(file: SimpleNamespace) -> dict[str, int]:
-            store, root = _connect(self.uri)
-            return {"size_bytes": store.get_file_info(f"{root}/{file.file_name}").size or 0}
-
-        return for_each(names, size, size_bytes=LONG)
+        return for_each(
+            names, lambda file: {"size_bytes": self._info(file.file_name).size or 0}, size_bytes=LONG
+        )
 
     def open(self, name: str) -> pa.NativeFile:
-        store, root = _connect(self.uri)
-        return store.open_input_file(f"{root}/{name}")
+        return self.store.open_input_file(f"{self.root}/{name}")
 
     def write_part(self, part: "OutputPart", content: bytes, no_rows: bytes) -> None:
         """Put one part of an output in place.
@@ -73,14 +69,28 @@ class LandingFolder:
         The last part also overwrites with `no_rows` the parts that only an earlier, longer version
         of the input had.
         """
-        store, root = _connect(self.uri)
-        store.create_dir(f"{root}/{part.output_name}")
-        _replace(store, f"{root}/{part.path(part.number)}", content)
+        self.store.create_dir(f"{self.root}/{part.output_name}")
+        self._replace(part.path(part.number), content)
         surplus = part.number + 1
-        while part.is_last and store.get_file_info(f"{root}/{part.path(surplus)}").is_file:
-            _replace(store, f"{root}/{part.path(surplus)}", no_rows)
+        while part.is_last and self._info(part.path(surplus)).is_file:
+            self._replace(part.path(surplus), no_rows)
             surplus += 1
 
+    def _info(self, name: str) -> fs.FileInfo:
+        return self.store.get_file_info(f"{self.root}/{name}")
+
+    def _replace(self, name: str, content: bytes) -> None:
+        """Write under a hidden name and rename, so that no reader ever sees half a file.
+
+        The hidden name depends only on the task attempt: two attempts at once don't share it, and a
+        rerun takes over what a stopped run left.
+        """
+        folder, _, base = f"{self.root}/{name}".rpartition("/")
+        hidden = f"{folder}/.{base}.attempt-{TaskContext.get().attemptNumber()}"
+        with self.store.open_output_stream(hidden, compression=None) as target:
+            target.write(content)
+        self.store.move(hidden, f"{folder}/{base}")
+
 
 @dataclass(frozen=True)
 class OutputPart:
@@ -118,21 +128,3 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     entries = LandingFolder.at(spark, folder).entries(spark)
     numbered = OrderedRows.of(entries, ["folded", "entry_name"]).running_sums(entry_no=F.lit(1))
     return numbered.rows.select("entry_name", "entry_no", "is_folder", "size_bytes")
-
-
-@cache
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
-
-
-def _replace(store: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write under a hidden name and rename, so that no reader ever sees half a file.
-
-    The name depends only on the task attempt: two attempts at once don't share it, and a rerun
-    takes over what a stopped run left.
-    """
-    folder, _, name = path.rpartition("/")
-    hidden = f"{folder}/.{name}.attempt-{TaskContext.get().attemptNumber()}"
-    with store.open_output_stream(hidden, compression=None) as target:
-        target.write(content)
-    store.move(hidden, path)

@@ -123,3 +123,5 @@ DECLARED_TOTALS = Table(
         totalcredit=MONEY,
     ),
 )
+
+TABLES = (LINES, DELIVERIES, PARTIES, HEADER, VAT_CODES, CHART, DECLARED_TOTALS)

@@ -1,39 +1,44 @@
 """Readers for audit-file tables. A data folder holds each table as `<table name>.parquet`."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vatloom.sources import schemas
-from vatloom.sources.schemas import Table
-
-# Column names that exports use in place of the declared ones, apart from letter case.
-_ALIASES = {"desc": "jrndesc"}
+from vatloom.sources.hadoop import HadoopPath
+from vatloom.sources.schemas import TEXT, Table, struct
 
 
 class InputError(ValueError):
     """An input table is absent or doesn't have the shape that a job needs."""
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema, without opening any file yet."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+def scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Read files with their table's declared schema, without opening any of them yet.
 
+    Letter case in column names doesn't matter, and `jrndesc` may be called `desc`, as in exports.
+    """
+    if "jrndesc" not in table.columns:
+        return spark.read.schema(table.schema).parquet(*paths)
+    files = spark.read.schema(struct(*table.schema, desc=TEXT)).parquet(*paths)
+    return files.withColumn("jrndesc", F.expr("coalesce(jrndesc, `desc`)")).drop("desc")
 
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
 
-
-def read_checked(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Scan delivered files after checking that they hold exactly the declared columns and types."""
-    described = f"{table.name} at {', '.join(paths)}"
+def check(spark: SparkSession, table: Table, path: str) -> None:
+    """Raise `InputError` unless the files hold exactly the declared columns and types."""
+    described = f"{table.name} at {path}"
     try:
-        found = spark.read.option("mergeSchema", True).parquet(*paths)
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
     except AnalysisException as error:
         raise InputError(f"{described} can't be read: {error}") from error
+    except Py4JJavaError as error:
+        raise InputError(f"{described} can't be read: {error.java_exception}") from error
 
-    names = [_ALIASES.get(name.lower(), name.lower()) for name in found.columns]
-    actual = dict(zip(names, (field.dataType for field in found.schema)))
-    problems = [f"extra column {name}" for name in names if name not in table.columns]
+    actual = {field.name.lower(): field.dataType for field in found}
+    if "desc" in actual and "jrndesc" not in actual:
+        actual["jrndesc"] = actual.pop("desc")
+    problems = [f"extra column {name}" for name in actual if name not in table.columns]
     for field in table.schema:
         if field.name not in actual:
             problems.append(f"missing column {field.name}")
@@ -44,7 +49,30 @@ def read_checked(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
             )
     if problems:
         raise InputError(f"{described}: {'; '.join(problems)}")
-    return found.toDF(*names).select(*table.columns)
+
+
+def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    check(spark, table, path)
+    return scan(spark, table, path)
+
+
+def table_path(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return scan(spark, table, table_path(folder, table))
+
+
+def check_folder(spark: SparkSession, folder: str) -> str:
+    """Check the columns and types of whichever tables a data folder holds; returns the folder."""
+    paths = {table: table_path(folder, table) for table in schemas.TABLES}
+    present = {table: path for table, path in paths.items() if HadoopPath(spark, path).exists()}
+    if not present:
+        raise InputError(f"{folder} holds none of the audit-file tables")
+    for table, path in present.items():
+        check(spark, table, path)
+    return folder
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
