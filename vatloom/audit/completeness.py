@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vatloom.functions.amounts import TOTAL, credit, debit, minus, side_totals, total
 from vatloom.operators.ordered import OrderedRows
-from vatloom.sources.schemas import LINES
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_declared_totals, read_deliveries, read_lines
 
 
@@ -59,7 +59,7 @@ def reconcile_exports(lines: DataFrame, declared: DataFrame) -> DataFrame:
         per_number.unionByName(edges, allowMissingColumns=True), ["nr", "edge", "exportid"]
     ).running_sums(**{name: F.zeroifnull(name) for name in measures})
     in_range = {
-        name: F.expr(f"sum(CASE WHEN firstnr > lastnr THEN 0 ELSE if(edge > 0, {name}, -{name}) END)")
+        name: F.expr(f"sum(if(firstnr > lastnr, 0, if(edge > 0, {name}, -{name})))")
         for name in measures
     }
     return (
@@ -84,21 +84,30 @@ def reconcile_exports(lines: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def unbalanced_transactions(lines: DataFrame) -> DataFrame:
-    """Transactions whose debits and credits differ, or that have a line without amount or side."""
-    unusable = "amnt IS NULL OR amnttp IS NULL OR amnttp NOT IN ('C', 'D')"
-    return (
-        lines.groupBy(*LINES.columns)
-        .agg(F.count("*").alias("copies"), *side_totals())
-        .groupBy("nr")
+    """Transactions whose debits and credits differ, or that have a line without amount or side.
+
+    `repeated_lines` tells whether lines that were delivered twice may be the cause. It takes a
+    comparison of whole lines, which is made for the faulty transactions only.
+    """
+    unusable = F.expr("amnt IS NULL OR amnttp IS NULL OR amnttp NOT IN ('C', 'D')")
+    faulty = materialize(
+        lines.groupBy("nr")
         .agg(
-            F.sum("copies").alias("line_count"),
-            F.expr(f"sum(if({unusable}, copies, 0)) AS unusable_lines"),
-            F.expr("sum(copies - 1) AS repeated_lines"),
-            total("debit_total").alias("debit_total"),
-            total("credit_total").alias("credit_total"),
+            F.count("*").alias("line_count"),
+            F.count_if(unusable).alias("unusable_lines"),
+            *side_totals(),
         )
-        .withColumn("difference", minus("debit_total", "credit_total"))
-        .filter("difference != 0 OR unusable_lines > 0")
+        .filter("debit_total != credit_total OR unusable_lines > 0")
+    )
+    different = lookup(lines, faulty.select("nr"), "nr", "left_semi").distinct()
+    return faulty.join(different.groupBy("nr").count(), "nr").select(
+        "nr",
+        "line_count",
+        "unusable_lines",
+        F.expr("line_count - count AS repeated_lines"),
+        "debit_total",
+        "credit_total",
+        minus("debit_total", "credit_total").alias("difference"),
     )
 
 

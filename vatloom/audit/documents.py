@@ -35,7 +35,7 @@ def duplicate_invoices(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS)
     )
     return (
         lookup(bookings, originals, same_invoice, "inner")
-        .filter("nr != original.nr")
+        .filter("nr IS DISTINCT FROM original.nr")
         .selectExpr(
             "nr",
             *same_invoice,

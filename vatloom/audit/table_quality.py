@@ -78,13 +78,20 @@ def vat_overcount(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
     A transaction's records are all combinations of its distinct gross totals, base lines and VAT
     accounts. Their number and sum follow by multiplication, so the records are never built.
     """
-    candidates = lines.filter(is_invoice_or_memo() & F.expr("try_cast(nr AS int) IS NOT NULL"))
-    gross = gross_sides(candidates, accounts).select(
-        "nr", is_invoice().alias("from_invoice"), F.lit(True).alias("is_gross")
+    numbered = lines.filter("try_cast(nr AS int) IS NOT NULL")
+    gross = (
+        gross_sides(numbered, accounts)
+        .distinct()
+        .selectExpr("nr", "gross.jrntp != 'M' AS from_invoice", "true AS is_gross")
+    )
+    base = (
+        base_sides(numbered, accounts)
+        .groupBy("nr", "from_invoice", "base")
+        .count()
+        .select("nr", "from_invoice", "base.saldo_vat", "count")
     )
-    base = base_sides(candidates, accounts)
     per_origin = (
-        gross.unionByName(base.groupBy(base.columns).count(), allowMissingColumns=True)
+        gross.unionByName(base, allowMissingColumns=True)
         .groupBy("nr", "from_invoice")
         .agg(
             F.count("is_gross").alias("totals"),
@@ -94,7 +101,7 @@ def vat_overcount(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
         )
     )
     return (
-        per_origin.join(transaction_facts(candidates, accounts), "nr")
+        per_origin.join(transaction_facts(numbered, accounts), "nr")
         .filter("from_invoice OR memo_is_coded")
         .groupBy("nr", "base_line_count")
         .agg(

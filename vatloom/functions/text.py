@@ -29,8 +29,3 @@ def is_whole_number(text: Column) -> Column:
 def to_int(text: Column) -> Column:
     """The 32-bit integer that the text spells, otherwise null."""
     return F.when(is_whole_number(text), text.try_cast("int"))
-
-
-def address(street: str, number: str) -> Column:
-    """Street, one space and house number; null if either is null."""
-    return F.concat(street, F.lit(" "), number)

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.jobs.layout import Layout, output_name
-from vatloom.operators.joins import FewRows
-from vatloom.plans.parties import company_records
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, MasterData, vat_table
 from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.publish import put_in_place
@@ -69,7 +67,7 @@ def export_companies(
         return Exports({}, failed)
 
     lines, parties, vat_codes, header = (read(table, usable) for table in _INPUTS)
-    master = MasterData(parties, vat_codes, FewRows(company_records(parties, header, _BY), _BY))
+    master = MasterData.prepare(parties, vat_codes, header, _BY)
     staged = scratch_path(spark, "companies")
     vat_table(lines, master, accounts).write.partitionBy(*_BY).parquet(staged)
 

@@ -14,19 +14,20 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from vatloom.landing.folder import LandingFolder, OutputPart, for_each
 from vatloom.landing.pieces import PIECE_BYTES, Syntax, cut_into_pieces, read_piece
 from vatloom.sources.schemas import TEXT, struct
-from vatloom.sources.scratch import materialize, materialize_with
+from vatloom.sources.scratch import materialize
 
 # A quote opens a value only at the start of a field. A backslash escapes an inner quote.
 _QUOTED = r'(?<![^;\n])"(?:[^"\\]++|\\[\s\S]?)*+"?'
 _CSV = Syntax(separator=b"\n", quoted=_QUOTED.encode())
 _RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++')
+_FIELD = f";((?:{_QUOTED})?[^;]*)"
 
 # The types that a column can get, in order of preference, with the test on each non-null `value`.
 _WHOLE = r"value RLIKE r'\A[+-]?\d+\z'"
@@ -105,26 +106,25 @@ def convert_csv_folder(
 
 
 def _records(folder: LandingFolder, pieces: DataFrame) -> DataFrame:
-    """Every record of every file, its `fields` padded with nulls to the widest header.
-
-    `width` is the number of fields on a header and null on the other records.
-    """
-    separators = F.regexp_count(F.regexp_replace("text", _QUOTED, ""), F.lit(";"))
-    texts, seen = materialize_with(
+    """Every record of every file, with its `position` in its piece and its own `fields`."""
+    written = F.regexp_extract_all(F.concat(F.lit(";"), "text"), F.lit(_FIELD))
+    return (
         for_each(pieces, partial(_split_records, folder), texts=ArrayType(TEXT))
         .selectExpr("file_name", "piece_no", "posexplode(texts) AS (position, text)")
         .selectExpr("*", "piece_no = 0 AND position = 0 AS is_header")
-        .withColumn("width", F.when(F.col("is_header"), separators + 1)),
-        widest=F.max("width"),
-    )
-    schema = ", ".join(f"field{i} string" for i in range(seen["widest"] or 1))
-    return (
-        texts.withColumn("parsed", F.from_csv("text", schema, {"sep": ";"}))
-        .withColumn("fields", F.array("parsed.*"))
-        .drop("text", "parsed")
+        .withColumn("fields", F.transform(written, _value))
+        .drop("text")
     )
 
 
+def _value(field: Column) -> Column:
+    """A field without its outer quotes and its escapes; null if it is empty."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    value = F.when(is_quoted, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
+    return F.when(~field.isin("", '""'), value)
+
+
 def _split_records(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, list[str]]:
     return {"texts": _RECORD.findall(read_piece(folder, piece, errors="replace"))}
 
@@ -136,8 +136,8 @@ def _layouts(records: DataFrame) -> DataFrame:
         for number, (_, _, test) in enumerate(_CANDIDATES)
     )
     return (
-        records.selectExpr("file_name", "is_header", "width", "posexplode(fields) AS (i, value)")
-        .filter("if(is_header, i < width, value IS NOT NULL)")
+        records.selectExpr("file_name", "is_header", "posexplode(fields) AS (i, value)")
+        .filter("is_header OR value IS NOT NULL")
         .groupBy("file_name", "i")
         .agg(
             F.expr("max(if(is_header, coalesce(value, '_c' || i), NULL)) AS name"),
@@ -153,7 +153,8 @@ def _write(folder: LandingFolder, records: pa.Table, layout: pa.Table) -> pa.Tab
     """Write one piece's records, in their order and with the types of its file."""
     (described,) = layout.to_pylist()
     piece = SimpleNamespace(**described)
-    fields = records.sort_by("position")["fields"]
+    ragged = records.sort_by("position")["fields"].combine_chunks()
+    fields = pc.list_slice(ragged, 0, len(piece.columns), return_fixed_size_list=True)
     table = pa.table(
         [
             _typed(pc.list_element(fields, column["i"]), _CANDIDATES[column["candidate"]][0])
@@ -165,7 +166,7 @@ def _write(folder: LandingFolder, records: pa.Table, layout: pa.Table) -> pa.Tab
     return layout.select(["output_name", "piece_no", "is_last"])
 
 
-def _typed(texts: pa.ChunkedArray, arrow_type: pa.DataType) -> pa.ChunkedArray:
+def _typed(texts: pa.Array, arrow_type: pa.DataType) -> pa.Array:
     if arrow_type == pa.string():
         return texts
     return pc.utf8_lower(pc.utf8_ltrim(texts, "+")).cast(arrow_type)

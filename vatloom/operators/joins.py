@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 _ROWS_PER_LANE = 1_000
 _MAX_LANES = 65_536
 # Only the heaviest keys get lanes. Any other key holds less than this fraction's share of the rows.
 _MAX_SALTED_KEYS = 10_000
-_SPREAD_LANES = 256
-_MAX_BROADCAST_ROWS = 100_000
+_MAX_CONSTANT_ROWS = 100
+_VARIANT_LANES = 256
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
@@ -51,9 +52,7 @@ def salted_left_join(
     copied = left.join(heavy, list(keys), "left").selectExpr(
         "*", "explode(if(_lanes IS NULL, array(0L), sequence(0L, _lanes - 1))) AS _lane"
     )
-    # The partition number parts identical rows, and is the same when a lost task runs again.
-    draw = F.xxhash64(F.spark_partition_id(), *right.columns)
-    lane = F.when(F.isnull("_lanes"), 0).otherwise(F.pmod(draw, "_lanes"))
+    lane = F.when(F.isnull("_lanes"), 0).otherwise(_deal(right, F.col("_lanes")))
     renamed = {key: f"_right_{key}" for key in (*keys, "_lane")}
     dealt = (
         right.join(heavy, list(keys), "left")
@@ -69,28 +68,24 @@ def salted_left_join(
     )
 
 
-class FewRows:
-    """A table with a handful of rows per key, where a single key may own every row joined to it.
+def repeat_for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """Repeat every row with each of the `variants`, normally one, or with nulls if there are none.
 
-    Its size is checked once. Within the limit it is kept and broadcast; beyond it, it is copied
-    into lanes so that a shuffle still spreads the other side over many tasks.
+    Up to a checked number, the variants become constants and nothing is joined. Beyond it they are
+    copied into lanes, over which a shuffle spreads the rows.
     """
+    listed = variants.take(_MAX_CONSTANT_ROWS + 1)
+    if len(listed) <= _MAX_CONSTANT_ROWS:
+        constants = F.array(*(F.struct(*map(F.lit, variant)) for variant in listed))
+        return rows.select("*", F.inline_outer(constants.cast(ArrayType(variants.schema))))
+    copied = variants.selectExpr("*", f"explode(sequence(0L, {_VARIANT_LANES - 1})) AS _lane")
+    dealt = rows.withColumn("_lane", _deal(rows, F.lit(_VARIANT_LANES)))
+    return lookup(dealt, copied, "_lane", "inner").drop("_lane")
+
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str] = ()):
-        self.keys = tuple(keys)
-        first = rows.limit(_MAX_BROADCAST_ROWS + 1).toArrow()
-        self._small = first.num_rows <= _MAX_BROADCAST_ROWS
-        self.rows = rows.sparkSession.createDataFrame(first, rows.schema) if self._small else rows
-
-    def attach_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Extend each row with each of this table's rows for its key."""
-        lanes = 2 if self._small else _SPREAD_LANES
-        copied = self.rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
-        return (
-            rows.withColumn("_lane", F.pmod(F.hash(*spread_by), F.lit(lanes)))
-            .join(F.broadcast(copied) if self._small else copied, [*self.keys, "_lane"])
-            .drop("_lane")
-        )
+def _deal(rows: DataFrame, lanes: Column) -> Column:
+    # The partition number parts identical rows, and is the same when a lost task runs again.
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes)
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:

@@ -29,13 +29,15 @@ def near_texts(texts: DataFrame, crowd: int = 64) -> DataFrame:
     entries = texts.selectExpr(
         "text", "explode(sequence(greatest(length(text) - 2, 2), length(text))) AS size"
     ).selectExpr("text", "text AS rest", "size", "size AS bucket", "size = length(text) AS owner")
+    # Filing multiplies the rows, so Spark's own choice of tasks, by input size, would be too few.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     candidates = []
     segments, any_crowded = _FIRST_SEGMENTS, True
     while any_crowded:
+        filed = _file_by_segments(entries.repartition(tasks, "text"), segments)
         shared, seen = materialize_with(
-            _in_shared_buckets(_file_by_segments(entries, segments), crowd),
-            any_crowded=F.bool_or("crowded"),
+            _in_shared_buckets(filed, crowd), any_crowded=F.bool_or("crowded")
         )
         candidates.append(_owners_and_visitors(shared.filter("NOT crowded")))
         entries = shared.filter("crowded")

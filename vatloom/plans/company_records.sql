@@ -1,9 +1,6 @@
 SELECT DISTINCT
-       p.custsupname AS company_name,
-       if(p.custsupid IS NULL, NULL, h.curcode) AS company_currency,
-       if(p.custsupid IS NULL, NULL, h.maintaxregident) AS company_vat_number,
-       if(p.custsupid IS NULL, NULL, h.maintaxregistrationcountry) AS company_country,
-       p.custsupid AS company_id,
-       p.custtranscountry AS company_delivery_country
-FROM company_header h
-LEFT JOIN customer_supplier p ON p.custsupname = h.maincompanyname
+       maincompanyname AS company_name, curcode AS company_currency,
+       maintaxregident AS company_vat_number, maintaxregistrationcountry AS company_country,
+       custsupid AS company_id, custtranscountry AS company_delivery_country
+FROM company_header
+JOIN customer_supplier ON custsupname = maincompanyname

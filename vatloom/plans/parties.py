@@ -6,16 +6,58 @@ and for an unknown party, every column that depends on those roles reads 'Error'
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from vatloom.functions.text import address
-from vatloom.operators.joins import FewRows
+from vatloom.functions.keys import fingerprint
+from vatloom.operators.joins import lookup, repeat_for_each
 from vatloom.sources.tables import InputError, read_header, read_parties
 
 UNRESOLVED = "Error"
 
 
+def _of_buyer(company: str, party: str) -> str:
+    return f"CASE custsuptp WHEN 'S' THEN {company} WHEN 'C' THEN {party} ELSE '{UNRESOLVED}' END"
+
+
+def _of_seller(company: str, party: str) -> str:
+    return f"CASE custsuptp WHEN 'C' THEN {company} WHEN 'S' THEN {party} ELSE '{UNRESOLVED}' END"
+
+
+def _shipped_to(delivery: str, billing: str) -> str:
+    return f"nvl2(company_delivery_country, {delivery}, {billing})"
+
+
+# An address is null if its street or its number is.
+_BILLING_ADDRESS = "custbillingstreetname || ' ' || custbillingnumber"
+_DELIVERY_ADDRESS = "custtransstreetname || ' ' || custtransnumber"
+_COMPANY_SITE = "coalesce(company_delivery_country, company_country)"
+_PARTY_SITE = "coalesce(custtranscountry, custbillingcountry)"
+
+_ROLE_COLUMNS = (
+    f"{_of_buyer('company_vat_number', 'custtaxregident')} AS VAT_Buyer_VAT_Registration_Nr",
+    f"{_of_seller('company_vat_number', 'custtaxregident')} AS VAT_Seller_VAT_Registration_Nr",
+    f"{_of_buyer('company_id', 'custsupid')} AS BuyVendor_SellCustomer_Code",
+    f"{_of_seller('company_id', 'custsupid')} AS PayVendor_BillCustomer_Code",
+    "custsupname AS PayVendor_BillCustomer_Name",
+    f"{_BILLING_ADDRESS} AS PayVendor_BillCustomer_Address",
+    "custbillingcity AS PayVendor_BillCustomer_City",
+    "custbillingpostalcode AS PayVendor_BillCustomer_PostCode",
+    f"{_of_buyer('company_country', 'custbillingcountry')} AS PayVendor_BillCustomer_Country",
+)
+# The ship-to name and address are always the party's, even a supplier's. Whether that is its
+# delivery or its billing address depends on the company having a delivery country.
+_SHIP_COLUMNS = (
+    f"{_of_buyer(_COMPANY_SITE, _PARTY_SITE)} AS Ship_to_Code",
+    f"if(custsuptp IN ('S', 'C'), custsupname, '{UNRESOLVED}') AS Ship_to_Name",
+    f"{_shipped_to(_DELIVERY_ADDRESS, _BILLING_ADDRESS)} AS Ship_to_Address",
+    f"{_shipped_to('custtranscity', 'custbillingcity')} AS Ship_to_City",
+    f"{_shipped_to('custtranspostalcode', 'custbillingpostalcode')} AS Ship_to_PostCode",
+    f"{_of_buyer(_COMPANY_SITE, _PARTY_SITE)} AS Ship_to_Country",
+    f"{_of_seller(_COMPANY_SITE, _PARTY_SITE)} AS Ship_From_Country",
+)
+
+
 def the_company(header: DataFrame) -> Row:
     """The header's only row."""
     rows = header.take(2)
@@ -26,17 +68,15 @@ def the_company(header: DataFrame) -> Row:
 
 
 def company_records(parties: DataFrame, header: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The company's details, once per party row that carries its exact name.
+    """The company's details, once per id and delivery country listed under its exact name.
 
-    A company that isn't listed among its own parties gets one record with nothing but nulls.
     `by` names the columns that tell companies apart when the tables hold several.
     """
-    name = [*by, "maincompanyname"]
-    listed = (
+    return (
         parties.withColumnRenamed("custsupname", "maincompanyname")
-        .join(header, name)
+        .join(header, [*by, "maincompanyname"])
         .selectExpr(
-            *name,
+            *by,
             "maincompanyname AS company_name",
             "curcode AS company_currency",
             "maintaxregident AS company_vat_number",
@@ -46,60 +86,40 @@ def company_records(parties: DataFrame, header: DataFrame, by: Sequence[str] = (
         )
         .distinct()
     )
-    return header.select(*name).join(listed, name, "left").drop("maincompanyname")
-
-
-def own_company(parties: DataFrame, header: DataFrame) -> FewRows:
-    """The records of a single company, ready to be attached to parties or VAT records."""
-    the_company(header)
-    return FewRows(company_records(parties, header))
-
-
-def role_columns() -> dict[str, Column]:
-    """Buyer, seller and billing columns, from a party's row beside a company record."""
-    return {
-        "VAT_Buyer_VAT_Registration_Nr": _of_buyer("company_vat_number", "custtaxregident"),
-        "VAT_Seller_VAT_Registration_Nr": _of_seller("company_vat_number", "custtaxregident"),
-        "BuyVendor_SellCustomer_Code": _of_buyer("company_id", "custsupid"),
-        "PayVendor_BillCustomer_Code": _of_seller("company_id", "custsupid"),
-        "PayVendor_BillCustomer_Name": F.col("custsupname"),
-        "PayVendor_BillCustomer_Address": address("custbillingstreetname", "custbillingnumber"),
-        "PayVendor_BillCustomer_City": F.col("custbillingcity"),
-        "PayVendor_BillCustomer_PostCode": F.col("custbillingpostalcode"),
-        "PayVendor_BillCustomer_Country": _of_buyer("company_country", "custbillingcountry"),
-    }
 
 
-def ship_columns() -> dict[str, Column]:
-    """Ship-to and ship-from columns, from a party's row beside a company record.
+def beside_company(parties: DataFrame, header: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every party row with each record of its company, or with nulls if the company isn't listed.
 
-    The ship-to name and address are always the party's, even a supplier's. Whether that is its
-    delivery or its billing address depends on the company having a delivery country.
+    Without `by` there is one company, and a header of any other length raises `InputError`.
     """
-    company_site = "coalesce(company_delivery_country, company_country)"
-    party_site = "coalesce(custtranscountry, custbillingcountry)"
-    return {
-        "Ship_to_Code": _of_buyer(company_site, party_site),
-        "Ship_to_Name": _by_party_type("custsupname", "custsupname"),
-        "Ship_to_Address": _delivery_or_billing(
-            address("custtransstreetname", "custtransnumber"),
-            address("custbillingstreetname", "custbillingnumber"),
-        ),
-        "Ship_to_City": _delivery_or_billing("custtranscity", "custbillingcity"),
-        "Ship_to_PostCode": _delivery_or_billing("custtranspostalcode", "custbillingpostalcode"),
-        "Ship_to_Country": _of_buyer(company_site, party_site),
-        "Ship_From_Country": _of_seller(company_site, party_site),
-    }
+    if by:
+        return lookup(parties, company_records(parties, header, by), list(by))
+    the_company(header)
+    return repeat_for_each(parties, company_records(parties, header))
 
 
 def party_roles(parties: DataFrame, header: DataFrame) -> DataFrame:
     """The distinct buyer, seller and billing columns of every party."""
-    return _per_party(parties, header, role_columns())
+    return beside_company(parties, header).selectExpr("custsupid", *_ROLE_COLUMNS).distinct()
 
 
 def ship_fields(parties: DataFrame, header: DataFrame) -> DataFrame:
     """The distinct ship-to and ship-from columns of every party."""
-    return _per_party(parties, header, ship_columns())
+    return beside_company(parties, header).selectExpr("custsupid", *_SHIP_COLUMNS).distinct()
+
+
+def party_details(parties: DataFrame, header: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per party, each distinct set of company and party columns as `details`, with a short key."""
+    shown = ", ".join((*_ROLE_COLUMNS, *_SHIP_COLUMNS))
+    details = "company_name AS CompanyID, company_currency AS CurrencyCode_LocalCurrency, shown.*"
+    return (
+        beside_company(parties, header, by)
+        .selectExpr("*", f"struct({shown}) AS shown")
+        .withColumn("details_key", fingerprint("shown"))
+        .selectExpr(*by, "custsupid", "details_key", f"struct({details}) AS details")
+        .distinct()
+    )
 
 
 def one_row_per_party(parties: DataFrame, *columns: str) -> DataFrame:
@@ -107,30 +127,6 @@ def one_row_per_party(parties: DataFrame, *columns: str) -> DataFrame:
     return parties.groupBy("custsupid").agg(*(F.min(name).alias(name) for name in columns))
 
 
-def _per_party(parties: DataFrame, header: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    paired = own_company(parties, header).attach_to(parties, spread_by=["custsupid"])
-    return paired.withColumns(columns).select("custsupid", *columns).distinct()
-
-
-def _of_buyer(company: str, party: str) -> Column:
-    return _by_party_type(for_supplier=company, for_customer=party)
-
-
-def _of_seller(company: str, party: str) -> Column:
-    return _by_party_type(for_supplier=party, for_customer=company)
-
-
-def _by_party_type(for_supplier: str, for_customer: str) -> Column:
-    return F.expr(
-        f"CASE custsuptp WHEN 'S' THEN {for_supplier} WHEN 'C' THEN {for_customer}"
-        f" ELSE '{UNRESOLVED}' END"
-    )
-
-
-def _delivery_or_billing(delivery: Column | str, billing: Column | str) -> Column:
-    return F.nvl2("company_delivery_country", delivery, billing)
-
-
 def company_records_query(spark: SparkSession, folder: str) -> DataFrame:
     return company_records(read_parties(spark, folder), read_header(spark, folder))
 

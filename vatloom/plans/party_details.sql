@@ -13,7 +13,8 @@ WITH sides AS (
            if(company_delivery_country IS NULL, billing,
               {address: custtransstreetname || ' ' || custtransnumber,
                city: custtranscity, code: custtranspostalcode}) AS shipping
-    FROM (FROM customer_supplier UNION ALL BY NAME SELECT NULL AS custsupid), ${company_records}
+    FROM (FROM customer_supplier UNION ALL BY NAME SELECT NULL AS custsupid)
+    LEFT JOIN ${company_records} ON true
 )
 SELECT custsupid, company_name, company_currency,
        buyer.vat AS VAT_Buyer_VAT_Registration_Nr, seller.vat AS VAT_Seller_VAT_Registration_Nr,

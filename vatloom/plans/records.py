@@ -3,7 +3,8 @@
 Amounts repeat over a transaction's records, so totals belong on `base_lines`, not on these rows.
 
 Wherever a function takes `by`, those are extra columns of the lines that tell separate ledgers
-apart, such as a company or a delivery. They are never null, and lines that differ in them don't meet.
+apart, such as a company or a delivery. They are never null, and lines that differ in them never
+meet.
 """
 
 from collections.abc import Sequence
@@ -21,34 +22,37 @@ from vatloom.plans.scope import memo_is_coded, scoped_count, scoped_vat_accounts
 from vatloom.plans.signs import foreign_vat_in_cents, with_signs
 from vatloom.sources.tables import read_lines, read_vat_codes
 
-# How a record's columns follow from its gross side, its base side and its VAT accounts.
+# Each side is one struct, which joins and shuffles copy as a block instead of column by column.
+_GROSS_SIDE = """struct(try_cast(nr AS int) AS order_id, docref, jrntp, jrnid, jrndesc, sourceid,
+                        trdt, effdate, curcode, saldo, saldo_fx) AS gross"""
+
+# How a record's columns follow from its gross side, its base side and its VAT account.
 _RECORD_COLUMNS = (
-    "custsupid",
-    "record_id AS RecordID",
-    "docref AS DocumentID",
-    "try_cast(nr AS int) AS OrderID",
-    "jrntp AS DocumentType",
-    "jrnid AS JournalCode",
-    "jrndesc AS JournalName",
-    "gross AS VAT_TotalAmount_LocalCurrency",
-    f"CAST(saldo + saldo_vat AS {TOTAL}) AS VAT_GrossAmount_LocalCurrency",
-    f"CAST(saldo AS {TOTAL}) AS VAT_BaseAmount_LocalCurrency",
-    f"CAST(saldo_vat AS {TOTAL}) AS VAT_Amount_LocalCurrency",
+    "base.record_id AS RecordID",
+    "gross.docref AS DocumentID",
+    "gross.order_id AS OrderID",
+    "gross.jrntp AS DocumentType",
+    "gross.jrnid AS JournalCode",
+    "gross.jrndesc AS JournalName",
+    "gross.saldo AS VAT_TotalAmount_LocalCurrency",
+    f"CAST(base.saldo + base.saldo_vat AS {TOTAL}) AS VAT_GrossAmount_LocalCurrency",
+    f"CAST(base.saldo AS {TOTAL}) AS VAT_BaseAmount_LocalCurrency",
+    f"CAST(base.saldo_vat AS {TOTAL}) AS VAT_Amount_LocalCurrency",
     # Despite its name, this column holds the gross total in the document's currency.
-    "foreign_gross AS VAT_BaseAmount_ForeignCurrency",
-    "foreign_vat AS VAT_Amount_ForeignCurrency",
-    "curcode AS CurrencyCode_ForeignCurrency",
+    "gross.saldo_fx AS VAT_BaseAmount_ForeignCurrency",
+    "base.foreign_vat AS VAT_Amount_ForeignCurrency",
+    "gross.curcode AS CurrencyCode_ForeignCurrency",
     "0 AS VAT_Amount_Deducted",
-    "vatperc AS VAT_Percentage",
-    "trdt AS PostingDate_Invoice",
-    "effdate AS DocumentDate_Invoice",
-    "year(trdt) AS FinancialYear",
-    "transdesc AS TransactionDescription",
-    "accid AS COST_LedgerAccountCode",
-    "explode_outer(vat_accounts) AS VAT_LedgerAccountCode",
-    "vatid AS VAT_ItemGroup",
+    "base.vatperc AS VAT_Percentage",
+    "gross.trdt AS PostingDate_Invoice",
+    "gross.effdate AS DocumentDate_Invoice",
+    "year(gross.trdt) AS FinancialYear",
+    "base.transdesc AS TransactionDescription",
+    "base.accid AS COST_LedgerAccountCode",
+    "vat_account AS VAT_LedgerAccountCode",
+    "base.vatid AS VAT_ItemGroup",
     "vatdesc AS VAT_Group",
-    "sourceid AS UserID",
+    "gross.sourceid AS UserID",
 )
 
 
@@ -56,62 +60,23 @@ def vat_records(
     lines: DataFrame, vat_codes: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS
 ) -> DataFrame:
     """The ledger side of the VAT table, as distinct rows."""
-    return records_with_repeats(lines, vat_codes, accounts).drop("nr").distinct()
+    combined = combine_sides(gross_sides(lines, accounts), lines, accounts)
+    return spell_out(combined.drop("nr").distinct(), vat_codes, keep=["custsupid"])
 
 
-def records_with_repeats(
-    lines: DataFrame, vat_codes: DataFrame, accounts: Accounts, by: Sequence[str] = ()
-) -> DataFrame:
-    """The records with their `nr`, before equal rows are merged.
+def gross_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
+    """As `gross`, what records show of each purchase, sales or memo total, in scope or not.
 
-    Scope and VAT accounts are settled per transaction and travel with the gross totals, so the base
-    lines, which are the bulk, take part in a single shuffle.
+    Copies of a line are merged here, so that they can't multiply the work of the joins.
     """
-    transaction = [*by, "nr"]
-    candidates = lines.filter(is_invoice_or_memo())
-    facts = transaction_facts(candidates, accounts, by)
-    totals = lookup(gross_sides(candidates, accounts, by), facts, transaction, "inner").filter(
-        is_invoice() | F.col("memo_is_coded")
-    )
-    joined = salted_left_join(
-        totals,
-        base_sides(candidates, accounts, by),
-        transaction,
-        match_counts=facts.withColumnRenamed("base_line_count", "count"),
-        condition=F.expr("from_invoice OR memo_is_coded"),
-    )
-    code_keys = [name for name in (*by, "vatid") if name in vat_codes.columns]
-    return joined.join(vat_codes, code_keys, "left").selectExpr(*transaction, *_RECORD_COLUMNS)
+    columns = (*by, "nr", "custsupid", _GROSS_SIDE)
+    invoices = invoice_gross(lines, accounts).selectExpr(*columns).distinct()
+    return invoices.union(memo_gross(lines, accounts, by).selectExpr(*columns))
 
 
-def transaction_facts(
-    candidates: DataFrame, accounts: Accounts, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per transaction of the purchase, sales and memo lines given, what its records depend on."""
-    return candidates.groupBy(*by, "nr").agg(
-        memo_is_coded().alias("memo_is_coded"),
-        scoped_count(accounts.is_base()).alias("base_line_count"),
-        scoped_vat_accounts(accounts).alias("vat_accounts"),
-    )
-
-
-def gross_sides(candidates: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
-    """What records show of the gross totals, once each, so that copies can't multiply the join."""
-    shown = ("custsupid", "docref", "jrntp", "jrnid", "jrndesc", "sourceid", "trdt", "effdate")
-    return (
-        invoice_gross(candidates, accounts)
-        .unionByName(memo_gross(candidates, accounts, by), allowMissingColumns=True)
-        .selectExpr(*by, "nr", *shown, "curcode", "saldo AS gross", "saldo_fx AS foreign_gross")
-        .distinct()
-    )
-
-
-def base_sides(candidates: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
-    """What records show of each base line."""
-    return with_signs(candidates.filter(accounts.is_base()), accounts).select(
-        *by,
-        "nr",
-        is_invoice().alias("from_invoice"),
+def base_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
+    """As `base`, what records show of each purchase, sales or memo base line, in scope or not."""
+    base = F.struct(
         to_int(F.col("transnr")).alias("record_id"),
         "saldo",
         "saldo_vat",
@@ -121,6 +86,50 @@ def base_sides(candidates: DataFrame, accounts: Accounts, by: Sequence[str] = ()
         "accid",
         "vatid",
     )
+    signed = with_signs(lines.filter(is_invoice_or_memo() & accounts.is_base()), accounts)
+    return signed.select(*by, "nr", is_invoice().alias("from_invoice"), base.alias("base"))
+
+
+def transaction_facts(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
+    """Per transaction with purchase, sales or memo lines, what all its records depend on."""
+    return (
+        lines.filter(is_invoice_or_memo())
+        .groupBy(*by, "nr")
+        .agg(
+            memo_is_coded().alias("memo_is_coded"),
+            scoped_count(accounts.is_base()).alias("base_line_count"),
+            scoped_vat_accounts(accounts).alias("vat_accounts"),
+        )
+    )
+
+
+def combine_sides(
+    gross: DataFrame, lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each gross side in scope with each base side and `vat_account` of its transaction.
+
+    Scope and VAT accounts are settled per transaction and travel with the gross totals, so the base
+    lines, which are the bulk, take part in one join only. Equal rows are not merged yet.
+    """
+    transaction = [*by, "nr"]
+    facts = transaction_facts(lines, accounts, by)
+    combined = salted_left_join(
+        lookup(gross, facts, transaction, "inner").filter("gross.jrntp != 'M' OR memo_is_coded"),
+        base_sides(lines, accounts, by),
+        transaction,
+        match_counts=facts.withColumnRenamed("base_line_count", "count"),
+        condition=F.expr("from_invoice OR memo_is_coded"),
+    )
+    return combined.withColumn("vat_account", F.explode_outer("vat_accounts")).drop(
+        "from_invoice", "memo_is_coded", "base_line_count", "vat_accounts"
+    )
+
+
+def spell_out(combined: DataFrame, vat_codes: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Turn rows of `combine_sides` into the record's columns, after those named in `keep`."""
+    code = [name for name in vat_codes.columns if name != "vatdesc"]
+    described = combined.select("*", "base.vatid").join(vat_codes, code, "left")
+    return described.selectExpr(*keep, *_RECORD_COLUMNS)
 
 
 def vat_records_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,21 @@
-"""The VAT transaction table: VAT records with the details of the company and the party."""
+"""The VAT transaction table: VAT records with the details of the company and the party.
+
+The table's rows are distinct, and two thirds of their width is party details. So equal rows are
+merged while a short key still stands for those details, and no full row is ever shuffled.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
-from vatloom.operators.joins import FewRows, salted_left_join
-from vatloom.plans.parties import own_company, role_columns, ship_columns
-from vatloom.plans.records import records_with_repeats
+from vatloom.operators.joins import lookup, salted_left_join
+from vatloom.plans.parties import party_details
+from vatloom.plans.records import combine_sides, gross_sides, spell_out
 from vatloom.sources.schemas import DATE, INT, LONG, MONEY_TOTAL, PERCENTAGE, TEXT, struct
+from vatloom.sources.scratch import materialize_with
 from vatloom.sources.tables import read_header, read_lines, read_parties, read_vat_codes
 
 VAT_TABLE_SCHEMA = struct(
@@ -63,23 +69,47 @@ BY_TRANSACTION_SCHEMA = struct(*VAT_TABLE_SCHEMA, nr=LONG)
 class MasterData:
     """What the VAT table needs besides ledger lines. Prepare it once for any number of ledgers.
 
-    For several companies at once, all three tables and the lines carry `company.keys`.
+    `parties` has the table's company and party columns, as the struct `details`, for each
+    `custsupid`. Equal details have the same `details_key`, whichever ids they belong to.
     """
 
     parties: DataFrame
+    unknown_party_key: bytes
     vat_codes: DataFrame
-    company: FewRows
+    by: tuple[str, ...]
 
     @classmethod
-    def of_one_company(
-        cls, parties: DataFrame, vat_codes: DataFrame, header: DataFrame
+    def prepare(
+        cls, parties: DataFrame, vat_codes: DataFrame, header: DataFrame, by: Sequence[str] = ()
     ) -> "MasterData":
-        """Raises `InputError` unless the header has exactly one row."""
-        return cls(parties, vat_codes, own_company(parties, header))
+        """For several companies at once, `by` tells them apart in these tables and in the lines.
+
+        For one company, a header without exactly one row raises `InputError`.
+        """
+        # A row of nulls per company stands for the parties that aren't listed.
+        with_unknown = parties.unionByName(header.select(*by), allowMissingColumns=True)
+        stored, seen = materialize_with(
+            party_details(with_unknown, header, by),
+            unknown=F.expr("max(if(custsupid IS NULL, details_key, NULL))"),
+        )
+        return cls(stored, seen["unknown"], vat_codes, tuple(by))
+
+    def with_details_key(self, rows: DataFrame) -> DataFrame:
+        """Replace `custsupid` by `details_key`, repeating a row whose party has several."""
+        party = [*self.by, "custsupid"]
+        return (
+            salted_left_join(rows, self.parties.select(*party, "details_key"), party)
+            .withColumn("details_key", F.ifnull("details_key", F.lit(self.unknown_party_key)))
+            .drop("custsupid")
+        )
+
+    def with_details(self, rows: DataFrame) -> DataFrame:
+        """Add the `details` that each row's `details_key` stands for."""
+        return lookup(rows, self.parties.drop("custsupid").distinct(), [*self.by, "details_key"])
 
 
 def read_master_data(spark: SparkSession, folder: str) -> MasterData:
-    return MasterData.of_one_company(
+    return MasterData.prepare(
         read_parties(spark, folder), read_vat_codes(spark, folder), read_header(spark, folder)
     )
 
@@ -88,7 +118,8 @@ def vat_table(
     lines: DataFrame, master: MasterData, accounts: Accounts = DEFAULT_ACCOUNTS
 ) -> DataFrame:
     """The distinct 42-column rows for the ledger lines given."""
-    return _rows_with_repeats(lines, master, accounts, master.company.keys).drop("nr").distinct()
+    narrow = _narrow_rows(lines, master, accounts, master.by)
+    return _widen(narrow.drop("nr").distinct(), master, keep=master.by)
 
 
 def vat_table_by_transaction(
@@ -98,7 +129,9 @@ def vat_table_by_transaction(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The table's rows with the `nr` they stem from, so that a transaction's can be replaced."""
-    return _rows_with_repeats(lines, master, accounts, (*master.company.keys, *by)).distinct()
+    ledger = (*master.by, *by)
+    narrow = _narrow_rows(lines, master, accounts, ledger)
+    return _widen(narrow.distinct(), master, keep=(*ledger, "nr"))
 
 
 def merge_transactions(by_transaction: DataFrame) -> DataFrame:
@@ -116,21 +149,16 @@ def duplicate_record_keys(table: DataFrame) -> DataFrame:
     return table.groupBy("RecordID", "DocumentType").count().filter("count > 1")
 
 
-def _rows_with_repeats(
+def _narrow_rows(
     lines: DataFrame, master: MasterData, accounts: Accounts, by: Sequence[str]
 ) -> DataFrame:
-    records = records_with_repeats(lines, master.vat_codes, accounts, by)
-    with_party = salted_left_join(
-        records, master.parties.distinct(), [*master.company.keys, "custsupid"]
-    )
-    return (
-        master.company.attach_to(with_party, spread_by=["nr", "RecordID"])
-        .withColumns({**role_columns(), **ship_columns()})
-        .withColumnsRenamed(
-            {"company_name": "CompanyID", "company_currency": "CurrencyCode_LocalCurrency"}
-        )
-        .select(*by, "nr", *VAT_TABLE_SCHEMA.names)
-    )
+    gross = master.with_details_key(gross_sides(lines, accounts, by))
+    return combine_sides(gross, lines, accounts, by)
+
+
+def _widen(narrow: DataFrame, master: MasterData, keep: Sequence[str]) -> DataFrame:
+    rows = spell_out(master.with_details(narrow), master.vat_codes, keep=[*keep, "details.*"])
+    return rows.select(*keep, *VAT_TABLE_SCHEMA.names)
 
 
 def vat_table_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams and iterations run the same plans again and again. These let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -54,7 +54,7 @@ def read_published_csv(
     """Read the output of `publish_csv` back, with null and empty text kept apart."""
     # Spark also turns any text equal to `nullValue` into null, so that must be no real value.
     return spark.read.schema(schema).options(**_CSV_DIALECT).csv(
-        path, sep=separator, multiLine=True, nullValue="\x00￿"
+        path, sep=separator, multiLine=True, nullValue="\x00\uffff"
     )
 
 

@@ -7,6 +7,7 @@ sizes. All of an application's tables lie in one folder of its own, which goes w
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -15,21 +16,31 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from vatloom.sources.hadoop import WorkFolder
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        run_folder = f"{shared.rstrip('/')}/vatloom-{uuid4().hex}"
-        WorkFolder(spark, run_folder).create_until_exit()
-        _run_folders[shared] = run_folder
-    return f"{_run_folders[shared]}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """For applications that never exit: the scratch tables made within the block go at its end."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        WorkFolder(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the stored copy."""
-    return _store(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -39,19 +50,13 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for applications that never exit: the copy goes when the block ends."""
-    path = scratch_path(rows.sparkSession, "table")
-    try:
-        yield _store(rows, path)
-    finally:
-        WorkFolder(rows.sparkSession, path).remove()
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        folder = f"{shared.rstrip('/')}/vatloom-{uuid4().hex}"
+        WorkFolder(spark, folder).create_until_exit()
+        _run_folders[shared] = folder
+    return _run_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -52,7 +52,8 @@ class PartitionedTable:
         folders = [self._folder(part) for part in (self.parts() if parts is None else parts)]
         if not folders:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders)
 
     def _folder(self, part: int | str) -> str:
         return f"{self._path}/{self._column}={part}"
@@ -71,6 +72,10 @@ class VersionedTable(PartitionedTable):
         numbers = sorted(int(part) for part in self.parts())
         return [number for number in numbers if before is None or number < before]
 
+    def read_before(self, version: int) -> DataFrame:
+        """The rows of all earlier versions, each with its `version`."""
+        return self.read(self.versions(before=version))
+
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the greatest version, or of the greatest below `before`."""
         return self.read(self.versions(before)[-1:]).drop("version")

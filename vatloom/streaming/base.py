@@ -1,8 +1,9 @@
 """What all streams share: their source, their checkpoint, and finding stored rows again."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from vatloom.operators.joins import lookup
+from vatloom.sources.scratch import scratch_scope
 
-# State that never expires must not live on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_NUMBER_BLOCK_BITS = 24
+# Spark skips files that are older than this, by default a week, when it first sees them.
+ANY_FILE_AGE = "36500d"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_NUMBER_BLOCK_BITS = 20
+_MAX_NUMBER_BLOCKS = 100_000
 _MAX_PUSHED_RANGES = 64
 
 
@@ -26,8 +26,8 @@ def arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with their declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 class StoredStream(ABC):
@@ -37,21 +37,24 @@ class StoredStream(ABC):
         self._spark, self._path = spark, path
 
     def start(
-        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
         """Resume where the last run stopped.
 
         With an interval such as "1 minute" the query keeps running; without, it ends when all that
-        has arrived is processed. `state_partitions` is fixed by the first run, and defaults to the
-        session's number of shuffle partitions.
+        has arrived is processed. `partitions`, the width of this stream's shuffles and state, is
+        fixed by the first run and defaults to the session's.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = dict(_STATE_ON_DISK)
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self._writer(stream).trigger(**trigger)
-        with _configured(stream.sparkSession, settings):
+        # A query copies the session's settings when it starts.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
             return writer.start(checkpointLocation=f"{self._path}/checkpoint")
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -62,6 +65,16 @@ class StoredStream(ABC):
         """How a batch reaches the table. Running a batch again must change nothing."""
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like `foreachBatch`, but a batch's scratch tables don't outlive it."""
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            store(rows, batch)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 def rows_of_transactions(stored: DataFrame, touched: DataFrame) -> DataFrame:
     """The stored rows whose `nr` occurs in `touched`.
 
@@ -69,28 +82,24 @@ def rows_of_transactions(stored: DataFrame, touched: DataFrame) -> DataFrame:
     let Parquet skip nearly all of the stored table; the join alone decides the result.
     """
     numbers = touched.select("nr").filter("nr IS NOT NULL")
-    ranges = (
+    blocks = (
         numbers.groupBy(F.shiftright("nr", _NUMBER_BLOCK_BITS))
         .agg(F.min("nr").alias("low"), F.max("nr").alias("high"))
-        .take(_MAX_PUSHED_RANGES + 1)
+        .take(_MAX_NUMBER_BLOCKS + 1)
     )
-    if len(ranges) <= _MAX_PUSHED_RANGES:
-        within = [f"nr BETWEEN {block.low} AND {block.high}" for block in ranges]
-        stored = stored.filter(" OR ".join(within) or "false")
+    if len(blocks) <= _MAX_NUMBER_BLOCKS:
+        ranges = covering_ranges([(block.low, block.high) for block in blocks], _MAX_PUSHED_RANGES)
+        within = " OR ".join(f"nr BETWEEN {low} AND {high}" for low, high in ranges)
+        stored = stored.filter(within or "false")
     return lookup(stored, numbers.distinct(), "nr", "left_semi")
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only last that long."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def covering_ranges(spans: list[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
+    """Join spans that don't overlap into `at_most` ranges, leaving out the widest gaps."""
+    if not spans:
+        return []
+    spans = sorted(spans)
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(nlargest(at_most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [spans[0][0], *(end for gap in widest for end in gap), spans[-1][1]]
+    return list(zip(ends[::2], ends[1::2]))

@@ -8,7 +8,7 @@ from vatloom.landing.folder import LandingFolder
 from vatloom.landing.json_to_csv import LOG_SCHEMA, convert_json_files
 from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.stored import VersionedTable
-from vatloom.streaming.base import StoredStream
+from vatloom.streaming.base import ANY_FILE_AGE, StoredStream, for_each_batch
 
 
 def landed_files(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -20,12 +20,13 @@ def landed_files(spark: SparkSession, folder: str, files_per_batch: int = 1_000)
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True, maxFileAge="36500d")
+        .options(pathGlobFilter="*.json", recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
     )
     folder_depth = HadoopPath(spark, folder).uri().rstrip("/").count("/") + 1
-    return files.select(F.regexp_replace("path", f"^([^/]*/){{{folder_depth}}}", "").alias("filepath"))
+    within_folder = F.regexp_replace("path", f"^([^/]*/){{{folder_depth}}}", "")
+    return files.select(within_folder.alias("filepath"))
 
 
 class JsonConversions(StoredStream):
@@ -41,12 +42,12 @@ class JsonConversions(StoredStream):
         return self._log.read().drop("version")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
+        new_names = (
             stream.filter("endswith(filepath, '.json') AND NOT contains(filepath, '/')")
             .selectExpr("filepath AS file_name")
             .dropDuplicates()
-            .writeStream.foreachBatch(self._convert)
         )
+        return for_each_batch(new_names, self._convert)
 
     def _convert(self, names: DataFrame, batch: int) -> None:
         conversion = convert_json_files(self._folder, self._folder.with_sizes(names))

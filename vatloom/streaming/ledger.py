@@ -7,14 +7,16 @@ from pyspark.sql.types import ArrayType
 
 from vatloom.functions.amounts import minus, side_totals, total
 from vatloom.functions.dates import month_start
-from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
-from vatloom.sources.stored import KeyedTable, VersionedTable, empty_table
-from vatloom.streaming.base import StoredStream, rows_of_transactions
+from vatloom.sources.stored import KeyedTable, VersionedTable
+from vatloom.streaming.base import StoredStream, for_each_batch, rows_of_transactions
 
 
 class ControlTotals(StoredStream):
-    """Debit and credit totals per journal and month of the lines that have arrived."""
+    """Debit and credit totals per journal and month of the lines that have arrived.
+
+    A `difference` that stays shows, while a ledger is still coming in, where lines are missing.
+    """
 
     SCHEMA = struct(
         jrnid=TEXT,
@@ -43,27 +45,31 @@ class ControlTotals(StoredStream):
 
 
 class DistinctLines(StoredStream):
-    """Every line that has arrived, once, however long after the first a repeat comes."""
+    """Every line that has arrived, once, however long after the first a repeat comes.
+
+    State that never expires would outgrow the table itself. So a batch is compared, in all columns,
+    with the stored lines of its own transactions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._lines = VersionedTable(spark, f"{path}/lines", LINES.schema)
 
     def read(self) -> DataFrame:
-        if not HadoopPath(self._spark, self._lines_path).exists():
-            return empty_table(self._spark, LINES.schema)
-        return self._spark.read.schema(LINES.schema).parquet(self._lines_path)
+        return self._lines.read().drop("version")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # The state remembers 32 bytes per line instead of the line, whose text can be long.
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*LINES.columns)), 256))
-        return (
-            stream.withColumn("digest", digest)
-            .dropDuplicates(["digest"])
-            .select(*LINES.columns)
-            .writeStream.format("parquet")
-            .option("path", self._lines_path)
+        return for_each_batch(stream, self._append_new)
+
+    def _append_new(self, lines: DataFrame, batch: int) -> None:
+        new = (
+            rows_of_transactions(self._lines.read_before(batch), lines)
+            .unionByName(lines.withColumn("version", F.lit(batch)))
+            .groupBy(*LINES.columns)
+            .agg(F.min("version").alias("first_seen"))
+            .filter(F.col("first_seen") == batch)
         )
-
-    @property
-    def _lines_path(self) -> str:
-        return f"{self._path}/lines"
+        self._lines.write_part(batch, new.sortWithinPartitions("nr"))
 
 
 class LatestTransactions(StoredStream):
@@ -97,16 +103,18 @@ class LatestTransactions(StoredStream):
         )
 
     def compact(self) -> None:
+        """Fold the batches so far into one copy of the table, which makes reading faster."""
         self._table.compact()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._merge)
+        return for_each_batch(stream, self._merge)
 
     def _merge(self, deliveries: DataFrame, batch: int) -> None:
-        arrived = (
-            deliveries.groupBy("nr", "workdate")
-            .agg(F.count("*").alias("line_count"), *side_totals(), total("vatamnt").alias("vat_amount"))
-            .withColumn("workdates", F.array("workdate"))
+        arrived = deliveries.groupBy("nr", "workdate").agg(
+            F.array("workdate").alias("workdates"),
+            F.count("*").alias("line_count"),
+            *side_totals(),
+            total("vatamnt").alias("vat_amount"),
         )
         stored = rows_of_transactions(self._table.read(before=batch), deliveries).drop("version")
         # A transaction has at most one row per delivery day here, and its stored row.
@@ -122,4 +130,4 @@ class LatestTransactions(StoredStream):
                 *(total(F.expr(f"if(newest, {name}, 0)")).alias(name) for name in self._AMOUNTS),
             )
         )
-        self._table.replace(batch, merged)
+        self._table.replace(batch, merged.sortWithinPartitions("nr"))

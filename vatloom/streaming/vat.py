@@ -16,9 +16,9 @@ from vatloom.plans.vat_table import (
     vat_table_by_transaction,
 )
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
-from vatloom.sources.scratch import materialized_briefly
+from vatloom.sources.scratch import materialize
 from vatloom.sources.stored import KeyedTable, VersionedTable
-from vatloom.streaming.base import StoredStream, rows_of_transactions
+from vatloom.streaming.base import StoredStream, for_each_batch, rows_of_transactions
 
 
 class MonthlyVatReturn(StoredStream):
@@ -47,7 +47,7 @@ class MonthlyVatReturn(StoredStream):
         return self._totals.read_latest()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._add)
+        return for_each_batch(stream, self._add)
 
     def _add(self, lines: DataFrame, batch: int) -> None:
         self._subtotals.write_part(batch, self._subtotal(lines))
@@ -82,7 +82,8 @@ class MonthlyVatReturn(StoredStream):
 
     def _memos_due(self, arrived: DataFrame, batch: int) -> DataFrame:
         """A memo subtotal is due in its own batch or that of the memo's first code, if later."""
-        so_far = self._subtotals.read(self._subtotals.versions(before=batch + 1))
+        so_far = self._subtotals.read_before(batch + 1)
+        # This window sees one row per month, VAT code and batch, however many lines a memo has.
         first_coded = F.expr("min(nvl2(vatid, version, NULL))").over(Window.partitionBy("nr"))
         return (
             rows_of_transactions(so_far, arrived)
@@ -115,16 +116,18 @@ class LiveVatTable(StoredStream):
         return merge_transactions(self._records.read())
 
     def compact(self) -> None:
+        """Fold the batches so far into one copy of the table, which makes reading faster."""
         self._records.compact()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.filter(is_invoice_or_memo()).writeStream.foreachBatch(self._rebuild_touched)
+        return for_each_batch(stream.filter(is_invoice_or_memo()), self._rebuild_touched)
 
     def _rebuild_touched(self, lines: DataFrame, batch: int) -> None:
         self._lines.write_part(batch, lines.sortWithinPartitions("nr"))
-        arrived = self._lines.read([batch])
-        before = self._lines.read(self._lines.versions(before=batch))
-        with materialized_briefly(rows_of_transactions(before, arrived)) as earlier:
-            # Lines are only ever added, so a transaction that had records still has some.
-            whole = arrived.unionByName(earlier).drop("version")
-            self._records.replace(batch, vat_table_by_transaction(whole, self._master, self._accounts))
+        touched = self._lines.read([batch])
+        if batch > 0:
+            earlier = rows_of_transactions(self._lines.read_before(batch), touched)
+            touched = touched.unionByName(materialize(earlier))
+        # Lines are only ever added, so a transaction that had records still has some.
+        records = vat_table_by_transaction(touched.drop("version"), self._master, self._accounts)
+        self._records.replace(batch, records)
