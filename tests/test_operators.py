@@ -11,7 +11,7 @@ from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows, rows_of
 from vatloom.operators import joins
 from vatloom.operators.graphs import ancestors, connected_components, trace_roots
-from vatloom.operators.joins import FewRows, lookup, salted_left_join
+from vatloom.operators.joins import lookup, repeat_for_each, salted_left_join
 from vatloom.operators.ordered import OrderedRows, exact_medians
 from vatloom.operators.similarity import near_texts
 
@@ -46,12 +46,11 @@ def test_salted_join_spreads_a_dominant_right_key(spark, half_on_one_key, as_if_
 
 
 @pytest.mark.parametrize("limit", [1, 100], ids=["beyond the limit", "within the limit"])
-def test_few_rows_reach_every_row_of_their_key(spark, as_if_large, monkeypatch, limit):
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", limit)
-    few = table(spark, [(0, "a"), (0, "b"), (1, "c")], "key label")
-    rows = spark.range(300).selectExpr("id % 3 AS key", "id")
-    attached = FewRows(few, ["key"]).attach_to(rows, spread_by=["id"])
-    assert_same_rows(rows_of(attached.select("key", "id", "label")), rows_of(rows.join(few, "key")))
+def test_every_row_meets_every_variant(spark, as_if_large, monkeypatch, limit):
+    monkeypatch.setattr(joins, "_MAX_CONSTANT_ROWS", limit)
+    repeated = repeat_for_each(spark.range(300), table(spark, [("a",), ("b",), (None,)], "label"))
+    expected = [(number, label) for number in range(300) for label in ("a", "b", None)]
+    assert_same_rows(rows_of(repeated), expected)
 
 
 def test_running_values_carry_over_from_slice_to_slice(spark, as_if_large):

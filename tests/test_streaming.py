@@ -30,7 +30,7 @@ def deliver(spark, target, inbox, table, *batches):
     for rows in batches:
         write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
     stream = arriving(spark, str(inbox), table.schema, files_per_batch=1)
-    target.start(stream, state_partitions=2).awaitTermination()
+    target.start(stream, partitions=2).awaitTermination()
 
 
 @pytest.mark.parametrize(
@@ -86,7 +86,7 @@ def test_landing_json_files_are_converted_once(spark, tmp_path):
     def land(files):
         folder = write_files(tmp_path / "landing zone", files)
         conversions = JsonConversions(spark, f"{tmp_path}/table", folder)
-        conversions.start(landed_files(spark, folder), state_partitions=2).awaitTermination()
+        conversions.start(landed_files(spark, folder), partitions=2).awaitTermination()
         return conversions
 
     land(first)
@@ -104,7 +104,7 @@ def test_arrival_notices_may_repeat_and_name_empty_or_vanished_files(spark, tmp_
         pq.write_table(pa.table({"filepath": names}), tmp_path / f"notices/{number}.parquet")
     notices = arriving(spark, f"{tmp_path}/notices", struct(filepath=TEXT), files_per_batch=1)
     conversions = JsonConversions(spark, f"{tmp_path}/table", folder)
-    conversions.start(notices, state_partitions=2).awaitTermination()
+    conversions.start(notices, partitions=2).awaitTermination()
     assert sorted(rows_of(conversions.read().select("filepath", "status"))) == [
         ("a.json", "converted"),
         ("empty.json", "rejected"),

@@ -22,7 +22,7 @@ OWN_ROW = party("H1", COMPANY["maincompanyname"], custtranscountry="BE")
 
 
 def table_for(spark, lines, parties=(OWN_ROW,), header=(COMPANY,)):
-    master = MasterData.of_one_company(
+    master = MasterData.prepare(
         frame(spark, parties, PARTIES), frame(spark, [], VAT_CODES), frame(spark, header, HEADER)
     )
     return vat_table(frame(spark, lines), master)

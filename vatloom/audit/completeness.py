@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatloom.functions.amounts import TOTAL, credit, debit, minus, side_totals, total
+from vatloom.functions.amounts import TOTAL, credit, debit, minus, side_totals
+from vatloom.operators.joins import lookup
 from vatloom.operators.ordered import OrderedRows
 from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_declared_totals, read_deliveries, read_lines

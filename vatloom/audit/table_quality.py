@@ -8,7 +8,6 @@ from vatloom.functions.amounts import TOTAL, minus, or_zero, total
 from vatloom.functions.dates import posting_year
 from vatloom.functions.journals import is_coded_memo, is_invoice, is_invoice_or_memo
 from vatloom.functions.text import is_whole_number, to_int
-from vatloom.operators.joins import lookup
 from vatloom.plans.records import base_sides, gross_sides, transaction_facts
 from vatloom.plans.scope import in_scope
 from vatloom.sources.tables import read_lines, read_parties

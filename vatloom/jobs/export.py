@@ -49,7 +49,7 @@ def export_vat_table(
         return read_checked(spark, table, layout.input_path(folder_name, work_date, table))
 
     lines, declared = read(schemas.LINES), read(schemas.DECLARED_TOTALS)
-    master = MasterData.of_one_company(
+    master = MasterData.prepare(
         read(schemas.PARTIES), read(schemas.VAT_CODES), read(schemas.HEADER)
     )
     # The table takes nothing from the chart, but an audit file without one is incomplete.
