@@ -85,12 +85,15 @@ def monetary_unit_sample(lines: DataFrame, points: int = 200) -> DataFrame:
 
 
 def fx_rate_outliers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign bookings at a rate more than a tenth away from that month's usual rate."""
     return fx_rate_outliers(read_lines(spark, folder), read_header(spark, folder))
 
 
 def first_digits_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's leading digits against their natural frequencies, to spot invented figures."""
     return first_digits(read_lines(spark, folder))
 
 
 def monetary_unit_sample_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable audit sample of 200 points, weighted by VAT."""
     return monetary_unit_sample(read_lines(spark, folder))

@@ -138,20 +138,25 @@ def number_gaps(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def debit_credit_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The credit and debit totals of the whole ledger."""
     return debit_credit_totals(read_lines(spark, folder))
 
 
 def reconcile_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ledger's totals equal those that the audit file declares."""
     return reconcile_totals(read_lines(spark, folder), read_declared_totals(spark, folder))
 
 
 def reconcile_exports_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which exports lost, repeated or damaged lines, going by their declared totals."""
     return reconcile_exports(read_lines(spark, folder), read_declared_totals(spark, folder))
 
 
 def unbalanced_transactions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose debits and credits differ or can't all be counted."""
     return unbalanced_transactions(read_lines(spark, folder))
 
 
 def number_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes in the transaction numbers, and how far later deliveries fill them."""
     return number_gaps(read_lines(spark, folder), read_deliveries(spark, folder))

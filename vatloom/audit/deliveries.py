@@ -85,8 +85,10 @@ def _text_and_number(field: StructField) -> str:
 
 
 def column_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns the source fills for each journal type, to check before mapping it."""
     return column_profile(read_lines(spark, folder))
 
 
 def delivery_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """An audit trail of what each later delivery changed in each transaction."""
     return delivery_changes(read_lines(spark, folder), read_deliveries(spark, folder))

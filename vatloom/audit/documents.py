@@ -115,16 +115,20 @@ def correction_chains(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_invoices_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier invoices booked more than once, whose VAT would be claimed twice."""
     return duplicate_invoices(read_lines(spark, folder))
 
 
 def reversal_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reversal with the booking it cancels, if there is one."""
     return reversal_pairs(read_lines(spark, folder))
 
 
 def reversal_rates_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and for how much each user reverses bookings."""
     return reversal_rates(read_lines(spark, folder))
 
 
 def correction_chains_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credit note and re-issued invoice, traced to the first document it corrects."""
     return correction_chains(read_lines(spark, folder))

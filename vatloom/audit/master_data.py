@@ -157,6 +157,7 @@ def _identifying_traits(parties: DataFrame) -> DataFrame:
 
 
 def orphan_references_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Parties, VAT codes and accounts that are used but not listed."""
     return orphan_references(
         read_lines(spark, folder),
         read_parties(spark, folder),
@@ -166,16 +167,20 @@ def orphan_references_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def party_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Parties listed more than once, whose differing rows multiply VAT records."""
     return party_conflicts(read_parties(spark, folder), read_lines(spark, folder))
 
 
 def vat_number_problems_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whose VAT number doesn't support the zero rate they were given."""
     return vat_number_problems(read_lines(spark, folder), read_parties(spark, folder))
 
 
 def party_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Party ids that belong to one firm."""
     return party_clusters(read_parties(spark, folder))
 
 
 def similar_party_names_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of parties with nearly the same name, which exact matching misses."""
     return similar_party_names(read_parties(spark, folder))

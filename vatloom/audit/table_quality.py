@@ -1,15 +1,15 @@
 """Where the VAT table leaves something out, shows it twice, or can't fill a column."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
-from vatloom.functions.amounts import TOTAL, minus, or_zero, total
+from vatloom.functions.amounts import TOTAL, minus, total
 from vatloom.functions.dates import posting_year
 from vatloom.functions.journals import is_coded_memo, is_invoice, is_invoice_or_memo
 from vatloom.functions.text import is_whole_number, to_int
-from vatloom.plans.records import base_sides, gross_sides, transaction_facts
 from vatloom.plans.scope import in_scope
+from vatloom.plans.sides import line_sides
 from vatloom.sources.tables import read_lines, read_parties
 
 
@@ -77,44 +77,44 @@ def vat_overcount(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
     A transaction's records are all combinations of its distinct gross totals, base lines and VAT
     accounts. Their number and sum follow by multiplication, so the records are never built.
     """
-    numbered = lines.filter("try_cast(nr AS int) IS NOT NULL")
-    gross = (
-        gross_sides(numbered, accounts)
-        .distinct()
-        .selectExpr("nr", "gross.jrntp != 'M' AS from_invoice", "true AS is_gross")
-    )
-    base = (
-        base_sides(numbered, accounts)
-        .groupBy("nr", "from_invoice", "base")
-        .count()
-        .select("nr", "from_invoice", "base.saldo_vat", "count")
-    )
-    per_origin = (
-        gross.unionByName(base, allowMissingColumns=True)
-        .groupBy("nr", "from_invoice")
+    sides = line_sides(lines.filter("try_cast(nr AS int) IS NOT NULL"), accounts)
+    one_side_each = """stack(3, gross, NULL, NULL,
+                                NULL, base, NULL,
+                                NULL, NULL, vat_account) AS (gross, base, vat_account)"""
+    different = (
+        sides.selectExpr("nr", "from_invoice", "coded", one_side_each)
+        .filter("coded OR gross IS NOT NULL OR base IS NOT NULL OR vat_account IS NOT NULL")
+        .groupBy("nr", "gross", "base", "vat_account")
         .agg(
-            F.count("is_gross").alias("totals"),
-            F.count("count").alias("bases"),
-            F.sum("saldo_vat").alias("vat_once"),
-            F.expr(f"sum(CAST(saldo_vat * count AS {TOTAL})) AS line_vat"),
+            F.bool_or("coded").alias("coded"),
+            F.count("*").alias("all_lines"),
+            F.count_if("from_invoice").alias("invoice_lines"),
         )
     )
+
+    def once_each(value: str) -> Column:
+        return _sum_in_scope(value, f"if(invoice_lines > 0, {value}, NULL)")
+
+    def once_per_line(value: str) -> Column:
+        return _sum_in_scope(f"{value} * all_lines", f"{value} * invoice_lines")
+
     return (
-        per_origin.join(transaction_facts(numbered, accounts), "nr")
-        .filter("from_invoice OR memo_is_coded")
-        .groupBy("nr", "base_line_count")
+        different.groupBy("nr")
         .agg(
-            F.expr("sum(totals) * greatest(max(size(vat_accounts)), 1) AS times_shown"),
-            F.expr("greatest(sum(bases), 1) AS bases"),
-            total("vat_once").alias("vat_once"),
-            total("line_vat").alias("line_vat"),
+            once_each("int(gross IS NOT NULL)").alias("totals"),
+            once_each("int(base IS NOT NULL)").alias("bases"),
+            once_each("int(vat_account IS NOT NULL)").alias("vat_accounts"),
+            once_each("base.VAT_Amount_LocalCurrency").alias("vat_once"),
+            once_per_line("int(base IS NOT NULL)").alias("base_line_count"),
+            once_per_line("base.VAT_Amount_LocalCurrency").cast(TOTAL).alias("line_vat"),
         )
-        .filter("times_shown > 0")
-        .select(
-            F.expr("int(nr) AS OrderID"),
-            F.expr("times_shown * bases AS record_count"),
+        .filter("totals > 0")
+        .withColumn("times_shown", F.expr("totals * greatest(vat_accounts, 1)"))
+        .selectExpr(
+            "int(nr) AS OrderID",
+            "times_shown * greatest(bases, 1) AS record_count",
             "base_line_count",
-            or_zero(F.expr("times_shown * vat_once")).alias("record_vat"),
+            f"CAST(times_shown * vat_once AS {TOTAL}) AS record_vat",
             "line_vat",
         )
         .withColumn("overcount", minus("record_vat", "line_vat"))
@@ -122,6 +122,10 @@ def vat_overcount(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
     )
 
 
+def _sum_in_scope(with_memos: str, without_memos: str) -> Column:
+    return F.expr(f"zeroifnull(if(bool_or(coded), sum({with_memos}), sum({without_memos})))")
+
+
 def unresolved_parties(
     lines: DataFrame, parties: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS
 ) -> DataFrame:
@@ -151,16 +155,20 @@ def unresolved_parties(
 
 
 def record_id_failures_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose numbers leave the VAT table's RecordID or OrderID empty."""
     return record_id_failures(read_lines(spark, folder))
 
 
 def vat_coverage_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the ledger's VAT reaches the VAT table, and why the rest doesn't."""
     return vat_coverage(read_lines(spark, folder))
 
 
 def vat_overcount_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose VAT would be misstated by summing the VAT table."""
     return vat_overcount(read_lines(spark, folder))
 
 
 def unresolved_parties_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Parties that make the VAT table show 'Error', with the amounts at stake."""
     return unresolved_parties(read_lines(spark, folder), read_parties(spark, folder))

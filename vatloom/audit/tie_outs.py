@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
-from vatloom.functions.amounts import TOTAL, minus, net_debit
+from vatloom.functions.amounts import TOTAL, credit, debit, minus, net_debit, total
 from vatloom.functions.journals import is_invoice_or_memo
+from vatloom.operators.joins import lookup
+from vatloom.plans.parties import one_row_per_party, the_company
 from vatloom.plans.scope import scoped_count, scoped_sum, scoped_vat_accounts
 from vatloom.plans.signs import with_signs
-from vatloom.sources.tables import read_lines
+from vatloom.sources.tables import read_header, read_lines, read_parties
 
 
 def vat_rate_mismatches(lines: DataFrame) -> DataFrame:
@@ -58,13 +60,58 @@ def gross_tie_out(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
     )
 
 
+def reverse_charge_gaps(
+    lines: DataFrame, parties: DataFrame, header: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
+    """Purchases from parties billed abroad on which VAT wasn't both declared and claimed.
+
+    Under the reverse charge the buyer books the same VAT on both sides. `not_assessed` means that
+    none was booked. `one_sided` often means that foreign VAT is being claimed at home.
+    """
+    purchases = lines.filter("jrntp = 'P'")
+    foreign = (
+        one_row_per_party(parties, "custbillingcountry")
+        .withColumnRenamed("custbillingcountry", "country")
+        .filter(F.col("country") != F.lit(the_company(header).maintaxregistrationcountry))
+    )
+    from_abroad = (
+        lookup(purchases.filter(accounts.is_base()), foreign, "custsupid", "inner")
+        .groupBy("nr", "custsupid", "country")
+        .agg(F.min("trdt").alias("trdt"), total(net_debit()).alias("base_total"))
+        .filter("base_total != 0")
+    )
+    booked = (
+        purchases.filter(accounts.is_vat())
+        .groupBy("nr")
+        .agg(total(debit()).alias("vat_debit"), total(credit()).alias("vat_credit"))
+    )
+    problem = """CASE WHEN vat_debit != vat_credit THEN 'one_sided'
+                      WHEN vat_debit = 0 THEN 'not_assessed' END AS problem"""
+    return (
+        lookup(from_abroad, booked, "nr")
+        .fillna(0, ["vat_debit", "vat_credit"])
+        .selectExpr("*", problem)
+        .filter("problem IS NOT NULL")
+    )
+
+
 def vat_rate_mismatches_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose VAT doesn't follow from their amount and percentage."""
     return vat_rate_mismatches(read_lines(spark, folder))
 
 
 def vat_account_tie_out_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that state other VAT than they book on the VAT accounts."""
     return vat_account_tie_out(read_lines(spark, folder))
 
 
 def gross_tie_out_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose gross total isn't their base plus their VAT."""
     return gross_tie_out(read_lines(spark, folder))
+
+
+def reverse_charge_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases from abroad on which the reverse charge is missing or booked on one side only."""
+    return reverse_charge_gaps(
+        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder)
+    )

@@ -15,7 +15,8 @@ from vatloom.audit import (
 )
 from vatloom.models import forecast, suggestions, unusual
 from vatloom.plans import line_classes, parties, records, scope, signs, vat_table
-from vatloom.reports import balances, estimates, foreign_trade, party_ledgers, vat_returns
+from vatloom.plans.deliveries import vat_table_changes_query
+from vatloom.reports import balances, estimates, foreign_trade, party_ledgers, payments, vat_returns
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +37,7 @@ QUERIES: dict[str, Query] = {
     "ship_fields": parties.ship_fields_query,
     "vat_table": vat_table.vat_table_query,
     "duplicate_record_keys": vat_table.duplicate_record_keys_query,
+    "vat_table_changes": vat_table_changes_query,
     # Reports
     "vat_return": vat_returns.vat_return_query,
     "vat_return_corrections": vat_returns.vat_return_corrections_query,
@@ -50,6 +52,9 @@ QUERIES: dict[str, Query] = {
     "top_parties": party_ledgers.top_parties_query,
     "party_statements": party_ledgers.party_statements_query,
     "open_items": party_ledgers.open_items_query,
+    "payment_allocation": payments.payment_allocation_query,
+    "cash_basis_vat_return": payments.cash_basis_vat_return_query,
+    "bad_debt_relief": payments.bad_debt_relief_query,
     "active_parties": estimates.active_parties_query,
     "amount_quantiles": estimates.amount_quantiles_query,
     # Audit checks
@@ -61,6 +66,7 @@ QUERIES: dict[str, Query] = {
     "vat_rate_mismatches": tie_outs.vat_rate_mismatches_query,
     "vat_account_tie_out": tie_outs.vat_account_tie_out_query,
     "gross_tie_out": tie_outs.gross_tie_out_query,
+    "reverse_charge_gaps": tie_outs.reverse_charge_gaps_query,
     "record_id_failures": table_quality.record_id_failures_query,
     "vat_coverage": table_quality.vat_coverage_query,
     "vat_overcount": table_quality.vat_overcount_query,

@@ -114,7 +114,7 @@ def _list(spark: SparkSession, options: Namespace) -> None:
 
 def _convert_csv(spark: SparkSession, options: Namespace) -> None:
     """Convert a folder's semicolon CSV files into Parquet tables beside them."""
-    parts = convert_csv_folder(spark, options.folder).parts
+    parts = convert_csv_folder(spark, options.folder).parts.rows
     log.info("files converted: %d", parts.filter("is_last").count())
 
 

@@ -1,4 +1,4 @@
-"""Tests on a line's journal type: P is purchases, S sales and M memos. Codes compare exactly."""
+"""Tests on a line's journal type: P purchases, S sales, M memos, B bank, C cash. Case matters."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ def is_memo() -> Column:
     return F.expr("jrntp = 'M'")
 
 
+def is_payment() -> Column:
+    return F.expr("jrntp IN ('B', 'C')")
+
+
 def is_invoice_or_memo() -> Column:
     return F.expr("jrntp IN ('P', 'S', 'M')")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.functions.amounts import total
+from vatloom.operators.ranges import rows_near
 from vatloom.plans.parties import UNRESOLVED
 from vatloom.plans.scope import in_scope
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, MasterData, read_master_data, vat_table
@@ -32,15 +33,17 @@ class YearlyVatTable:
     ) -> list[str]:
         """Publish the earliest `max_years` unfinished years, by default all, and return them.
 
-        Complete years are left untouched and half-written ones are replaced. The years of one call
-        share one pass over the ledger, since a record's base lines can be dated in any year.
+        Complete years are left untouched and half-written ones are replaced. A record's base lines
+        can be dated in any year, so the ledger is narrowed by transaction number, not by date.
         """
-        gross = in_scope(lines).filter(accounts.is_trade())
-        years = {row.year for row in gross.select(_year_of("trdt")).distinct().collect()}
+        gross = in_scope(lines).filter(accounts.is_trade()).select("nr", _year_of("trdt"))
+        years = {row.year for row in gross.select("year").distinct().collect()}
         pending = sorted(years - set(self.complete_years()))[:max_years]
         if pending:
-            rows = vat_table(lines, master, accounts).select("*", _year_of("PostingDate_Invoice"))
-            self._table.write_parts(pending, rows.filter(F.col("year").isin(pending)))
+            is_due = F.col("year").isin(pending)
+            rows = vat_table(rows_near(lines, gross.filter(is_due), "nr"), master, accounts)
+            dated = rows.select("*", _year_of("PostingDate_Invoice"))
+            self._table.write_parts(pending, dated.filter(is_due))
         return pending
 
     def read(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """Converting semicolon CSV files into Parquet tables, each with its own inferred types.
 
 Spark splits the fields and infers the types of all files in one aggregation. Arrow writes each
-piece, because Spark's writer takes only one schema per job.
+piece, because Spark's writer takes only one schema per job. No record is ever shuffled.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from types import SimpleNamespace
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from vatloom.landing.folder import LandingFolder, OutputPart, for_each
-from vatloom.landing.pieces import PIECE_BYTES, Syntax, cut_into_pieces, read_piece
-from vatloom.sources.schemas import TEXT, struct
+from vatloom.landing.folder import LandingFolder, OutputPart
+from vatloom.landing.pieces import PIECE_BYTES, Pieces, Syntax, cut_into_pieces, read_piece
+from vatloom.sources.schemas import BOOLEAN, INT, TEXT, struct
 from vatloom.sources.scratch import materialize
 
 # A quote opens a value only at the start of a field. A backslash escapes an inner quote.
@@ -44,21 +45,23 @@ _CANDIDATES = (
     (pa.string(), "text", "true"),
 )
 _KINDS = {arrow_type: kind for arrow_type, kind, _ in _CANDIDATES}
+_WIDEST_NUMBER, _TEXT = (list(_KINDS).index(kind) for kind in (pa.float64(), pa.string()))
+_EMPTY, _NULL = pa.scalar(""), pa.scalar(None, pa.string())
+_PART = struct(output_name=TEXT, piece_no=INT, is_last=BOOLEAN)
 
 
 @dataclass(frozen=True)
 class CsvConversion:
     """A finished conversion. `parts` has one row per Parquet file written."""
 
-    folder: LandingFolder
-    parts: DataFrame
+    parts: Pieces
 
     def profile(self) -> DataFrame:
         """The outputs read back: per column its kind, its counts, and a checksum of its values."""
         column = struct(column_name=TEXT, kind=TEXT, cells=ArrayType(TEXT))
         numeric = "kind IN ('integer', 'fractional')"
         return (
-            for_each(self.parts, partial(_read_part, self.folder), columns=ArrayType(column))
+            self.parts.process(_read_part, columns=ArrayType(column))
             .selectExpr("output_name", "posexplode(columns) AS (i, column)")
             .selectExpr(
                 "output_name",
@@ -88,88 +91,85 @@ def convert_csv_folder(
     """
     landing = LandingFolder.at(spark, folder)
     pieces = cut_into_pieces(landing, landing.files(spark, ".csv"), _CSV, piece_bytes)
-    records = _records(landing, pieces)
-    piece = ("file_name", "piece_no")
-    layouts = pieces.join(_layouts(records), "file_name").selectExpr(
-        *piece, "is_last", "columns", "replace(file_name, '.csv', '.parquet') AS output_name"
+    described = pieces.rows.join(_layouts(_with_records(pieces)), "file_name").withColumn(
+        "output_name", F.expr("replace(file_name, '.csv', '.parquet')")
     )
-    written = (
-        records.filter("NOT is_header")
-        .groupBy(*piece)
-        .cogroup(layouts.groupBy(*piece))
-        .applyInArrow(
-            lambda rows, layout: _write(landing, rows, layout),
-            "output_name string, piece_no int, is_last boolean",
-        )
-    )
-    return CsvConversion(landing, materialize(written))
+    written = _with_records(pieces.with_rows(described)).mapInArrow(partial(_write, landing), _PART)
+    return CsvConversion(pieces.with_rows(materialize(written)))
 
 
-def _records(folder: LandingFolder, pieces: DataFrame) -> DataFrame:
-    """Every record of every file, with its `position` in its piece and its own `fields`."""
-    written = F.regexp_extract_all(F.concat(F.lit(";"), "text"), F.lit(_FIELD))
-    return (
-        for_each(pieces, partial(_split_records, folder), texts=ArrayType(TEXT))
-        .selectExpr("file_name", "piece_no", "posexplode(texts) AS (position, text)")
-        .selectExpr("*", "piece_no = 0 AND position = 0 AS is_header")
-        .withColumn("fields", F.transform(written, _value))
-        .drop("text")
-    )
+def _with_records(pieces: Pieces) -> DataFrame:
+    """Each piece with its `records`, which are arrays of as many fields as were written."""
+    texts = pieces.process(_split_records, texts=ArrayType(TEXT))
+    return texts.withColumn("records", F.transform("texts", _fields)).drop("texts")
+
+
+def _fields(text: Column) -> Column:
+    as_written = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(_FIELD))
+    return F.when(text.contains('"'), F.transform(as_written, _value)).otherwise(F.split(text, ";"))
 
 
 def _value(field: Column) -> Column:
-    """A field without its outer quotes and its escapes; null if it is empty."""
+    """A field without its outer quotes and its escapes."""
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
-    value = F.when(is_quoted, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
-    return F.when(~field.isin("", '""'), value)
+    return F.when(is_quoted, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
 
 
 def _split_records(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, list[str]]:
     return {"texts": _RECORD.findall(read_piece(folder, piece, errors="replace"))}
 
 
-def _layouts(records: DataFrame) -> DataFrame:
+def _layouts(pieces: DataFrame) -> DataFrame:
     """Per file, its `columns` in order: each one's name and the first candidate type that fits."""
-    first_fit = " ".join(
-        f"WHEN bool_and({test}) FILTER (WHERE NOT is_header) THEN {number}"
-        for number, (_, _, test) in enumerate(_CANDIDATES)
-    )
+    fits = " ".join(f"WHEN {test} THEN {number}" for number, (_, _, test) in enumerate(_CANDIDATES))
+    # The numeric types each hold the values of those before them. Any other mixture is text.
+    candidate = f"if(widest = narrowest OR widest <= {_WIDEST_NUMBER}, widest, {_TEXT})"
     return (
-        records.selectExpr("file_name", "is_header", "posexplode(fields) AS (i, value)")
-        .filter("is_header OR value IS NOT NULL")
+        pieces.selectExpr("file_name", "piece_no", "posexplode(records) AS (position, fields)")
+        .selectExpr("*", "piece_no + position = 0 AS is_header", "posexplode(fields) AS (i, value)")
+        .selectExpr("*", f"CASE WHEN is_header OR value = '' THEN NULL {fits} END AS fit")
+        # With the name as a key, no text is aggregated, which would make Spark sort all the fields.
+        .groupBy("file_name", "i", F.expr("if(is_header, value, NULL) AS name"))
+        .agg(F.min("fit").alias("narrowest"), F.max("fit").alias("widest"))
         .groupBy("file_name", "i")
         .agg(
-            F.expr("max(if(is_header, coalesce(value, '_c' || i), NULL)) AS name"),
-            F.expr(f"CASE {first_fit} ELSE {len(_CANDIDATES) - 1} END AS candidate"),
+            F.max("name").alias("name"),
+            F.min("narrowest").alias("narrowest"),
+            F.max("widest").alias("widest"),
         )
         .filter("name IS NOT NULL")
+        .selectExpr("file_name", f"struct(i, name, {candidate} AS candidate) AS column")
         .groupBy("file_name")
-        .agg(F.expr("sort_array(collect_list(struct(i, name, candidate))) AS columns"))
+        .agg(F.expr("sort_array(collect_list(column)) AS columns"))
     )
 
 
-def _write(folder: LandingFolder, records: pa.Table, layout: pa.Table) -> pa.Table:
-    """Write one piece's records, in their order and with the types of its file."""
-    (described,) = layout.to_pylist()
-    piece = SimpleNamespace(**described)
-    ragged = records.sort_by("position")["fields"].combine_chunks()
+def _write(folder: LandingFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
+            _write_piece(folder, SimpleNamespace(**piece), records.values)
+        yield batch.select(_PART.names)
+
+
+def _write_piece(folder: LandingFolder, piece: SimpleNamespace, records: pa.ListArray) -> None:
+    ragged = records if piece.piece_no else records.slice(1)
     fields = pc.list_slice(ragged, 0, len(piece.columns), return_fixed_size_list=True)
     table = pa.table(
         [
             _typed(pc.list_element(fields, column["i"]), _CANDIDATES[column["candidate"]][0])
             for column in piece.columns
         ],
-        names=_unique([column["name"] for column in piece.columns]),
+        names=_unique([column["name"] or f"_c{column['i']}" for column in piece.columns]),
     )
-    folder.write_part(OutputPart.of(piece), _parquet(table), _parquet(table.slice(0, 0)))
-    return layout.select(["output_name", "piece_no", "is_last"])
+    folder.write_part(OutputPart.of(piece), _parquet(table), lambda: _parquet(table.slice(0, 0)))
 
 
-def _typed(texts: pa.Array, arrow_type: pa.DataType) -> pa.Array:
+def _typed(fields: pa.Array, arrow_type: pa.DataType) -> pa.Array:
+    texts = pc.if_else(pc.equal(fields, _EMPTY), _NULL, fields)
     if arrow_type == pa.string():
         return texts
-    return pc.utf8_lower(pc.utf8_ltrim(texts, "+")).cast(arrow_type)
+    return pc.ascii_lower(pc.ascii_ltrim(texts, "+")).cast(arrow_type)
 
 
 def _unique(names: list[str]) -> list[str]:

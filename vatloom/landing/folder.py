@@ -63,17 +63,17 @@ class LandingFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self.store.open_input_file(f"{self.root}/{name}")
 
-    def write_part(self, part: "OutputPart", content: bytes, no_rows: bytes) -> None:
+    def write_part(self, part: "OutputPart", content: bytes, no_rows: Callable[[], bytes]) -> None:
         """Put one part of an output in place.
 
-        The last part also overwrites with `no_rows` the parts that only an earlier, longer version
-        of the input had.
+        The last part also overwrites with `no_rows()` the parts that only an earlier, longer
+        version of the input had.
         """
         self.store.create_dir(f"{self.root}/{part.output_name}")
         self._replace(part.path(part.number), content)
         surplus = part.number + 1
         while part.is_last and self._info(part.path(surplus)).is_file:
-            self._replace(part.path(surplus), no_rows)
+            self._replace(part.path(surplus), no_rows())
             surplus += 1
 
     def _info(self, name: str) -> fs.FileInfo:

@@ -9,7 +9,6 @@ import io
 import json
 import sys
 from dataclasses import dataclass
-from functools import partial
 from types import SimpleNamespace
 from typing import Any
 
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from vatloom.landing.folder import LandingFolder, OutputPart, for_each
-from vatloom.landing.pieces import PIECE_BYTES, Syntax, cut_into_pieces, read_piece
+from vatloom.landing.folder import LandingFolder, OutputPart
+from vatloom.landing.pieces import PIECE_BYTES, Pieces, Syntax, cut_into_pieces, read_piece
 from vatloom.sources.schemas import LONG, TEXT, struct
 from vatloom.sources.scratch import materialize
 
@@ -37,13 +36,12 @@ _JSON = Syntax(
 class JsonConversion:
     """A finished conversion."""
 
-    folder: LandingFolder
-    pieces: DataFrame
+    pieces: Pieces
 
     @property
     def log(self) -> DataFrame:
         """One row per file: `converted`, `empty`, or `rejected` if not a whole array of objects."""
-        return self.pieces.filter("piece_no = 0").selectExpr(
+        return self.pieces.rows.filter("piece_no = 0").selectExpr(
             "file_name AS filepath",
             "status",
             "output_name",
@@ -53,15 +51,11 @@ class JsonConversion:
 
     def cells(self) -> DataFrame:
         """The outputs read back, one row per cell; an empty field gives null."""
-        written = self.pieces.filter("output_name IS NOT NULL")
+        written = self.pieces.rows.filter("output_name IS NOT NULL")
         return (
-            for_each(
-                written.select("output_name", "piece_no", "is_last", "records_before"),
-                partial(_read_part, self.folder),
-                names=ArrayType(TEXT),
-                records=ArrayType(ArrayType(TEXT)),
-            )
-            .selectExpr("output_name", "records_before", "names", "posexplode(records) AS (i, cells)")
+            self.pieces.with_rows(written)
+            .process(_read_part, names=ArrayType(TEXT), body=ArrayType(ArrayType(TEXT)))
+            .selectExpr("output_name", "records_before", "names", "posexplode(body) AS (i, cells)")
             .selectExpr("*", "posexplode(cells) AS (j, cell)")
             .selectExpr(
                 "output_name",
@@ -88,22 +82,25 @@ def convert_json_folder(
 def convert_json_files(
     folder: LandingFolder, files: DataFrame, piece_bytes: int = PIECE_BYTES
 ) -> JsonConversion:
-    """Convert the given files (file_name, size_bytes). All of a file is checked before any is written."""
-    inspected = for_each(
-        cut_into_pieces(folder, files, _JSON, piece_bytes),
-        partial(_inspect, folder),
-        records=LONG,
-        first_keys=ArrayType(TEXT),
-    )
-    written = for_each(_with_verdicts(inspected), partial(_write, folder))
-    return JsonConversion(folder, materialize(written))
+    """Convert the given files (file_name, size_bytes).
+
+    All of a file is checked before any of it is written. For a file of one piece that takes a single
+    pass; the pieces of a larger one are read again once the verdict on their file is known.
+    """
+    pieces = cut_into_pieces(folder, files, _JSON, piece_bytes)
+    inspected = pieces.process(_first_pass, records=LONG, first_keys=ArrayType(TEXT))
+    judged = materialize(_with_verdicts(inspected))
+    if pieces.any_cut:
+        waiting = judged.filter("status = 'converted' AND (piece_no > 0 OR NOT is_last)")
+        pieces.with_rows(waiting).process(_second_pass).write.format("noop").save(mode="append")
+    return JsonConversion(pieces.with_rows(judged))
 
 
 def _with_verdicts(inspected: DataFrame) -> DataFrame:
     """Tell each piece what holds for its file as a whole."""
     in_order = Window.partitionBy("file_name").orderBy("piece_no")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    status = "CASE WHEN damaged THEN 'rejected' WHEN file_records = 0 THEN 'empty' ELSE 'converted' END"
+    status = "if(damaged, 'rejected', if(file_records = 0, 'empty', 'converted'))"
     return (
         inspected.withColumns(
             {
@@ -118,15 +115,23 @@ def _with_verdicts(inspected: DataFrame) -> DataFrame:
     )
 
 
-def _inspect(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
+def _first_pass(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
+    # A storage error says nothing about the file. It fails the task, which Spark then tries again.
     try:
         records = _decode(folder, piece)
         first_keys = [key.encode() for key in records[0]] if records else []
-    except (OSError, ValueError, RecursionError):
+    except (FileNotFoundError, PermissionError, ValueError, RecursionError):
         return {}
+    if records and piece.piece_no == 0 and piece.is_last:
+        _write(folder, piece, list(records[0]), records)
     return {"records": len(records), "first_keys": first_keys}
 
 
+def _second_pass(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
+    _write(folder, piece, piece.header, _decode(folder, piece))
+    return {}
+
+
 def _decode(folder: LandingFolder, piece: SimpleNamespace) -> list[dict[str, Any]]:
     text = read_piece(folder, piece)
     opened = "[" + text if piece.start else text
@@ -142,11 +147,12 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _write(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
-    if piece.output_name:
-        rows = [[_cell(record.get(key)) for key in piece.header] for record in _decode(folder, piece)]
-        folder.write_part(OutputPart.of(piece), _csv([piece.header, *rows]), _csv([piece.header]))
-    return {}
+def _write(
+    folder: LandingFolder, piece: SimpleNamespace, header: list[str], records: list[dict[str, Any]]
+) -> None:
+    rows = [[_cell(record.get(key)) for key in header] for record in records]
+    part = OutputPart(f"{piece.file_name}.csv", piece.piece_no, piece.is_last)
+    folder.write_part(part, _csv([header, *rows]), no_rows=lambda: _csv([header]))
 
 
 def _cell(value: Any) -> Any:
@@ -164,5 +170,5 @@ def _csv(rows: list[list[Any]]) -> bytes:
 def _read_part(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
     csv.field_size_limit(sys.maxsize)
     with folder.open(OutputPart.of(piece).path(piece.piece_no)) as source:
-        names, *records = csv.reader(io.StringIO(source.read().decode(), newline=""))
-    return {"names": names, "records": records}
+        names, *body = csv.reader(io.StringIO(source.read().decode(), newline=""))
+    return {"names": names, "body": body}

@@ -7,19 +7,25 @@ settle the true case at every block's start, after which each block finds its fi
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 from types import SimpleNamespace
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, DataType
 
 from vatloom.landing.folder import LandingFolder, for_each
-from vatloom.sources.schemas import LONG
+from vatloom.sources.schemas import BOOLEAN, LONG
 from vatloom.sources.scratch import materialize, materialize_with
 
-PIECE_BYTES = 16 << 20
+PieceWork = Callable[[LandingFolder, SimpleNamespace], dict[str, Any]]
+
+PIECE_BYTES = 4 << 20
+_BYTES_PER_TASK = 32 << 20
 _FILES_PER_TASK = 500
 _SEARCH_BYTES = 1 << 16
 
@@ -35,27 +41,46 @@ class Syntax:
     record_depth: int = 0
 
 
-def cut_into_pieces(
-    folder: LandingFolder, files: DataFrame, syntax: Syntax, piece_bytes: int
-) -> DataFrame:
-    """One row (file_name, piece_no, start, end, is_last) per piece, spread over tasks.
+@dataclass(frozen=True)
+class Pieces:
+    """A row (file_name, piece_no, start, end, is_last) per piece of some of a folder's files.
 
-    `files` has `file_name` and `size_bytes`. Every piece but a file's last ends with the separator.
+    The rows are tiny and the work behind them is not. Spark would size tasks by the rows, so
+    `tasks` holds the number that suits the files.
     """
+
+    folder: LandingFolder
+    rows: DataFrame
+    tasks: int
+    any_cut: bool
+
+    def with_rows(self, rows: DataFrame) -> "Pieces":
+        return replace(self, rows=rows)
+
+    def process(self, work: PieceWork, **added: DataType) -> DataFrame:
+        """The rows with the columns that `work(folder, piece)` returns for each."""
+        return for_each(self.rows.repartition(self.tasks), partial(work, self.folder), **added)
+
+
+def cut_into_pieces(
+    folder: LandingFolder, files: DataFrame, syntax: Syntax, piece_bytes: int
+) -> Pieces:
+    """Cut `files` (file_name, size_bytes). Every piece but a file's last ends with the separator."""
     files, seen = materialize_with(
         files,
         count=F.count("*"),
         bytes=F.zeroifnull(F.sum("size_bytes")),
         largest=F.zeroifnull(F.max("size_bytes")),
     )
+    at_most = seen["count"] + seen["bytes"] // piece_bytes
     tasks = max(
-        min(files.sparkSession.sparkContext.defaultParallelism, seen["count"]),
-        seen["bytes"] // PIECE_BYTES + seen["count"] // _FILES_PER_TASK + 1,
+        min(files.sparkSession.sparkContext.defaultParallelism, at_most),
+        seen["bytes"] // _BYTES_PER_TASK + seen["count"] // _FILES_PER_TASK + 1,
     )
     starts = files.selectExpr("file_name", "size_bytes", "0L AS start")
     if seen["largest"] <= piece_bytes:
         whole = ("file_name", "0 AS piece_no", "start", "size_bytes AS end", "true AS is_last")
-        return starts.selectExpr(*whole).repartition(tasks)
+        return Pieces(folder, starts.selectExpr(*whole), tasks, any_cut=False)
 
     blocks = files.filter(f"size_bytes > {piece_bytes}").selectExpr(
         "*", f"explode(sequence(0L, size_bytes - 1, {piece_bytes})) AS offset"
@@ -69,10 +94,11 @@ def cut_into_pieces(
         F.coalesce(F.lead("start").over(in_order), "size_bytes").alias("end"),
         F.lead("start").over(in_order).isNull().alias("is_last"),
     )
-    return materialize(pieces).repartition(tasks)
+    return Pieces(folder, materialize(pieces), tasks, any_cut=True)
 
 
 def read_piece(folder: LandingFolder, piece: SimpleNamespace, errors: str = "strict") -> str:
+    """A piece's text, without the byte order mark that a file may start with."""
     with folder.open(piece.file_name) as source:
         content = source.read_at(piece.end - piece.start, piece.start)
     return content.decode("utf-8" if piece.start else "utf-8-sig", errors)
@@ -129,7 +155,7 @@ def _record_starts(reader: _Blocks, blocks: DataFrame, tasks: int) -> DataFrame:
     summaries = for_each(
         blocks.repartition(tasks),
         reader.summarise,
-        ends_quoted=ArrayType(BooleanType()),
+        ends_quoted=ArrayType(BOOLEAN),
         deepens=ArrayType(LONG),
     )
     located = for_each(_with_states(summaries).repartition(tasks), reader.first_record, start=LONG)

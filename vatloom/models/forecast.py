@@ -49,4 +49,5 @@ def vat_forecast(
 
 
 def vat_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The next three months' VAT per account, for cash planning."""
     return vat_forecast(read_lines(spark, folder))

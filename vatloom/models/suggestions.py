@@ -92,6 +92,7 @@ def suggest_cost_accounts(
 def suggest_vat_codes_query(
     spark: SparkSession, folder: str, learn_before: date = DEFAULT_LEARN_BEFORE
 ) -> DataFrame:
+    """A VAT code for new and uncoded lines, learned from earlier bookings."""
     return suggest_vat_codes(
         read_lines(spark, folder),
         read_parties(spark, folder),
@@ -103,4 +104,5 @@ def suggest_vat_codes_query(
 def suggest_cost_accounts_query(
     spark: SparkSession, folder: str, learn_before: date = DEFAULT_LEARN_BEFORE
 ) -> DataFrame:
+    """A cost account for new purchase lines, learned from earlier bookings."""
     return suggest_cost_accounts(read_lines(spark, folder), learn_before)

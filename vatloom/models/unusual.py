@@ -14,7 +14,7 @@ from vatloom.operators.joins import lookup
 from vatloom.operators.ordered import OrderedRows
 from vatloom.plans.line_classes import base_lines
 from vatloom.plans.parties import one_row_per_party
-from vatloom.reports.vat_returns import base_and_vat_totals
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_lines, read_parties
 
 # Amounts compare by their number of digits; small ones, with little VAT at stake, are all alike.
@@ -46,40 +46,21 @@ def unusual_bookings(
     A habit is broken from `min_surprise` bits: by default, by a trait 32 times rarer than usual.
     `score` adds up the broken habits' surprises and `reasons` names them.
     """
-    booked = base_lines(lines, accounts)
-    details = one_row_per_party(parties, "custsuptp", "custbillingcountry")
-    traits = _traits(lookup(booked, details, "custsupid"))
-    rare = _surprises(traits).filter(F.col("surprise") >= min_surprise)
-    findings = (
-        lookup(traits, rare, ["habit", "context", "trait"], "inner")
-        .groupBy("nr")
-        .agg(
-            *(
-                F.expr(f"max(if(habit = {number}, surprise, NULL)) AS {reason}")
-                for number, reason in enumerate(_HABITS)
-            )
-        )
-        .select(
-            "nr",
-            F.round(sum(F.zeroifnull(reason) for reason in _HABITS), 3).alias("score"),
-            F.concat_ws(",", *(F.when(F.isnotnull(name), name) for name in _HABITS)).alias("reasons"),
-        )
-    )
-    summaries = booked.groupBy("nr").agg(
-        *(F.min(name).alias(name) for name in ("trdt", "jrntp", "custsupid", "sourceid")),
-        *base_and_vat_totals(),
-    )
-    found = findings.join(summaries, "nr")
+    details = materialize(one_row_per_party(parties, "custsuptp", "custbillingcountry"))
+    traits = _with_each_trait(lookup(base_lines(lines, accounts), details, "custsupid"))
+    rare = materialize(_surprises(traits).filter(F.col("surprise") >= min_surprise))
+    found = _findings(lookup(traits, rare, ["habit", "context", "trait"], "inner"))
     ranked = OrderedRows.of(found, [F.desc("score"), "nr"]).running_sums(place=F.lit(1))
     return ranked.rows.select("place", *found.columns)
 
 
-def _traits(booked: DataFrame) -> DataFrame:
+def _with_each_trait(booked: DataFrame) -> DataFrame:
+    """Every line once per habit, with its `context` and `trait` under that habit."""
     shown = ", ".join(
-        f"struct({number} AS habit, xxhash64({context}) AS context, xxhash64({trait}) AS trait)"
+        f"{number}, xxhash64({context}), xxhash64({trait})"
         for number, (context, trait) in enumerate(_HABITS.values())
     )
-    return booked.selectExpr("nr", f"inline(array({shown}))").distinct()
+    return booked.selectExpr("*", f"stack({len(_HABITS)}, {shown}) AS (habit, context, trait)")
 
 
 def _surprises(traits: DataFrame) -> DataFrame:
@@ -88,10 +69,34 @@ def _surprises(traits: DataFrame) -> DataFrame:
     typical_count = F.sum(F.pow("count", 2)).over(context) / F.sum("count").over(context)
     return (
         traits.groupBy("habit", "context", "trait")
-        .count()
+        .agg(F.count_distinct("nr").alias("count"))
         .withColumn("surprise", F.log2(typical_count / F.col("count")))
+        .drop("count")
+    )
+
+
+def _findings(surprising: DataFrame) -> DataFrame:
+    """Per transaction its score and reasons, and its most surprising line, for the reader to open."""
+    shown = "transnr, trdt, jrntp, custsupid, sourceid, accid, vatid, saldo, saldo_vat"
+    reasons = (F.when(F.isnotnull(reason), reason) for reason in _HABITS)
+    return (
+        surprising.groupBy("nr")
+        .agg(
+            *(
+                F.expr(f"max(if(habit = {number}, surprise, NULL)) AS {reason}")
+                for number, reason in enumerate(_HABITS)
+            ),
+            F.expr(f"max(struct(surprise, struct({shown}) AS line)).line AS line"),
+        )
+        .select(
+            "nr",
+            F.round(sum(F.zeroifnull(reason) for reason in _HABITS), 3).alias("score"),
+            F.concat_ws(",", *reasons).alias("reasons"),
+            "line.*",
+        )
     )
 
 
 def unusual_bookings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that break the habits of their party, account or user, oddest first."""
     return unusual_bookings(read_lines(spark, folder), read_parties(spark, folder))

@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType
 
 _ROWS_PER_LANE = 1_000
 _MAX_LANES = 65_536
-# Only the heaviest keys get lanes. Any other key holds less than this fraction's share of the rows.
+# Only this many keys get lanes, which bounds the broadcast. The others are joined in the usual way:
+# each has less than a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
 _MAX_CONSTANT_ROWS = 100
 _VARIANT_LANES = 256
@@ -28,43 +29,35 @@ def lookup(
     return _forget_partitioning(rows.join(_forget_partitioning(per_key), on, how))
 
 
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    match_counts: DataFrame | None = None,
-    condition: Column | None = None,
-) -> DataFrame:
+def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join for a right side in which one key may dominate, which Spark can't split itself.
 
-    A heavy key's right rows are dealt over lanes and its left rows are copied into each lane.
-    `match_counts` holds the keys and `count`, the number of right rows that each left row of the
-    key matches. It is needed with an extra `condition`, and otherwise saves a pass over `right`.
+    One job looks for heavy keys. If there are any, such a key's right rows are dealt over lanes and
+    its left rows are copied into each lane.
     """
-    if match_counts is None:
-        match_counts = right.groupBy(*keys).count()
-    heavy = F.broadcast(
-        match_counts.filter(f"count > {_ROWS_PER_LANE}")
-        .orderBy(F.desc("count"), *keys)
+    heavy = right.groupBy(*keys).count().filter(f"count > {_ROWS_PER_LANE}")
+    if heavy.isEmpty():
+        return lookup(left, right, list(keys))
+
+    lanes = F.broadcast(
+        heavy.orderBy(F.desc("count"), *keys)
         .limit(_MAX_SALTED_KEYS)
         .selectExpr(*keys, f"least(count DIV {_ROWS_PER_LANE} + 1, {_MAX_LANES}) AS _lanes")
     )
-    copied = left.join(heavy, list(keys), "left").selectExpr(
-        "*", "explode(if(_lanes IS NULL, array(0L), sequence(0L, _lanes - 1))) AS _lane"
+    copied = left.join(lanes, list(keys), "left").selectExpr(
+        "*", "explode(sequence(0L, coalesce(_lanes, 1) - 1)) AS _lane"
     )
-    lane = F.when(F.isnull("_lanes"), 0).otherwise(_deal(right, F.col("_lanes")))
-    renamed = {key: f"_right_{key}" for key in (*keys, "_lane")}
-    dealt = (
-        right.join(heavy, list(keys), "left")
-        .select(*right.columns, lane.alias("_lane"))
-        .withColumnsRenamed(renamed)
+    dealt = right.join(lanes, list(keys), "left").select(
+        *right.columns,
+        _deal(right, F.expr("coalesce(_lanes, 1)")).alias("_lane"),
+        F.lit(True).alias("_matched"),
     )
-    on = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
     return (
-        lookup(copied, dealt, on if condition is None else on & condition)
+        # Only a shuffle parts the lanes. With a broadcast, a left row's copies would stay together.
+        lookup(copied, dealt.hint("merge"), [*keys, "_lane"])
         # A heavy key has matches, so a copy that found its lane empty is not an unmatched row.
-        .filter("_lanes IS NULL OR _right__lane IS NOT NULL")
-        .drop("_lanes", "_lane", *renamed.values())
+        .filter("_lanes IS NULL OR _matched")
+        .drop("_lanes", "_lane", "_matched")
     )
 
 

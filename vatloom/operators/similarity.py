@@ -35,7 +35,7 @@ def near_texts(texts: DataFrame, crowd: int = 64) -> DataFrame:
     candidates = []
     segments, any_crowded = _FIRST_SEGMENTS, True
     while any_crowded:
-        filed = _file_by_segments(entries.repartition(tasks, "text"), segments)
+        filed = _file_by_segments(entries.repartition(tasks), segments)
         shared, seen = materialize_with(
             _in_shared_buckets(filed, crowd), any_crowded=F.bool_or("crowded")
         )

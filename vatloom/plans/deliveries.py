@@ -1,12 +1,63 @@
 """Versions of transactions. The rows of one `nr` and `workdate` replace all older ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
+from vatloom.functions.journals import is_invoice_or_memo
 from vatloom.operators.joins import lookup
+from vatloom.operators.ranges import rows_with
+from vatloom.plans.vat_table import (
+    VAT_TABLE_SCHEMA,
+    MasterData,
+    read_master_data,
+    vat_table_by_transaction,
+)
+from vatloom.sources.scratch import materialize
+from vatloom.sources.tables import read_deliveries, read_lines
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
     """For each delivered transaction, the rows of its greatest work date."""
     latest = deliveries.groupBy("nr").agg(F.max("workdate").alias("workdate"))
     return lookup(deliveries, latest, ["nr", "workdate"], "left_semi").select(deliveries.columns)
+
+
+def vat_table_changes(
+    lines: DataFrame,
+    deliveries: DataFrame,
+    master: MasterData,
+    accounts: Accounts = DEFAULT_ACCOUNTS,
+) -> DataFrame:
+    """The rows that the deliveries have `added` to or `removed` from the exported VAT table.
+
+    Neither table is built. Only the delivered transactions are, in both versions, and those without
+    an OrderID, since one of them may show the very row that a delivery would add or remove.
+    """
+    delivered = deliveries.select("nr").distinct()
+    without_order_id = lines.filter(~F.col("nr").between(-(2**31), 2**31 - 1))
+    versions = {
+        "removed": rows_with(lines, delivered, "nr"),
+        "added": latest_versions(deliveries).drop("workdate"),
+        "kept": lookup(without_order_id, delivered, "nr", "left_anti"),
+    }
+    old, new, kept = (rows.withColumn("change", F.lit(name)) for name, rows in versions.items())
+    affected = materialize(old.unionByName(new).unionByName(kept).filter(is_invoice_or_memo()))
+    return (
+        vat_table_by_transaction(affected, master, accounts, by=["change"])
+        .groupBy(*VAT_TABLE_SCHEMA.names)
+        .agg(
+            F.when(F.expr("every(change = 'added')"), "added")
+            .when(F.expr("every(change = 'removed')"), "removed")
+            .alias("change")
+        )
+        .filter("change IS NOT NULL")
+        .select("change", *VAT_TABLE_SCHEMA.names)
+    )
+
+
+def vat_table_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows to add and remove in a system that loaded the VAT table before the later deliveries."""
+    return vat_table_changes(
+        read_lines(spark, folder), read_deliveries(spark, folder), read_master_data(spark, folder)
+    )

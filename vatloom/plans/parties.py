@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from vatloom.functions.keys import fingerprint
 from vatloom.operators.joins import lookup, repeat_for_each
 from vatloom.sources.tables import InputError, read_header, read_parties
 
@@ -34,6 +33,7 @@ _DELIVERY_ADDRESS = "custtransstreetname || ' ' || custtransnumber"
 _COMPANY_SITE = "coalesce(company_delivery_country, company_country)"
 _PARTY_SITE = "coalesce(custtranscountry, custbillingcountry)"
 
+_COMPANY_COLUMNS = ("company_name AS CompanyID", "company_currency AS CurrencyCode_LocalCurrency")
 _ROLE_COLUMNS = (
     f"{_of_buyer('company_vat_number', 'custtaxregident')} AS VAT_Buyer_VAT_Registration_Nr",
     f"{_of_seller('company_vat_number', 'custtaxregident')} AS VAT_Seller_VAT_Registration_Nr",
@@ -110,16 +110,9 @@ def ship_fields(parties: DataFrame, header: DataFrame) -> DataFrame:
 
 
 def party_details(parties: DataFrame, header: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per party, each distinct set of company and party columns as `details`, with a short key."""
-    shown = ", ".join((*_ROLE_COLUMNS, *_SHIP_COLUMNS))
-    details = "company_name AS CompanyID, company_currency AS CurrencyCode_LocalCurrency, shown.*"
-    return (
-        beside_company(parties, header, by)
-        .selectExpr("*", f"struct({shown}) AS shown")
-        .withColumn("details_key", fingerprint("shown"))
-        .selectExpr(*by, "custsupid", "details_key", f"struct({details}) AS details")
-        .distinct()
-    )
+    """Per party, each distinct set of the VAT table's company and party columns as `details`."""
+    details = f"struct({', '.join((*_COMPANY_COLUMNS, *_ROLE_COLUMNS, *_SHIP_COLUMNS))}) AS details"
+    return beside_company(parties, header, by).selectExpr(*by, "custsupid", details).distinct()
 
 
 def one_row_per_party(parties: DataFrame, *columns: str) -> DataFrame:
@@ -128,12 +121,15 @@ def one_row_per_party(parties: DataFrame, *columns: str) -> DataFrame:
 
 
 def company_records_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The company as it is listed among its own parties, which gives its id and site."""
     return company_records(read_parties(spark, folder), read_header(spark, folder))
 
 
 def party_roles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per party: who buys and who sells, with VAT numbers, codes and billing details."""
     return party_roles(read_parties(spark, folder), read_header(spark, folder))
 
 
 def ship_fields_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per party: from and to which country goods go, and to which address."""
     return ship_fields(read_parties(spark, folder), read_header(spark, folder))

@@ -1,58 +1,52 @@
 """VAT records: each gross total with each base line and each VAT account of its transaction.
 
 Amounts repeat over a transaction's records, so totals belong on `base_lines`, not on these rows.
-
-Wherever a function takes `by`, those are extra columns of the lines that tell separate ledgers
-apart, such as a company or a delivery. They are never null, and lines that differ in them never
-meet.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
-from vatloom.functions.amounts import TOTAL
-from vatloom.functions.journals import is_invoice, is_invoice_or_memo
-from vatloom.functions.text import to_int
-from vatloom.operators.joins import lookup, salted_left_join
-from vatloom.plans.line_classes import invoice_gross, memo_gross
-from vatloom.plans.scope import memo_is_coded, scoped_count, scoped_vat_accounts
-from vatloom.plans.signs import foreign_vat_in_cents, with_signs
+from vatloom.plans.sides import combine_sides
+from vatloom.sources.schemas import (
+    DATE,
+    INT,
+    LONG,
+    MONEY_TOTAL,
+    PERCENTAGE,
+    TEXT,
+    as_declared,
+    struct,
+)
 from vatloom.sources.tables import read_lines, read_vat_codes
 
-# Each side is one struct, which joins and shuffles copy as a block instead of column by column.
-_GROSS_SIDE = """struct(try_cast(nr AS int) AS order_id, docref, jrntp, jrnid, jrndesc, sourceid,
-                        trdt, effdate, curcode, saldo, saldo_fx) AS gross"""
-
-# How a record's columns follow from its gross side, its base side and its VAT account.
-_RECORD_COLUMNS = (
-    "base.record_id AS RecordID",
-    "gross.docref AS DocumentID",
-    "gross.order_id AS OrderID",
-    "gross.jrntp AS DocumentType",
-    "gross.jrnid AS JournalCode",
-    "gross.jrndesc AS JournalName",
-    "gross.saldo AS VAT_TotalAmount_LocalCurrency",
-    f"CAST(base.saldo + base.saldo_vat AS {TOTAL}) AS VAT_GrossAmount_LocalCurrency",
-    f"CAST(base.saldo AS {TOTAL}) AS VAT_BaseAmount_LocalCurrency",
-    f"CAST(base.saldo_vat AS {TOTAL}) AS VAT_Amount_LocalCurrency",
-    # Despite its name, this column holds the gross total in the document's currency.
-    "gross.saldo_fx AS VAT_BaseAmount_ForeignCurrency",
-    "base.foreign_vat AS VAT_Amount_ForeignCurrency",
-    "gross.curcode AS CurrencyCode_ForeignCurrency",
-    "0 AS VAT_Amount_Deducted",
-    "base.vatperc AS VAT_Percentage",
-    "gross.trdt AS PostingDate_Invoice",
-    "gross.effdate AS DocumentDate_Invoice",
-    "year(gross.trdt) AS FinancialYear",
-    "base.transdesc AS TransactionDescription",
-    "base.accid AS COST_LedgerAccountCode",
-    "vat_account AS VAT_LedgerAccountCode",
-    "base.vatid AS VAT_ItemGroup",
-    "vatdesc AS VAT_Group",
-    "gross.sourceid AS UserID",
+RECORD_SCHEMA = struct(
+    custsupid=TEXT,
+    RecordID=INT,
+    DocumentID=TEXT,
+    OrderID=INT,
+    DocumentType=TEXT,
+    JournalCode=TEXT,
+    JournalName=TEXT,
+    VAT_TotalAmount_LocalCurrency=MONEY_TOTAL,
+    VAT_GrossAmount_LocalCurrency=MONEY_TOTAL,
+    VAT_BaseAmount_LocalCurrency=MONEY_TOTAL,
+    VAT_Amount_LocalCurrency=MONEY_TOTAL,
+    VAT_BaseAmount_ForeignCurrency=MONEY_TOTAL,
+    VAT_Amount_ForeignCurrency=MONEY_TOTAL,
+    CurrencyCode_ForeignCurrency=TEXT,
+    VAT_Amount_Deducted=INT,
+    VAT_Percentage=PERCENTAGE,
+    PostingDate_Invoice=DATE,
+    DocumentDate_Invoice=DATE,
+    FinancialYear=INT,
+    TransactionDescription=TEXT,
+    COST_LedgerAccountCode=LONG,
+    VAT_LedgerAccountCode=LONG,
+    VAT_ItemGroup=TEXT,
+    VAT_Group=TEXT,
+    UserID=TEXT,
 )
 
 
@@ -60,79 +54,35 @@ def vat_records(
     lines: DataFrame, vat_codes: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS
 ) -> DataFrame:
     """The ledger side of the VAT table, as distinct rows."""
-    combined = combine_sides(gross_sides(lines, accounts), lines, accounts)
-    return spell_out(combined.drop("nr").distinct(), vat_codes, keep=["custsupid"])
-
+    records = spell_out(combine_sides(lines, accounts), vat_codes)
+    return merge_repeats(records.selectExpr(*as_declared(RECORD_SCHEMA), "may_repeat"))
 
-def gross_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
-    """As `gross`, what records show of each purchase, sales or memo total, in scope or not.
-
-    Copies of a line are merged here, so that they can't multiply the work of the joins.
-    """
-    columns = (*by, "nr", "custsupid", _GROSS_SIDE)
-    invoices = invoice_gross(lines, accounts).selectExpr(*columns).distinct()
-    return invoices.union(memo_gross(lines, accounts, by).selectExpr(*columns))
-
-
-def base_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
-    """As `base`, what records show of each purchase, sales or memo base line, in scope or not."""
-    base = F.struct(
-        to_int(F.col("transnr")).alias("record_id"),
-        "saldo",
-        "saldo_vat",
-        foreign_vat_in_cents().alias("foreign_vat"),
-        "vatperc",
-        "transdesc",
-        "accid",
-        "vatid",
-    )
-    signed = with_signs(lines.filter(is_invoice_or_memo() & accounts.is_base()), accounts)
-    return signed.select(*by, "nr", is_invoice().alias("from_invoice"), base.alias("base"))
 
-
-def transaction_facts(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
-    """Per transaction with purchase, sales or memo lines, what all its records depend on."""
+def spell_out(combined: DataFrame, vat_codes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn rows of `combine_sides` into a row per record. `by` tells lists of VAT codes apart."""
+    groups = vat_codes.selectExpr(*by, "vatid AS VAT_ItemGroup", "vatdesc AS VAT_Group")
     return (
-        lines.filter(is_invoice_or_memo())
-        .groupBy(*by, "nr")
-        .agg(
-            memo_is_coded().alias("memo_is_coded"),
-            scoped_count(accounts.is_base()).alias("base_line_count"),
-            scoped_vat_accounts(accounts).alias("vat_accounts"),
+        combined.selectExpr("*", "inline_outer(bases)")
+        .join(groups, [*by, "VAT_ItemGroup"], "left")
+        .selectExpr(
+            "*",
+            "explode_outer(vat_accounts) AS VAT_LedgerAccountCode",
+            "VAT_BaseAmount_LocalCurrency + VAT_Amount_LocalCurrency"
+            " AS VAT_GrossAmount_LocalCurrency",
+            "year(PostingDate_Invoice) AS FinancialYear",
+            "0 AS VAT_Amount_Deducted",
         )
     )
 
 
-def combine_sides(
-    gross: DataFrame, lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()
-) -> DataFrame:
-    """Each gross side in scope with each base side and `vat_account` of its transaction.
-
-    Scope and VAT accounts are settled per transaction and travel with the gross totals, so the base
-    lines, which are the bulk, take part in one join only. Equal rows are not merged yet.
-    """
-    transaction = [*by, "nr"]
-    facts = transaction_facts(lines, accounts, by)
-    combined = salted_left_join(
-        lookup(gross, facts, transaction, "inner").filter("gross.jrntp != 'M' OR memo_is_coded"),
-        base_sides(lines, accounts, by),
-        transaction,
-        match_counts=facts.withColumnRenamed("base_line_count", "count"),
-        condition=F.expr("from_invoice OR memo_is_coded"),
-    )
-    return combined.withColumn("vat_account", F.explode_outer("vat_accounts")).drop(
-        "from_invoice", "memo_is_coded", "base_line_count", "vat_accounts"
-    )
-
-
-def spell_out(combined: DataFrame, vat_codes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Turn rows of `combine_sides` into the record's columns, after those named in `keep`."""
-    code = [name for name in vat_codes.columns if name != "vatdesc"]
-    described = combined.select("*", "base.vatid").join(vat_codes, code, "left")
-    return described.selectExpr(*keep, *_RECORD_COLUMNS)
+def merge_repeats(records: DataFrame) -> DataFrame:
+    """The distinct records. Only the few marked `may_repeat` are shuffled to find that out."""
+    unique, doubtful = records.filter("NOT may_repeat"), records.filter("may_repeat")
+    return unique.drop("may_repeat").union(doubtful.drop("may_repeat").distinct())
 
 
 def vat_records_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The VAT table without company and party details, for analysis of the ledger alone."""
     return vat_records(read_lines(spark, folder), read_vat_codes(spark, folder))
 
 

@@ -60,12 +60,15 @@ def scoped_vat_accounts(accounts: Accounts) -> Column:
 
 
 def vat_scope_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger lines that matter for VAT: purchases, sales and memos with a VAT code."""
     return vat_scope(read_lines(spark, folder))
 
 
 def memo_scope_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the memos that carry a VAT code."""
     return memo_scope(read_lines(spark, folder))
 
 
 def coded_memo_numbers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of the memos that carry a VAT code, and so matter for VAT."""
     return coded_memo_numbers(read_lines(spark, folder))

@@ -48,5 +48,6 @@ def signed_lines(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Dat
 
 
 def signed_amounts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Local, VAT and foreign amounts per line, signed so that reversals are negative."""
     shown = ("nr", "transnr", "jrntp", "trdt", "accid", "custsupid", "amnttp", "vatid", "curcode")
     return signed_lines(read_lines(spark, folder)).select(*shown, *SIGNED_COLUMNS)

@@ -1,8 +1,4 @@
-"""The VAT transaction table: VAT records with the details of the company and the party.
-
-The table's rows are distinct, and two thirds of their width is party details. So equal rows are
-merged while a short key still stands for those details, and no full row is ever shuffled.
-"""
+"""The VAT transaction table: VAT records with the details of the company and the party."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,9 +9,20 @@ from pyspark.sql import functions as F
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.operators.joins import lookup, salted_left_join
 from vatloom.plans.parties import party_details
-from vatloom.plans.records import combine_sides, gross_sides, spell_out
-from vatloom.sources.schemas import DATE, INT, LONG, MONEY_TOTAL, PERCENTAGE, TEXT, struct
-from vatloom.sources.scratch import materialize_with
+from vatloom.plans.records import merge_repeats, spell_out
+from vatloom.plans.sides import combine_sides
+from vatloom.sources.schemas import (
+    BOOLEAN,
+    DATE,
+    INT,
+    LONG,
+    MONEY_TOTAL,
+    PERCENTAGE,
+    TEXT,
+    as_declared,
+    struct,
+)
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_header, read_lines, read_parties, read_vat_codes
 
 VAT_TABLE_SCHEMA = struct(
@@ -62,7 +69,7 @@ VAT_TABLE_SCHEMA = struct(
     Ship_to_Country=TEXT,
     Ship_From_Country=TEXT,
 )
-BY_TRANSACTION_SCHEMA = struct(*VAT_TABLE_SCHEMA, nr=LONG)
+BY_TRANSACTION_SCHEMA = struct(*VAT_TABLE_SCHEMA, nr=LONG, may_repeat=BOOLEAN)
 
 
 @dataclass(frozen=True)
@@ -70,11 +77,10 @@ class MasterData:
     """What the VAT table needs besides ledger lines. Prepare it once for any number of ledgers.
 
     `parties` has the table's company and party columns, as the struct `details`, for each
-    `custsupid`. Equal details have the same `details_key`, whichever ids they belong to.
+    `custsupid`. Its row with a null id stands for the parties that aren't listed.
     """
 
     parties: DataFrame
-    unknown_party_key: bytes
     vat_codes: DataFrame
     by: tuple[str, ...]
 
@@ -86,29 +92,22 @@ class MasterData:
 
         For one company, a header without exactly one row raises `InputError`.
         """
-        # A row of nulls per company stands for the parties that aren't listed.
-        with_unknown = parties.unionByName(header.select(*by), allowMissingColumns=True)
-        stored, seen = materialize_with(
-            party_details(with_unknown, header, by),
-            unknown=F.expr("max(if(custsupid IS NULL, details_key, NULL))"),
-        )
-        return cls(stored, seen["unknown"], vat_codes, tuple(by))
-
-    def with_details_key(self, rows: DataFrame) -> DataFrame:
-        """Replace `custsupid` by `details_key`, repeating a row whose party has several."""
-        party = [*self.by, "custsupid"]
-        return (
-            salted_left_join(rows, self.parties.select(*party, "details_key"), party)
-            .withColumn("details_key", F.ifnull("details_key", F.lit(self.unknown_party_key)))
-            .drop("custsupid")
-        )
+        with_unlisted = parties.unionByName(header.select(*by), allowMissingColumns=True)
+        return cls(materialize(party_details(with_unlisted, header, by)), vat_codes, tuple(by))
 
     def with_details(self, rows: DataFrame) -> DataFrame:
-        """Add the `details` that each row's `details_key` stands for."""
-        return lookup(rows, self.parties.drop("custsupid").distinct(), [*self.by, "details_key"])
+        """Add the details of each row's `custsupid`, repeating a row whose party has several."""
+        known = salted_left_join(rows, self.parties, [*self.by, "custsupid"])
+        unlisted = self.parties.filter("custsupid IS NULL").selectExpr(*self.by, "details AS blank")
+        if self.by:
+            known = lookup(known, unlisted, list(self.by))
+        blank = F.col("blank") if self.by else unlisted.scalar()
+        details = F.coalesce("details", blank)
+        return known.withColumn("details", details).select(*rows.columns, "details.*")
 
 
 def read_master_data(spark: SparkSession, folder: str) -> MasterData:
+    """The prepared master data of a data folder."""
     return MasterData.prepare(
         read_parties(spark, folder), read_vat_codes(spark, folder), read_header(spark, folder)
     )
@@ -118,8 +117,7 @@ def vat_table(
     lines: DataFrame, master: MasterData, accounts: Accounts = DEFAULT_ACCOUNTS
 ) -> DataFrame:
     """The distinct 42-column rows for the ledger lines given."""
-    narrow = _narrow_rows(lines, master, accounts, master.by)
-    return _widen(narrow.drop("nr").distinct(), master, keep=master.by)
+    return merge_transactions(vat_table_by_transaction(lines, master, accounts), master.by)
 
 
 def vat_table_by_transaction(
@@ -128,20 +126,19 @@ def vat_table_by_transaction(
     accounts: Accounts = DEFAULT_ACCOUNTS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The table's rows with the `nr` they stem from, so that a transaction's can be replaced."""
-    ledger = (*master.by, *by)
-    narrow = _narrow_rows(lines, master, accounts, ledger)
-    return _widen(narrow.distinct(), master, keep=(*ledger, "nr"))
+    """The table's rows with the `nr` they stem from, so that a transaction's can be replaced.
 
+    Party details, two thirds of a row's width, are added after the last shuffle of the records.
+    """
+    ledger = (*master.by, *by)
+    combined = master.with_details(combine_sides(lines, accounts, ledger))
+    rows = spell_out(combined, master.vat_codes, master.by)
+    return rows.selectExpr(*ledger, *as_declared(BY_TRANSACTION_SCHEMA))
 
-def merge_transactions(by_transaction: DataFrame) -> DataFrame:
-    """Turn rows of `vat_table_by_transaction` into the table proper.
 
-    Rows of different transactions can only be equal where `OrderID` is null. The rest need no
-    shuffle.
-    """
-    rows = by_transaction.select(*VAT_TABLE_SCHEMA.names)
-    return rows.filter("OrderID IS NOT NULL").union(rows.filter("OrderID IS NULL").distinct())
+def merge_transactions(by_transaction: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn rows of `vat_table_by_transaction` into the table proper."""
+    return merge_repeats(by_transaction.select(*by, *VAT_TABLE_SCHEMA.names, "may_repeat"))
 
 
 def duplicate_record_keys(table: DataFrame) -> DataFrame:
@@ -149,21 +146,11 @@ def duplicate_record_keys(table: DataFrame) -> DataFrame:
     return table.groupBy("RecordID", "DocumentType").count().filter("count > 1")
 
 
-def _narrow_rows(
-    lines: DataFrame, master: MasterData, accounts: Accounts, by: Sequence[str]
-) -> DataFrame:
-    gross = master.with_details_key(gross_sides(lines, accounts, by))
-    return combine_sides(gross, lines, accounts, by)
-
-
-def _widen(narrow: DataFrame, master: MasterData, keep: Sequence[str]) -> DataFrame:
-    rows = spell_out(master.with_details(narrow), master.vat_codes, keep=[*keep, "details.*"])
-    return rows.select(*keep, *VAT_TABLE_SCHEMA.names)
-
-
 def vat_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The 42-column VAT transaction table."""
     return vat_table(read_lines(spark, folder), read_master_data(spark, folder))
 
 
 def duplicate_record_keys_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Record keys that the VAT table repeats, though its readers expect them to be unique."""
     return duplicate_record_keys(vat_table_query(spark, folder))

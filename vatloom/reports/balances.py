@@ -97,12 +97,15 @@ def _yearly_totals(lines: DataFrame) -> DataFrame:
 
 
 def trial_balance_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly debits, credits and balances per account."""
     return trial_balance(read_lines(spark, folder), read_chart(spark, folder))
 
 
 def account_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly debits and credits under every heading of the chart of accounts."""
     return account_rollup(read_lines(spark, folder), read_chart(spark, folder))
 
 
 def cost_by_account_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase costs per account and quarter, against the year before."""
     return cost_by_account(read_lines(spark, folder), read_chart(spark, folder))

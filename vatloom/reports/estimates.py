@@ -68,8 +68,10 @@ def _sketch(value: Column) -> Column:
 
 
 def active_parties_query(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many parties and transactions use each VAT code."""
     return active_parties(read_lines(spark, folder))
 
 
 def amount_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and extreme line amounts per account, as thresholds for review."""
     return amount_quantiles(read_lines(spark, folder))

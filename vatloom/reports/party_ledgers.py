@@ -13,6 +13,8 @@ from vatloom.operators.ordered import OrderedRows
 from vatloom.plans.parties import one_row_per_party
 from vatloom.sources.tables import read_lines, read_parties
 
+DEFAULT_REPORTING_DATE = date(2024, 12, 31)
+
 _AGE_BAND = """CASE WHEN age_days <= 30 THEN '0-30'
                     WHEN age_days <= 90 THEN '31-90'
                     WHEN age_days <= 365 THEN '91-365'
@@ -51,13 +53,18 @@ def top_parties(
     )
 
 
-def party_statements(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
-    """Every party's transactions in date order, undated ones last, with a running balance."""
-    entries = (
+def party_entries(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Per party, date and transaction, the `movement` on its trade accounts; debits are positive."""
+    return (
         _party_lines(lines, accounts)
         .groupBy("custsupid", "trdt", "nr")
         .agg(F.min("docref").alias("docref"), total(net_debit()).alias("movement"))
     )
+
+
+def party_statements(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Every party's transactions in date order, undated ones last, with a running balance."""
+    entries = party_entries(lines, accounts)
     ordered = OrderedRows.of(entries, [F.asc_nulls_last("trdt"), "nr"], group=["custsupid"])
     return ordered.running_sums(entry_no=F.lit(1), balance=F.col("movement")).rows.select(
         "custsupid", "entry_no", "trdt", "nr", "docref", "movement", F.col("balance").cast(TOTAL)
@@ -96,14 +103,17 @@ def _party_lines(lines: DataFrame, accounts: Accounts) -> DataFrame:
 
 
 def top_parties_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's twenty largest customers and suppliers."""
     return top_parties(read_lines(spark, folder), read_parties(spark, folder))
 
 
 def party_statements_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A statement with a running balance for every customer and supplier."""
     return party_statements(read_lines(spark, folder))
 
 
 def open_items_query(
-    spark: SparkSession, folder: str, reporting_date: date = date(2024, 12, 31)
+    spark: SparkSession, folder: str, reporting_date: date = DEFAULT_REPORTING_DATE
 ) -> DataFrame:
+    """Unsettled invoices by age, as the basis for collecting debts."""
     return open_items(read_lines(spark, folder), reporting_date)

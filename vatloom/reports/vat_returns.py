@@ -118,16 +118,20 @@ def vat_position(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Dat
 
 
 def vat_return_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Base and VAT per quarter and VAT code, as input for the VAT return."""
     return vat_return(read_lines(spark, folder), read_vat_codes(spark, folder))
 
 
 def vat_return_corrections_query(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much later deliveries change the returns that were already filed."""
     return vat_return_corrections(read_lines(spark, folder), read_deliveries(spark, folder))
 
 
 def late_postings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT posted in a later quarter than its document, which may belong in an earlier return."""
     return late_postings(read_lines(spark, folder))
 
 
 def vat_position_query(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT owed or claimable per VAT account and month, with the year so far."""
     return vat_position(read_lines(spark, folder))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DATE = DateType()
@@ -23,9 +25,15 @@ PERCENTAGE = DecimalType(5, 2)
 
 
 def struct(*inherited: StructField, **columns: DataType) -> StructType:
+    """A schema of the inherited fields, followed by the named ones."""
     return StructType([*inherited, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def as_declared(schema: StructType) -> list[str]:
+    """Expressions that select a schema's columns in its order and with its types."""
+    return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's own name, the name that the flattening step gives its file, and its columns."""

@@ -1,25 +1,18 @@
-"""What all streams share: their source, their checkpoint, and finding stored rows again."""
+"""What all streams share: their source and their checkpoint."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from heapq import nlargest
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from vatloom.operators.joins import lookup
 from vatloom.sources.scratch import scratch_scope
 
 # Spark skips files that are older than this, by default a week, when it first sees them.
 ANY_FILE_AGE = "36500d"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_NUMBER_BLOCK_BITS = 20
-_MAX_NUMBER_BLOCKS = 100_000
-_MAX_PUSHED_RANGES = 64
 
 
 def arriving(
@@ -73,33 +66,3 @@ def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -
             store(rows, batch)
 
     return stream.writeStream.foreachBatch(run)
-
-
-def rows_of_transactions(stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stored rows whose `nr` occurs in `touched`.
-
-    Transactions mostly arrive in number order, so a few ranges cover a batch. As a filter, those
-    let Parquet skip nearly all of the stored table; the join alone decides the result.
-    """
-    numbers = touched.select("nr").filter("nr IS NOT NULL")
-    blocks = (
-        numbers.groupBy(F.shiftright("nr", _NUMBER_BLOCK_BITS))
-        .agg(F.min("nr").alias("low"), F.max("nr").alias("high"))
-        .take(_MAX_NUMBER_BLOCKS + 1)
-    )
-    if len(blocks) <= _MAX_NUMBER_BLOCKS:
-        ranges = covering_ranges([(block.low, block.high) for block in blocks], _MAX_PUSHED_RANGES)
-        within = " OR ".join(f"nr BETWEEN {low} AND {high}" for low, high in ranges)
-        stored = stored.filter(within or "false")
-    return lookup(stored, numbers.distinct(), "nr", "left_semi")
-
-
-def covering_ranges(spans: list[tuple[int, int]], at_most: int) -> list[tuple[int, int]]:
-    """Join spans that don't overlap into `at_most` ranges, leaving out the widest gaps."""
-    if not spans:
-        return []
-    spans = sorted(spans)
-    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
-    widest = sorted(nlargest(at_most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    ends = [spans[0][0], *(end for gap in widest for end in gap), spans[-1][1]]
-    return list(zip(ends[::2], ends[1::2]))

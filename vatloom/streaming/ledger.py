@@ -7,9 +7,10 @@ from pyspark.sql.types import ArrayType
 
 from vatloom.functions.amounts import minus, side_totals, total
 from vatloom.functions.dates import month_start
+from vatloom.operators.ranges import rows_with
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
 from vatloom.sources.stored import KeyedTable, VersionedTable
-from vatloom.streaming.base import StoredStream, for_each_batch, rows_of_transactions
+from vatloom.streaming.base import StoredStream, for_each_batch
 
 
 class ControlTotals(StoredStream):
@@ -63,7 +64,7 @@ class DistinctLines(StoredStream):
 
     def _append_new(self, lines: DataFrame, batch: int) -> None:
         new = (
-            rows_of_transactions(self._lines.read_before(batch), lines)
+            rows_with(self._lines.read_before(batch), lines, "nr")
             .unionByName(lines.withColumn("version", F.lit(batch)))
             .groupBy(*LINES.columns)
             .agg(F.min("version").alias("first_seen"))
@@ -116,7 +117,7 @@ class LatestTransactions(StoredStream):
             *side_totals(),
             total("vatamnt").alias("vat_amount"),
         )
-        stored = rows_of_transactions(self._table.read(before=batch), deliveries).drop("version")
+        stored = rows_with(self._table.read(before=batch), deliveries, "nr").drop("version")
         # A transaction has at most one row per delivery day here, and its stored row.
         is_newest = F.col("workdate") == F.max("workdate").over(Window.partitionBy("nr"))
         merged = (

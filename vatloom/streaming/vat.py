@@ -8,6 +8,7 @@ from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.functions.amounts import total
 from vatloom.functions.dates import month_start
 from vatloom.functions.journals import is_coded_memo, is_invoice, is_invoice_or_memo, is_memo
+from vatloom.operators.ranges import rows_with
 from vatloom.plans.signs import with_signs
 from vatloom.plans.vat_table import (
     BY_TRANSACTION_SCHEMA,
@@ -18,7 +19,7 @@ from vatloom.plans.vat_table import (
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
 from vatloom.sources.scratch import materialize
 from vatloom.sources.stored import KeyedTable, VersionedTable
-from vatloom.streaming.base import StoredStream, for_each_batch, rows_of_transactions
+from vatloom.streaming.base import StoredStream, for_each_batch
 
 
 class MonthlyVatReturn(StoredStream):
@@ -86,7 +87,7 @@ class MonthlyVatReturn(StoredStream):
         # This window sees one row per month, VAT code and batch, however many lines a memo has.
         first_coded = F.expr("min(nvl2(vatid, version, NULL))").over(Window.partitionBy("nr"))
         return (
-            rows_of_transactions(so_far, arrived)
+            rows_with(so_far, arrived, "nr")
             .withColumn("first_coded", first_coded)
             .filter(f"first_coded IS NOT NULL AND greatest(version, first_coded) = {batch}")
             .drop("first_coded")
@@ -126,7 +127,7 @@ class LiveVatTable(StoredStream):
         self._lines.write_part(batch, lines.sortWithinPartitions("nr"))
         touched = self._lines.read([batch])
         if batch > 0:
-            earlier = rows_of_transactions(self._lines.read_before(batch), touched)
+            earlier = rows_with(self._lines.read_before(batch), touched, "nr")
             touched = touched.unionByName(materialize(earlier))
         # Lines are only ever added, so a transaction that had records still has some.
         records = vat_table_by_transaction(touched.drop("version"), self._master, self._accounts)
