@@ -13,7 +13,7 @@ WORK_DATES = [date(2025, 1, 6), date(2025, 1, 20), date(2025, 2, 3)]
 LARGE_TRANSACTION = 77
 
 _NUMBERS = [*range(-6, 330), 2**31 - 1, 2**31, -(2**31) - 1, 2**40, 2**40 + 1, 2**40 + 7]
-_AMOUNTS = [None, "0", "0.01", "-0.05", "3", "10", "10", "10", "-10", "12.10", "100", "123456789.99"]
+_AMOUNTS = [None, *"0 0.01 -0.05 3 10 10 10 -10 12.10 100 123456789.99".split()]
 _SIDES = ["C", "D"] * 6 + [None, "c", "X"]
 _DATES = [
     None,
@@ -115,7 +115,8 @@ def _transaction(draw, nr):
     for _ in range(draw.randint(1, 7)):
         row = {"nr": nr} | {name: draw.choice(pool) for name, pool in _LINE_POOLS.items()}
         rows.append(row | {name: value for name, value in shared.items() if draw.random() < 0.9})
-    split = rows[0] | {name: draw.choice(_LINE_POOLS[name]) for name in ("amnt", "transnr", "docref")}
+    varied = ("amnt", "transnr", "docref")
+    split = rows[0] | {name: draw.choice(_LINE_POOLS[name]) for name in varied}
     return rows + draw.choice([[], [], [split], [rows[-1]], [rows[0], rows[0]]])
 
 
@@ -139,7 +140,15 @@ def _special_lines():
         line(500 + step, 16000, "D", 1, docref=f"C{step}", invref=f"C{step - 1}")
         for step in range(11)
     ]
-    return large + twins + booked_again + chain
+    # Two gross lines that differ only in a party id that the VAT table can't show.
+    strangers = sale(600, custsupid="unlisted") + sale(600, custsupid=None)
+    # The same base line in a sale and in a memo of one number.
+    two_journals = sale(601) + sale(601, jrntp="M")
+    part_paid = sale(610, invref="I-1", trdt=_DATES[2]) + [
+        line(nr, 16000, side, amount, "B", invref="I-1", trdt=day)
+        for nr, side, amount, day in [(611, "C", 200, _DATES[3]), (612, "D", 160, _DATES[5])]
+    ]
+    return large + twins + booked_again + chain + strangers + two_journals + part_paid
 
 
 def _parties(draw):
@@ -147,7 +156,8 @@ def _parties(draw):
         pools = {name: _PARTY_POOLS.get(name, [None, "", "a", "b 1"]) for name in PARTIES.columns}
         return {name: draw.choice(pool) for name, pool in pools.items()} | {"custsupid": custsupid}
 
-    rows = [described(custsupid) for custsupid in ["", "D1", "D2", "D2"] + [f"D{n}" for n in range(40)]]
+    ids = ["", "D1", "D2", "D2"] + [f"D{n}" for n in range(40)]
+    rows = [described(custsupid) for custsupid in ids]
     company = COMPANY["maincompanyname"]
     return [
         *rows,

@@ -133,4 +133,4 @@ def _typed(texts):
 
 
 def _top_level(files, suffix):
-    return [(name, text) for name, text in files.items() if name.endswith(suffix) and "/" not in name]
+    return [(name, files[name]) for name in files if name.endswith(suffix) and "/" not in name]

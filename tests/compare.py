@@ -2,17 +2,33 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.toArrow().columns)))
 
 
+def largest_share(table: DataFrame) -> float:
+    """The part of the rows that the busiest task produces."""
+    tasks = table.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan; after an action on this very table, the plan that really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement, with each table of a data folder as a view."""
     with duckdb.connect() as database:

@@ -9,12 +9,18 @@ from vatloom.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(shared_folder),
             "spark.log.level": "ERROR",
         }
     )

@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.rows import line, sale, write_company, write_files, write_table
+from vatloom.catalog import QUERIES
 from vatloom.cli import main
 from vatloom.jobs.incremental import StoredLedger
 from vatloom.jobs.layout import Layout
@@ -32,7 +33,15 @@ def test_a_query_is_shown_or_published(spark, small_folder, tmp_path, capsys):
     assert main(["query", "reconciled_totals", small_folder]) == 0
     assert "declared_total" in capsys.readouterr().out
     assert main(["query", "vat_return", small_folder, "--out", f"{tmp_path}/return"]) == 0
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/return"), spec_sql("vat_return"), small_folder)
+    published = spark.read.parquet(f"{tmp_path}/return")
+    assert_matches_sql(published, spec_sql("vat_return"), small_folder)
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = capsys.readouterr().out
+    assert all(name in listed and query.__doc__ in listed for name, query in QUERIES.items())
 
 
 def test_update_one_delivery_and_then_the_rest(spark, small_folder, tmp_path):
@@ -45,7 +54,8 @@ def test_update_one_delivery_and_then_the_rest(spark, small_folder, tmp_path):
 
 def test_folder_commands(tmp_path, capsys):
     folder = write_files(tmp_path, {"a.csv": "x\n1\n", "b.json": '[{"x": 1}]'})
-    assert [main([command, folder]) for command in ("convert-csv", "convert-json", "list")] == [0] * 3
+    for command in ("convert-csv", "convert-json", "list"):
+        assert main([command, folder]) == 0
     assert "a.parquet" in capsys.readouterr().out
     assert (tmp_path / "b.json.csv/part-0000000.csv").read_bytes() == b"x\r\n1\r\n"
 

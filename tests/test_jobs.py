@@ -20,7 +20,7 @@ from vatloom.jobs.validation import validate_ledger
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, read_master_data
 from vatloom.sources.publish import publish_csv, publish_parquet, read_published_csv
 from vatloom.sources.schemas import DELIVERIES, LINES
-from vatloom.sources.tables import InputError, read_deliveries, read_lines
+from vatloom.sources.tables import InputError, read_deliveries, read_lines, table_path
 from vatloom.specs import spec_sql
 
 WORK_DATE, UPLOAD_DATE = date(2025, 1, 2), date(2025, 1, 3)
@@ -31,7 +31,7 @@ def test_publishing_replaces_the_table_and_a_stopped_runs_leftover(spark, tmp_pa
     spark.range(4).toDF("leftover").write.parquet(f"{tmp_path}/tmp_table")
     published = publish_parquet(spark.range(2), str(tmp_path), "table")
     assert os.listdir(tmp_path) == ["table"]
-    assert_same_rows(rows_of(spark.read.option("mergeSchema", True).parquet(published)), [(0,), (1,)])
+    assert_same_rows(rows_of(spark.read.parquet(published, mergeSchema=True)), [(0,), (1,)])
 
 
 def test_a_failed_computation_leaves_the_earlier_table(spark, tmp_path):
@@ -121,7 +121,7 @@ def test_companies_stay_apart_and_faulty_ones_are_reported(spark, tmp_path):
     assert file_stamps(tmp_path / "gold_a b") == untouched
 
 
-def test_backfill_keeps_complete_years_and_replaces_half_written_ones(spark, small_folder, tmp_path):
+def test_backfill_keeps_complete_years_and_redoes_half_written_ones(spark, small_folder, tmp_path):
     lines, master = read_lines(spark, small_folder), read_master_data(spark, small_folder)
     assert YearlyVatTable(spark, str(tmp_path)).backfill(lines, master, max_years=1) == ["2022"]
     first_year = spark.read.parquet(f"{tmp_path}/year=2022")
@@ -137,7 +137,7 @@ def test_backfill_keeps_complete_years_and_replaces_half_written_ones(spark, sma
     assert_matches_sql(resumed.read(), spec_sql("vat_table"), small_folder)
 
 
-def test_deliveries_may_come_in_any_order_twice_and_around_compaction(spark, awkward_folder, tmp_path):
+def test_deliveries_in_any_order_twice_and_around_compaction(spark, awkward_folder, tmp_path):
     deliveries = read_deliveries(spark, awkward_folder)
     ledger = StoredLedger(spark, str(tmp_path))
     ledger.initialize(read_lines(spark, awkward_folder))
@@ -178,7 +178,7 @@ def test_a_delivery_changes_only_its_own_records(spark, small_folder, tmp_path):
 
 def test_accepted_and_quarantined_lines_are_exactly_the_input(spark, awkward_folder, tmp_path):
     for _ in range(2):
-        result = validate_ledger(spark, f"{awkward_folder}/transaction_lines.parquet", str(tmp_path))
+        result = validate_ledger(spark, table_path(awkward_folder, LINES), str(tmp_path))
     assert sorted(os.listdir(tmp_path)) == ["accepted", "quarantine"]
     together = result.accepted.union(result.quarantine.drop("reasons"))
     assert_matches_sql(together, spec_sql("ledger_lines"), awkward_folder)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, largest_share, rows_of
 from tests.rows import file_stamps, write_files
 from vatloom.landing.csv_to_parquet import convert_csv_folder
 from vatloom.landing.folder import list_folder
@@ -35,8 +35,9 @@ CSV_FILES = {
     "nothing.csv": "",
 }
 JSON_FILES = {
-    "values.json": '[{"z": 12345678.5, "a": 3.0, "n": 10, "t": true, "s": "true", "e": "", "x": null,'
-    ' "nested": {"b": [1, "\\u00e9", false], "a": null}, "text": " say \\"so\\",\\r\\n\\\\ "}]',
+    "values.json": '[{"z": 12345678.5, "a": 3.0, "n": 10, "t": true, "s": "true", "e": "",'
+    ' "x": null, "nested": {"b": [1, "\\u00e9", false], "a": null},'
+    ' "text": " say \\"so\\",\\r\\n\\\\ "}]',
     "keys.json": '[{"b": 1, "a": 2}, {"a": 3, "b": 4}, {"a": 5, "extra": 6}, {}, {"b": 1, "a": 2}]',
     "one column.json": json.dumps([{"a": ""}, {"a": None}, {"a": "x" * 200_000}], indent=2),
     "_hidden: [odd] 100%.json": '﻿[{"a": 1}]\n',
@@ -64,14 +65,15 @@ def confusing_csv(count):
 
 
 def confusing_json(count):
-    return json.dumps([{"n": n, "in": [{t: t}], "t": t} for n, t in enumerate(confusing_texts(count))])
+    texts = enumerate(confusing_texts(count))
+    return json.dumps([{"n": n, "in": [{text: text}], "t": text} for n, text in texts])
 
 
 whole_or_cut = pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 11], ids=["whole", "in pieces"])
 
 
 def test_listing_is_in_case_folded_order(spark, as_if_large, tmp_path):
-    names = ["b", "B", "a 1", "_x", ".y", "Straße", "STRASSF", "strassd", "sub/deep/file", "sub/file"]
+    names = ["b", "B", "a 1", "_x", ".y", "Straße", "STRASSF", "strassd", "sub/deep/f", "sub/f"]
     files = {name: "é" * size for size, name in enumerate(names)}
     listed = list_folder(spark, write_files(tmp_path / "with space", files))
     assert_same_rows(rows_of(listed), brute_force.listing(files))
@@ -129,6 +131,11 @@ def test_a_large_file_is_shared_and_a_rerun_replaces_all_its_parts(spark, tmp_pa
     assert not list(tmp_path.rglob(".*"))
 
 
+def test_many_small_files_are_shared_among_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {f"{n}.json": '[{"a": 1}]' for n in range(1200)})
+    assert largest_share(convert_json_folder(spark, folder).cells()) < 0.4
+
+
 def test_a_folder_without_matching_files_gives_nothing(spark, tmp_path):
     assert list_folder(spark, str(tmp_path)).collect() == []
     assert convert_csv_folder(spark, str(tmp_path)).profile().collect() == []

@@ -44,7 +44,8 @@ def test_distinct_estimates_are_within_five_percent(spark, many_lines):
             for period in (f"{row['trdt']:%Y-%m}", f"{row['trdt']:%Y}", "all"):
                 groups[row["vatid"], period].append(row)
     estimates = rows_of(active_parties(frame(spark, many_lines)))
-    assert sorted(row[:3] for row in estimates) == sorted((*key, len(groups[key])) for key in groups)
+    line_counts = [(*key, len(rows)) for key, rows in groups.items()]
+    assert sorted(row[:3] for row in estimates) == sorted(line_counts)
     for vatid, period, _, parties, transactions in estimates:
         for estimate, name in [(parties, "custsupid"), (transactions, "nr")]:
             exact = len({row[name] for row in groups[vatid, period]} - {None})
@@ -89,7 +90,8 @@ def test_every_line_that_is_not_learned_from_gets_a_vat_code(spark, awkward_fold
     expected = [row["nr"] for row in lines if is_base(row["accid"]) and not teaches(row)]
     rows = suggest_vat_codes_query(spark, awkward_folder).collect()
     assert sorted(row.nr for row in rows) == sorted(expected)
-    assert all(row.suggested_vatid in ("S21", "S00", "") and 0 < row.confidence <= 1 for row in rows)
+    assert all(row.suggested_vatid in ("S21", "S00", "") for row in rows)
+    assert all(0 < row.confidence <= 1 for row in rows)
 
 
 def test_a_lines_own_vat_columns_do_not_affect_its_suggestion(spark, small_folder):
@@ -124,10 +126,11 @@ def test_cost_accounts_follow_the_whole_description_in_any_case(spark):
 
 def test_the_forecast_continues_a_straight_line_and_a_single_month(spark):
     def forecasts(months):
-        lines = [row for month in months for row in sale(month, 100 * month, trdt=date(2024, month, 9))]
-        return sorted(rows_of(vat_forecast(frame(spark, lines), 2).select("month_start", "forecast")))
+        lines = [row for n in months for row in sale(n, 100 * n, trdt=date(2024, n, 9))]
+        return rows_of(vat_forecast(frame(spark, lines), 2).select("month_start", "forecast"))
 
-    assert_same_rows(forecasts([9, 10, 11]), [(date(2024, 12, 1), 252.0), (date(2025, 1, 1), 273.0)])
+    continued = [(date(2024, 12, 1), 252.0), (date(2025, 1, 1), 273.0)]
+    assert_same_rows(forecasts([9, 10, 11]), continued)
     assert_same_rows(forecasts([1]), [(date(2024, 2, 1), 21.0), (date(2024, 3, 1), 21.0)])
 
 

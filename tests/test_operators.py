@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
-from tests.compare import assert_same_rows, rows_of
-from vatloom.operators import joins
+from tests.compare import assert_same_rows, largest_share, rows_of
+from tests.settings import configured
+from vatloom.operators import joins, ranges
 from vatloom.operators.graphs import ancestors, connected_components, trace_roots
 from vatloom.operators.joins import lookup, repeat_for_each, salted_left_join
 from vatloom.operators.ordered import OrderedRows, exact_medians
+from vatloom.operators.ranges import covering_ranges, rows_with
 from vatloom.operators.similarity import near_texts
 
 
@@ -20,11 +22,6 @@ def table(spark, rows, columns):
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=columns.split()))
 
 
-def largest_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def half_on_one_key(spark):
     return spark.range(0, 40_000, 1, 16).selectExpr("if(id % 2 = 0, -1, id) AS key", "id AS value")
@@ -45,6 +42,37 @@ def test_salted_join_spreads_a_dominant_right_key(spark, half_on_one_key, as_if_
     assert_same_rows(rows_of(joined), rows_of(left.join(right, "key", "left")))
 
 
+def test_lanes_are_parted_even_if_the_right_side_could_be_broadcast(spark, half_on_one_key):
+    one_row = spark.range(-1, 0, 1, 1).toDF("key")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_share(salted_left_join(one_row, half_on_one_key, ["key"])) < 0.5
+
+
+def test_heavy_keys_beyond_those_given_lanes_are_still_joined(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_LANE", 1)
+    monkeypatch.setattr(joins, "_MAX_SALTED_KEYS", 2)
+    left = spark.range(7).selectExpr("nullif(id, 6) AS key")
+    right = spark.range(50).selectExpr("nullif(id % 5, 4) AS key", "id")
+    expected = rows_of(left.join(right, "key", "left"))
+    assert_same_rows(rows_of(salted_left_join(left, right, ["key"])), expected)
+
+
+def test_ranges_leave_out_the_widest_gaps():
+    spans = [(50, 50), (1, 2), (4, 9), (1000, 1001)]
+    assert covering_ranges(spans, 9) == sorted(spans)
+    assert covering_ranges(spans, 2) == [(1, 50), (1000, 1001)]
+    assert covering_ranges([], 2) == []
+
+
+@pytest.mark.parametrize("max_blocks", [3, 1000], ids=["too scattered", "as ranges"])
+def test_scattered_numbers_are_all_found(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(ranges, "_MAX_BLOCKS", max_blocks)
+    wanted = [-(2**63), 2**63 - 1, *(n**7 for n in range(-99, 100))]
+    stored = table(spark, [(n,) for n in wanted + [2, 2**40, None]], "nr")
+    found = rows_with(stored, table(spark, [(n,) for n in wanted * 2 + [None]], "nr"), "nr")
+    assert sorted(rows_of(found)) == [(n,) for n in sorted(wanted)]
+
+
 @pytest.mark.parametrize("limit", [1, 100], ids=["beyond the limit", "within the limit"])
 def test_every_row_meets_every_variant(spark, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(joins, "_MAX_CONSTANT_ROWS", limit)
@@ -55,8 +83,9 @@ def test_every_row_meets_every_variant(spark, as_if_large, monkeypatch, limit):
 
 def test_running_values_carry_over_from_slice_to_slice(spark, as_if_large):
     draw = random.Random(2)
+    keys = ["big"] * 6 + ["a", "z", None]
     rows = [
-        (draw.choice(["big"] * 6 + ["a", "z", None]), position, draw.choice([None, -4, 0, 7, position]))
+        (draw.choice(keys), position, draw.choice([None, -4, 0, 7, position]))
         for position in range(600)
     ]
     ordered = OrderedRows.of(table(spark, rows, "key position value"), ["position"], ["key"])
@@ -73,7 +102,8 @@ def test_running_values_carry_over_from_slice_to_slice(spark, as_if_large):
 
 def test_medians_are_exact(spark, as_if_large):
     draw = random.Random(3)
-    groups = {size: [float(draw.randrange(size)) for _ in range(size)] for size in [*range(1, 12), 900]}
+    sizes = [*range(1, 12), 900]
+    groups = {size: [float(draw.randrange(size)) for _ in range(size)] for size in sizes}
     rows = table(spark, [(key, value) for key in groups for value in groups[key]], "key value")
     expected = [(key, float(statistics.median(values))) for key, values in groups.items()]
     assert_same_rows(rows_of(exact_medians(rows, ["key"], "value")), expected)
@@ -111,10 +141,11 @@ def test_near_texts_are_found_without_a_miss(spark, crowd):
     def edited(text):
         for _ in range(draw.randint(0, 3)):
             at = draw.randint(0, len(text))
-            text = text[:at] + draw.choice(["", "A", "\U00020000"]) + text[at + draw.randint(0, 1) :]
+            inserted = draw.choice(["", "A", "\U00020000"])
+            text = text[:at] + inserted + text[at + draw.randint(0, 1) :]
         return text
 
-    stems = ["ABABA", "AAAAAAAAAA", "BRANCH0000012", "BRANCH0000345", "SOMELONGERNAMEWITHACOMMONENDING"]
+    stems = "ABABA AAAAAAAAAA BRANCH0000012 BRANCH0000345 SOMELONGERNAMEWITHACOMMONENDING".split()
     texts = sorted({edited(stem) for stem in stems for _ in range(25)})
     pairs = [(a, b, edit_distance(a, b)) for a, b in combinations(texts, 2)]
     found = near_texts(table(spark, [(text,) for text in texts], "text"), crowd)

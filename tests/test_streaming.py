@@ -80,7 +80,12 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, tmp_path):
 
 def test_landing_json_files_are_converted_once(spark, tmp_path):
     # Made-up files; b.json is cut off on purpose.
-    first = {"a 1%.json": '[{"x": 1, "y": 2}]', "b.json": '[{"x"', "sub/c.json": "[{}]", "d.txt": "d"}
+    first = {
+        "a 1%.json": '[{"x": 1, "y": 2}]',
+        "b.json": '[{"x"',
+        "sub/c.json": "[{}]",
+        "d.txt": "d",
+    }
     second = {"e.json": "[]", "f.json": '[{"z": 1}, {"z": 1}]'}
 
     def land(files):

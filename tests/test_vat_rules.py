@@ -62,12 +62,13 @@ def test_vat_and_foreign_amounts_follow_the_sign_and_zero_counts_as_negative(spa
 
 
 def test_foreign_vat_is_rounded_once_from_the_exact_amounts(spark):
+    largest, next_largest = "9999999999999999.99", "9999999999999999.98"
     cases = [
         ("C", "2", "0.01", "1", "0.01"),
         ("D", "2", "0.01", "1", "-0.01"),
         ("C", "2", "2.01", "1", "1.01"),
         ("C", "200000000.01", "0.01", "100000000", "0.00"),
-        ("C", "9999999999999999.99", "9999999999999999.99", "9999999999999999.98", "9999999999999999.98"),
+        ("C", largest, largest, next_largest, next_largest),
     ]
     lines = [
         line(nr, 80000, side, amount, vatamnt=vat, vatamnttp="C", curamnt=foreign)
@@ -170,7 +171,8 @@ def test_reversals_claim_bookings_like_a_clerk_would(spark, as_if_large, awkward
     sides = "CDDCDCCCDDDDCDCCCCCD" * 30
     one_large_group = [line(1000 + step, 16000, side, 25) for step, side in enumerate(sides)]
     lines = stored_rows(awkward_folder) + one_large_group
-    assert_same_rows(rows_of(reversal_pairs(frame(spark, lines))), brute_force.reversal_pairs(lines))
+    pairs = reversal_pairs(frame(spark, lines))
+    assert_same_rows(rows_of(pairs), brute_force.reversal_pairs(lines))
 
 
 def test_a_sampling_point_on_a_boundary_hits_the_earlier_transaction(spark):

@@ -20,7 +20,7 @@ def fx_rate_outliers(
     tolerance: float = 0.1,
     accounts: Accounts = DEFAULT_ACCOUNTS,
 ) -> DataFrame:
-    """Foreign gross lines whose implied rate is off their currency's monthly median by a fraction."""
+    """Foreign gross lines whose rate is over `tolerance` off their currency's monthly median."""
     period = ["curcode", "month_start"]
     rated = (
         lines.filter(accounts.is_trade() & (F.col("curcode") != the_company(header).curcode))

@@ -60,7 +60,7 @@ def party_conflicts(parties: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def vat_number_problems(lines: DataFrame, parties: DataFrame) -> DataFrame:
-    """Parties with zero-rated sales whose VAT number is missing, malformed or of another country."""
+    """Parties with zero-rated sales whose VAT number is missing, malformed or of another state."""
     sales = (
         lines.filter(is_zero_rated_sale())
         .groupBy("custsupid")
@@ -80,7 +80,7 @@ def vat_number_problems(lines: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def party_clusters(parties: DataFrame) -> DataFrame:
-    """Party ids grouped into firms: linked by VAT number, or by name and postal code, at any remove.
+    """Party ids grouped into firms: linked at any remove by VAT number, or by name and postcode.
 
     Ids that share a trait are each linked to the smallest of them, not to one another, so the links
     grow in step with the parties even if very many share one VAT number.

@@ -129,7 +129,7 @@ def _sum_in_scope(with_memos: str, without_memos: str) -> Column:
 def unresolved_parties(
     lines: DataFrame, parties: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS
 ) -> DataFrame:
-    """Parties for which the VAT table shows 'Error' as buyer and seller, and the amount at stake."""
+    """Parties that are missing, unlisted or of no known type, and their gross lines in scope."""
     booked = (
         in_scope(lines)
         .filter(accounts.is_trade())

@@ -1,7 +1,7 @@
 """Turn flattened financial audit files into VAT tables, returns and audit findings."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -175,8 +175,12 @@ _ARGUMENTS = {
     "folder": {"help": "landing folder"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "target": {"help": "folder of the table to keep"},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
-    "--upload-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
+    "--upload-date": {
+        "type": date.fromisoformat,
+        "default": date.today(),
+        "help": "date in the output's folder and name, by default today",
+    },
     "--work-date": {"type": date.fromisoformat, "help": "apply only this date's delivery"},
     "--trade-accounts": {
         "dest": "accounts",
@@ -196,8 +200,16 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="vatloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, arguments: str, tables: Sequence[str] = ()) -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(
+        name: str, run: Callable, arguments: str, tables: Sequence[str] = (), epilog: str = ""
+    ) -> None:
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         if tables:
             command.add_argument("table", choices=tables)
@@ -214,7 +226,8 @@ def _parser() -> ArgumentParser:
         tables=("ledger", "vat_table"),
     )
     add("validate", _validate, "lines target")
-    add("query", _query, "name data --out")
+    purposes = "".join(f"\n  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
+    add("query", _query, "name data --out", epilog=f"queries:{purposes}")
     add("list", _list, "folder --out")
     add("convert-csv", _convert_csv, "folder")
     add("convert-json", _convert_json, "folder --out")

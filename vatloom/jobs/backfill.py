@@ -1,4 +1,4 @@
-"""Publishing a VAT table of many years, a folder per financial year, over as many runs as needed."""
+"""Publishing a VAT table of many years, a folder per financial year, in any number of runs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from vatloom.sources.tables import read_lines
 
 
 class YearlyVatTable:
-    """Folders `year=2023`, ..., `year=undated`, each with all 42 columns and a completion marker."""
+    """Folders `year=2023`, ..., `year=undated`, each with 42 columns and a completion marker."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, struct(*VAT_TABLE_SCHEMA, year=TEXT), "year")

@@ -25,6 +25,7 @@ from vatloom.sources.stored import KeyedTable
 from vatloom.sources.tables import read_deliveries, read_lines
 
 _INITIAL_VERSION = 0
+_VERSION = "bigint(date_format(workdate, 'yyyyMMdd'))"
 
 
 class _FollowsDeliveries(ABC):
@@ -32,9 +33,10 @@ class _FollowsDeliveries(ABC):
         self._table = KeyedTable(spark, path, schema, key="nr")
 
     def initialize(self, lines: DataFrame) -> None:
-        """Store the exported ledger, which every delivery supersedes. Does nothing a second time."""
+        """Store the exported ledger, which every delivery supersedes, unless that is done."""
         if _INITIAL_VERSION not in self._table.versions():
-            initial = lines.selectExpr("*", "date(NULL) AS workdate", f"{_INITIAL_VERSION} AS version")
+            undated = lines.withColumn("workdate", F.lit(None).cast("date"))
+            initial = undated.withColumn("version", F.lit(_INITIAL_VERSION))
             self._table.replace(_INITIAL_VERSION, self._rows_for(initial))
 
     def apply_delivery(self, deliveries: DataFrame, work_date: date) -> list[date]:
@@ -43,7 +45,7 @@ class _FollowsDeliveries(ABC):
 
     def catch_up(self, deliveries: DataFrame) -> list[date]:
         """Apply, in one pass, every delivery that isn't applied yet. Returns their work dates."""
-        versioned = deliveries.selectExpr("*", "bigint(date_format(workdate, 'yyyyMMdd')) AS version")
+        versioned = deliveries.withColumn("version", F.expr(_VERSION))
         pending = versioned.filter(~F.col("version").isin(self._table.versions()))
         # One row per delivery day.
         work_dates = dict(pending.select("version", "workdate").distinct().collect())
@@ -66,7 +68,7 @@ class _FollowsDeliveries(ABC):
 
 
 class StoredLedger(_FollowsDeliveries):
-    """The current ledger lines, with the work date they came with; null if never delivered again."""
+    """The current ledger lines, with the work date of their delivery; null for exported ones."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DELIVERIES.schema)

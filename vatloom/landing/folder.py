@@ -52,13 +52,16 @@ class LandingFolder:
     def files(self, spark: SparkSession, suffix: str) -> DataFrame:
         """`file_name` and `size_bytes` of the top-level files with that ending; case matters."""
         wanted = ~F.col("is_folder") & F.col("entry_name").endswith(suffix)
-        return self.entries(spark).filter(wanted).selectExpr("entry_name AS file_name", "size_bytes")
+        listed = self.entries(spark).filter(wanted)
+        return listed.selectExpr("entry_name AS file_name", "size_bytes")
 
     def with_sizes(self, names: DataFrame) -> DataFrame:
         """Add `size_bytes` to each `file_name`; 0 if there is no such file."""
-        return for_each(
-            names, lambda file: {"size_bytes": self._info(file.file_name).size or 0}, size_bytes=LONG
-        )
+
+        def size(file: SimpleNamespace) -> dict[str, int]:
+            return {"size_bytes": self._info(file.file_name).size or 0}
+
+        return for_each(names, size, size_bytes=LONG)
 
     def open(self, name: str) -> pa.NativeFile:
         return self.store.open_input_file(f"{self.root}/{name}")
@@ -111,7 +114,7 @@ class OutputPart:
 def for_each(
     rows: DataFrame, work: Callable[[SimpleNamespace], dict[str, Any]], **added: DataType
 ) -> DataFrame:
-    """Add the columns that `work` returns to each row, which stands for a file or a piece of one."""
+    """Add the columns that `work` returns to each row, which stands for a file or a piece."""
     schema = struct(*rows.schema, **added)
     arrow_schema = to_arrow_schema(schema)
 

@@ -84,7 +84,7 @@ def convert_json_files(
 ) -> JsonConversion:
     """Convert the given files (file_name, size_bytes).
 
-    All of a file is checked before any of it is written. For a file of one piece that takes a single
+    All of a file is checked before any of it is written. For a file of one piece that takes one
     pass; the pieces of a larger one are read again once the verdict on their file is known.
     """
     pieces = cut_into_pieces(folder, files, _JSON, piece_bytes)

@@ -2,8 +2,8 @@
 
 Whether a separator ends a record depends on all the quotes and brackets before it, which is why
 Spark reads multi-line CSV and JSON with one task per file. Here each block of a large file is first
-summarised for both cases: starting inside a quoted value and outside one. Those few values per block
-settle the true case at every block's start, after which each block finds its first record by itself.
+summarised for both cases: starting inside a quoted value and outside one. Those summaries settle
+the true case at every block's start, after which each block finds its first record by itself.
 """
 
 import re
@@ -65,7 +65,7 @@ class Pieces:
 def cut_into_pieces(
     folder: LandingFolder, files: DataFrame, syntax: Syntax, piece_bytes: int
 ) -> Pieces:
-    """Cut `files` (file_name, size_bytes). Every piece but a file's last ends with the separator."""
+    """Cut `files` (file_name, size_bytes). All but a file's last piece end with a separator."""
     files, seen = materialize_with(
         files,
         count=F.count("*"),
@@ -113,7 +113,7 @@ class _Blocks:
     block_bytes: int
 
     def summarise(self, block: SimpleNamespace) -> dict[str, list]:
-        """Whether the block ends quoted and how it changes the depth, starting unquoted or quoted."""
+        """Whether the block ends quoted, and how much deeper, from an unquoted or quoted start."""
         content, syntax = self._read(block), self.syntax
         bare = [re.sub(syntax.quoted, b"_", opened + content) for opened in (b"", b'"')]
         return {
@@ -139,7 +139,8 @@ class _Blocks:
     def _read(self, block: SimpleNamespace) -> bytes:
         with self.folder.open(block.file_name) as source:
             start = self._edge(source, block.offset)
-            return source.read_at(self._edge(source, block.offset + self.block_bytes) - start, start)
+            end = self._edge(source, block.offset + self.block_bytes)
+            return source.read_at(end - start, start)
 
     def _edge(self, source: pa.NativeFile, offset: int) -> int:
         if offset == 0:
@@ -172,9 +173,10 @@ def _with_states(summaries: DataFrame) -> DataFrame:
     before = (
         Window.partitionBy("file_name").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     )
+    forgets_its_start = "ends_quoted[0] = ends_quoted[1]"
     return (
         summaries.withColumn("flips", F.expr("count_if(ends_quoted[0])").over(before))
-        .withColumn("void", F.expr("max(if(ends_quoted[0] = ends_quoted[1], flips, 0))").over(before))
+        .withColumn("void", F.expr(f"max(if({forgets_its_start}, flips, 0))").over(before))
         .withColumn("quoted", F.expr("(flips - zeroifnull(void)) % 2 = 1"))
         .withColumn("depth", F.expr("sum(deepens[int(quoted)])").over(before))
         .filter("offset > 0")

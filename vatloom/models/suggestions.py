@@ -11,6 +11,7 @@ from vatloom.functions.text import ascii_upper
 from vatloom.operators.joins import lookup
 from vatloom.operators.voting import clue, suggest_labels
 from vatloom.plans.parties import one_row_per_party
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_lines, read_parties, read_vat_codes
 
 DEFAULT_LEARN_BEFORE = date(2024, 7, 1)
@@ -29,12 +30,9 @@ def suggest_vat_codes(
     country. A line's own VAT columns are never looked at.
     """
     known_codes = vat_codes.selectExpr("vatid", "true AS known_code")
+    countries = materialize(one_row_per_party(parties, "custbillingcountry"))
     described = (
-        lookup(
-            lines.filter(is_invoice() & accounts.is_base()),
-            one_row_per_party(parties, "custbillingcountry"),
-            "custsupid",
-        )
+        lookup(lines.filter(is_invoice() & accounts.is_base()), countries, "custsupid")
         .join(known_codes, "vatid", "left")
         .withColumn(
             "clues",

@@ -76,7 +76,7 @@ def _surprises(traits: DataFrame) -> DataFrame:
 
 
 def _findings(surprising: DataFrame) -> DataFrame:
-    """Per transaction its score and reasons, and its most surprising line, for the reader to open."""
+    """Per transaction its score and reasons, and its most surprising line."""
     shown = "transnr, trdt, jrntp, custsupid, sourceid, accid, vatid, saldo, saldo_vat"
     reasons = (F.when(F.isnotnull(reason), reason) for reason in _HABITS)
     return (

@@ -68,25 +68,30 @@ def ancestors(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row (node, component) per node of `edges` (a, b); `component` is one of its members.
 
-    Each pass merges every node into the neighbour that ranks first in a fresh pseudo-random order.
-    That shrinks any graph, long paths included, by a constant factor (randomised contraction:
-    Bögeholz, Brand and Todor, 2020). The merges are then composed from the last to the first.
+    Each pass merges every node into the neighbour that ranks first. The first pass ranks nodes by
+    value, which collapses a star around its least member at once. Later passes each use a fresh
+    pseudo-random order, which shrinks any graph, long paths included, by a constant factor
+    (randomised contraction: Bögeholz, Brand and Todor, 2020). The merges are then composed from the
+    last to the first.
     """
     merges = []
-    for seed in count():
-        merged = materialize(_first_neighbours(edges, seed))
+    for step in count():
+        merged = materialize(_first_neighbours(edges, step))
         merges.append(merged)
         edges, seen = materialize_with(_contract(edges, merged), left=F.count("*"))
         if not seen["left"]:
-            return reduce(_compose, reversed(merges))
+            return materialize(reduce(_compose, reversed(merges)))
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64({node}, {step})" if step else node
+
+    first = f"if({rank('a')} < {rank('b')}, a, b)"
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
         .groupBy("node")
-        .agg(F.expr(f"min_by(first, xxhash64(first, {seed})) AS component"))
+        .agg(F.expr(f"min_by(first, {rank('first')}) AS component"))
     )
 
 
@@ -102,4 +107,4 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
     onward = lookup(earlier, later.toDF("component", "final"), "component")
-    return materialize(onward.selectExpr("node", "coalesce(final, component) AS component"))
+    return onward.selectExpr("node", "coalesce(final, component) AS component")

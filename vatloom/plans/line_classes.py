@@ -58,7 +58,7 @@ def gross_lines(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Data
 
 
 def base_lines(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
-    """The signed cost and revenue lines in scope. Each amount occurs once, so these can be summed."""
+    """The signed cost and revenue lines in scope. Each occurs once, so they can be summed."""
     return signed_lines(lines, accounts).filter(accounts.is_base())
 
 

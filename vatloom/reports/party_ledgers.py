@@ -54,7 +54,7 @@ def top_parties(
 
 
 def party_entries(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
-    """Per party, date and transaction, the `movement` on its trade accounts; debits are positive."""
+    """Per party, date and transaction, the `movement` on trade accounts; debits are positive."""
     return (
         _party_lines(lines, accounts)
         .groupBy("custsupid", "trdt", "nr")

@@ -126,10 +126,10 @@ def payment_allocation(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS)
 
 
 def _invoices_by_code(lines: DataFrame, accounts: Accounts) -> DataFrame:
-    """`base` and `vat` per invoice and VAT code, beside the invoice's `gross` if that is positive."""
+    """`base` and `vat` per invoice and VAT code, for invoices whose `gross` is positive."""
     on_base = accounts.is_base()
-    # This window sees one row per VAT code, however many lines an invoice has.
-    whole_invoice = Window.partitionBy(*_INVOICE, "jrntp")
+    # This window sees one row per VAT code. It is partitioned as the join with payments needs.
+    whole_invoice = Window.partitionBy(*_INVOICE).orderBy("jrntp").rangeBetween(0, 0)
     return (
         with_signs(lines.filter(is_invoice()), accounts)
         .groupBy(*_INVOICE, "jrntp", "vatid")
@@ -170,5 +170,5 @@ def bad_debt_relief_query(
 
 
 def payment_allocation_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Each party's payments set against its invoices, oldest first, to see how long money is owed."""
+    """Each party's payments set against its invoices, oldest first, with the days between."""
     return payment_allocation(read_lines(spark, folder))

@@ -7,11 +7,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from vatloom.operators.joins import lookup
 from vatloom.sources.hadoop import HadoopPath
-from vatloom.sources.schemas import LONG, TEXT, struct
+from vatloom.sources.schemas import BOOLEAN, LONG, TEXT, struct
 
 _MARKER = "_COMPLETE"
 
@@ -92,7 +92,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self._key = key
         self._changes = VersionedTable(
-            spark, f"{path}/changes", struct(*schema, placeholder=BooleanType())
+            spark, f"{path}/changes", struct(*schema, placeholder=BOOLEAN)
         )
         self._snapshots = PartitionedTable(
             spark, f"{path}/snapshots", struct(*schema, version=LONG, covers=TEXT), "covers"
