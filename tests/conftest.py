@@ -19,6 +19,8 @@ def spark(shared_folder):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # On tables this small, fully optimising the generated code costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(shared_folder),
             "spark.log.level": "ERROR",

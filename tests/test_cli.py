@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.rows import line, sale, write_company, write_files, write_table
+from tests.rows import line, sale, write_company, write_files, write_folder, write_table
 from vatloom.catalog import QUERIES
 from vatloom.cli import main
 from vatloom.jobs.incremental import StoredLedger
@@ -37,6 +37,13 @@ def test_a_query_is_shown_or_published(spark, small_folder, tmp_path, capsys):
     assert_matches_sql(published, spec_sql("vat_return"), small_folder)
 
 
+def test_a_query_takes_the_companys_accounts_and_a_reporting_date(spark, tmp_path):
+    data = write_folder(tmp_path / "data", transaction_lines=[line(1, 17000, "D", 5)])
+    options = ["--trade-accounts", "17000", "--reporting-date", "2024-03-11"]
+    assert main(["query", "open_items", data, *options, "--out", f"{tmp_path}/items"]) == 0
+    assert [row.age_days for row in spark.read.parquet(f"{tmp_path}/items").collect()] == [10]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import WORK_DATES
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import COMPANY, file_stamps, frame, line, sale, to_arrow, write_company
+from tests.rows import COMPANY, file_stamps, frame, line, sale, to_arrow, write_company, write_files
 from vatloom.jobs.backfill import YearlyVatTable
 from vatloom.jobs.export import export_vat_table
 from vatloom.jobs.incremental import StoredLedger, StoredVatTable
@@ -55,6 +55,15 @@ def test_an_output_name_cannot_point_at_another_folder(spark, tmp_path, name):
             publish(spark.range(1), str(tmp_path), name)
 
 
+@pytest.mark.parametrize("publish", [publish_parquet, publish_csv])
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, publish):
+    write_files(tmp_path, {"ledger/part-00000.csv": "1", "ledger/notes.txt": "keep"})
+    before = file_stamps(tmp_path)
+    with pytest.raises(InputError, match="not an earlier output"):
+        publish(spark.range(1), str(tmp_path), "ledger")
+    assert file_stamps(tmp_path) == before
+
+
 def test_every_csv_file_has_a_header_and_a_rerun_replaces_them(spark, tmp_path):
     publish_csv(spark.range(50), str(tmp_path), "out.csv")
     rows = spark.range(0, 2, 1, 2).selectExpr("id", "1.50 AS amount", "DATE'2024-03-01' AS day")

@@ -84,14 +84,20 @@ def monetary_unit_sample(lines: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
-def fx_rate_outliers_query(spark: SparkSession, folder: str) -> DataFrame:
+def fx_rate_outliers_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Foreign bookings at a rate more than a tenth away from that month's usual rate."""
-    return fx_rate_outliers(read_lines(spark, folder), read_header(spark, folder))
+    return fx_rate_outliers(
+        read_lines(spark, folder), read_header(spark, folder), accounts=accounts
+    )
 
 
-def first_digits_query(spark: SparkSession, folder: str) -> DataFrame:
+def first_digits_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Each user's leading digits against their natural frequencies, to spot invented figures."""
-    return first_digits(read_lines(spark, folder))
+    return first_digits(read_lines(spark, folder), accounts)
 
 
 def monetary_unit_sample_query(spark: SparkSession, folder: str) -> DataFrame:

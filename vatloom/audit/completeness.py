@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatloom.functions.amounts import TOTAL, credit, debit, minus, side_totals
+from vatloom.functions.keys import fingerprint
 from vatloom.operators.joins import lookup
 from vatloom.operators.ordered import OrderedRows
+from vatloom.sources.schemas import LINES
 from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_declared_totals, read_deliveries, read_lines
 
@@ -100,7 +102,8 @@ def unbalanced_transactions(lines: DataFrame) -> DataFrame:
         )
         .filter("debit_total != credit_total OR unusable_lines > 0")
     )
-    different = lookup(lines, faulty.select("nr"), "nr", "left_semi").distinct()
+    short_lines = lines.select("nr", fingerprint(LINES.columns))
+    different = lookup(short_lines, faulty.select("nr"), "nr", "left_semi").distinct()
     return faulty.join(different.groupBy("nr").count(), "nr").select(
         "nr",
         "line_count",

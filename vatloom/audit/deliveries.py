@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField
 
 from vatloom.functions.amounts import debit, total
+from vatloom.functions.keys import fingerprint
 from vatloom.operators.joins import lookup
 from vatloom.sources.schemas import LINES
 from vatloom.sources.tables import read_deliveries, read_lines
@@ -50,8 +51,8 @@ def delivery_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumnRenamed("nr", "compared_nr")
         .selectExpr("*", "stack(2, workdate, 1, previous_workdate, -1) AS (compared_date, sign)")
     )
-    all_lines = deliveries.unionByName(lines, allowMissingColumns=True).withColumnRenamed(
-        "workdate", "own_date"
+    all_lines = deliveries.unionByName(lines, allowMissingColumns=True).select(
+        "nr", F.expr("workdate AS own_date"), debit().alias("debit"), fingerprint(LINES.columns)
     )
     takes_part = F.expr("nr = compared_nr AND own_date <=> compared_date")
     status = """CASE WHEN NOT bool_or(was_there) THEN 'new'
@@ -59,14 +60,14 @@ def delivery_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
                      ELSE 'changed' END AS status"""
     return (
         lookup(all_lines, comparisons, takes_part, "inner")
-        .groupBy(*LINES.columns, "workdate", "previous_workdate")
+        .groupBy(*version, "fingerprint", "debit")
         .agg(F.sum("sign").alias("surplus"), F.expr("bool_or(sign < 0) AS was_there"))
         .groupBy(*version)
         .agg(
             F.expr(status),
             F.expr("sum(greatest(surplus, 0)) AS lines_added"),
             F.expr("sum(greatest(-surplus, 0)) AS lines_removed"),
-            total(debit() * F.col("surplus")).alias("debit_change"),
+            total(F.expr("debit * surplus")).alias("debit_change"),
         )
     )
 

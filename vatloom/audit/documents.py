@@ -114,19 +114,25 @@ def correction_chains(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_invoices_query(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_invoices_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Supplier invoices booked more than once, whose VAT would be claimed twice."""
-    return duplicate_invoices(read_lines(spark, folder))
+    return duplicate_invoices(read_lines(spark, folder), accounts)
 
 
-def reversal_pairs_query(spark: SparkSession, folder: str) -> DataFrame:
+def reversal_pairs_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Each reversal with the booking it cancels, if there is one."""
-    return reversal_pairs(read_lines(spark, folder))
+    return reversal_pairs(read_lines(spark, folder), accounts)
 
 
-def reversal_rates_query(spark: SparkSession, folder: str) -> DataFrame:
+def reversal_rates_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """How often and for how much each user reverses bookings."""
-    return reversal_rates(read_lines(spark, folder))
+    return reversal_rates(read_lines(spark, folder), accounts)
 
 
 def correction_chains_query(spark: SparkSession, folder: str) -> DataFrame:

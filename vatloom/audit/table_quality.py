@@ -154,21 +154,29 @@ def unresolved_parties(
     )
 
 
-def record_id_failures_query(spark: SparkSession, folder: str) -> DataFrame:
+def record_id_failures_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Lines whose numbers leave the VAT table's RecordID or OrderID empty."""
-    return record_id_failures(read_lines(spark, folder))
+    return record_id_failures(read_lines(spark, folder), accounts)
 
 
-def vat_coverage_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_coverage_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """How much of the ledger's VAT reaches the VAT table, and why the rest doesn't."""
-    return vat_coverage(read_lines(spark, folder))
+    return vat_coverage(read_lines(spark, folder), accounts)
 
 
-def vat_overcount_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_overcount_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Transactions whose VAT would be misstated by summing the VAT table."""
-    return vat_overcount(read_lines(spark, folder))
+    return vat_overcount(read_lines(spark, folder), accounts)
 
 
-def unresolved_parties_query(spark: SparkSession, folder: str) -> DataFrame:
+def unresolved_parties_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Parties that make the VAT table show 'Error', with the amounts at stake."""
-    return unresolved_parties(read_lines(spark, folder), read_parties(spark, folder))
+    return unresolved_parties(read_lines(spark, folder), read_parties(spark, folder), accounts)

@@ -100,18 +100,24 @@ def vat_rate_mismatches_query(spark: SparkSession, folder: str) -> DataFrame:
     return vat_rate_mismatches(read_lines(spark, folder))
 
 
-def vat_account_tie_out_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_account_tie_out_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Transactions that state other VAT than they book on the VAT accounts."""
-    return vat_account_tie_out(read_lines(spark, folder))
+    return vat_account_tie_out(read_lines(spark, folder), accounts)
 
 
-def gross_tie_out_query(spark: SparkSession, folder: str) -> DataFrame:
+def gross_tie_out_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Transactions whose gross total isn't their base plus their VAT."""
-    return gross_tie_out(read_lines(spark, folder))
+    return gross_tie_out(read_lines(spark, folder), accounts)
 
 
-def reverse_charge_gaps_query(spark: SparkSession, folder: str) -> DataFrame:
+def reverse_charge_gaps_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Purchases from abroad on which the reverse charge is missing or booked on one side only."""
     return reverse_charge_gaps(
-        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder)
+        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder), accounts
     )

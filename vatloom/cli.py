@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,9 @@ from vatloom.jobs.validation import validate_ledger
 from vatloom.landing.csv_to_parquet import convert_csv_folder
 from vatloom.landing.folder import list_folder
 from vatloom.landing.json_to_csv import convert_json_folder
+from vatloom.models.suggestions import DEFAULT_LEARN_BEFORE
 from vatloom.plans.vat_table import read_master_data
+from vatloom.reports.party_ledgers import DEFAULT_REPORTING_DATE
 from vatloom.session import build_session
 from vatloom.sources.publish import publish_csv, publish_parquet
 from vatloom.sources.schemas import DELIVERIES, LINES
@@ -104,7 +107,10 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Draw a report, an audit check or a step of the VAT table from a data folder."""
-    _deliver(QUERIES[options.name](spark, check_folder(spark, options.data)), options.out)
+    query = QUERIES[options.name]
+    accepted = signature(query).parameters.keys() & {"accounts", "reporting_date", "learn_before"}
+    settings = {name: getattr(options, name) for name in accepted}
+    _deliver(query(spark, check_folder(spark, options.data), **settings), options.out)
 
 
 def _list(spark: SparkSession, options: Namespace) -> None:
@@ -188,6 +194,16 @@ _ARGUMENTS = {
         "default": DEFAULT_ACCOUNTS,
         "help": "debtor and creditor accounts, separated by commas",
     },
+    "--reporting-date": {
+        "type": date.fromisoformat,
+        "default": DEFAULT_REPORTING_DATE,
+        "help": "for open items and bad debts: the day to report on (default: %(default)s)",
+    },
+    "--learn-before": {
+        "type": date.fromisoformat,
+        "default": DEFAULT_LEARN_BEFORE,
+        "help": "for suggestions: learn from lines posted before this day (default: %(default)s)",
+    },
     "--max-years": {"type": int, "help": "stop after this many years"},
     "--compact": {"action": "store_true", "help": "fold all deliveries into one copy afterwards"},
     "--master-data": {"help": "data folder with the parties, VAT codes and header"},
@@ -227,7 +243,12 @@ def _parser() -> ArgumentParser:
     )
     add("validate", _validate, "lines target")
     purposes = "".join(f"\n  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
-    add("query", _query, "name data --out", epilog=f"queries:{purposes}")
+    add(
+        "query",
+        _query,
+        "name data --out --trade-accounts --reporting-date --learn-before",
+        epilog=f"queries:{purposes}",
+    )
     add("list", _list, "folder --out")
     add("convert-csv", _convert_csv, "folder")
     add("convert-json", _convert_json, "folder --out")

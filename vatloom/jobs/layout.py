@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from vatloom.sources.schemas import Table
+from vatloom.sources.tables import InputError
 
 _PLAIN_NAME = re.compile(r"\w[\w .&-]*")
 
@@ -43,5 +44,5 @@ def output_name(folder_name: str, upload_date: date) -> str:
 
 def _plain(folder_name: str) -> str:
     if not _PLAIN_NAME.fullmatch(folder_name):
-        raise ValueError(f"{folder_name!r} is not a plain folder name")
+        raise InputError(f"{folder_name!r} is not a plain folder name")
     return folder_name

@@ -48,6 +48,8 @@ def vat_forecast(
     )
 
 
-def vat_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_forecast_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The next three months' VAT per account, for cash planning."""
-    return vat_forecast(read_lines(spark, folder))
+    return vat_forecast(read_lines(spark, folder), accounts=accounts)

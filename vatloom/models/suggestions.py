@@ -88,7 +88,10 @@ def suggest_cost_accounts(
 
 
 def suggest_vat_codes_query(
-    spark: SparkSession, folder: str, learn_before: date = DEFAULT_LEARN_BEFORE
+    spark: SparkSession,
+    folder: str,
+    learn_before: date = DEFAULT_LEARN_BEFORE,
+    accounts: Accounts = DEFAULT_ACCOUNTS,
 ) -> DataFrame:
     """A VAT code for new and uncoded lines, learned from earlier bookings."""
     return suggest_vat_codes(
@@ -96,11 +99,15 @@ def suggest_vat_codes_query(
         read_parties(spark, folder),
         read_vat_codes(spark, folder),
         learn_before,
+        accounts,
     )
 
 
 def suggest_cost_accounts_query(
-    spark: SparkSession, folder: str, learn_before: date = DEFAULT_LEARN_BEFORE
+    spark: SparkSession,
+    folder: str,
+    learn_before: date = DEFAULT_LEARN_BEFORE,
+    accounts: Accounts = DEFAULT_ACCOUNTS,
 ) -> DataFrame:
     """A cost account for new purchase lines, learned from earlier bookings."""
-    return suggest_cost_accounts(read_lines(spark, folder), learn_before)
+    return suggest_cost_accounts(read_lines(spark, folder), learn_before, accounts)

@@ -97,6 +97,10 @@ def _findings(surprising: DataFrame) -> DataFrame:
     )
 
 
-def unusual_bookings_query(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_bookings_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Transactions that break the habits of their party, account or user, oddest first."""
-    return unusual_bookings(read_lines(spark, folder), read_parties(spark, folder))
+    return unusual_bookings(
+        read_lines(spark, folder), read_parties(spark, folder), accounts=accounts
+    )

@@ -35,15 +35,19 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     One job looks for heavy keys. If there are any, such a key's right rows are dealt over lanes and
     its left rows are copied into each lane.
     """
-    heavy = right.groupBy(*keys).count().filter(f"count > {_ROWS_PER_LANE}")
-    if heavy.isEmpty():
-        return lookup(left, right, list(keys))
-
-    lanes = F.broadcast(
-        heavy.orderBy(F.desc("count"), *keys)
+    heavy = (
+        right.groupBy(*keys)
+        .count()
+        .filter(f"count > {_ROWS_PER_LANE}")
+        .orderBy(F.desc("count"), *keys)
         .limit(_MAX_SALTED_KEYS)
-        .selectExpr(*keys, f"least(count DIV {_ROWS_PER_LANE} + 1, {_MAX_LANES}) AS _lanes")
+        .toArrow()
     )
+    if not heavy.num_rows:
+        return lookup(left, right, list(keys))
+
+    lane_count = f"least(count DIV {_ROWS_PER_LANE} + 1, {_MAX_LANES}) AS _lanes"
+    lanes = F.broadcast(right.sparkSession.createDataFrame(heavy).selectExpr(*keys, lane_count))
     copied = left.join(lanes, list(keys), "left").selectExpr(
         "*", "explode(sequence(0L, coalesce(_lanes, 1) - 1)) AS _lane"
     )

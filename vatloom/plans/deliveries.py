@@ -56,8 +56,13 @@ def vat_table_changes(
     )
 
 
-def vat_table_changes_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_table_changes_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Rows to add and remove in a system that loaded the VAT table before the later deliveries."""
     return vat_table_changes(
-        read_lines(spark, folder), read_deliveries(spark, folder), read_master_data(spark, folder)
+        read_lines(spark, folder),
+        read_deliveries(spark, folder),
+        read_master_data(spark, folder),
+        accounts,
     )

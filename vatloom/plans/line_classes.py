@@ -89,27 +89,37 @@ def _account_class(accounts: Accounts) -> Column:
     )
 
 
-def gross_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+def gross_lines_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The gross totals on debtor and creditor accounts, from which VAT records start."""
-    return gross_lines(read_lines(spark, folder))
+    return gross_lines(read_lines(spark, folder), accounts)
 
 
-def memo_gross_query(spark: SparkSession, folder: str) -> DataFrame:
+def memo_gross_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The gross totals of memos, added up where they were split over several lines."""
-    return memo_gross(memo_scope(read_lines(spark, folder)))
+    return memo_gross(memo_scope(read_lines(spark, folder)), accounts)
 
 
-def base_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+def base_lines_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The signed cost and revenue lines, which unlike VAT records can be summed."""
-    return base_lines(read_lines(spark, folder))
+    return base_lines(read_lines(spark, folder), accounts)
 
 
-def vat_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_lines_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The signed lines on VAT accounts, which show where VAT was booked."""
-    return vat_lines(read_lines(spark, folder))
+    return vat_lines(read_lines(spark, folder), accounts)
 
 
-def classify_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+def classify_lines_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Every line's part in the VAT table, or the reason why it has none."""
     shown = ("nr", "transnr", "jrntp", "accid", "amnttp", "amnt", "line_class")
-    return classify_lines(read_lines(spark, folder)).select(*shown)
+    return classify_lines(read_lines(spark, folder), accounts).select(*shown)

@@ -81,9 +81,11 @@ def merge_repeats(records: DataFrame) -> DataFrame:
     return unique.drop("may_repeat").union(doubtful.drop("may_repeat").distinct())
 
 
-def vat_records_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_records_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The VAT table without company and party details, for analysis of the ledger alone."""
-    return vat_records(read_lines(spark, folder), read_vat_codes(spark, folder))
+    return vat_records(read_lines(spark, folder), read_vat_codes(spark, folder), accounts)
 
 
 def custom_account_records_query(

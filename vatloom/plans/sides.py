@@ -20,9 +20,10 @@ from vatloom.functions.amounts import TOTAL
 from vatloom.functions.journals import is_coded_memo, is_invoice, is_invoice_or_memo
 from vatloom.functions.text import to_int
 from vatloom.operators.joins import lookup, salted_left_join
+from vatloom.operators.ranges import rows_near
 from vatloom.plans.line_classes import memo_gross
 from vatloom.plans.signs import foreign_vat_in_cents, with_signs
-from vatloom.sources.scratch import materialize
+from vatloom.sources.scratch import materialize, materialize_with
 
 # A transaction is gathered in one row only within both limits. They don't change any result.
 MAX_GATHERED_LINES = 10_000
@@ -58,14 +59,14 @@ def combine_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ())
     columns, unless `may_repeat` is true. Calling this runs the job that counts the transactions.
     """
     transaction = [*by, "nr"]
-    large = _large_transactions(lines, accounts, transaction)
-    if large.isEmpty():
+    large, seen = materialize_with(_large_transactions(lines, accounts, by), count=F.count("*"))
+    if not seen["count"]:
         return _gathered(line_sides(lines, accounts, by), transaction)
 
-    large = materialize(large)
-    of_ordinary = line_sides(lookup(lines, large, transaction, "left_anti"), accounts, by)
-    of_large = line_sides(lookup(lines, large, transaction, "left_semi"), accounts, by)
-    return _gathered(of_ordinary, transaction).unionByName(_joined(of_large, transaction))
+    of_ordinary = lookup(lines, large, transaction, "left_anti")
+    of_large = lookup(rows_near(lines, large, "nr"), large, transaction, "left_semi")
+    gathered = _gathered(line_sides(of_ordinary, accounts, by), transaction)
+    return gathered.unionByName(_joined(line_sides(of_large, accounts, by), transaction))
 
 
 def _gross_side() -> Column:
@@ -98,13 +99,13 @@ def _base_side() -> Column:
     )
 
 
-def _large_transactions(lines: DataFrame, accounts: Accounts, transaction: list[str]) -> DataFrame:
+def _large_transactions(lines: DataFrame, accounts: Accounts, by: Sequence[str]) -> DataFrame:
     return (
         lines.filter(is_invoice_or_memo())
-        .groupBy(*transaction)
+        .groupBy(*by, "nr")
         .agg(F.count("*").alias("lines"), F.count_if(accounts.is_trade()).alias("totals"))
         .filter(f"lines > {MAX_GATHERED_LINES} OR totals > {MAX_GATHERED_PAIRS} / lines")
-        .select(*transaction)
+        .select(*by, "nr")
     )
 
 

@@ -47,7 +47,9 @@ def signed_lines(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Dat
     return with_signs(in_scope(lines), accounts)
 
 
-def signed_amounts_query(spark: SparkSession, folder: str) -> DataFrame:
+def signed_amounts_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Local, VAT and foreign amounts per line, signed so that reversals are negative."""
     shown = ("nr", "transnr", "jrntp", "trdt", "accid", "custsupid", "amnttp", "vatid", "curcode")
-    return signed_lines(read_lines(spark, folder)).select(*shown, *SIGNED_COLUMNS)
+    return signed_lines(read_lines(spark, folder), accounts).select(*shown, *SIGNED_COLUMNS)

@@ -146,11 +146,15 @@ def duplicate_record_keys(table: DataFrame) -> DataFrame:
     return table.groupBy("RecordID", "DocumentType").count().filter("count > 1")
 
 
-def vat_table_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_table_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The 42-column VAT transaction table."""
-    return vat_table(read_lines(spark, folder), read_master_data(spark, folder))
+    return vat_table(read_lines(spark, folder), read_master_data(spark, folder), accounts)
 
 
-def duplicate_record_keys_query(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_record_keys_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Record keys that the VAT table repeats, though its readers expect them to be unique."""
-    return duplicate_record_keys(vat_table_query(spark, folder))
+    return duplicate_record_keys(vat_table_query(spark, folder, accounts))

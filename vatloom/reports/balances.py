@@ -106,6 +106,8 @@ def account_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
     return account_rollup(read_lines(spark, folder), read_chart(spark, folder))
 
 
-def cost_by_account_query(spark: SparkSession, folder: str) -> DataFrame:
+def cost_by_account_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Purchase costs per account and quarter, against the year before."""
-    return cost_by_account(read_lines(spark, folder), read_chart(spark, folder))
+    return cost_by_account(read_lines(spark, folder), read_chart(spark, folder), accounts)

@@ -72,6 +72,8 @@ def active_parties_query(spark: SparkSession, folder: str) -> DataFrame:
     return active_parties(read_lines(spark, folder))
 
 
-def amount_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+def amount_quantiles_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Typical and extreme line amounts per account, as thresholds for review."""
-    return amount_quantiles(read_lines(spark, folder))
+    return amount_quantiles(read_lines(spark, folder), accounts)

@@ -94,20 +94,26 @@ def foreign_currency_totals(
     )
 
 
-def cross_border_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+def cross_border_sales_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Zero-rated sales abroad per quarter and buyer, as the tax office wants them listed."""
     return cross_border_sales(
-        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder)
+        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder), accounts
     )
 
 
-def trade_flows_query(spark: SparkSession, folder: str) -> DataFrame:
+def trade_flows_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Base and VAT per pair of countries, which reveals VAT charged across borders."""
     return trade_flows(
-        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder)
+        read_lines(spark, folder), read_parties(spark, folder), read_header(spark, folder), accounts
     )
 
 
-def foreign_currency_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+def foreign_currency_totals_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Monthly base and VAT in both currencies, with the average exchange rate."""
-    return foreign_currency_totals(read_lines(spark, folder), read_header(spark, folder))
+    return foreign_currency_totals(read_lines(spark, folder), read_header(spark, folder), accounts)

@@ -102,18 +102,25 @@ def _party_lines(lines: DataFrame, accounts: Accounts) -> DataFrame:
     return lines.filter(accounts.is_trade() & F.isnotnull("custsupid"))
 
 
-def top_parties_query(spark: SparkSession, folder: str) -> DataFrame:
+def top_parties_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Each year's twenty largest customers and suppliers."""
-    return top_parties(read_lines(spark, folder), read_parties(spark, folder))
+    return top_parties(read_lines(spark, folder), read_parties(spark, folder), accounts=accounts)
 
 
-def party_statements_query(spark: SparkSession, folder: str) -> DataFrame:
+def party_statements_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """A statement with a running balance for every customer and supplier."""
-    return party_statements(read_lines(spark, folder))
+    return party_statements(read_lines(spark, folder), accounts)
 
 
 def open_items_query(
-    spark: SparkSession, folder: str, reporting_date: date = DEFAULT_REPORTING_DATE
+    spark: SparkSession,
+    folder: str,
+    reporting_date: date = DEFAULT_REPORTING_DATE,
+    accounts: Accounts = DEFAULT_ACCOUNTS,
 ) -> DataFrame:
     """Unsettled invoices by age, as the basis for collecting debts."""
-    return open_items(read_lines(spark, folder), reporting_date)
+    return open_items(read_lines(spark, folder), reporting_date, accounts)

@@ -157,18 +157,25 @@ def _paid_by_quarter(lines: DataFrame, accounts: Accounts) -> DataFrame:
     )
 
 
-def cash_basis_vat_return_query(spark: SparkSession, folder: str) -> DataFrame:
+def cash_basis_vat_return_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """The VAT return as it would be if VAT fell due on payment."""
-    return cash_basis_vat_return(read_lines(spark, folder))
+    return cash_basis_vat_return(read_lines(spark, folder), accounts)
 
 
 def bad_debt_relief_query(
-    spark: SparkSession, folder: str, reporting_date: date = DEFAULT_REPORTING_DATE
+    spark: SparkSession,
+    folder: str,
+    reporting_date: date = DEFAULT_REPORTING_DATE,
+    accounts: Accounts = DEFAULT_ACCOUNTS,
 ) -> DataFrame:
     """VAT that can be claimed back on sales invoices unpaid for a year."""
-    return bad_debt_relief(read_lines(spark, folder), reporting_date)
+    return bad_debt_relief(read_lines(spark, folder), reporting_date, accounts=accounts)
 
 
-def payment_allocation_query(spark: SparkSession, folder: str) -> DataFrame:
+def payment_allocation_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Each party's payments set against its invoices, oldest first, with the days between."""
-    return payment_allocation(read_lines(spark, folder))
+    return payment_allocation(read_lines(spark, folder), accounts)

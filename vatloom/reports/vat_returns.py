@@ -117,21 +117,31 @@ def vat_position(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Dat
     )
 
 
-def vat_return_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_return_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """Base and VAT per quarter and VAT code, as input for the VAT return."""
-    return vat_return(read_lines(spark, folder), read_vat_codes(spark, folder))
+    return vat_return(read_lines(spark, folder), read_vat_codes(spark, folder), accounts)
 
 
-def vat_return_corrections_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_return_corrections_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """By how much later deliveries change the returns that were already filed."""
-    return vat_return_corrections(read_lines(spark, folder), read_deliveries(spark, folder))
+    return vat_return_corrections(
+        read_lines(spark, folder), read_deliveries(spark, folder), accounts
+    )
 
 
-def late_postings_query(spark: SparkSession, folder: str) -> DataFrame:
+def late_postings_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """VAT posted in a later quarter than its document, which may belong in an earlier return."""
-    return late_postings(read_lines(spark, folder))
+    return late_postings(read_lines(spark, folder), accounts)
 
 
-def vat_position_query(spark: SparkSession, folder: str) -> DataFrame:
+def vat_position_query(
+    spark: SparkSession, folder: str, accounts: Accounts = DEFAULT_ACCOUNTS
+) -> DataFrame:
     """VAT owed or claimable per VAT account and month, with the year so far."""
-    return vat_position(read_lines(spark, folder))
+    return vat_position(read_lines(spark, folder), accounts)

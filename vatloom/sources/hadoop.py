@@ -1,5 +1,8 @@
 """Folder operations through Hadoop, so that they reach whatever Spark itself can read and write."""
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +25,13 @@ class HadoopPath:
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
     def folders_holding(self, file_name: str) -> list[str]:
         """Names of the direct subfolders in which a file of that name lies."""
-        matches = self._fs.globStatus(self._to_path(self._path, f"*/{file_name}")) or []
-        return [match.getPath().getParent().getName() for match in matches]
+        return [match.getPath().getParent().getName() for match in self._matches(f"*/{file_name}")]
 
     def move_to(self, target: "HadoopPath") -> bool:
         """Rename to a free name on the same file system. Returns False if that isn't possible."""
@@ -34,6 +40,9 @@ class HadoopPath:
         self._fs.mkdirs(target._path.getParent())
         return self._fs.rename(self._path, target._path)
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._to_path(self._path, pattern)) or []
+
 
 class WorkFolder(HadoopPath):
     """A folder that the running application writes for itself: the only kind it ever removes."""

@@ -1,7 +1,7 @@
 """Publishing a table under a name, as Parquet or delimited text.
 
 An output is a folder of part files, written by as many tasks as the table needs. An earlier output
-is replaced only by Spark's own overwriting writer.
+is replaced only by Spark's own overwriting writer, and a folder of other files is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from vatloom.sources.hadoop import HadoopPath, WorkFolder
 from vatloom.sources.scratch import scratch_path
-from vatloom.sources.tables import read_lines
+from vatloom.sources.tables import InputError, read_lines
 
 # Inner quotes are doubled. With a fixed line separator, a CR inside a value is read back as it is.
 _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+# What a finished or stopped write leaves in its folder: parts, markers, work files and checksums.
+_OUTPUT_FILES = "{part-*,_*,.*.crc}"
 
 
 def publish_parquet(table: DataFrame, folder: str, name: str) -> str:
@@ -23,7 +25,8 @@ def publish_parquet(table: DataFrame, folder: str, name: str) -> str:
     from the one it replaces.
     """
     spark = table.sparkSession
-    staged, published = _child(folder, f"tmp_{name}"), _child(folder, name)
+    published = _output_path(spark, folder, name)
+    staged = _output_path(spark, folder, f"tmp_{name}")
     table.write.mode("overwrite").parquet(staged)
     put_in_place(spark, staged, published, table.schema)
     WorkFolder(spark, staged).remove()
@@ -41,7 +44,7 @@ def publish_csv(table: DataFrame, folder: str, name: str, separator: str = "|")
 
     Every file has a header. Values are never trimmed. Null is an empty field, empty text is `""`.
     """
-    published = _child(folder, name)
+    published = _output_path(table.sparkSession, folder, name)
     table.write.mode("overwrite").options(**_CSV_DIALECT).csv(
         published, sep=separator, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
@@ -65,7 +68,12 @@ def pipe_csv_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_published_csv(spark, published, lines.schema)
 
 
-def _child(folder: str, name: str) -> str:
+def _output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """`folder/name`, checked so that a typing slip can only ever replace an earlier output."""
     if not folder or name in ("", ".", "..") or "/" in name:
-        raise ValueError(f"an output needs a folder and a plain name, not {folder!r} and {name!r}")
-    return f"{folder.rstrip('/')}/{name}"
+        raise InputError(f"an output needs a folder and a plain name, not {folder!r} and {name!r}")
+    path = f"{folder.rstrip('/')}/{name}"
+    existing = HadoopPath(spark, path)
+    if existing.count("*") > existing.count(_OUTPUT_FILES):
+        raise InputError(f"{path} is not an earlier output, so it is not replaced")
+    return path

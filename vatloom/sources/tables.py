@@ -11,7 +11,7 @@ from vatloom.sources.schemas import TEXT, Table, struct
 
 
 class InputError(ValueError):
-    """An input table is absent or doesn't have the shape that a job needs."""
+    """A table or path given to a job is absent, or isn't what the job needs."""
 
 
 def scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
