@@ -46,6 +46,9 @@ def assert_matches_sql(table: DataFrame, sql: str, folder: str) -> None:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
+    if Counter(actual).items() == Counter(expected).items():
+        return
     got, wanted = _doubles_by_exact_part(actual), _doubles_by_exact_part(expected)
     surplus = Counter({key: len(rows) for key, rows in got.items()})
     surplus.subtract({key: len(rows) for key, rows in wanted.items()})

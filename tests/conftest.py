@@ -7,6 +7,14 @@ from tests.rows import write_folder
 from tests.settings import AS_IF_LARGE, configured
 from vatloom.session import build_session
 
+# On tables this small, fully optimising the generated code costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def shared_folder(tmp_path_factory):
@@ -17,10 +25,10 @@ def shared_folder(tmp_path_factory):
 def spark(shared_folder):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # On tables this small, fully optimising the generated code costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(shared_folder),
             "spark.log.level": "ERROR",

@@ -4,13 +4,14 @@ import json
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from tests import brute_force
 from tests.compare import assert_same_rows, largest_share, rows_of
 from tests.rows import file_stamps, write_files
 from vatloom.landing.csv_to_parquet import convert_csv_folder
-from vatloom.landing.folder import list_folder
-from vatloom.landing.json_to_csv import convert_json_folder
+from vatloom.landing.folder import LandingFolder, list_folder
+from vatloom.landing.json_to_csv import convert_json_files, convert_json_folder
 from vatloom.landing.pieces import PIECE_BYTES
 
 OTHER_FILES = {
@@ -131,6 +132,22 @@ def test_a_large_file_is_shared_and_a_rerun_replaces_all_its_parts(spark, tmp_pa
     assert not list(tmp_path.rglob(".*"))
 
 
+@whole_or_cut
+def test_tasks_that_fail_midway_and_run_again_give_the_same_output(spark, tmp_path, piece_bytes):
+    class Flaky(LandingFolder):
+        def write_part(self, part, content, no_rows):
+            first_attempt = TaskContext.get().attemptNumber() == 0
+            super().write_part(part, b"half" if first_attempt else content, no_rows)
+            if first_attempt:
+                raise OSError("the executor is gone")
+
+    files = {"a.json": confusing_json(5), "b.json": confusing_json(9)}
+    folder = Flaky.at(spark, write_files(tmp_path, files))
+    conversion = convert_json_files(folder, folder.files(spark, ".json"), piece_bytes)
+    assert_same_rows(rows_of(conversion.cells()), brute_force.json_cells(files))
+    assert_same_rows(rows_of(conversion.log), brute_force.json_log(files))
+
+
 def test_many_small_files_are_shared_among_tasks(spark, tmp_path):
     folder = write_files(tmp_path, {f"{n}.json": '[{"a": 1}]' for n in range(1200)})
     assert largest_share(convert_json_folder(spark, folder).cells()) < 0.4

@@ -56,6 +56,8 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     layout = Layout.under(options.root)
     export = export_vat_table(spark, layout, options.folder_name, *dates, options.accounts)
     log.info("published %s and %s", export.parquet_path, export.csv_path)
+    if options.repeated_keys:
+        _deliver(export.duplicate_keys, options.repeated_keys)
 
 
 def _export_many(spark: SparkSession, options: Namespace) -> None:
@@ -154,6 +156,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         case _:
             raise InputError("the VAT table needs --master-data")
     table.start(arriving(spark, options.inbox, schema), options.every).awaitTermination()
+    if options.compact and isinstance(table, LatestTransactions | LiveVatTable):
+        table.compact()
     if options.out:
         _deliver(table.read(), options.out)
 
@@ -204,8 +208,9 @@ _ARGUMENTS = {
         "default": DEFAULT_LEARN_BEFORE,
         "help": "for suggestions: learn from lines posted before this day (default: %(default)s)",
     },
+    "--repeated-keys": {"help": "also publish the record keys that occur more than once, here"},
     "--max-years": {"type": int, "help": "stop after this many years"},
-    "--compact": {"action": "store_true", "help": "fold all deliveries into one copy afterwards"},
+    "--compact": {"action": "store_true", "help": "fold all versions into one copy afterwards"},
     "--master-data": {"help": "data folder with the parties, VAT codes and header"},
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--out": {"help": "publish the result here, as CSV if the name ends in .csv, else as Parquet"},
@@ -232,7 +237,11 @@ def _parser() -> ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("export", _export, "root folder_name work_date --upload-date --trade-accounts")
+    add(
+        "export",
+        _export,
+        "root folder_name work_date --upload-date --trade-accounts --repeated-keys",
+    )
     add("export-many", _export_many, "root folder_names work_date --upload-date --trade-accounts")
     add("backfill", _backfill, "data target --max-years --trade-accounts")
     add(
@@ -256,7 +265,7 @@ def _parser() -> ArgumentParser:
     add(
         "stream",
         _stream,
-        "inbox target --master-data --every --out --trade-accounts",
+        "inbox target --master-data --every --compact --out --trade-accounts",
         tables=_STREAMS,
     )
     return parser

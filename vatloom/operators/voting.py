@@ -5,7 +5,7 @@ over the labels it was seen with, and the vote weighs more the more often the cl
 the same label. Clues that say little, like filler words, so fade without a list of them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.operators.joins import lookup
@@ -35,8 +35,11 @@ def suggest_labels(examples: DataFrame, cases: DataFrame, label: str) -> DataFra
     asked = keyed.select("case", "clues").distinct().select("case", each_clue)
     verdicts = (
         lookup(asked, votes, "clue", "inner")
+        # A clue's votes travel as one row. Both counts below then need no further shuffle.
+        .repartition("case")
+        .select("case", "weight", F.inline("sightings"))
         .groupBy("case", "label")
-        .agg(F.sum("vote").alias("score"))
+        .agg(F.expr("sum(ceil(weight * count)) AS score"))
         .groupBy("case")
         .agg(
             F.expr("max(struct(score, label)).label AS suggestion"),
@@ -47,21 +50,18 @@ def suggest_labels(examples: DataFrame, cases: DataFrame, label: str) -> DataFra
 
 
 def _votes(sightings: DataFrame) -> DataFrame:
-    # This window sees one row per label, however common the clue is.
-    per_clue = Window.partitionBy("clue")
+    """Per clue, its `sightings` (label, count) and the `weight` of each single one."""
     agreement = "squares / (seen * (seen + 1D))"
+    weight = f"{_FULL_VOTE} * pow({agreement}, {_SHARPNESS}) / seen"
     return (
         sightings.groupBy("clue", "label")
         .count()
-        .withColumns(
-            {
-                "seen": F.sum("count").over(per_clue),
-                "squares": F.sum(F.pow("count", 2)).over(per_clue),
-            }
-        )
-        .selectExpr(
-            "clue",
-            "label",
-            f"ceil({_FULL_VOTE} * pow({agreement}, {_SHARPNESS}) * count / seen) AS vote",
+        .groupBy("clue")
+        .agg(
+            # This list has one entry per label, however common the clue is.
+            F.collect_list(F.struct("label", "count")).alias("sightings"),
+            F.sum("count").alias("seen"),
+            F.sum(F.pow("count", 2)).alias("squares"),
         )
+        .selectExpr("clue", "sightings", f"{weight} AS weight")
     )
