@@ -104,8 +104,10 @@ def test_landing_json_files_are_converted_once(spark, tmp_path):
 
 def test_arrival_notices_may_repeat_and_name_empty_or_vanished_files(spark, tmp_path):
     folder = write_files(tmp_path / "landing", {"a.json": '[{"x": 1}]', "empty.json": ""})
+    (tmp_path / "landing/folder.json").mkdir()
     (tmp_path / "notices").mkdir()
-    for number, names in enumerate([["a.json", "empty.json"], ["a.json", "vanished.json"]]):
+    batches = [["a.json", "empty.json"], ["a.json", "folder.json", "vanished.json"]]
+    for number, names in enumerate(batches):
         pq.write_table(pa.table({"filepath": names}), tmp_path / f"notices/{number}.parquet")
     notices = arriving(spark, f"{tmp_path}/notices", struct(filepath=TEXT), files_per_batch=1)
     conversions = JsonConversions(spark, f"{tmp_path}/table", folder)
@@ -113,5 +115,6 @@ def test_arrival_notices_may_repeat_and_name_empty_or_vanished_files(spark, tmp_
     assert sorted(rows_of(conversions.read().select("filepath", "status"))) == [
         ("a.json", "converted"),
         ("empty.json", "rejected"),
+        ("folder.json", "rejected"),
         ("vanished.json", "rejected"),
     ]

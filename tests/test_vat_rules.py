@@ -8,6 +8,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import COMPANY, frame, line, party, sale, stored_rows
 from vatloom.audit.amounts import monetary_unit_sample
+from vatloom.audit.completeness import unbalanced_transactions
 from vatloom.audit.documents import reversal_pairs
 from vatloom.functions.accounts import Accounts
 from vatloom.plans.line_classes import classify_lines, gross_lines
@@ -161,6 +162,13 @@ def test_the_company_is_looked_up_among_its_own_parties(spark, own_ids, expected
     assert_same_rows(rows_of(shown), expected)
 
 
+def test_a_party_with_very_many_addresses_gives_a_row_for_each(spark):
+    addresses = [party("D1", custtranscity=f"City {number}") for number in range(2500)]
+    table = table_for(spark, sale(1) + sale(2, custsupid="unlisted"), [OWN_ROW, *addresses])
+    expected = [(1, row["custtranscity"]) for row in addresses] + [(2, None)]
+    assert_same_rows(rows_of(table.select("OrderID", "Ship_to_City")), expected)
+
+
 @pytest.mark.parametrize("header", [[], [COMPANY, COMPANY]], ids=["no row", "two rows"])
 def test_the_header_must_have_exactly_one_row(spark, header):
     with pytest.raises(InputError, match="exactly one row"):
@@ -175,6 +183,12 @@ def test_reversals_claim_bookings_like_a_clerk_would(spark, as_if_large, awkward
     assert_same_rows(rows_of(pairs), brute_force.reversal_pairs(lines))
 
 
+def test_lines_that_differ_only_in_which_column_is_null_are_not_repeats(spark):
+    texts = [{"docref": "A"}, {"invref": "A"}, {"invref": "A", "docref": ""}, {"invref": "A"}]
+    lines = frame(spark, [line(1, 80000, "C", 1, **text) for text in texts])
+    assert column(unbalanced_transactions(lines), "repeated_lines") == [1]
+
+
 def test_a_sampling_point_on_a_boundary_hits_the_earlier_transaction(spark):
     lines = [line(nr, 80000, "C", 1, vatamnt=vat) for nr, vat in [(1, 1), (2, -1), (3, 6)]]
     sample = monetary_unit_sample(frame(spark, lines), points=4)

@@ -23,9 +23,11 @@ class Accounts:
             raise ValueError("the VAT account range is empty")
 
     def is_trade(self) -> Column:
+        """Debtor and creditor accounts, whose lines are gross totals."""
         return F.expr(self._trade_sql())
 
     def is_vat(self) -> Column:
+        """Accounts on which VAT is declared or claimed."""
         return F.expr(f"accid BETWEEN {self.first_vat:d} AND {self.last_vat:d}")
 
     def is_base(self) -> Column:

@@ -13,14 +13,17 @@ def total(amount: Column | str) -> Column:
 
 
 def or_zero(amount: Column | str) -> Column:
+    """The amount as a total, with 0 for null."""
     return F.zeroifnull(amount).cast(TOTAL)
 
 
 def debit() -> Column:
+    """The line's amount if it is on side D, otherwise null."""
     return F.expr("CASE amnttp WHEN 'D' THEN amnt END")
 
 
 def credit() -> Column:
+    """The line's amount if it is on side C, otherwise null."""
     return F.expr("CASE amnttp WHEN 'C' THEN amnt END")
 
 
@@ -40,6 +43,7 @@ def invoiced() -> Column:
 
 
 def minus(left: str, right: str) -> Column:
+    """The difference of two amounts, as a total."""
     return F.expr(f"CAST({left} - {right} AS {TOTAL})")
 
 

@@ -22,6 +22,7 @@ class YearlyVatTable:
         self._table = PartitionedTable(spark, path, struct(*VAT_TABLE_SCHEMA, year=TEXT), "year")
 
     def complete_years(self) -> list[str]:
+        """The years that some run has finished."""
         return self._table.parts()
 
     def backfill(

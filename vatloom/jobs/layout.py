@@ -39,6 +39,7 @@ class Layout:
 
 
 def output_name(folder_name: str, upload_date: date) -> str:
+    """The name of a published VAT table. Its CSV copy adds `.csv`."""
     return f"VAT_Table_Output_{upload_date}_{folder_name}"
 
 

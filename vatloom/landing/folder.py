@@ -30,6 +30,7 @@ class LandingFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "LandingFolder":
+        """The folder that Spark would take this path to mean."""
         uri = re.sub("^s3[an]:", "s3:", HadoopPath(spark, folder).uri())
         return cls(*fs.FileSystem.from_uri(uri))
 

@@ -55,6 +55,7 @@ class Pieces:
     any_cut: bool
 
     def with_rows(self, rows: DataFrame) -> "Pieces":
+        """The same pieces or some of them, described by other rows."""
         return replace(self, rows=rows)
 
     def process(self, work: PieceWork, **added: DataType) -> DataFrame:
@@ -99,6 +100,8 @@ def cut_into_pieces(
 
 def read_piece(folder: LandingFolder, piece: SimpleNamespace, errors: str = "strict") -> str:
     """A piece's text, without the byte order mark that a file may start with."""
+    if piece.end == piece.start:
+        return ""
     with folder.open(piece.file_name) as source:
         content = source.read_at(piece.end - piece.start, piece.start)
     return content.decode("utf-8" if piece.start else "utf-8-sig", errors)

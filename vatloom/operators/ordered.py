@@ -28,6 +28,7 @@ class OrderedRows:
     def of(
         cls, rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()
     ) -> "OrderedRows":
+        """Cut rows into slices by `group`, then `order`, and store them. Runs the rows' plan."""
         # The slice bounds come from a sample, so the slices are stored before they are read twice.
         ranged = rows.repartitionByRange(*group, *order)
         sliced, seen = materialize_with(

@@ -39,6 +39,7 @@ def vat_scope(lines: DataFrame) -> DataFrame:
 
 
 def memo_is_coded() -> Column:
+    """Whether the transaction's memo lines are in scope."""
     return F.bool_or(is_coded_memo())
 
 
@@ -49,6 +50,7 @@ def scoped_sum(value: Column) -> Column:
 
 
 def scoped_count(condition: Column) -> Column:
+    """How many of the transaction's lines in scope meet the condition."""
     return scoped_sum(condition.cast("long"))
 
 

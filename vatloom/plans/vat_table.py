@@ -97,13 +97,18 @@ class MasterData:
 
     def with_details(self, rows: DataFrame) -> DataFrame:
         """Add the details of each row's `custsupid`, repeating a row whose party has several."""
-        known = salted_left_join(rows, self.parties, [*self.by, "custsupid"])
-        unlisted = self.parties.filter("custsupid IS NULL").selectExpr(*self.by, "details AS blank")
+        joined = self._with_unlisted(salted_left_join(rows, self.parties, [*self.by, "custsupid"]))
+        settled = joined.withColumn("details", F.coalesce("details", "unlisted"))
+        return settled.select(*rows.columns, "details.*")
+
+    def _with_unlisted(self, rows: DataFrame) -> DataFrame:
+        """Add `unlisted`, the details that the row's company shows for a party it doesn't know."""
+        per_company = self.parties.filter("custsupid IS NULL").selectExpr(
+            *self.by, "details AS unlisted"
+        )
         if self.by:
-            known = lookup(known, unlisted, list(self.by))
-        blank = F.col("blank") if self.by else unlisted.scalar()
-        details = F.coalesce("details", blank)
-        return known.withColumn("details", details).select(*rows.columns, "details.*")
+            return lookup(rows, per_company, list(self.by))
+        return rows.withColumn("unlisted", per_company.scalar())
 
 
 def read_master_data(spark: SparkSession, folder: str) -> MasterData:

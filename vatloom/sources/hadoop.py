@@ -48,6 +48,7 @@ class WorkFolder(HadoopPath):
     """A folder that the running application writes for itself: the only kind it ever removes."""
 
     def create_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

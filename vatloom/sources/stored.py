@@ -31,10 +31,12 @@ class PartitionedTable:
         self._spark, self._path, self._schema, self._column = spark, path, schema, column
 
     def parts(self) -> list[str]:
+        """The complete parts."""
         folders = HadoopPath(self._spark, self._path).folders_holding(_MARKER)
         return sorted(name.removeprefix(f"{self._column}=") for name in folders)
 
     def write_part(self, part: int | str, rows: DataFrame) -> None:
+        """Write one part and then mark it complete."""
         stored = [name for name in self._schema.names if name != self._column]
         rows.select(*stored).write.mode("overwrite").parquet(self._folder(part))
         self._mark(part)
@@ -69,6 +71,7 @@ class VersionedTable(PartitionedTable):
         super().__init__(spark, path, struct(*schema, version=LONG), "version")
 
     def versions(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete versions, in order."""
         numbers = sorted(int(part) for part in self.parts())
         return [number for number in numbers if before is None or number < before]
 
@@ -99,6 +102,7 @@ class KeyedTable:
         )
 
     def versions(self) -> list[int]:
+        """The numbers of the complete versions, in order."""
         return self._changes.versions()
 
     def replace(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:

@@ -52,6 +52,7 @@ def check(spark: SparkSession, table: Table, path: str) -> None:
 
 
 def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """Like `scan`, after a `check` of the files."""
     check(spark, table, path)
     return scan(spark, table, path)
 
@@ -61,6 +62,7 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """One table of a data folder."""
     return scan(spark, table, table_path(folder, table))
 
 
