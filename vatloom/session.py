@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. The library itself accepts any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,19 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, sizes and `spark.checkpoint.dir` are left to the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("vatloom").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,7 +4,7 @@ A written table cuts the lineage, survives the loss of any executor, and gives t
 sizes. All of an application's tables lie in one folder of its own, which goes when it exits.
 """
 
-import tempfile
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,8 +13,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from vatloom.session import configured
 from vatloom.sources.hadoop import WorkFolder
 
+# Having no scheme, this lies on the session's default file system.
+_DEFAULT_FOLDER = "/tmp"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_log = logging.getLogger(__name__)
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -39,7 +45,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the stored copy."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    # Once the table is written nothing needs the shuffles behind it, so Spark may free them.
+    with configured(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,20 +59,12 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
 
 def _run_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = named or _DEFAULT_FOLDER
     if shared not in _run_folders:
-        folder = f"{shared.rstrip('/')}/vatloom-{uuid4().hex}"
-        WorkFolder(spark, folder).create_until_exit()
-        _run_folders[shared] = folder
+        _run_folders[shared] = f"{shared.rstrip('/')}/vatloom-{uuid4().hex}"
+        folder = WorkFolder(spark, _run_folders[shared])
+        folder.create_until_exit()
+        if not named:
+            _log.warning("spark.checkpoint.dir is unset; all executors must share %s", folder.uri())
     return _run_folders[shared]
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vatloom-"))
-    return context.getCheckpointDir()
