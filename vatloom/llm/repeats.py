@@ -8,8 +8,9 @@ instead of as one order over all bytes:
 2. A part with one anchor holds no repeat, and equal stretches are sorted once for all their copies.
 3. Tasks sort the suffixes of the other parts with the difference-cover algorithm and compare the
    prefixes of neighbours byte by byte (see `suffix_array`).
-4. A part that is too large, as around a passage that very many documents share, is dealt again by
-   longer anchors. The longest is the prefix itself, which leaves nothing but copies together.
+4. A part that is too large, as around a passage that very many documents share, is sorted in
+   blocks. One occurrence per block of each prefix is then dealt again by longer anchors, to find
+   the repeats between blocks. The longest anchor is the prefix itself, which only copies share.
 
 No step loses a repeat. Stretches count as equal if their 128-bit digests are.
 """
@@ -19,13 +20,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.llm.arrays import Ragged, chunks, offsets_of, run_starts
 from vatloom.llm.batches import Columns, flat_map, text_or_empty, unused_name, with_computed
 from vatloom.llm.stretches import StretchCutter
-from vatloom.llm.suffix_array import repeated_starts
+from vatloom.llm.suffix_array import classify_windows
 from vatloom.operators.joins import lookup
 from vatloom.sources.scratch import materialize, materialize_with
 
@@ -73,13 +74,15 @@ def _covered(
 
     unsorted = _with_bytes(distinct.filter("part_anchors > 1"), texts)
     if longer_sizes and (seen["largest"] or 0) > max_part_bytes:
-        unsorted, fits = materialize(unsorted), F.col("part_bytes") <= max_part_bytes
-        crowded = unsorted.filter(~fits).selectExpr("digest AS doc", "data")
-        found = _sort_parts(unsorted.filter(fits), length).union(
-            _covered(crowded, length, longer_sizes, max_part_bytes)
+        blocks = F.ceil(F.col("part_bytes") / max_part_bytes)
+        spans = materialize(_sort_parts(unsorted, blocks, length))
+        onward = spans.filter("data IS NOT NULL").selectExpr("struct(digest, low) AS doc", "data")
+        between_blocks = _covered(onward, length, longer_sizes, max_part_bytes).selectExpr(
+            "doc.digest", "doc.low + start AS low", "doc.low + end AS high"
         )
+        found = spans.filter("data IS NULL").drop("data").unionByName(between_blocks)
     else:
-        found = _sort_parts(unsorted, length)
+        found = _sort_parts(unsorted, F.lit(1), length).drop("data")
 
     copied = distinct.filter("copies > 1").selectExpr("digest", "0 AS low", "size AS high")
     return lookup(stretches, found.unionByName(copied), "digest", "inner").selectExpr(
@@ -131,29 +134,47 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     return flat_map(lookup(texts, wanted, "doc", "inner"), extract, output)
 
 
-def _sort_parts(stretches: DataFrame, length: int) -> DataFrame:
-    """Spans (digest, low, high) that repeats cover in the stretches."""
+def _sort_parts(stretches: DataFrame, blocks: Column, length: int) -> DataFrame:
+    """Sort each part in so many blocks, and return spans (digest, low, high, data) of stretches.
+
+    Repeats cover the spans without data. Those with data hold the different windows of each block
+    of a divided part.
+    """
 
     def sort(batch: pa.RecordBatch) -> Iterator[Columns]:
-        parts = batch["stretches"]
-        sizes = pc.binary_length(parts.flatten().field("data")).to_numpy()
-        for chunk in chunks(np.diff(offsets_of(sizes)[parts.offsets]), _SORTED_BYTES):
-            digests, data = parts[chunk].flatten().flatten()
+        members, divided = batch["members"], batch["divided"].to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(members.flatten().field("data")).to_numpy()
+        block_sizes = np.diff(offsets_of(sizes)[members.offsets])
+        for chunk in chunks(block_sizes, _SORTED_BYTES):
+            digests, data = members[chunk].flatten().flatten()
             texts = Ragged.from_bytes(data)
-            starts = np.flatnonzero(repeated_starts(texts, length))
-            rows = np.searchsorted(texts.offsets, starts, "right") - 1
-            firsts = run_starts(rows, starts - np.arange(len(starts)))
-            low = starts[firsts] - texts.offsets[rows[firsts]]
-            high = low + np.diff(firsts, append=len(starts)) + length - 1
-            yield {"digest": digests.take(rows[firsts]), "low": low, "high": high}
-
-    parts = (
-        stretches.select("part", "digest", "data")
-        .repartition("part")
-        .groupBy("part")
-        .agg(F.collect_list(F.struct("digest", "data")).alias("stretches"))
+            repeated, distinct = classify_windows(texts, length)
+            rows, low, high = _spans(repeated, texts, length)
+            no_data = pa.nulls(len(rows), pa.binary())
+            yield {"digest": digests.take(rows), "low": low, "high": high, "data": no_data}
+            if divided[chunk].any():
+                distinct &= np.repeat(divided[chunk], block_sizes[chunk])
+                rows, low, high = _spans(distinct, texts, length)
+                cut = [texts[row][start:end].tobytes() for row, start, end in zip(rows, low, high)]
+                yield {"digest": digests.take(rows), "low": low, "high": high, "data": cut}
+
+    block = F.pmod(F.xxhash64("digest"), blocks).alias("block")
+    grouped = (
+        stretches.select("part", block, (blocks > 1).alias("divided"), "digest", "data")
+        .repartition("part", "block")
+        .groupBy("part", "block", "divided")
+        .agg(F.collect_list(F.struct("digest", "data")).alias("members"))
     )
-    return flat_map(parts, sort, "digest binary, low int, high int")
+    return flat_map(grouped, sort, "digest binary, low int, high int, data binary")
+
+
+def _spans(marked: np.ndarray, texts: Ragged, length: int) -> tuple[np.ndarray, ...]:
+    """The row, start and end of the bytes that each run of marked windows covers."""
+    starts = np.flatnonzero(marked)
+    rows = np.searchsorted(texts.offsets, starts, "right") - 1
+    firsts = run_starts(rows, starts - np.arange(len(starts)))
+    low = starts[firsts] - texts.offsets[rows[firsts]]
+    return rows[firsts], low, low + np.diff(firsts, append=len(starts)) + length - 1
 
 
 def _cut_out(texts: pa.Array, covered: pa.Array) -> Columns:

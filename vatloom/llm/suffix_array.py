@@ -54,13 +54,16 @@ def _sorted_sample(triples: np.ndarray, size: int) -> np.ndarray:
     return sample[order[has_empty:]]
 
 
-def repeated_starts(texts: Ragged, length: int) -> np.ndarray:
-    """Per byte, whether the `length` bytes from there, within one text, also start elsewhere."""
+def classify_windows(texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two masks over the starts of all windows of `length` bytes that lie within one text.
+
+    The first marks the windows that occur more than once, the second one occurrence of each window.
+    """
     data = texts.values
-    fits = np.zeros(len(data), bool)
-    fits[ranges(texts.offsets[:-1], np.maximum(texts.lengths - length + 1, 0))] = True
+    distinct = np.zeros(len(data), bool)
+    distinct[ranges(texts.offsets[:-1], np.maximum(texts.lengths - length + 1, 0))] = True
     suffixes = suffix_array(data.astype(np.int64) + 1)
-    suffixes = suffixes.compress(fits[suffixes])
+    suffixes = suffixes.compress(distinct[suffixes])
 
     repeated = np.zeros(len(data), bool)
     step = _COMPARED_BYTES // length + 1
@@ -69,4 +72,5 @@ def repeated_starts(texts: Ragged, length: int) -> np.ndarray:
         prefixes = sliding_window_view(data, length)[neighbours]
         equal = (prefixes[1:] == prefixes[:-1]).all(axis=1)
         repeated[neighbours[1:][equal]] = repeated[neighbours[:-1][equal]] = True
-    return repeated
+        distinct[neighbours[1:][equal]] = False
+    return repeated, distinct
