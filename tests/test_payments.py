@@ -31,6 +31,48 @@ def test_an_overpayment_adds_no_vat_and_a_refund_takes_it_back(spark):
     assert due_by_month(spark, sale(1, invref="A") + payments) == {4: 21, 10: -21}
 
 
+def correction(nr, net, corrects, month):
+    """A re-issue, or for a negative amount a credit note, whose own number is `doc<nr>`."""
+    rows = sale(nr, abs(net), docref=f"doc{nr}", invref=corrects, trdt=date(2024, month, 1))
+    return rows if net > 0 else other_sides(rows)
+
+
+def other_sides(rows):
+    return [row | {"amnttp": "C" if row["amnttp"] == "D" else "D"} for row in rows]
+
+
+def test_a_credited_and_refunded_invoice_leaves_its_filed_quarter_alone(spark):
+    paid = [*sale(1, docref="doc1", invref="A"), receipt(2, 121, 3)]
+    undone = [*correction(3, -100, "doc1", 8), receipt(4, -121, 9, invref="doc3")]
+    assert due_by_month(spark, paid + undone) == {1: 21, 7: -21}
+
+
+def test_a_purchase_credit_note_lowers_what_full_payment_means(spark):
+    booked = other_sides([*sale(1, docref="doc1", invref="A"), *correction(2, -40, "doc1", 5)])
+    lines = [*(row | {"jrntp": "P"} for row in booked), receipt(3, "-72.60", 7)]
+    assert due_by_month(spark, lines) == {7: Decimal("12.60")}
+
+
+def test_vat_that_no_payment_can_settle_is_shown(spark):
+    lines = frame(spark, sale(1, jrntp="M", invref="A") + sale(2, 200) + sale(3, invref="B")[1:])
+    shown = cash_basis_vat_return(lines).select("jrntp", "basis", "vat_total")
+    assert sorted(rows_of(shown)) == [("M", "unmatched", 21), ("S", "unmatched", 63)]
+
+
+def test_only_what_is_left_of_a_corrected_invoice_is_a_bad_debt(spark):
+    cancelled = [*sale(1, docref="doc1", invref="A"), *correction(2, -100, "doc1", 4)]
+    cancelled += [*correction(3, 100, "doc2", 5), *correction(4, -100, "doc3", 6)]
+    reduced = [*sale(5, docref="doc5", invref="B"), *correction(6, -40, "doc5", 4)]
+    claims = bad_debt_relief(frame(spark, cancelled + reduced), date(2026, 1, 1))
+    assert rows_of(claims.select("invref", "claimable_vat")) == [("B", Decimal("12.60"))]
+
+
+def test_a_prepayment_has_a_negative_age(spark):
+    lines = frame(spark, [receipt(1, 121, 2), *sale(2)])
+    shown = payment_allocation(lines).select("debit_jrntp", "credit_jrntp", "days_open")
+    assert rows_of(shown) == [("S", "B", -29)]
+
+
 def test_vat_on_the_unpaid_part_can_be_claimed_a_year_after_the_invoice(spark):
     unpaid_half = [*sale(1, invref="A"), receipt(2, "60.50", 4), receipt(3, 60, 4, year=2025)]
     paid = [*sale(4, invref="B"), receipt(5, 121, 4, invref="B")]

@@ -88,20 +88,26 @@ def reversal_rates(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> D
     )
 
 
-def correction_chains(lines: DataFrame) -> DataFrame:
-    """Every purchase and sales document with the one it corrects and the first of that chain.
-
-    Documents in or leading into a loop have no root. Only the corrections, a small part of all
-    documents, go through the repeated passes.
-    """
+def trace_corrections(lines: DataFrame) -> DataFrame:
+    """The result of `trace_roots` for the documents whose `invref` is another's `docref`."""
     booked = lines.filter(is_invoice() & F.isnotnull("docref"))
     documents = booked.select("docref").distinct()
     mentions = booked.filter("invref != docref").selectExpr("docref AS node", "invref AS parent")
-    corrections = trace_roots(
+    return trace_roots(
         lookup(mentions.distinct(), documents.toDF("parent"), "parent", "left_semi")
         .groupBy("node")
         .agg(F.min("parent").alias("parent"))
     )
+
+
+def correction_chains(lines: DataFrame) -> DataFrame:
+    """Every purchase and sales document with the one it corrects and the first of that chain.
+
+    Documents in or leading into a loop have no root. Only the corrections, a small part of all
+    documents, go through the repeated passes.
+    """
+    documents = lines.filter(is_invoice() & F.isnotnull("docref")).select("docref").distinct()
+    corrections = trace_corrections(lines)
     families = corrections.groupBy(F.col("root").alias("root_docref")).count()
     traced = documents.join(corrections, F.expr("docref = node"), "left").selectExpr(
         "docref",

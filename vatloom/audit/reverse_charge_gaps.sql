@@ -1,5 +1,5 @@
 WITH purchases AS (
-    SELECT nr, custsupid, custbillingcountry AS country, min(trdt) AS trdt,
+    SELECT nr, custsupid, custbillingcountry AS country, vatid, min(trdt) AS trdt,
            sum(debit - credit) AS base_total
     FROM ${classed_lines}
     JOIN ${settled_parties} USING (custsupid)

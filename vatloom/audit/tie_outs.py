@@ -66,7 +66,8 @@ def reverse_charge_gaps(
     """Purchases from parties billed abroad on which VAT wasn't both declared and claimed.
 
     Under the reverse charge the buyer books the same VAT on both sides. `not_assessed` means that
-    none was booked. `one_sided` often means that foreign VAT is being claimed at home.
+    none was booked. `one_sided` often means that foreign VAT is being claimed at home. There is a
+    row per VAT code, so that imports, on which customs levy the VAT, can be told from real gaps.
     """
     purchases = lines.filter("jrntp = 'P'")
     foreign = (
@@ -76,7 +77,7 @@ def reverse_charge_gaps(
     )
     from_abroad = (
         lookup(purchases.filter(accounts.is_base()), foreign, "custsupid", "inner")
-        .groupBy("nr", "custsupid", "country")
+        .groupBy("nr", "custsupid", "country", "vatid")
         .agg(F.min("trdt").alias("trdt"), total(net_debit()).alias("base_total"))
         .filter("base_total != 0")
     )

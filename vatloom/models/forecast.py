@@ -1,11 +1,10 @@
 """The VAT to expect in the coming months, from each account's trend."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.plans.line_classes import base_lines
-from vatloom.sources.scratch import materialize_with
 from vatloom.sources.tables import read_lines
 
 
@@ -18,7 +17,10 @@ def vat_forecast(
     bookings counts as 0. Such months add nothing to the two exact sums that fix a line, so one
     aggregation fits all lines at once.
     """
-    sums, span = materialize_with(
+    # This window sees one row per journal type and account of the chart.
+    all_accounts = Window.partitionBy()
+    slope = "try_divide(double(vat_times_month - vat * middle), months * (pow(months, 2) - 1) / 12)"
+    return (
         base_lines(lines, accounts)
         .filter("trdt IS NOT NULL")
         .withColumn("month", F.expr("12 * year(trdt) + month(trdt) - 1"))
@@ -26,25 +28,22 @@ def vat_forecast(
         .agg(
             F.sum("saldo_vat").alias("vat"),
             F.sum(F.expr("saldo_vat * month")).alias("vat_times_month"),
-            F.min("month").alias("first"),
-            F.max("month").alias("last"),
-        ),
-        first=F.zeroifnull(F.min("first")),
-        last=F.zeroifnull(F.max("last")),
-    )
-    first, last = span["first"], span["last"]
-    months = last - first + 1
-    middle = (first + last) / 2
-    spread = months * (months**2 - 1) / 12
-    slope = f"double(vat_times_month - vat * {middle}) / {spread}" if months > 1 else "0"
-    return sums.selectExpr(
-        "*", f"explode(sequence({last + 1}, {last + months_ahead:d}, 1)) AS month"
-    ).selectExpr(
-        "jrntp",
-        "accid",
-        "make_date(month DIV 12, month % 12 + 1, 1) AS month_start",
-        f"{months} AS history_months",
-        f"double(vat) / {months} + {slope} * double(month - {middle}) AS forecast",
+            F.min(F.min("month")).over(all_accounts).alias("first"),
+            F.max(F.max("month")).over(all_accounts).alias("last"),
+        )
+        .selectExpr(
+            "*",
+            "last - first + 1 AS months",
+            "(first + last) * 0.5 AS middle",
+            f"explode(sequence(last + 1, last + {months_ahead:d}, 1)) AS month",
+        )
+        .selectExpr(
+            "jrntp",
+            "accid",
+            "make_date(month DIV 12, month % 12 + 1, 1) AS month_start",
+            "months AS history_months",
+            f"double(vat) / months + zeroifnull({slope}) * double(month - middle) AS forecast",
+        )
     )
 
 

@@ -3,7 +3,8 @@
 A habit is how one trait of a booking is distributed in some context, such as the VAT codes used for
 one party. It is learned by counting transactions, so one large or often repeated transaction can't
 set the norm. A trait's surprise is how much rarer it is than a typical trait of the same context,
-in bits. A context that is new, or in which anything goes, surprises with nothing.
+in bits. For an amount, that follows from its distance to the context's mean on a log scale. A
+context that is new, or in which anything goes, surprises with nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,16 +18,17 @@ from vatloom.plans.parties import one_row_per_party
 from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_lines, read_parties
 
-# Amounts compare by their number of digits; small ones, with little VAT at stake, are all alike.
-_MAGNITUDE = "floor(log10(greatest(abs(saldo), 100)))"
+_LOG_AMOUNT = "ln(abs(saldo) + 1)"
+# Even where amounts hardly vary, being off by this much, a factor of 1.6, is ordinary.
+_LEAST_SPREAD = 0.5
 # Rounding to cents blurs the rate of small amounts, so for those the stated rate stands in.
 _CHARGED_RATE = "if(abs(amnt) >= 10, 100 * double(vatamnt) / double(amnt), zeroifnull(vatperc))"
 
 # The reason given when a habit is broken: (the context, the trait).
 _HABITS = {
     "account_for_party": ("custsupid", "accid"),
-    "amount_for_account": ("accid", _MAGNITUDE),
-    "amount_for_party": ("custsupid", _MAGNITUDE),
+    "amount_for_account": ("accid", _LOG_AMOUNT),
+    "amount_for_party": ("custsupid", _LOG_AMOUNT),
     "journal_for_user": ("sourceid", "jrnid"),
     "party_type_for_journal": ("jrntp", "custsuptp"),
     "rate_for_vat_code": ("vatid", f"greatest(least(floor({_CHARGED_RATE} + 0.25), 100), -100)"),
@@ -48,23 +50,44 @@ def unusual_bookings(
     """
     details = materialize(one_row_per_party(parties, "custsuptp", "custbillingcountry"))
     traits = _with_each_trait(lookup(base_lines(lines, accounts), details, "custsupid"))
-    rare = materialize(_surprises(traits).filter(F.col("surprise") >= min_surprise))
-    found = _findings(lookup(traits, rare, ["habit", "context", "trait"], "inner"))
+    counted, measured = traits.filter("amount IS NULL"), traits.filter("amount IS NOT NULL")
+    rare = materialize(_surprises(counted).filter(F.col("surprise") >= min_surprise))
+    far_off = _with_amount_surprise(measured).filter(F.col("surprise") >= min_surprise)
+    found = _findings(
+        lookup(counted, rare, ["habit", "context", "trait"], "inner").unionByName(far_off)
+    )
     ranked = OrderedRows.of(found, [F.desc("score"), "nr"]).running_sums(place=F.lit(1))
     return ranked.rows.select("place", *found.columns)
 
 
 def _with_each_trait(booked: DataFrame) -> DataFrame:
-    """Every line once per habit, with its `context` and `trait` under that habit."""
+    """Every line once per habit, with its `context`, and its `trait` or `amount`."""
     shown = ", ".join(
-        f"{number}, xxhash64({context}), xxhash64({trait})"
+        f"{number}, xxhash64({context}), xxhash64({trait}),"
+        f" double({trait if trait == _LOG_AMOUNT else 'NULL'})"
         for number, (context, trait) in enumerate(_HABITS.values())
     )
-    return booked.selectExpr("*", f"stack({len(_HABITS)}, {shown}) AS (habit, context, trait)")
+    stacked = f"stack({len(_HABITS)}, {shown}) AS (habit, context, trait, amount)"
+    return booked.selectExpr("*", stacked)
+
+
+def _with_amount_surprise(traits: DataFrame) -> DataFrame:
+    """Amounts have heavy tails, so their density is taken as Student's with 4 degrees."""
+    typical = (
+        traits.select("habit", "context", "nr", "amount")
+        .distinct()
+        .groupBy("habit", "context")
+        .agg(
+            F.round(F.avg("amount"), 6).alias("mean"),
+            F.round(F.greatest(F.stddev_pop("amount"), F.lit(_LEAST_SPREAD)), 6).alias("spread"),
+        )
+    )
+    surprise = "2.5 * log2(1 + pow((amount - mean) / spread, 2) / 4) AS surprise"
+    return lookup(traits, typical, ["habit", "context"]).selectExpr(*traits.columns, surprise)
 
 
 def _surprises(traits: DataFrame) -> DataFrame:
-    # This window sees one row per account, code, journal, magnitude or whole percentage.
+    # This window sees one row per account, code, journal or whole percentage.
     context = Window.partitionBy("habit", "context")
     typical_count = F.sum(F.pow("count", 2)).over(context) / F.sum("count").over(context)
     return (

@@ -58,7 +58,11 @@ def party_entries(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
     return (
         _party_lines(lines, accounts)
         .groupBy("custsupid", "trdt", "nr")
-        .agg(F.min("docref").alias("docref"), total(net_debit()).alias("movement"))
+        .agg(
+            F.min("docref").alias("docref"),
+            F.min("jrntp").alias("jrntp"),
+            total(net_debit()).alias("movement"),
+        )
     )
 
 

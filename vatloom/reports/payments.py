@@ -1,52 +1,99 @@
 """VAT that depends on payment, and which payments settled which invoices.
 
-An invoice is known by its party and `invref`, which its payments and credit notes carry too.
+An invoice is known by its party and `invref`, which its payments carry too. The `invref` of a
+credit note or re-issue is instead the `docref` of the document it corrects. Such chains are
+followed back, so that an invoice, its corrections and the payments of any of them count together.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vatloom.audit.documents import trace_corrections
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.functions.amounts import TOTAL, net_debit, scaled_to_cents, total
 from vatloom.functions.dates import quarter_start
 from vatloom.functions.journals import is_invoice, is_payment
+from vatloom.operators.joins import lookup
 from vatloom.operators.ordered import OrderedRows
-from vatloom.plans.signs import with_signs
+from vatloom.plans.signs import signed_lines, with_signs
 from vatloom.reports.party_ledgers import DEFAULT_REPORTING_DATE, party_entries
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import read_lines
 
-_INVOICE = ["custsupid", "invref"]
+_CASE = ["custsupid", "invoice", "jrntp"]
+
+
+def with_invoice(lines: DataFrame) -> DataFrame:
+    """Add `invoice`: the number of the first invoice that a line books, corrects or pays.
+
+    An invoice without `invref` goes by its `docref`. It is null where a line mentions nothing.
+    """
+    documents = (
+        lines.filter(is_invoice() & F.isnotnull("docref"))
+        .groupBy(F.col("docref").alias("root"))
+        .agg(F.min("invref").alias("number"))
+    )
+    traced = lookup(documents.selectExpr("root AS node"), trace_corrections(lines), "node")
+    roots = traced.selectExpr("node AS mentioned", "nvl2(parent, root, node) AS root")
+    renamed = materialize(
+        lookup(roots, documents, "root", "inner")
+        .selectExpr("mentioned", "nvl(number, root) AS invoice")
+        .filter("invoice != mentioned")
+    )
+    mentioned = F.coalesce("invref", F.when(~is_payment(), F.col("docref")))
+    resolved = lookup(lines.withColumn("mentioned", mentioned), renamed, "mentioned")
+    return resolved.withColumn("invoice", F.coalesce("invoice", "mentioned")).drop("mentioned")
 
 
 def cash_basis_vat_return(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
-    """Base and VAT per quarter of payment, journal type and VAT code, as under cash accounting.
+    """Base and VAT per quarter, journal type and VAT code, as under cash accounting.
+
+    At the end of each quarter, the paid share of an invoice as corrected so far is due, and the
+    quarter shows the change, with the `basis` 'paid'. So a part payment makes its part due, a
+    refund or credit note takes it back from its own date, and an overpayment adds nothing. Later
+    bookings leave earlier quarters alone, and an invoice paid in full is declared to the cent.
 
-    A part payment makes the same part of each of the invoice's amounts due, a refund takes it back,
-    and an overpayment adds nothing. What is due so far is rounded, not each part of it, so an
-    invoice paid in full accounts for its VAT to the cent.
+    Memos, and invoices without party, number, date or gross total, can't be tied to a payment.
+    They are shown in their own quarter with the basis 'unmatched'.
     """
-    referenced = lines.dropna(subset=_INVOICE)
-    settled = {
-        f"settled_{when}": F.expr(f"least(greatest(if(jrntp = 'S', -{when}, {when}), 0), gross)")
-        for when in ("before", "after")
-    }
-    due = {
-        amount: scaled_to_cents(amount, "settled_after", "gross")
-        - scaled_to_cents(amount, "settled_before", "gross")
-        for amount in ("base", "vat")
-    }
+    lines = with_invoice(lines)
+    booked = materialize(_booked_by_quarter(lines, accounts))
+    matched = booked.filter("matched")
+    shown = ("quarter_start", "jrntp", "vatid")
+    unmatched = booked.filter("NOT matched").selectExpr(*shown, "'unmatched'", "base", "vat")
+
+    def change(amount: str) -> Column:
+        after, before = (
+            F.zeroifnull(scaled_to_cents(f"{amount}_{when}", f"{when}.settled", f"{when}.gross"))
+            for when in ("after", "before")
+        )
+        return (after - before).alias(amount)
+
+    amounts = matched.selectExpr(*_CASE, "quarter_start AS booked_in", "vatid", "base", "vat")
+    paid = (
+        _settlements(matched, lines, accounts)
+        .join(amounts.filter("base != 0 OR vat != 0"), _CASE)
+        .filter("booked_in <= quarter_start")
+        .groupBy(*_CASE, "quarter_start", "vatid", "after", "before")
+        .agg(
+            *(
+                total(F.expr(f"if({counts}, {amount}, 0)")).alias(f"{amount}_{when}")
+                for amount in ("base", "vat")
+                for when, counts in (("after", "true"), ("before", "booked_in < quarter_start"))
+            )
+        )
+        .select(*shown, F.lit("paid").alias("basis"), change("base"), change("vat"))
+    )
     return (
-        _invoices_by_code(referenced, accounts)
-        .join(_paid_by_quarter(referenced, accounts), _INVOICE)
-        .withColumns(settled)
-        .filter("settled_after != settled_before")
-        .groupBy("quarter_start", "jrntp", "vatid")
+        paid.union(unmatched)
+        .filter("base != 0 OR vat != 0")
+        .groupBy(*shown, "basis")
         .agg(
             F.count("*").alias("invoice_count"),
-            total(due["base"]).alias("base_total"),
-            total(due["vat"]).alias("vat_total"),
+            total("base").alias("base_total"),
+            total("vat").alias("vat_total"),
         )
     )
 
@@ -59,18 +106,19 @@ def bad_debt_relief(
 ) -> DataFrame:
     """Sales invoices still unpaid after the waiting period, with the VAT in their unpaid part.
 
-    That VAT went to the tax office but never came in, so it can be claimed back.
+    That VAT went to the tax office but never came in, so it can be claimed back. Corrections count
+    with the invoice they go back to, and a re-issue starts the waiting period anew.
     """
     is_sale = F.expr("jrntp = 'S'")
     is_gross = is_sale & accounts.is_trade()
-    relevant = lines.dropna(subset=_INVOICE).filter(
+    relevant = with_invoice(lines).dropna(subset=_CASE).filter(
         (F.col("trdt") <= reporting_date) & (is_sale | (is_payment() & accounts.is_trade()))
     )
     return (
         with_signs(relevant, accounts)
-        .groupBy(*_INVOICE)
+        .groupBy("custsupid", F.col("invoice").alias("invref"))
         .agg(
-            F.min(F.when(is_gross, F.col("trdt"))).alias("invoiced_on"),
+            F.max(F.when(is_gross & (F.col("saldo") > 0), F.col("trdt"))).alias("invoiced_on"),
             total(F.when(is_gross, F.col("saldo"))).alias("gross"),
             total(F.when(is_sale & accounts.is_base(), F.col("saldo_vat"))).alias("vat"),
             total(F.when(accounts.is_trade(), net_debit())).alias("unpaid"),
@@ -88,17 +136,23 @@ def payment_allocation(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS)
     This needs no invoice references. A party's debits lie end to end on a line, and so do its
     credits; a debit and a credit settle the stretch they share. Whichever of the two starts later
     finds the other as the last of the opposite side before it, so no entries are ever paired up.
+
+    The journal types tell payments from credit notes and memos. `days_open` runs from the invoice
+    to what settles it, and is negative for a prepayment.
     """
     entries = (
         party_entries(lines, accounts)
         .filter("movement != 0")
-        .selectExpr("custsupid", "trdt", "nr", "movement > 0 AS is_debit", "abs(movement) AS size")
+        .selectExpr("*", "movement > 0 AS is_debit", "abs(movement) AS size")
     )
     laid_out = (
         OrderedRows.of(entries, [F.asc_nulls_last("trdt"), "nr"], group=["custsupid", "is_debit"])
         .running_sums(reach=F.col("size"))
         .rows.selectExpr(
-            "custsupid", "is_debit", "reach - size AS start", "struct(reach, nr, trdt) AS entry"
+            "custsupid",
+            "is_debit",
+            "reach - size AS start",
+            "struct(reach, nr, trdt, jrntp) AS entry",
         )
     )
     return (
@@ -116,44 +170,56 @@ def payment_allocation(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS)
         .selectExpr(
             "custsupid",
             "debit.nr AS debit_nr",
+            "debit.jrntp AS debit_jrntp",
             "debit.trdt AS debit_date",
             "credit.nr AS credit_nr",
+            "credit.jrntp AS credit_jrntp",
             "credit.trdt AS credit_date",
             f"CAST(least(debit.reach, credit.reach) - start AS {TOTAL}) AS amount",
-            "abs(datediff(credit.trdt, debit.trdt)) AS days_open",
+            """if(credit.jrntp = 'P' OR debit.jrntp IN ('B', 'C'), -1, 1)
+               * datediff(credit.trdt, debit.trdt) AS days_open""",
         )
     )
 
 
-def _invoices_by_code(lines: DataFrame, accounts: Accounts) -> DataFrame:
-    """`base` and `vat` per invoice and VAT code, for invoices whose `gross` is positive."""
-    on_base = accounts.is_base()
-    # This window sees one row per VAT code. It is partitioned as the join with payments needs.
-    whole_invoice = Window.partitionBy(*_INVOICE).orderBy("jrntp").rangeBetween(0, 0)
+def _booked_by_quarter(lines: DataFrame, accounts: Accounts) -> DataFrame:
+    """`base`, `vat` and `gross` per invoice, quarter and VAT code, and whether payments apply."""
+    on_base, on_trade = accounts.is_base(), accounts.is_trade()
+    # This window sees one row per quarter and VAT code.
+    has_gross = F.bool_or("has_gross").over(Window.partitionBy(*_CASE).orderBy("quarter_start"))
+    known = F.expr("jrntp != 'M' AND custsupid IS NOT NULL AND invoice IS NOT NULL")
     return (
-        with_signs(lines.filter(is_invoice()), accounts)
-        .groupBy(*_INVOICE, "jrntp", "vatid")
+        signed_lines(lines, accounts)
+        .groupBy(*_CASE, quarter_start(), "vatid")
         .agg(
-            F.bool_or(on_base).alias("has_base"),
             total(F.when(on_base, F.col("saldo"))).alias("base"),
             total(F.when(on_base, F.col("saldo_vat"))).alias("vat"),
-            total(F.when(accounts.is_trade(), F.col("saldo"))).alias("gross"),
+            total(F.when(on_trade, F.col("saldo"))).alias("gross"),
+            (F.count_if(on_trade & F.isnotnull("trdt")) > 0).alias("has_gross"),
         )
-        .withColumn("gross", F.sum("gross").over(whole_invoice).cast(TOTAL))
-        .filter("has_base AND gross > 0")
+        .withColumn("matched", known & has_gross)
     )
 
 
-def _paid_by_quarter(lines: DataFrame, accounts: Accounts) -> DataFrame:
-    """Per invoice and quarter with payments, their net debit so far: `before` and `after` it."""
+def _settlements(booked: DataFrame, lines: DataFrame, accounts: Accounts) -> DataFrame:
+    """Per invoice and quarter with any booking: (gross, settled) `before` and `after` it."""
+    # A payment doesn't say whether it is for a purchase or a sale, so it is offered to both.
+    payments = (
+        lines.filter(is_payment() & accounts.is_trade())
+        .dropna(subset=["custsupid", "invoice", "trdt"])
+        .select("custsupid", "invoice", quarter_start(), net_debit().alias("debit"))
+        .selectExpr("*", "stack(2, 'P', debit, 'S', -debit) AS (jrntp, paid)")
+    )
     # This window sees one row per quarter.
-    so_far = Window.partitionBy(*_INVOICE).orderBy("quarter_start")
+    so_far = Window.partitionBy(*_CASE).orderBy("quarter_start")
+    settled = "least(greatest(paid, least(gross, 0)), greatest(gross, 0)) AS settled"
     return (
-        lines.filter(is_payment() & accounts.is_trade() & F.isnotnull("trdt"))
-        .groupBy(*_INVOICE, quarter_start())
-        .agg(total(net_debit()).alias("paid"))
-        .withColumn("after", F.sum("paid").over(so_far).cast(TOTAL))
-        .withColumn("before", F.col("after") - F.col("paid"))
+        booked.unionByName(payments, allowMissingColumns=True)
+        .groupBy(*_CASE, "quarter_start")
+        .agg(total("gross").alias("gross"), total("paid").alias("paid"))
+        .withColumns({name: F.sum(name).over(so_far).cast(TOTAL) for name in ("gross", "paid")})
+        .selectExpr(*_CASE, "quarter_start", f"struct(gross, {settled}) AS after")
+        .withColumn("before", F.lag("after").over(so_far))
     )
 
 

@@ -9,7 +9,6 @@ from vatloom.functions.dates import month_start, quarter_start
 from vatloom.operators.joins import lookup
 from vatloom.plans.deliveries import latest_versions
 from vatloom.plans.line_classes import base_lines
-from vatloom.sources.scratch import materialize_with
 from vatloom.sources.tables import read_deliveries, read_lines, read_vat_codes
 
 _RETURN_KEY = ("quarter_start", "jrntp", "vatid", "vatperc")
@@ -95,22 +94,23 @@ def late_postings(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> Da
 
 def vat_position(lines: DataFrame, accounts: Accounts = DEFAULT_ACCOUNTS) -> DataFrame:
     """VAT owed per VAT account and month, months without bookings included, and the year so far."""
-    booked, span = materialize_with(
-        lines.filter(accounts.is_vat() & F.isnotnull("trdt"))
-        .groupBy("accid", month_start())
-        .agg(*side_totals()),
-        first=F.min("month_start"),
-        last=F.max("month_start"),
-    )
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
-    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    # This window sees one row per VAT account, so the width of the VAT range bounds it.
+    all_accounts = Window.partitionBy()
     year_so_far = Window.partitionBy("accid", F.year("month_start")).orderBy("month_start")
+    by_month = "map_from_entries(collect_list((month_start, (credit_total, debit_total))))"
     return (
-        booked.select("accid")
-        .distinct()
-        .withColumn("month_start", months)
-        .join(booked, ["accid", "month_start"], "left")
-        .select("accid", "month_start", "credit_total", "debit_total")
+        lines.filter(accounts.is_vat() & F.isnotnull("trdt"))
+        .groupBy("accid", month_start())
+        .agg(*side_totals())
+        .groupBy("accid")
+        .agg(
+            F.expr(f"{by_month} AS booked"),
+            F.min(F.min("month_start")).over(all_accounts).alias("first"),
+            F.max(F.max("month_start")).over(all_accounts).alias("last"),
+        )
+        .selectExpr("*", "explode(sequence(first, last, INTERVAL 1 MONTH)) AS month_start")
+        .selectExpr("accid", "month_start", "try_element_at(booked, month_start) AS sides")
+        .select("accid", "month_start", "sides.*")
         .fillna(0, ["credit_total", "debit_total"])
         .withColumn("net_payable", minus("credit_total", "debit_total"))
         .withColumn("year_to_date", or_zero(F.sum("net_payable").over(year_so_far)))
