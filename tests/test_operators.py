@@ -73,9 +73,7 @@ def test_scattered_numbers_are_all_found(spark, monkeypatch, max_blocks):
     assert sorted(rows_of(found)) == [(n,) for n in sorted(wanted)]
 
 
-@pytest.mark.parametrize("limit", [1, 100], ids=["beyond the limit", "within the limit"])
-def test_every_row_meets_every_variant(spark, as_if_large, monkeypatch, limit):
-    monkeypatch.setattr(joins, "_MAX_CONSTANT_ROWS", limit)
+def test_every_row_meets_every_variant(spark):
     repeated = repeat_for_each(spark.range(300), table(spark, [("a",), ("b",), (None,)], "label"))
     expected = [(number, label) for number in range(300) for label in ("a", "b", None)]
     assert_same_rows(rows_of(repeated), expected)

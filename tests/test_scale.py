@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from tests.compare import largest_share, plan_of
 from tests.rows import frame, sale
 from vatloom.audit.completeness import debit_credit_totals_query
+from vatloom.models.forecast import vat_forecast_query
 from vatloom.operators.ranges import rows_near
 from vatloom.plans.records import vat_records, vat_records_query
+from vatloom.plans.vat_table import read_master_data, vat_table
 from vatloom.reports.party_ledgers import party_statements
+from vatloom.reports.vat_returns import vat_position_query
 from vatloom.sources.schemas import VAT_CODES
 from vatloom.sources.scratch import materialize, scratch_scope
 from vatloom.sources.tables import read_lines
@@ -36,6 +39,24 @@ def test_the_records_of_one_huge_transaction_come_from_many_tasks(spark, as_if_l
     assert largest_share(records) < 0.25
 
 
+def test_a_transaction_of_few_but_long_lines_is_spread_too(spark, as_if_large):
+    lines = repeated(spark, sale(1)[1:2], 4_000, transnr="string(n)", transdesc="repeat('x', 5000)")
+    records = vat_records(lines.union(frame(spark, sale(1)[:1])), frame(spark, [], VAT_CODES))
+    assert largest_share(records) < 0.5
+
+
+def test_the_table_of_one_dominant_party_comes_from_many_tasks(spark, as_if_large, small_folder):
+    lines = materialize(repeated(spark, sale(1), 10_000, nr="n"))
+    assert largest_share(vat_table(lines, read_master_data(spark, small_folder))) < 0.3
+
+
+def test_small_reports_store_nothing(spark, small_folder, shared_folder):
+    before = set(shared_folder.rglob("*"))
+    assert vat_position_query(spark, small_folder).collect()
+    assert vat_forecast_query(spark, small_folder).collect()
+    assert set(shared_folder.rglob("*")) == before
+
+
 def test_copies_of_a_transaction_are_merged_before_they_can_multiply(spark):
     lines = repeated(spark, sale(1), 200_000)
     assert vat_records(lines, frame(spark, [], VAT_CODES)).count() == 1

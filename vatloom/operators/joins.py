@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 _ROWS_PER_LANE = 1_000
 _MAX_LANES = 65_536
 # Only this many keys get lanes, which bounds the broadcast. The others are joined in the usual way:
 # each has less than a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
-_MAX_CONSTANT_ROWS = 100
 _VARIANT_LANES = 256
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
@@ -29,20 +28,21 @@ def lookup(
     return _forget_partitioning(rows.join(_forget_partitioning(per_key), on, how))
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The most frequent of the keys that need lanes, with their `count`. Runs one job."""
+    frequent = rows.groupBy(*keys).count().filter(f"count > {_ROWS_PER_LANE}")
+    return frequent.orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS).toArrow()
+
+
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: pa.Table | None = None
+) -> DataFrame:
     """Left join for a right side in which one key may dominate, which Spark can't split itself.
 
-    One job looks for heavy keys. If there are any, such a key's right rows are dealt over lanes and
-    its left rows are copied into each lane.
+    A heavy key's right rows are dealt over lanes and its left rows are copied into each lane. Pass
+    the `heavy_keys` of a right side that is joined more than once.
     """
-    heavy = (
-        right.groupBy(*keys)
-        .count()
-        .filter(f"count > {_ROWS_PER_LANE}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(_MAX_SALTED_KEYS)
-        .toArrow()
-    )
+    heavy = heavy_keys(right, keys) if heavy is None else heavy
     if not heavy.num_rows:
         return lookup(left, right, list(keys))
 
@@ -68,16 +68,11 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 def repeat_for_each(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Repeat every row with each of the `variants`, normally one, or with nulls if there are none.
 
-    Up to a checked number, the variants become constants and nothing is joined. Beyond it they are
-    copied into lanes, over which a shuffle spreads the rows.
+    The variants are copied into lanes, over which the rows are spread if they need a shuffle.
     """
-    listed = variants.take(_MAX_CONSTANT_ROWS + 1)
-    if len(listed) <= _MAX_CONSTANT_ROWS:
-        constants = F.array(*(F.struct(*map(F.lit, variant)) for variant in listed))
-        return rows.select("*", F.inline_outer(constants.cast(ArrayType(variants.schema))))
     copied = variants.selectExpr("*", f"explode(sequence(0L, {_VARIANT_LANES - 1})) AS _lane")
     dealt = rows.withColumn("_lane", _deal(rows, F.lit(_VARIANT_LANES)))
-    return lookup(dealt, copied, "_lane", "inner").drop("_lane")
+    return lookup(dealt, copied, "_lane").drop("_lane")
 
 
 def _deal(rows: DataFrame, lanes: Column) -> Column:

@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 from vatloom.operators.joins import lookup
 
-_BLOCK_BITS = 20
+# Numbers are collected in the finest blocks of which there aren't too many. The last size fits all.
+_BLOCK_BITS = (8, 20, 32, 48)
 _MAX_BLOCKS = 100_000
 _MAX_PUSHED_RANGES = 64
 
 
 def rows_near(rows: DataFrame, wanted: DataFrame, number: str) -> DataFrame:
     """All rows whose `number` occurs in `wanted`, and those of numbers close by. Runs one job."""
-    blocks = (
-        wanted.filter(F.isnotnull(number))
-        .groupBy(F.shiftright(number, _BLOCK_BITS))
-        .agg(F.min(number).alias("low"), F.max(number).alias("high"))
-        .take(_MAX_BLOCKS + 1)
-    )
-    if len(blocks) > _MAX_BLOCKS:
+    for bits in _BLOCK_BITS:
+        blocks = (
+            wanted.filter(F.isnotnull(number))
+            .groupBy(F.shiftright(number, bits))
+            .agg(F.min(number).alias("low"), F.max(number).alias("high"))
+            .take(_MAX_BLOCKS + 1)
+        )
+        if len(blocks) <= _MAX_BLOCKS:
+            break
+    else:
         return rows
     ranges = covering_ranges([(block.low, block.high) for block in blocks], _MAX_PUSHED_RANGES)
     within = " OR ".join(f"{number} BETWEEN {low} AND {high}" for low, high in ranges)

@@ -25,9 +25,11 @@ from vatloom.plans.line_classes import memo_gross
 from vatloom.plans.signs import foreign_vat_in_cents, with_signs
 from vatloom.sources.scratch import materialize, materialize_with
 
-# A transaction is gathered in one row only within both limits. They don't change any result.
+# A transaction is gathered in one row only within both limits. They don't change any result. The
+# bytes are those of all copies of that row, of which each gross total gets one.
 MAX_GATHERED_LINES = 10_000
-MAX_GATHERED_PAIRS = 1_000_000
+MAX_GATHERED_BYTES = 16 << 20
+_LINE_BYTES = "200 + octet_length(concat_ws('', transdesc, docref, jrndesc))"
 
 
 def line_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
@@ -103,8 +105,12 @@ def _large_transactions(lines: DataFrame, accounts: Accounts, by: Sequence[str])
     return (
         lines.filter(is_invoice_or_memo())
         .groupBy(*by, "nr")
-        .agg(F.count("*").alias("lines"), F.count_if(accounts.is_trade()).alias("totals"))
-        .filter(f"lines > {MAX_GATHERED_LINES} OR totals > {MAX_GATHERED_PAIRS} / lines")
+        .agg(
+            F.count("*").alias("lines"),
+            F.greatest(F.count_if(accounts.is_trade()), F.lit(1)).alias("copies"),
+            F.expr(f"sum({_LINE_BYTES}) AS bytes"),
+        )
+        .filter(f"lines > {MAX_GATHERED_LINES} OR bytes > {MAX_GATHERED_BYTES} / copies")
         .select(*by, "nr")
     )
 

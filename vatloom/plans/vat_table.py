@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
-from vatloom.operators.joins import lookup, salted_left_join
+from vatloom.operators.joins import heavy_keys, lookup, salted_left_join
 from vatloom.plans.parties import party_details
 from vatloom.plans.records import merge_repeats, spell_out
 from vatloom.plans.sides import combine_sides
@@ -83,6 +84,7 @@ class MasterData:
     parties: DataFrame
     vat_codes: DataFrame
     by: tuple[str, ...]
+    heavy_parties: pa.Table
 
     @classmethod
     def prepare(
@@ -93,11 +95,13 @@ class MasterData:
         For one company, a header without exactly one row raises `InputError`.
         """
         with_unlisted = parties.unionByName(header.select(*by), allowMissingColumns=True)
-        return cls(materialize(party_details(with_unlisted, header, by)), vat_codes, tuple(by))
+        details = materialize(party_details(with_unlisted, header, by))
+        return cls(details, vat_codes, tuple(by), heavy_keys(details, [*by, "custsupid"]))
 
     def with_details(self, rows: DataFrame) -> DataFrame:
         """Add the details of each row's `custsupid`, repeating a row whose party has several."""
-        joined = self._with_unlisted(salted_left_join(rows, self.parties, [*self.by, "custsupid"]))
+        listed = salted_left_join(rows, self.parties, [*self.by, "custsupid"], self.heavy_parties)
+        joined = self._with_unlisted(listed)
         settled = joined.withColumn("details", F.coalesce("details", "unlisted"))
         return settled.select(*rows.columns, "details.*")
 
