@@ -64,7 +64,7 @@ def test_folder_commands(tmp_path, capsys):
     for command in ("convert-csv", "convert-json", "list"):
         assert main([command, folder]) == 0
     assert "a.parquet" in capsys.readouterr().out
-    assert (tmp_path / "b.json.csv/part-0000000.csv").read_bytes() == b"x\r\n1\r\n"
+    assert [part.read_bytes() for part in tmp_path.glob("b.json.csv/part-*")] == [b"x\n1\n"]
 
 
 def test_a_stream_runs_until_the_inbox_is_done(spark, tmp_path):

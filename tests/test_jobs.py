@@ -1,7 +1,9 @@
 """What jobs leave on disk: names, reruns, and picking up after a stop."""
 
 import os
+from contextlib import suppress
 from datetime import date
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +20,7 @@ from vatloom.jobs.layout import Layout
 from vatloom.jobs.many_companies import export_companies, read_exports
 from vatloom.jobs.validation import validate_ledger
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, read_master_data
+from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.publish import publish_csv, publish_parquet, read_published_csv
 from vatloom.sources.schemas import DELIVERIES, LINES
 from vatloom.sources.tables import InputError, read_deliveries, read_lines, table_path
@@ -34,6 +37,41 @@ def test_publishing_replaces_the_table_and_a_stopped_runs_leftover(spark, tmp_pa
     assert_same_rows(rows_of(spark.read.parquet(published, mergeSchema=True)), [(0,), (1,)])
 
 
+def stop_at_rename(monkeypatch, number, watch=lambda: None):
+    """Let the run die at its rename of that number, counted from 1."""
+    move_to, renames = HadoopPath.move_to, count(1)
+
+    def move_or_stop(source, target):
+        if next(renames) >= number:
+            raise OSError("stopped")
+        move_to(source, target)
+        watch()
+
+    monkeypatch.setattr(HadoopPath, "move_to", move_or_stop)
+
+
+@pytest.mark.parametrize("stop, shown", [(1, []), (2, [None]), (3, [None, 50])])
+def test_a_name_never_shows_a_partial_table(spark, tmp_path, monkeypatch, stop, shown):
+    def rows_shown():
+        return pq.read_table(published).num_rows if os.path.exists(published) else None
+
+    published, seen = publish_parquet(spark.range(3), str(tmp_path), "table"), []
+    with monkeypatch.context() as patch, suppress(OSError):
+        stop_at_rename(patch, stop, lambda: seen.append(rows_shown()))
+        publish_parquet(spark.range(50), str(tmp_path), "table")
+    assert seen == shown
+    publish_parquet(spark.range(7), str(tmp_path), "table")
+    assert rows_shown() == 7
+    assert [name for name in os.listdir(tmp_path) if ".replaced-" not in name] == ["table"]
+
+
+def test_a_partitioned_table_from_elsewhere_is_replaced_but_not_removed(spark, tmp_path):
+    spark.range(4).selectExpr("id", "id % 2 AS odd").write.parquet(f"{tmp_path}/t", None, "odd")
+    assert spark.read.parquet(publish_parquet(spark.range(1), str(tmp_path), "t")).count() == 1
+    (kept,) = tmp_path.glob(".t.replaced-*")
+    assert pq.read_table(kept).num_rows == 4
+
+
 def test_a_failed_computation_leaves_the_earlier_table(spark, tmp_path):
     published = publish_parquet(spark.range(3), str(tmp_path), "table")
     failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id")
@@ -146,6 +184,34 @@ def test_backfill_keeps_complete_years_and_redoes_half_written_ones(spark, small
     assert_matches_sql(resumed.read(), spec_sql("vat_table"), small_folder)
 
 
+def test_a_backfill_that_dies_in_its_second_year_goes_on_without_the_ledger(
+    spark, small_folder, tmp_path, monkeypatch
+):
+    lines, master = read_lines(spark, small_folder), read_master_data(spark, small_folder)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_at_rename(patch, 2)
+        YearlyVatTable(spark, str(tmp_path)).backfill(lines, master)
+    resumed = YearlyVatTable(spark, str(tmp_path))
+    assert resumed.complete_years() == ["2022"]
+    resumed.backfill(lines.limit(0), master)
+    assert_matches_sql(resumed.read(), spec_sql("vat_table"), small_folder)
+
+
+def test_more_companies_take_no_more_jobs(spark, tmp_path):
+    layout, context = Layout.under(str(tmp_path)), spark.sparkContext
+
+    def jobs_for(names):
+        for name in names:
+            write_company(layout, name, WORK_DATE, sale(1))
+        context.setLocalProperty("spark.jobGroup.id", names)
+        export_companies(spark, layout, list(names), WORK_DATE, UPLOAD_DATE)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(names))
+
+    # Adaptive execution may plan a job more or less from run to run.
+    assert jobs_for("ab") + 2 >= jobs_for("abcdefghijkl")
+
+
 def test_deliveries_in_any_order_twice_and_around_compaction(spark, awkward_folder, tmp_path):
     deliveries = read_deliveries(spark, awkward_folder)
     ledger = StoredLedger(spark, str(tmp_path))

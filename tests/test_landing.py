@@ -1,18 +1,21 @@
 """Listing and converting folders. The files, damaged ones included, are made up for the tests."""
 
+import io
 import json
+import os
 import random
 
 import pytest
 from pyspark import TaskContext
 
 from tests import brute_force
-from tests.compare import assert_same_rows, largest_share, rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import file_stamps, write_files
+from vatloom.landing import folder as landing
 from vatloom.landing.csv_to_parquet import convert_csv_folder
 from vatloom.landing.folder import LandingFolder, list_folder
+from vatloom.landing.json_records import read_objects
 from vatloom.landing.json_to_csv import convert_json_files, convert_json_folder
-from vatloom.landing.pieces import PIECE_BYTES
 
 OTHER_FILES = {
     "UPPER.CSV": "a\n1\n",
@@ -32,6 +35,7 @@ CSV_FILES = {
     "ragged.csv": "a;b;c\n1\n1;2;3;4;5;6;7;8;9;10;11;12\n1\n;;\n",
     "rates.csv.copy.csv": "﻿rate\n1.5\n",
     "_hidden: [odd] 100%.csv": "a\n1\n",
+    "a+b é%20.csv": "file.no;`x`\n1;2\n",
     "header only.csv": "a;b\n",
     "nothing.csv": "",
 }
@@ -70,22 +74,23 @@ def confusing_json(count):
     return json.dumps([{"n": n, "in": [{text: text}], "t": text} for n, text in texts])
 
 
-whole_or_cut = pytest.mark.parametrize("piece_bytes", [PIECE_BYTES, 11], ids=["whole", "in pieces"])
+@pytest.fixture
+def short_pages(monkeypatch):
+    monkeypatch.setattr(landing, "PAGE_ENTRIES", 6)
 
 
-def test_listing_is_in_case_folded_order(spark, as_if_large, tmp_path):
+def test_listing_is_in_case_folded_order(spark, as_if_large, tmp_path, short_pages):
     names = ["b", "B", "a 1", "_x", ".y", "Straße", "STRASSF", "strassd", "sub/deep/f", "sub/f"]
     files = {name: "é" * size for size, name in enumerate(names)}
     listed = list_folder(spark, write_files(tmp_path / "with space", files))
     assert_same_rows(rows_of(listed), brute_force.listing(files))
 
 
-@whole_or_cut
-def test_csv_files_get_their_own_types(spark, tmp_path, piece_bytes):
+def test_csv_files_get_their_own_types(spark, tmp_path, short_pages):
     files = CSV_FILES | OTHER_FILES | {"confusing.csv": confusing_csv(60)}
     folder = write_files(tmp_path, files)
     inputs = file_stamps(folder)
-    profile = convert_csv_folder(spark, folder, piece_bytes).profile()
+    profile = convert_csv_folder(spark, folder).profile()
     assert_same_rows(rows_of(profile), brute_force.csv_profile(files))
     assert inputs.items() <= file_stamps(folder).items()
 
@@ -100,14 +105,11 @@ def test_empty_and_repeated_header_names_become_usable(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/x.parquet").columns == ["a0", "_c1", "A2", "_c3"]
 
 
-@whole_or_cut
-def test_json_files_keep_their_keys_values_and_order(spark, tmp_path, piece_bytes):
+def test_json_files_keep_their_keys_values_and_order(spark, tmp_path, short_pages):
     files = JSON_FILES | OTHER_FILES | {"confusing.json": confusing_json(60)}
-    if piece_bytes < PIECE_BYTES:
-        files["one column.json"] = '[{"a": ""}, {"a": null}]'
     folder = write_files(tmp_path, files)
     inputs = file_stamps(folder)
-    conversion = convert_json_folder(spark, folder, piece_bytes)
+    conversion = convert_json_folder(spark, folder)
     assert_same_rows(rows_of(conversion.cells()), brute_force.json_cells(files))
     log = list(brute_force.json_log(files))
     assert_same_rows(rows_of(conversion.log), log)
@@ -115,42 +117,68 @@ def test_json_files_keep_their_keys_values_and_order(spark, tmp_path, piece_byte
     assert inputs.items() <= file_stamps(folder).items()
 
 
-def test_a_large_file_is_shared_and_a_rerun_replaces_all_its_parts(spark, tmp_path):
-    def convert(count):
-        write_files(tmp_path, {"x.csv": confusing_csv(count), "x.json": confusing_json(count)})
-        convert_csv_folder(spark, str(tmp_path), piece_bytes=500)
-        convert_json_folder(spark, str(tmp_path), piece_bytes=500)
+@pytest.mark.parametrize("step", [1, 11])
+def test_json_is_decoded_alike_however_little_is_read_at_a_time(step):
+    for text in [*JSON_FILES.values(), confusing_json(60)]:
+        try:
+            records = list(read_objects(io.StringIO(text.removeprefix("\ufeff")), step))
+        except ValueError:
+            records = None
+        assert records == brute_force.json_records(text)
 
-    convert(100)
-    assert len(list(tmp_path.glob("x.parquet/*"))) > 4
-    assert len(list(tmp_path.glob("x.json.csv/*"))) > 4
-    (tmp_path / "x.parquet/.part-0000000.parquet.attempt-0").write_text("left by a stopped run")
-    convert(3)
+
+@pytest.mark.parametrize("start", ['{"data": [', '[{"a": 1 2}, '])
+def test_a_large_wrong_file_is_rejected_without_reading_it_all(start):
+    text = io.StringIO(start + '{"a": 1}, ' * 100_000)
+    with pytest.raises(ValueError):
+        list(read_objects(text, 100))
+    assert text.tell() == 100
+
+
+def convert_both(spark, folder, files):
+    write_files(folder, files)
+    convert_json_folder(spark, str(folder))
+    convert_csv_folder(spark, str(folder))
+
+
+def test_a_rerun_replaces_outputs_whole_and_withdraws_those_of_emptied_files(spark, tmp_path):
+    large = {"csv": confusing_csv(100), "json": confusing_json(100)}
+    convert_both(spark, tmp_path, {f"{n}.{kind}": large[kind] for n in "xy" for kind in large})
+    stopped_run = {f".converting-{kind}/0/file_no=0/part-0": "half" for kind in large}
+    changed = {"x.csv": confusing_csv(3), "x.json": confusing_json(3), "y.csv": "", "y.json": "[]"}
+    convert_both(spark, tmp_path, stopped_run | changed)
+    assert sorted(os.listdir(tmp_path)) == sorted([*changed, "x.parquet", "x.json.csv"])
     assert spark.read.parquet(f"{tmp_path}/x.parquet").count() == 3
     as_csv = spark.read.csv(f"{tmp_path}/x.json.csv", header=True, multiLine=True, escape='"')
     assert [row.n for row in as_csv.collect()] == ["0", "1", "2"]
-    assert not list(tmp_path.rglob(".*"))
 
 
-@whole_or_cut
-def test_tasks_that_fail_midway_and_run_again_give_the_same_output(spark, tmp_path, piece_bytes):
+def test_single_files_under_an_outputs_name_are_replaced_but_kept(spark, tmp_path):
+    earlier = {"a.parquet": "earlier", "a.json.csv": "earlier"}
+    convert_both(spark, tmp_path, {"a.csv": "x\n1\n", "a.json": '[{"x": 2}]', **earlier})
+    assert rows_of(spark.read.parquet(f"{tmp_path}/a.parquet")) == [(1,)]
+    assert rows_of(spark.read.csv(f"{tmp_path}/a.json.csv", header=True)) == [("2",)]
+    assert [path.read_text() for path in tmp_path.glob(".*.replaced-*")] == ["earlier"] * 2
+
+
+def test_tasks_that_fail_and_run_again_reject_nothing(spark, tmp_path):
     class Flaky(LandingFolder):
-        def write_part(self, part, content, no_rows):
-            first_attempt = TaskContext.get().attemptNumber() == 0
-            super().write_part(part, b"half" if first_attempt else content, no_rows)
-            if first_attempt:
-                raise OSError("the executor is gone")
+        def open(self, name):
+            if TaskContext.get().attemptNumber() == 0:
+                raise PermissionError("the store is away")
+            return super().open(name)
 
     files = {"a.json": confusing_json(5), "b.json": confusing_json(9)}
-    folder = Flaky.at(spark, write_files(tmp_path, files))
-    conversion = convert_json_files(folder, folder.files(spark, ".json"), piece_bytes)
+    conversion = convert_json_files(spark, Flaky.at(spark, write_files(tmp_path, files)), files)
     assert_same_rows(rows_of(conversion.cells()), brute_force.json_cells(files))
     assert_same_rows(rows_of(conversion.log), brute_force.json_log(files))
 
 
-def test_many_small_files_are_shared_among_tasks(spark, tmp_path):
-    folder = write_files(tmp_path, {f"{n}.json": '[{"a": 1}]' for n in range(1200)})
-    assert largest_share(convert_json_folder(spark, folder).cells()) < 0.4
+def test_many_small_files_are_shared_among_the_tasks_of_one_write(spark, tmp_path):
+    convert_json_folder(spark, write_files(tmp_path, {f"{n}.json": "[{}]" for n in range(200)}))
+    tasks = [path.name for path in tmp_path.glob("*.json.csv/part-*")]
+    assert len(tasks) == 200
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
 
 
 def test_a_folder_without_matching_files_gives_nothing(spark, tmp_path):

@@ -10,9 +10,10 @@ from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import file_stamps, line, stored_rows, write_files, write_table
 from vatloom.plans.vat_table import read_master_data
-from vatloom.sources.schemas import DELIVERIES, LINES, TEXT, struct
+from vatloom.sources.schemas import DELIVERIES, LINES, LONG, TEXT, struct
 from vatloom.specs import spec_sql
 from vatloom.streaming.base import arriving
+from vatloom.streaming.history import History
 from vatloom.streaming.json_files import JsonConversions, landed_files
 from vatloom.streaming.ledger import ControlTotals, DistinctLines, LatestTransactions
 from vatloom.streaming.vat import LiveVatTable, MonthlyVatReturn
@@ -53,12 +54,23 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(
     rows = stored_rows(awkward_folder, table)
     random.Random(6).shuffle(rows)
     assert reopen().read().collect() == []
-    deliver(spark, reopen(), tmp_path / "inbox", table, rows[0::3], rows[1::3])
+    deliver(spark, reopen(), tmp_path / "inbox", table, rows[0::3], [], [], [], rows[1::3])
     forget_last_commit(tmp_path / "table")
-    deliver(spark, reopen(), tmp_path / "inbox", table, [], rows[2::3])
+    deliver(spark, reopen(), tmp_path / "inbox", table, rows[2::3])
     assert_matches_sql(reopen().read(), spec_sql(sql), awkward_folder)
 
 
+@pytest.mark.parametrize("replacing", [False, True])
+def test_a_batch_opens_few_files_however_long_the_history(spark, tmp_path, replacing):
+    history = History(spark, str(tmp_path), struct(nr=LONG, batch=LONG), replacing)
+    for batch in [*range(17), *range(16, 35)]:
+        history.write(batch, spark.sql(f"SELECT {batch % 20}L AS nr, {batch}L AS batch"))
+    earlier = history.before(34, spark.range(20).toDF("nr"))
+    assert len(earlier.inputFiles()) == 4
+    assert sorted(row.batch for row in earlier.collect()) == list(range(14 * replacing, 34))
+    assert sorted(row.batch for row in history.read().collect()) == list(range(15 * replacing, 35))
+
+
 def test_a_memo_waits_for_its_first_vat_code(spark, tmp_path):
     totals = MonthlyVatReturn(spark, f"{tmp_path}/table")
 
@@ -86,7 +98,8 @@ def test_landing_json_files_are_converted_once(spark, tmp_path):
         "sub/c.json": "[{}]",
         "d.txt": "d",
     }
-    second = {"e.json": "[]", "f.json": '[{"z": 1}, {"z": 1}]'}
+    second = {"e.json": "[]", "f.json": '[{"z": 1}, {"z": 1}]', "zero.json": ""}
+    second |= {"_x.json": '[{"a": 1}]', ".y.json": '[{"a": 1}]'}
 
     def land(files):
         folder = write_files(tmp_path / "landing zone", files)

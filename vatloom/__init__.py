@@ -1 +1,8 @@
 """VAT tables, returns and audit checks from flattened financial audit files, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# What little Python runs in tasks travels with them, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

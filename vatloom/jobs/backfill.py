@@ -9,17 +9,21 @@ from vatloom.operators.ranges import rows_near
 from vatloom.plans.parties import UNRESOLVED
 from vatloom.plans.scope import in_scope
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, MasterData, read_master_data, vat_table
+from vatloom.sources.hadoop import WorkFolder
 from vatloom.sources.schemas import TEXT, struct
 from vatloom.sources.scratch import scratch_path
 from vatloom.sources.stored import PartitionedTable
 from vatloom.sources.tables import read_lines
 
+_STAGED = "_STAGED"
+
 
 class YearlyVatTable:
     """Folders `year=2023`, ..., `year=undated`, each with 42 columns and a completion marker."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, struct(*VAT_TABLE_SCHEMA, year=TEXT), "year")
+        self._staged = WorkFolder(spark, f"{path}/.staged")
 
     def complete_years(self) -> list[str]:
         """The years that some run has finished."""
@@ -34,18 +38,35 @@ class YearlyVatTable:
     ) -> list[str]:
         """Publish the earliest `max_years` unfinished years, by default all, and return them.
 
-        Complete years are left untouched and half-written ones are replaced. A record's base lines
-        can be dated in any year, so the ledger is narrowed by transaction number, not by date.
+        The table is computed once, for all unfinished years, and staged beside them. Each year is
+        then renamed into place. A later run goes on with what is staged, so all years show the same
+        ledger. Complete years are left untouched and half-written ones are replaced.
         """
+        staged_now = not self._waiting_years() and self._stage(lines, master, accounts)
+        waiting = self._waiting_years()
+        for year in waiting[:max_years]:
+            self._table.adopt(year, self._staged / f"year={year}")
+        if staged_now and not self._waiting_years():
+            self._staged.remove()
+        return waiting[:max_years]
+
+    def _stage(self, lines: DataFrame, master: MasterData, accounts: Accounts) -> bool:
         gross = in_scope(lines).filter(accounts.is_trade()).select("nr", _year_of("trdt"))
-        years = {row.year for row in gross.select("year").distinct().collect()}
-        pending = sorted(years - set(self.complete_years()))[:max_years]
-        if pending:
-            is_due = F.col("year").isin(pending)
-            rows = vat_table(rows_near(lines, gross.filter(is_due), "nr"), master, accounts)
-            dated = rows.select("*", _year_of("PostingDate_Invoice"))
-            self._table.write_parts(pending, dated.filter(is_due))
-        return pending
+        is_due = ~F.col("year").isin(self.complete_years())
+        if gross.filter(is_due).isEmpty():
+            return False
+        # A record's base lines can be dated in any year, so the ledger is narrowed by number.
+        rows = vat_table(rows_near(lines, gross.filter(is_due), "nr"), master, accounts)
+        due = rows.select("*", _year_of("PostingDate_Invoice")).filter(is_due)
+        writer = due.write.option("partitionOverwriteMode", "static")
+        writer.parquet(str(self._staged), mode="overwrite", partitionBy="year")
+        (self._staged / _STAGED).touch()
+        return True
+
+    def _waiting_years(self) -> list[str]:
+        entries = self._staged.entries() if (self._staged / _STAGED).exists() else ()
+        years = {entry.name.removeprefix("year=") for entry in entries if entry.is_folder}
+        return sorted(years - set(self.complete_years()))
 
     def read(self) -> DataFrame:
         """The rows of all complete years."""

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.jobs.layout import Layout, output_name
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, MasterData, vat_table
+from vatloom.sources.footers import faults_by_path
 from vatloom.sources.hadoop import HadoopPath
-from vatloom.sources.publish import put_in_place
+from vatloom.sources.publish import publish_parquet, publish_staged
 from vatloom.sources.schemas import HEADER, LINES, PARTIES, TEXT, VAT_CODES, Table, struct
 from vatloom.sources.scratch import scratch_path
 from vatloom.sources.stored import empty_table
-from vatloom.sources.tables import InputError, check, scan
+from vatloom.sources.swap import note_written
+from vatloom.sources.tables import scan
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ def export_companies(
         return _with_folder_name(scan(spark, table, *paths.values()), paths)
 
     names = list(dict.fromkeys(folder_names))
-    failed = _for_each(names, lambda name: _input_fault(spark, layout, name, work_date))
+    failed = _input_faults(spark, layout, names, work_date) if names else {}
     if readable := [name for name in names if name not in failed]:
         failed |= _header_faults(read(HEADER, readable), readable)
     for name, reason in failed.items():
@@ -70,14 +72,14 @@ def export_companies(
     master = MasterData.prepare(parties, vat_codes, header, _BY)
     staged = scratch_path(spark, "companies")
     vat_table(lines, master, accounts).write.partitionBy(*_BY).parquet(staged)
+    written = note_written(HadoopPath(spark, staged))
 
     def publish(name: str) -> str:
-        path = f"{layout.output_folder(name, upload_date)}/{output_name(name, upload_date)}"
-        rows = f"{staged}/folder_name={name}"
-        if not HadoopPath(spark, rows).exists():
-            empty_table(spark, VAT_TABLE_SCHEMA).write.parquet(rows)
-        put_in_place(spark, rows, path, VAT_TABLE_SCHEMA)
-        return path
+        target = layout.output_folder(name, upload_date), output_name(name, upload_date)
+        rows = written / f"folder_name={name}"
+        if rows.exists():
+            return publish_staged(spark, rows, *target)
+        return publish_parquet(empty_table(spark, VAT_TABLE_SCHEMA), *target)
 
     return Exports(_for_each(usable, publish), failed)
 
@@ -90,19 +92,22 @@ def read_exports(spark: SparkSession, published: Mapping[str, str]) -> DataFrame
     return _with_folder_name(tables, published)
 
 
-def _for_each(names: Sequence[str], work: Callable[[str], str | None]) -> dict[str, str]:
-    """Do a little file-system work for all companies side by side; keeps the answers given."""
+def _for_each(names: Sequence[str], work: Callable[[str], str]) -> dict[str, str]:
+    """Do a little file-system work for all companies side by side."""
     with ThreadPoolExecutor() as pool:
-        return {name: answer for name, answer in zip(names, pool.map(work, names)) if answer}
-
-
-def _input_fault(spark: SparkSession, layout: Layout, name: str, work_date: date) -> str | None:
-    try:
-        for table in _INPUTS:
-            check(spark, table, layout.input_path(name, work_date, table))
-    except InputError as error:
-        return str(error)
-    return None
+        return dict(zip(names, pool.map(work, names)))
+
+
+def _input_faults(
+    spark: SparkSession, layout: Layout, names: Sequence[str], work_date: date
+) -> dict[str, str]:
+    inputs = [
+        (name, table, layout.input_path(name, work_date, table))
+        for name in names
+        for table in _INPUTS
+    ]
+    faults = faults_by_path(spark, {path: table for _, table, path in inputs})
+    return {name: faults[path] for name, _, path in inputs if path in faults}
 
 
 def _header_faults(headers: DataFrame, names: Sequence[str]) -> dict[str, str]:

@@ -40,7 +40,7 @@ def validate_ledger(spark: SparkSession, lines_path: str, target: str) -> Valida
 
     A missing, extra or mistyped column raises `InputError`. A rerun replaces both tables.
     """
-    judged = with_reasons(read_checked(spark, LINES, lines_path))
+    judged = with_reasons(read_checked(spark, LINES, lines_path, strict=True))
 
     def publish(rows: DataFrame, name: str) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(publish_parquet(rows, target, name))

@@ -1,13 +1,5 @@
 """Listing and converting the loose CSV and JSON files of a landing folder.
 
-Every file has its own columns and gets its own output, which Spark's readers and writers could only
-do with a job per file. Here all files of a folder go through the same few stages together, and a
-large file is cut into pieces so that it too is shared among tasks.
+Every file gets its own output, but never its own job. A folder is taken a page of its listing at a
+time. The files of a page are read together, written into one folder each, and renamed into place.
 """
-
-from pyspark import cloudpickle
-
-import vatloom
-
-# Only this package runs Python in tasks. The code travels with them, so executors need no install.
-cloudpickle.register_pickle_by_value(vatloom)

@@ -1,201 +1,232 @@
 """Converting semicolon CSV files into Parquet tables, each with its own inferred types.
 
-Spark splits the fields and infers the types of all files in one aggregation. Arrow writes each
-piece, because Spark's writer takes only one schema per job. No record is ever shuffled.
+Spark reads all files as text fields and infers their types in one aggregation. Files that turn out
+to have the same schema are then written together. As fields may hold line breaks, a file is the
+unit of work; it streams through its task, and no record is shuffled.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+import csv
+import io
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
-from types import SimpleNamespace
-from typing import Any
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from vatloom.landing.folder import LandingFolder, OutputPart
-from vatloom.landing.pieces import PIECE_BYTES, Pieces, Syntax, cut_into_pieces, read_piece
-from vatloom.sources.schemas import BOOLEAN, INT, TEXT, struct
-from vatloom.sources.scratch import materialize
-
-# A quote opens a value only at the start of a field. A backslash escapes an inner quote.
-_QUOTED = r'(?<![^;\n])"(?:[^"\\]++|\\[\s\S]?)*+"?'
-_CSV = Syntax(separator=b"\n", quoted=_QUOTED.encode())
-_RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++')
-_FIELD = f";((?:{_QUOTED})?[^;]*)"
-
-# The types that a column can get, in order of preference, with the test on each non-null `value`.
-_WHOLE = r"value RLIKE r'\A[+-]?\d+\z'"
-_CANDIDATES = (
-    (pa.int64(), "integer", f"{_WHOLE} AND try_cast(value AS bigint) IS NOT NULL"),
-    (pa.decimal128(38), "integer", r"value RLIKE r'\A[+-]?\d{1,38}\z'"),
-    (pa.float64(), "fractional", r"value RLIKE r'\A[+-]?(\d+|(\d+\.\d*|\.\d+)([eE][+-]?\d+)?)\z'"),
-    (
-        pa.date32(),
-        "date",
-        r"value RLIKE r'\A\d{4}-\d\d-\d\d\z' AND try_cast(value AS date) IS NOT NULL",
-    ),
-    (pa.bool_(), "boolean", r"value RLIKE r'(?i)\A(true|false)\z'"),
-    (pa.string(), "text", "true"),
+
+from vatloom.landing.folder import (
+    LandingFolder,
+    file_names,
+    pages,
+    path_part,
+    put_outputs,
+    readable_paths,
+    spread_names,
+    stage,
 )
-_KINDS = {arrow_type: kind for arrow_type, kind, _ in _CANDIDATES}
-_WIDEST_NUMBER, _TEXT = (list(_KINDS).index(kind) for kind in (pa.float64(), pa.string()))
-_EMPTY, _NULL = pa.scalar(""), pa.scalar(None, pa.string())
-_PART = struct(output_name=TEXT, piece_no=INT, is_last=BOOLEAN)
+from vatloom.sources.swap import note_written
+
+
+class _Type(NamedTuple):
+    name: str
+    kind: str
+    test: str
+
+
+# The types that a column can get, in order of preference, with the test on each non-null `$`.
+_TYPES = (
+    _Type("bigint", "integer", r"$ RLIKE r'\A[+-]?\d+\z' AND try_cast($ AS bigint) IS NOT NULL"),
+    _Type("decimal(38,0)", "integer", r"$ RLIKE r'\A[+-]?\d{1,38}\z'"),
+    _Type("double", "fractional", r"$ RLIKE r'\A[+-]?(\d+|(\d+\.\d*|\.\d+)([eE][+-]?\d+)?)\z'"),
+    _Type("date", "date", r"$ RLIKE r'\A\d{4}-\d\d-\d\d\z' AND try_cast($ AS date) IS NOT NULL"),
+    _Type("boolean", "boolean", r"$ RLIKE r'(?i)\A(true|false)\z'"),
+    _Type("string", "text", "$ IS NOT NULL"),
+)
+_NUMBERS, _TEXT = _TYPES[:3], _TYPES[-1]
+# Left to find the line ends itself, Spark would also rewrite a CRLF inside a quoted field.
+_DIALECT = {"sep": ";", "header": True, "multiLine": True, "escape": "\\", "lineSep": "\n"}
+# Holding the separator, this is no name that an ordinary header has.
+_FILE = "file;no"
+_OUTPUTS = "part string, output_name string, names array<string>, kinds array<string>"
+
+_Schema = tuple[tuple[str, _Type], ...]
 
 
 @dataclass(frozen=True)
 class CsvConversion:
-    """A finished conversion. `parts` has one row per Parquet file written."""
+    """A finished conversion, with the names of its outputs by their schema."""
 
-    parts: Pieces
+    spark: SparkSession
+    folder: LandingFolder
+    outputs: dict[_Schema, list[str]]
 
     def profile(self) -> DataFrame:
         """The outputs read back: per column its kind, its counts, and a checksum of its values."""
-        column = struct(column_name=TEXT, kind=TEXT, cells=ArrayType(TEXT))
-        numeric = "kind IN ('integer', 'fractional')"
+        described, scans = [], [self.spark.sql("SELECT '' AS part, array('') AS cells LIMIT 0")]
+        for schema, names in self.outputs.items():
+            paths = readable_paths(self.spark, self.folder, names)
+            columns = [name for name, _ in schema], [each.kind for _, each in schema]
+            described += [(_last_part(path), name, *columns) for path, name in zip(paths, names)]
+            scans.append(_read_back(self.spark, paths, schema))
+        numeric = "kinds[i] IN ('integer', 'fractional')"
         return (
-            self.parts.process(_read_part, columns=ArrayType(column))
-            .selectExpr("output_name", "posexplode(columns) AS (i, column)")
+            reduce(DataFrame.union, scans)
+            .selectExpr("part", "posexplode(cells) AS (i, value)")
+            .groupBy("part", "i")
+            .agg(
+                F.count("*").alias("rows"),
+                F.count("value").alias("filled"),
+                F.count_distinct("value").alias("different"),
+                F.expr("sum(abs(try_cast(value AS double))) AS abs_sum"),
+                F.expr("sum(length(value)) AS chars"),
+            )
+            .join(
+                self.spark.createDataFrame(described, _OUTPUTS).selectExpr(
+                    "*", "posexplode(names) AS (i, column_name)"
+                ),
+                ["part", "i"],
+                "right",
+            )
             .selectExpr(
                 "output_name",
                 "i + 1 AS column_no",
-                "column.column_name",
-                "column.kind",
-                "posexplode_outer(column.cells) AS (row, value)",
-            )
-            .groupBy("output_name", "column_no", "column_name", "kind")
-            .agg(
-                F.count("row").alias("row_count"),
-                F.expr("count(row) - count(value) AS null_count"),
-                F.count_distinct("value").alias("distinct_count"),
-                F.expr(f"sum(if({numeric}, zeroifnull(abs(double(value))), NULL)) AS abs_sum"),
-                F.expr("sum(if(kind = 'text', zeroifnull(length(value)), NULL)) AS text_chars"),
+                "column_name",
+                "kinds[i] AS kind",
+                "zeroifnull(rows) AS row_count",
+                "zeroifnull(rows - filled) AS null_count",
+                "zeroifnull(different) AS distinct_count",
+                f"if({numeric}, zeroifnull(abs_sum), NULL) AS abs_sum",
+                "if(kinds[i] = 'text', zeroifnull(chars), NULL) AS text_chars",
             )
         )
 
 
-def convert_csv_folder(
-    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
-) -> CsvConversion:
-    """Convert each top-level `x.csv` into `x.parquet` beside it, replacing an earlier output.
+def convert_csv_folder(spark: SparkSession, folder: str) -> CsvConversion:
+    """Convert each top-level `x.csv` into `x.parquet` beside it, replacing an earlier output whole.
 
     Empty and missing fields become null and surplus fields are dropped; nothing is trimmed. A file
-    without even a header gets no output.
+    without even a header gets no output, and loses the one it had.
     """
-    landing = LandingFolder.at(spark, folder)
-    pieces = cut_into_pieces(landing, landing.files(spark, ".csv"), _CSV, piece_bytes)
-    described = pieces.rows.join(_layouts(_with_records(pieces)), "file_name").withColumn(
-        "output_name", F.expr("replace(file_name, '.csv', '.parquet')")
-    )
-    written = _with_records(pieces.with_rows(described)).mapInArrow(partial(_write, landing), _PART)
-    return CsvConversion(pieces.with_rows(materialize(written)))
+    landing, outputs = LandingFolder.at(spark, folder), defaultdict(list)
+    for names in pages(file_names(spark, landing, ".csv")):
+        for schema, converted in _convert(spark, landing, names).items():
+            outputs[schema] += map(_output_name, converted)
+    return CsvConversion(spark, landing, dict(outputs))
 
 
-def _with_records(pieces: Pieces) -> DataFrame:
-    """Each piece with its `records`, which are arrays of as many fields as were written."""
-    texts = pieces.process(_split_records, texts=ArrayType(TEXT))
-    return texts.withColumn("records", F.transform("texts", _fields)).drop("texts")
+def _convert(
+    spark: SparkSession, folder: LandingFolder, names: list[str]
+) -> dict[_Schema, list[str]]:
+    headers = _headers(spark, folder, names)
+    paths = dict(zip(headers, readable_paths(spark, folder, headers)))
+    groups = _group_by_schema(spark, headers, paths) if headers else {}
+    put_outputs(spark, folder, {_output_name(name): None for name in names if name not in headers})
 
+    def write(number: int, schema: _Schema) -> None:
+        _write(spark, folder, {name: paths[name] for name in groups[schema]}, schema, number)
 
-def _fields(text: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(_FIELD))
-    return F.when(text.contains('"'), F.transform(as_written, _value)).otherwise(F.split(text, ";"))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, range(len(groups)), groups))
+    return groups
 
 
-def _value(field: Column) -> Column:
-    """A field without its outer quotes and its escapes."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
+def _headers(spark: SparkSession, folder: LandingFolder, names: list[str]) -> dict[str, list[str]]:
+    """The column names of each file that has a header."""
 
+    def first_record(name: str) -> list[str]:
+        with io.TextIOWrapper(folder.open(name), "utf-8-sig", "replace", newline="") as text:
+            return next(filter(None, csv.reader(text, delimiter=";", escapechar="\\")), [])
 
-def _split_records(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, list[str]]:
-    return {"texts": _RECORD.findall(read_piece(folder, piece, errors="replace"))}
+    def read(batch: pa.Array) -> pa.Array:
+        return pa.array(map(first_record, batch.to_pylist()), pa.list_(pa.string()))
 
-
-def _layouts(pieces: DataFrame) -> DataFrame:
-    """Per file, its `columns` in order: each one's name and the first candidate type that fits."""
-    fits = " ".join(f"WHEN {test} THEN {number}" for number, (_, _, test) in enumerate(_CANDIDATES))
-    # The numeric types each hold the values of those before them. Any other mixture is text.
-    candidate = f"if(widest = narrowest OR widest <= {_WIDEST_NUMBER}, widest, {_TEXT})"
-    return (
-        pieces.selectExpr("file_name", "piece_no", "posexplode(records) AS (position, fields)")
-        .selectExpr("*", "piece_no + position = 0 AS is_header", "posexplode(fields) AS (i, value)")
-        .selectExpr("*", f"CASE WHEN is_header OR value = '' THEN NULL {fits} END AS fit")
-        # With the name as a key, no text is aggregated, which would make Spark sort all the fields.
-        .groupBy("file_name", "i", F.expr("if(is_header, value, NULL) AS name"))
-        .agg(F.min("fit").alias("narrowest"), F.max("fit").alias("widest"))
-        .groupBy("file_name", "i")
-        .agg(
-            F.max("name").alias("name"),
-            F.min("narrowest").alias("narrowest"),
-            F.max("widest").alias("widest"),
-        )
-        .filter("name IS NOT NULL")
-        .selectExpr("file_name", f"struct(i, name, {candidate} AS candidate) AS column")
-        .groupBy("file_name")
-        .agg(F.expr("sort_array(collect_list(column)) AS columns"))
-    )
+    found = spread_names(spark, names).select("name", F.arrow_udf(read, "array<string>")("name"))
+    return {name: _usable_names(header) for name, header in found.collect() if header}
 
 
-def _write(folder: LandingFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
-            _write_piece(folder, SimpleNamespace(**piece), records.values)
-        yield batch.select(_PART.names)
+def _usable_names(header: list[str]) -> list[str]:
+    """Empty names, and those repeated in any letter case, get their position appended."""
+    names = [name or f"_c{i}" for i, name in enumerate(header)]
+    times = Counter(name.lower() for name in names)
+    return [f"{name}{i}" if times[name.lower()] > 1 else name for i, name in enumerate(names)]
 
 
-def _write_piece(folder: LandingFolder, piece: SimpleNamespace, records: pa.ListArray) -> None:
-    ragged = records if piece.piece_no else records.slice(1)
-    fields = pc.list_slice(ragged, 0, len(piece.columns), return_fixed_size_list=True)
-    table = pa.table(
-        [
-            _typed(pc.list_element(fields, column["i"]), _CANDIDATES[column["candidate"]][0])
-            for column in piece.columns
-        ],
-        names=_unique([column["name"] or f"_c{column['i']}" for column in piece.columns]),
+def _fields(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """Each record's file name as `part`, and its first fields as text: `c0`, `c1` and so on."""
+    schema = ", ".join(f"c{i} string" for i in range(width + 1))
+    # The CR of a CRLF stays on a record's last field, and is all there is of a blank line.
+    values = (
+        f"nullif(if(c{i + 1} IS NULL AND endswith(c{i}, '\\r'),"
+        f" left(c{i}, length(c{i}) - 1), c{i}), '') AS c{i}"
+        for i in range(width)
     )
-    folder.write_part(OutputPart.of(piece), _parquet(table), lambda: _parquet(table.slice(0, 0)))
-
-
-def _typed(fields: pa.Array, arrow_type: pa.DataType) -> pa.Array:
-    texts = pc.if_else(pc.equal(fields, _EMPTY), _NULL, fields)
-    if arrow_type == pa.string():
-        return texts
-    return pc.ascii_lower(pc.ascii_ltrim(texts, "+")).cast(arrow_type)
-
-
-def _unique(names: list[str]) -> list[str]:
-    """Names that a header repeats, in any letter case, get their position appended."""
-    times = Counter(name.lower() for name in names)
-    return [f"{name}{i}" if times[name.lower()] > 1 else name for i, name in enumerate(names)]
+    records = spark.read.csv(paths, schema, **_DIALECT).select("*", path_part(1))
+    return records.filter("NOT (c0 <=> '\\r' AND c1 IS NULL)").selectExpr("part", *values)
+
+
+def _group_by_schema(
+    spark: SparkSession, headers: dict[str, list[str]], paths: dict[str, str]
+) -> dict[_Schema, list[str]]:
+    width = max(map(len, headers.values()))
+    first_fit = " ".join(f"WHEN {each.test} THEN {1 << bit}" for bit, each in enumerate(_TYPES))
+    seen = (f"bit_or(CASE {first_fit} ELSE 0 END)".replace("$", f"c{i}") for i in range(width))
+    per_file = _fields(spark, list(paths.values()), width).groupBy("part")
+    masks = dict(per_file.agg(F.expr(f"array({', '.join(seen)}) AS seen")).collect())
+    groups = defaultdict(list)
+    for name, header in headers.items():
+        types = map(_common_type, masks.get(_last_part(paths[name]), [0] * width))
+        groups[tuple(zip(header, types))].append(name)
+    return groups
+
+
+def _common_type(mask: int) -> _Type:
+    """Each numeric type holds the values of those before it. Any other mixture is text."""
+    seen = [each for bit, each in enumerate(_TYPES) if mask >> bit & 1]
+    return seen[-1] if len(seen) == 1 or (seen and seen[-1] in _NUMBERS) else _TEXT
+
+
+def _write(
+    spark: SparkSession, folder: LandingFolder, paths: dict[str, str], schema: _Schema, group: int
+) -> None:
+    """Write and publish the outputs of files with one schema, given each name's readable path."""
+    numbers = pa.table({"part": list(map(_last_part, paths.values())), _FILE: range(len(paths))})
+    columns = (f"CAST(c{i} AS {to.name}) AS {_quoted(name)}" for i, (name, to) in enumerate(schema))
+    typed = (
+        _fields(spark, list(paths.values()), len(schema))
+        # A page of the listing bounds this broadcast.
+        .join(F.broadcast(spark.createDataFrame(numbers)), "part")
+        .selectExpr(*columns, _quoted(_FILE))
+    )
+    staged = stage(spark, folder, f"csv-{group}", typed.write.format("parquet").partitionBy(_FILE))
+    tables = [staged / f"{_FILE}={number}" for number in range(len(paths))]
+    if without_rows := [table for table in tables if not table.exists()]:
+        typed.drop(_FILE).limit(0).write.parquet(str(staged / "empty"))
+        note_written(staged / "empty")
+        for table in without_rows:
+            folder.copy(f"{staged.name}/empty", folder, f"{staged.name}/{table.name}")
+    put_outputs(spark, folder, dict(zip(map(_output_name, paths), tables)))
+    staged.remove()
+
+
+def _read_back(spark: SparkSession, paths: Sequence[str], schema: _Schema) -> DataFrame:
+    declared = ", ".join(f"{_quoted(name)} {each.name}" for name, each in schema)
+    # Adding zero gives -0.0 and 0.0, which are one value, one spelling.
+    cells = (f"string({_quoted(name)}{' + 0' * (each.name == 'double')})" for name, each in schema)
+    tables = spark.read.schema(declared).parquet(*paths)
+    return tables.select(path_part(2), F.expr(f"array({', '.join(cells)}) AS cells"))
 
 
-def _parquet(table: pa.Table) -> pa.Buffer:
-    content = pa.BufferOutputStream()
-    pq.write_table(table, content)
-    return content.getvalue()
+def _output_name(name: str) -> str:
+    return name.replace(".csv", ".parquet")
 
 
-def _read_part(folder: LandingFolder, part: SimpleNamespace) -> dict[str, Any]:
-    with folder.open(OutputPart.of(part).path(part.piece_no)) as source:
-        table = pq.ParquetFile(source).read(use_threads=False)
-    return {
-        "columns": [
-            {"column_name": name, "kind": _KINDS[values.type], "cells": _spelled(values)}
-            for name, values in zip(table.column_names, table.columns)
-        ]
-    }
+def _last_part(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
-def _spelled(values: pa.ChunkedArray) -> list[str | None]:
-    # Adding zero gives -0.0 and 0.0, which are one value, one spelling.
-    normal = pc.add(values, 0.0) if values.type == pa.float64() else values
-    return normal.cast(pa.string()).to_pylist()
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -1,134 +1,128 @@
-"""A landing folder as tasks see it, and its listing."""
+"""A landing folder: its listing, its files as tasks and Spark's readers see them, its outputs."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from types import SimpleNamespace
-from typing import Any
+from itertools import islice
+from typing import TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from vatloom.operators.ordered import OrderedRows
-from vatloom.sources.hadoop import HadoopPath
-from vatloom.sources.schemas import LONG, struct
+from vatloom.sources.footers import task_uri
+from vatloom.sources.hadoop import HadoopPath, WorkFolder
+from vatloom.sources.schemas import BOOLEAN, LONG, TEXT, struct
+from vatloom.sources.scratch import scratch_path
+from vatloom.sources.stored import empty_table
+from vatloom.sources.swap import is_replaceable, note_written, retire, swap_in
 
-_LISTED_PER_BATCH = 10_000
+Item = TypeVar("Item")
+
+PAGE_ENTRIES = 10_000
+_STAGING = ".converting"
+# Spark's readers skip hidden names and take others for patterns or addresses.
+_AWKWARD_NAME = re.compile(r"^[_.]|[\\*?\[\]{}:]")
+_ENTRY = struct(entry_name=TEXT, size_bytes=LONG, is_folder=BOOLEAN, folded=TEXT)
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder on a shared mount or any store that `pyarrow.fs` knows."""
+    """A folder on a shared mount or any store that `pyarrow.fs` knows. Spark calls it `path`."""
 
+    path: str
     store: fs.FileSystem
     root: str
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "LandingFolder":
-        """The folder that Spark would take this path to mean."""
-        uri = re.sub("^s3[an]:", "s3:", HadoopPath(spark, folder).uri())
-        return cls(*fs.FileSystem.from_uri(uri))
-
-    def entries(self, spark: SparkSession) -> DataFrame:
-        """All direct entries. Unlike Spark's own listing, this has empty and hidden files too."""
-
-        def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = self.store.get_file_info(fs.FileSelector(self.root))
-            columns = {
-                "entry_name": pa.array([entry.base_name for entry in found], pa.string()),
-                "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
-                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                "folded": pa.array([entry.base_name.casefold() for entry in found], pa.string()),
-            }
-            yield from pa.table(columns).to_batches(_LISTED_PER_BATCH)
-
-        schema = "entry_name string, is_folder boolean, size_bytes bigint, folded string"
-        return spark.range(1, numPartitions=1).mapInArrow(listing, schema)
+        return cls(str(HadoopPath(spark, folder)), *fs.FileSystem.from_uri(task_uri(spark, folder)))
 
-    def files(self, spark: SparkSession, suffix: str) -> DataFrame:
-        """`file_name` and `size_bytes` of the top-level files with that ending; case matters."""
-        wanted = ~F.col("is_folder") & F.col("entry_name").endswith(suffix)
-        listed = self.entries(spark).filter(wanted)
-        return listed.selectExpr("entry_name AS file_name", "size_bytes")
+    def is_file(self, name: str) -> bool:
+        return self.store.get_file_info(f"{self.root}/{name}").is_file
 
-    def with_sizes(self, names: DataFrame) -> DataFrame:
-        """Add `size_bytes` to each `file_name`; 0 if there is no such file."""
+    def open(self, name: str) -> pa.NativeFile:
+        return self.store.open_input_stream(f"{self.root}/{name}", compression=None)
 
-        def size(file: SimpleNamespace) -> dict[str, int]:
-            return {"size_bytes": self._info(file.file_name).size or 0}
+    def copy(self, name: str, target: "LandingFolder", new_name: str) -> None:
+        """Copy a file or a folder of files."""
+        copied = f"{target.root}/{new_name}"
+        target.store.create_dir(target.root if self.is_file(name) else copied)
+        fs.copy_files(f"{self.root}/{name}", copied, self.store, target.store)
 
-        return for_each(names, size, size_bytes=LONG)
 
-    def open(self, name: str) -> pa.NativeFile:
-        return self.store.open_input_file(f"{self.root}/{name}")
+def pages(items: Iterable[Item]) -> Iterator[list[Item]]:
+    remaining = iter(items)
+    while page := list(islice(remaining, PAGE_ENTRIES)):
+        yield page
 
-    def write_part(self, part: "OutputPart", content: bytes, no_rows: Callable[[], bytes]) -> None:
-        """Put one part of an output in place.
 
-        The last part also overwrites with `no_rows()` the parts that only an earlier, longer
-        version of the input had.
-        """
-        self.store.create_dir(f"{self.root}/{part.output_name}")
-        self._replace(part.path(part.number), content)
-        surplus = part.number + 1
-        while part.is_last and self._info(part.path(surplus)).is_file:
-            self._replace(part.path(surplus), no_rows())
-            surplus += 1
+def file_names(spark: SparkSession, folder: LandingFolder, suffix: str) -> Iterator[str]:
+    """The top-level files with that ending; case matters."""
+    entries = HadoopPath(spark, folder.path).entries()
+    return (entry.name for entry in entries if entry.name.endswith(suffix) and not entry.is_folder)
 
-    def _info(self, name: str) -> fs.FileInfo:
-        return self.store.get_file_info(f"{self.root}/{name}")
 
-    def _replace(self, name: str, content: bytes) -> None:
-        """Write under a hidden name and rename, so that no reader ever sees half a file.
+def spread_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """`name` and its index `file_no`, dealt over all cores."""
+    numbered = spark.createDataFrame(pa.table({"file_no": range(len(names)), "name": names}))
+    return numbered.repartition(min(len(names), spark.sparkContext.defaultParallelism))
 
-        The hidden name depends only on the task attempt: two attempts at once don't share it, and a
-        rerun takes over what a stopped run left.
-        """
-        folder, _, base = f"{self.root}/{name}".rpartition("/")
-        hidden = f"{folder}/.{base}.attempt-{TaskContext.get().attemptNumber()}"
-        with self.store.open_output_stream(hidden, compression=None) as target:
-            target.write(content)
-        self.store.move(hidden, f"{folder}/{base}")
 
+def readable_paths(spark: SparkSession, folder: LandingFolder, names: Iterable[str]) -> list[str]:
+    """Where Spark's readers find these entries: where they are, or as a plainly named copy."""
 
-@dataclass(frozen=True)
-class OutputPart:
-    """An output is a folder with one file per piece of its input, numbered in order from 0."""
+    def copied(name: str) -> str:
+        parent, _, new_name = scratch_path(spark, "renamed").rpartition("/")
+        folder.copy(name, LandingFolder.at(spark, parent), new_name)
+        return f"{parent}/{new_name}"
 
-    output_name: str
-    number: int
-    is_last: bool
+    return [
+        copied(name) if _AWKWARD_NAME.search(name) else f"{folder.path}/{name}" for name in names
+    ]
 
-    @classmethod
-    def of(cls, piece: SimpleNamespace) -> "OutputPart":
-        return cls(piece.output_name, piece.piece_no, piece.is_last)
 
-    def path(self, number: int) -> str:
-        return f"{self.output_name}/part-{number:07d}.{self.output_name.rpartition('.')[2]}"
+def path_part(from_end: int) -> Column:
+    """`part`: of a scanned row's path, the file's name (1) or its folder's (2)."""
+    encoded = f"split_part(_metadata.file_path, '/', -{from_end})"
+    return F.expr(f"url_decode(replace({encoded}, '+', '%2B')) AS part")
 
 
-def for_each(
-    rows: DataFrame, work: Callable[[SimpleNamespace], dict[str, Any]], **added: DataType
-) -> DataFrame:
-    """Add the columns that `work` returns to each row, which stands for a file or a piece."""
-    schema = struct(*rows.schema, **added)
-    arrow_schema = to_arrow_schema(schema)
+def stage(
+    spark: SparkSession, folder: LandingFolder, label: str, writer: DataFrameWriter
+) -> WorkFolder:
+    """Write into a hidden folder beside the outputs, the same one in every attempt."""
+    staged = WorkFolder(spark, f"{folder.path}/{_STAGING}-{label}")
+    writer.save(str(staged), mode="overwrite", partitionOverwriteMode="static")
+    note_written(staged)
+    return staged
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([row | work(SimpleNamespace(**row))], arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+def put_outputs(
+    spark: SparkSession, folder: LandingFolder, outputs: Mapping[str, HadoopPath | None]
+) -> None:
+    """Give staged outputs their names. Where there is none, an earlier output is withdrawn."""
+    root = HadoopPath(spark, folder.path)
+    for name, staged in outputs.items():
+        output = root / name
+        if not is_replaceable(output):
+            if staged:
+                raise FileExistsError(f"{output} is not an earlier output, so it is not replaced")
+        elif staged:
+            swap_in(spark, staged, output)
+        else:
+            retire(spark, output)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's files and subfolders, numbered in name order without regard to case."""
-    entries = LandingFolder.at(spark, folder).entries(spark)
+    listing, entries = scratch_path(spark, "listing"), empty_table(spark, _ENTRY)
+    for page in pages(HadoopPath(spark, folder).entries()):
+        columns = zip(*((*entry, entry.is_folder, entry.name.casefold()) for entry in page))
+        table = pa.table(list(columns), _ENTRY.names)
+        spark.createDataFrame(table, _ENTRY).coalesce(1).write.mode("append").parquet(listing)
+        entries = spark.read.schema(_ENTRY).parquet(listing)
     numbered = OrderedRows.of(entries, ["folded", "entry_name"]).running_sums(entry_no=F.lit(1))
     return numbered.rows.select("entry_name", "entry_no", "is_folder", "size_bytes")

@@ -1,174 +1,168 @@
 """Converting files that each hold a JSON array of objects into CSV.
 
-Spark's JSON reader sorts keys, gives a column one type and accepts files that are cut off. All
-three would change the output, so each piece is decoded with the standard `json` module instead.
+Files are decoded record by record into rows. Only when a file has proved whole does Spark write its
+rows, those of all files in one job.
 """
 
-import csv
 import io
 import json
-import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from types import SimpleNamespace
+from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from vatloom.landing.folder import LandingFolder, OutputPart
-from vatloom.landing.pieces import PIECE_BYTES, Pieces, Syntax, cut_into_pieces, read_piece
-from vatloom.sources.schemas import LONG, TEXT, struct
+from vatloom.landing.folder import (
+    LandingFolder,
+    file_names,
+    pages,
+    path_part,
+    put_outputs,
+    readable_paths,
+    spread_names,
+    stage,
+)
+from vatloom.landing.json_records import read_objects
+from vatloom.operators.joins import lookup
+from vatloom.sources.schemas import INT, LONG, TEXT, struct
 from vatloom.sources.scratch import materialize
+from vatloom.sources.stored import empty_table
 
 LOG_SCHEMA = struct(filepath=TEXT, status=TEXT, output_name=TEXT, record_count=LONG, header=TEXT)
+CELL_SCHEMA = struct(output_name=TEXT, record_no=LONG, column_no=INT, column_name=TEXT, cell=TEXT)
 
-_JSON = Syntax(
-    separator=b",",
-    quoted=rb'"(?:[^"\\]++|\\[\s\S]?)*+"?',
-    opening=b"[{",
-    closing=b"]}",
-    record_depth=1,
-)
+# Record 0 is the header. A last row has the file's name, status, header and number of records.
+_DECODED = struct(file_no=LONG, record_no=LONG, cells=ArrayType(TEXT), name=TEXT, status=TEXT)
+_ROWS_PER_BATCH = 1_000
+# A lone empty field is quoted, or its line would be blank.
+_LINE = r"""array_join(transform(cells, cell ->
+    if(cell RLIKE r'[",\r\n]' OR cells = array(''), '"' || replace(cell, '"', '""') || '"', cell)
+), ',') AS line"""
 
 
 @dataclass(frozen=True)
 class JsonConversion:
-    """A finished conversion."""
+    """A finished conversion, with the last decoded row of each file."""
 
-    pieces: Pieces
+    folder: LandingFolder
+    outcomes: DataFrame
 
     @property
     def log(self) -> DataFrame:
         """One row per file: `converted`, `empty`, or `rejected` if not a whole array of objects."""
-        return self.pieces.rows.filter("piece_no = 0").selectExpr(
-            "file_name AS filepath",
+        return self.outcomes.selectExpr(
+            "name AS filepath",
             "status",
-            "output_name",
-            "nvl2(output_name, file_records, 0L) AS record_count",
-            "nvl2(output_name, array_join(header, ','), NULL) AS header",
+            "if(status = 'converted', name || '.csv', NULL) AS output_name",
+            "record_no AS record_count",
+            "array_join(cells, ',') AS header",
         )
 
     def cells(self) -> DataFrame:
         """The outputs read back, one row per cell; an empty field gives null."""
-        written = self.pieces.rows.filter("output_name IS NOT NULL")
-        return (
-            self.pieces.with_rows(written)
-            .process(_read_part, names=ArrayType(TEXT), body=ArrayType(ArrayType(TEXT)))
-            .selectExpr("output_name", "records_before", "names", "posexplode(body) AS (i, cells)")
-            .selectExpr("*", "posexplode(cells) AS (j, cell)")
-            .selectExpr(
-                "output_name",
-                "records_before + i + 1 AS record_no",
-                "j + 1 AS column_no",
-                "names[j] AS column_name",
-                "nullif(cell, '') AS cell",
-            )
-        )
+        spark = self.outcomes.sparkSession
+        converted = self.outcomes.filter("size(cells) > 0").selectExpr("name || '.csv'", "cells")
+        cells = empty_table(spark, CELL_SCHEMA)
+        for page in pages(converted.toLocalIterator(prefetchPartitions=True)):
+            cells = cells.union(_read_back(spark, self.folder, dict(page)))
+        return cells
 
 
-def convert_json_folder(
-    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
-) -> JsonConversion:
+def convert_json_folder(spark: SparkSession, folder: str) -> JsonConversion:
     """Convert each top-level `x.json` into `x.json.csv` beside it, replacing an earlier output.
 
     The header is the first object's keys in their order. Later objects are aligned by key, and keys
-    outside the header are dropped. A file that can't be converted is logged and gets no output.
+    outside the header are dropped. A file that can't be converted is logged, gets no output, and
+    loses the one it had. A storage error says nothing about a file, so it fails the run instead.
     """
     landing = LandingFolder.at(spark, folder)
-    return convert_json_files(landing, landing.files(spark, ".json"), piece_bytes)
+    return convert_json_files(spark, landing, file_names(spark, landing, ".json"))
 
 
 def convert_json_files(
-    folder: LandingFolder, files: DataFrame, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession, folder: LandingFolder, names: Iterable[str]
 ) -> JsonConversion:
-    """Convert the given files (file_name, size_bytes).
-
-    All of a file is checked before any of it is written. For a file of one piece that takes one
-    pass; the pieces of a larger one are read again once the verdict on their file is known.
-    """
-    pieces = cut_into_pieces(folder, files, _JSON, piece_bytes)
-    inspected = pieces.process(_first_pass, records=LONG, first_keys=ArrayType(TEXT))
-    judged = materialize(_with_verdicts(inspected))
-    if pieces.any_cut:
-        waiting = judged.filter("status = 'converted' AND (piece_no > 0 OR NOT is_last)")
-        pieces.with_rows(waiting).process(_second_pass).write.format("noop").save(mode="append")
-    return JsonConversion(pieces.with_rows(judged))
-
-
-def _with_verdicts(inspected: DataFrame) -> DataFrame:
-    """Tell each piece what holds for its file as a whole."""
-    in_order = Window.partitionBy("file_name").orderBy("piece_no")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    status = "if(damaged, 'rejected', if(file_records = 0, 'empty', 'converted'))"
+    """Convert the named files of a folder."""
+    outcomes = empty_table(spark, _DECODED)
+    for page in pages(names):
+        outcomes = outcomes.union(_convert(spark, folder, page))
+    return JsonConversion(folder, outcomes)
+
+
+def _convert(spark: SparkSession, folder: LandingFolder, names: list[str]) -> DataFrame:
+    schema = to_arrow_schema(_DECODED)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for file in batch.to_pylist())
+        rows = (row for file in files for row in _decode(folder, **file))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    decoded = materialize(spread_names(spark, names).mapInArrow(decode, _DECODED))
+    whole = decoded.filter("status = 'converted'").select("file_no")
+    lines = (
+        decoded.filter("status IS NULL")
+        .join(whole, "file_no", "left_semi")
+        .repartition(spark.sparkContext.defaultParallelism, "file_no")
+        .sortWithinPartitions("file_no", "record_no")
+        .selectExpr("file_no", _LINE)
+    )
+    staged = stage(spark, folder, "json", lines.write.format("text").partitionBy("file_no"))
+    tables = {number: staged / f"file_no={number}" for (number,) in whole.collect()}
+    put_outputs(spark, folder, {f"{name}.csv": tables.get(n) for n, name in enumerate(names)})
+    staged.remove()
+    return decoded.filter("status IS NOT NULL")
+
+
+def _decode(folder: LandingFolder, file_no: int, name: str) -> Iterator[dict[str, Any]]:
+    count, header, status = 0, None, "rejected"
+    if folder.is_file(name):
+        try:
+            with io.TextIOWrapper(folder.open(name), "utf-8-sig", newline="") as text:
+                for count, record in enumerate(read_objects(text), 1):
+                    if header is None:
+                        keys, header = list(record), list(map(_cell, record))
+                        yield {"file_no": file_no, "record_no": 0, "cells": header}
+                    cells = [_cell(record.get(key)) for key in keys]
+                    yield {"file_no": file_no, "record_no": count, "cells": cells}
+            status = "converted" if count else "empty"
+        except (ValueError, RecursionError):
+            count, header = 0, None
+    yield {"file_no": file_no, "record_no": count, "cells": header, "name": name, "status": status}
+
+
+def _cell(value: Any) -> bytes:
+    if isinstance(value, dict | list):
+        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return b"" if value is None else str(value).encode(errors="backslashreplace")
+
+
+def _read_back(
+    spark: SparkSession, folder: LandingFolder, headers: dict[str, list[str]]
+) -> DataFrame:
+    paths, widths = readable_paths(spark, folder, headers), list(map(len, headers.values()))
+    parts = [path.rpartition("/")[2] for path in paths]
+    outputs = pa.table({"part": parts, "output_name": list(headers), "width": widths})
+    schema = ", ".join(f"c{i} string" for i in range(max(widths)))
+    files = spark.read.csv(paths, schema, multiLine=True, escape='"', lineSep="\n")
+    # One task reads a file from its start, so its lines get consecutive numbers.
+    number = F.monotonically_increasing_id().alias("number")
+    lines = materialize(files.select(path_part(2), number, F.array(files.columns).alias("cells")))
+    firsts = lines.groupBy("part").agg(F.min(F.struct("number", "cells")).alias("header"))
     return (
-        inspected.withColumns(
-            {
-                "damaged": F.expr("bool_or(records IS NULL)").over(whole_file),
-                "file_records": F.sum("records").over(whole_file),
-                "header": F.first("first_keys").over(whole_file),
-                "records_before": F.sum("records").over(in_order) - F.col("records"),
-            }
+        lookup(lines, firsts.join(spark.createDataFrame(outputs), "part"), "part", "inner")
+        .filter("number > header.number")
+        .selectExpr("*", "posexplode(slice(cells, 1, width)) AS (i, cell)")
+        .selectExpr(
+            "output_name",
+            "number - header.number AS record_no",
+            "i + 1 AS column_no",
+            "nvl(header.cells[i], '') AS column_name",
+            "nullif(cell, '') AS cell",
         )
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr("*", "if(status = 'converted', file_name || '.csv', NULL) AS output_name")
     )
-
-
-def _first_pass(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
-    # A storage error says nothing about the file. It fails the task, which Spark then tries again.
-    try:
-        records = _decode(folder, piece)
-        first_keys = [key.encode() for key in records[0]] if records else []
-    except (FileNotFoundError, PermissionError, ValueError, RecursionError):
-        return {}
-    if records and piece.piece_no == 0 and piece.is_last:
-        _write(folder, piece, list(records[0]), records)
-    return {"records": len(records), "first_keys": first_keys}
-
-
-def _second_pass(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
-    _write(folder, piece, piece.header, _decode(folder, piece))
-    return {}
-
-
-def _decode(folder: LandingFolder, piece: SimpleNamespace) -> list[dict[str, Any]]:
-    text = read_piece(folder, piece)
-    opened = "[" + text if piece.start else text
-    records = json.loads(opened if piece.is_last else opened[:-1] + "]", parse_constant=_refuse)
-    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
-        raise ValueError("not an array of objects")
-    if not records and (piece.start or not piece.is_last):
-        raise ValueError("a comma without a record")
-    return records
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _write(
-    folder: LandingFolder, piece: SimpleNamespace, header: list[str], records: list[dict[str, Any]]
-) -> None:
-    rows = [[_cell(record.get(key)) for key in header] for record in records]
-    part = OutputPart(f"{piece.file_name}.csv", piece.piece_no, piece.is_last)
-    folder.write_part(part, _csv([header, *rows]), no_rows=lambda: _csv([header]))
-
-
-def _cell(value: Any) -> Any:
-    if isinstance(value, dict | list):
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return value
-
-
-def _csv(rows: list[list[Any]]) -> bytes:
-    text = io.StringIO(newline="")
-    csv.writer(text).writerows(rows)
-    return text.getvalue().encode(errors="backslashreplace")
-
-
-def _read_part(folder: LandingFolder, piece: SimpleNamespace) -> dict[str, Any]:
-    csv.field_size_limit(sys.maxsize)
-    with folder.open(OutputPart.of(piece).path(piece.piece_no)) as source:
-        names, *body = csv.reader(io.StringIO(source.read().decode(), newline=""))
-    return {"names": names, "body": body}

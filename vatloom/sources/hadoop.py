@@ -1,11 +1,24 @@
 """Folder operations through Hadoop, so that they reach whatever Spark itself can read and write."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from copy import copy
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file with its size in bytes, or a folder, which has none."""
+
+    name: str
+    size: int | None
+
+    @property
+    def is_folder(self) -> bool:
+        return self.size is None
+
+
 class HadoopPath:
     """A path on any of the session's file systems."""
 
@@ -15,37 +28,64 @@ class HadoopPath:
         self._fs = plain.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(plain)
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "HadoopPath":
+        return self._named(self._path, name)
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def sibling(self, name: str) -> "HadoopPath":
+        return self._named(self._path.getParent(), name)
+
     def uri(self) -> str:
         """The absolute, percent-encoded form, as Spark reports it in `_metadata.file_path`."""
-        return self._to_path(self._path.toString()).toUri().toString()
+        return self._to_path(str(self)).toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._matches(pattern))
+    def entries(self) -> Iterator[Entry]:
+        """A folder's direct entries, empty and hidden ones too, fetched a page at a time."""
+        listing = self._fs.listStatusIterator(self._path)
+        while listing.hasNext():
+            status = listing.next()
+            yield Entry(status.getPath().getName(), status.getLen() if status.isFile() else None)
 
     def folders_holding(self, file_name: str) -> list[str]:
-        """Names of the direct subfolders in which a file of that name lies."""
-        return [match.getPath().getParent().getName() for match in self._matches(f"*/{file_name}")]
+        """Names of the direct subfolders in which a file of that name lies, hidden ones aside."""
+        matches = self._matches(f"[!.]*/{file_name}")
+        return [match.getPath().getParent().getName() for match in matches]
 
-    def move_to(self, target: "HadoopPath") -> bool:
-        """Rename to a free name on the same file system. Returns False if that isn't possible."""
-        if target.exists() or not self._fs.getUri().equals(target._fs.getUri()):
-            return False
+    def shares_file_system(self, other: "HadoopPath") -> bool:
+        return self._fs.getUri().equals(other._fs.getUri())
+
+    def move_to(self, target: "HadoopPath") -> None:
+        """Rename to a free name on the same file system."""
         self._fs.mkdirs(target._path.getParent())
-        return self._fs.rename(self._path, target._path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} can't be renamed to {target}")
+
+    def _named(self, parent: JavaObject, name: str) -> "HadoopPath":
+        other = copy(self)
+        other._path = self._to_path(parent, f"./{name}")
+        return other
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._fs.globStatus(self._to_path(self._path, pattern)) or []
 
 
 class WorkFolder(HadoopPath):
-    """A folder that the running application writes for itself: the only kind it ever removes."""
+    """A folder that the running application wrote itself: the only kind it ever removes."""
 
     def create_until_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""

@@ -1,42 +1,40 @@
 """Publishing a table under a name, as Parquet or delimited text.
 
-An output is a folder of part files, written by as many tasks as the table needs. An earlier output
-is replaced only by Spark's own overwriting writer, and a folder of other files is refused.
+An output is a folder of part files, written by as many tasks as the table needs. It is completed in
+`tmp_<name>`, over whatever a stopped run left there, and then swapped in by renames. So its rows
+are written once, a computation that fails leaves the earlier table as it was, and the new table may
+be derived from the one it replaces. A folder of other files is refused.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from vatloom.sources.hadoop import HadoopPath, WorkFolder
+from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.scratch import scratch_path
+from vatloom.sources.swap import is_replaceable, note_written, swap_in
 from vatloom.sources.tables import InputError, read_lines
 
 # Inner quotes are doubled. With a fixed line separator, a CR inside a value is read back as it is.
 _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
-# What a finished or stopped write leaves in its folder: parts, markers, work files and checksums.
-_OUTPUT_FILES = "{part-*,_*,.*.crc}"
 
 
-def publish_parquet(table: DataFrame, folder: str, name: str) -> str:
-    """Write the table as `folder/name`, in place of what was there, and return that path.
+def publish_parquet(
+    table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> str:
+    """Write the table as `folder/name`, in place of what was there, and return that path."""
+    writer = table.write.format("parquet").partitionBy(*partition_by)
+    return _publish(table.sparkSession, writer, folder, name)
 
-    The table is first completed in `tmp_<name>`, over whatever a stopped run left there. So a
-    computation that fails leaves the earlier table as it was, and the new table may be derived
-    from the one it replaces.
-    """
-    spark = table.sparkSession
-    published = _output_path(spark, folder, name)
-    staged = _output_path(spark, folder, f"tmp_{name}")
-    table.write.mode("overwrite").parquet(staged)
-    put_in_place(spark, staged, published, table.schema)
-    WorkFolder(spark, staged).remove()
-    return published
 
-
-def put_in_place(spark: SparkSession, staged: str, published: str, schema: StructType) -> None:
-    """Show a finished Parquet folder at `published`: by a rename if possible, else by a copy."""
-    if not HadoopPath(spark, staged).move_to(HadoopPath(spark, published)):
-        spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(published)
+def publish_staged(spark: SparkSession, staged: HadoopPath, folder: str, name: str) -> str:
+    """Like `publish_parquet` for a finished folder, which is copied only between file systems."""
+    path = _output_path(spark, folder, name)
+    if not staged.shares_file_system(published := HadoopPath(spark, path)):
+        return publish_parquet(spark.read.parquet(str(staged)), folder, name)
+    swap_in(spark, staged, published)
+    return path
 
 
 def publish_csv(table: DataFrame, folder: str, name: str, separator: str = "|") -> str:
@@ -44,11 +42,10 @@ def publish_csv(table: DataFrame, folder: str, name: str, separator: str = "|")
 
     Every file has a header. Values are never trimmed. Null is an empty field, empty text is `""`.
     """
-    published = _output_path(table.sparkSession, folder, name)
-    table.write.mode("overwrite").options(**_CSV_DIALECT).csv(
-        published, sep=separator, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    writer = table.write.format("csv").options(
+        **_CSV_DIALECT, sep=separator, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return published
+    return _publish(table.sparkSession, writer, folder, name)
 
 
 def read_published_csv(
@@ -68,12 +65,19 @@ def pipe_csv_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_published_csv(spark, published, lines.schema)
 
 
+def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
+    published, staged = (_output_path(spark, folder, each) for each in (name, f"tmp_{name}"))
+    writer.save(staged, mode="overwrite", partitionOverwriteMode="static")
+    swap_in(spark, note_written(HadoopPath(spark, staged)), HadoopPath(spark, published))
+    spark.catalog.refreshByPath(published)
+    return published
+
+
 def _output_path(spark: SparkSession, folder: str, name: str) -> str:
     """`folder/name`, checked so that a typing slip can only ever replace an earlier output."""
     if not folder or name in ("", ".", "..") or "/" in name:
         raise InputError(f"an output needs a folder and a plain name, not {folder!r} and {name!r}")
     path = f"{folder.rstrip('/')}/{name}"
-    existing = HadoopPath(spark, path)
-    if existing.count("*") > existing.count(_OUTPUT_FILES):
+    if not is_replaceable(HadoopPath(spark, path)):
         raise InputError(f"{path} is not an earlier output, so it is not replaced")
     return path

@@ -113,6 +113,18 @@ HEADER = Table(
 
 VAT_CODES = Table("vat_codes", "vatCodes", struct(vatid=TEXT, vatdesc=TEXT))
 
+VAT_RULES = Table(
+    "vat_code_rules",
+    "vat_code_rules",
+    struct(
+        vatid=TEXT,
+        direction=TEXT,  # sale or purchase
+        kind=TEXT,  # standard, reduced, exempt, zero_rated or reverse_charge
+        returnbox=TEXT,  # null if the code isn't declared on the return
+        assessperc=PERCENTAGE,  # what the buyer assesses itself under the reverse charge
+    ),
+)
+
 CHART = Table(
     "general_ledger",
     "generalLedger",
@@ -132,4 +144,5 @@ DECLARED_TOTALS = Table(
     ),
 )
 
-TABLES = (LINES, DELIVERIES, PARTIES, HEADER, VAT_CODES, CHART, DECLARED_TOTALS)
+AUDIT_FILE = (LINES, PARTIES, HEADER, VAT_CODES, CHART, DECLARED_TOTALS)
+TABLES = (*AUDIT_FILE, DELIVERIES, VAT_RULES)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from vatloom.operators.joins import lookup
 from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.schemas import BOOLEAN, LONG, TEXT, struct
+from vatloom.sources.swap import swap_in
 
 _MARKER = "_COMPLETE"
 
@@ -35,6 +36,15 @@ class PartitionedTable:
         folders = HadoopPath(self._spark, self._path).folders_holding(_MARKER)
         return sorted(name.removeprefix(f"{self._column}=") for name in folders)
 
+    def has(self, part: int | str) -> bool:
+        """Whether a part is complete."""
+        return HadoopPath(self._spark, f"{self._folder(part)}/{_MARKER}").exists()
+
+    def adopt(self, part: int | str, staged: HadoopPath) -> None:
+        """Make a finished folder on the same file system a complete part, by renaming it."""
+        (staged / _MARKER).touch()
+        swap_in(self._spark, staged, HadoopPath(self._spark, self._folder(part)))
+
     def write_part(self, part: int | str, rows: DataFrame) -> None:
         """Write one part and then mark it complete."""
         stored = [name for name in self._schema.names if name != self._column]
@@ -70,18 +80,13 @@ class VersionedTable(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path, struct(*schema, version=LONG), "version")
 
-    def versions(self, before: int | None = None) -> list[int]:
+    def versions(self) -> list[int]:
         """The numbers of the complete versions, in order."""
-        numbers = sorted(int(part) for part in self.parts())
-        return [number for number in numbers if before is None or number < before]
-
-    def read_before(self, version: int) -> DataFrame:
-        """The rows of all earlier versions, each with its `version`."""
-        return self.read(self.versions(before=version))
+        return sorted(int(part) for part in self.parts())
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the greatest version, or of the greatest below `before`."""
-        return self.read(self.versions(before)[-1:]).drop("version")
+    def read_latest(self) -> DataFrame:
+        """The rows of the greatest version."""
+        return self.read(self.versions()[-1:]).drop("version")
 
 
 class KeyedTable:
@@ -115,9 +120,9 @@ class KeyedTable:
         """Write several versions in one pass. `rows` and `keys` have the column `version`."""
         self._changes.write_parts(versions, _with_placeholders(rows, keys))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows with their `version`, or the rows as they were before some version."""
-        return self._resolve(self._changes.versions(before))
+    def read(self) -> DataFrame:
+        """The current rows with their `version`."""
+        return self._resolve(self.versions())
 
     def compact(self) -> None:
         """Store the current rows, so that reading has only later changes left to resolve."""

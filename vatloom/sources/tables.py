@@ -4,10 +4,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, DataType, DecimalType, ShortType, StructField, StructType
 
 from vatloom.sources import schemas
 from vatloom.sources.hadoop import HadoopPath
-from vatloom.sources.schemas import TEXT, Table, struct
+from vatloom.sources.schemas import INT, LONG, TEXT, Table, struct
+
+_WHOLE_DIGITS = {ByteType(): 3, ShortType(): 5, INT: 10, LONG: 19}
 
 
 class InputError(ValueError):
@@ -18,6 +21,7 @@ def scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Read files with their table's declared schema, without opening any of them yet.
 
     Letter case in column names doesn't matter, and `jrndesc` may be called `desc`, as in exports.
+    Narrower numbers are widened, and other columns are left unread.
     """
     if "jrndesc" not in table.columns:
         return spark.read.schema(table.schema).parquet(*paths)
@@ -25,8 +29,8 @@ def scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return files.withColumn("jrndesc", F.expr("coalesce(jrndesc, `desc`)")).drop("desc")
 
 
-def check(spark: SparkSession, table: Table, path: str) -> None:
-    """Raise `InputError` unless the files hold exactly the declared columns and types."""
+def check(spark: SparkSession, table: Table, path: str, strict: bool = False) -> StructType:
+    """The schema of the files. Raises `InputError` if it has `schema_problems`."""
     described = f"{table.name} at {path}"
     try:
         found = spark.read.option("mergeSchema", True).parquet(path).schema
@@ -34,26 +38,45 @@ def check(spark: SparkSession, table: Table, path: str) -> None:
         raise InputError(f"{described} can't be read: {error}") from error
     except Py4JJavaError as error:
         raise InputError(f"{described} can't be read: {error.java_exception}") from error
+    if problems := schema_problems(table, found, strict):
+        raise InputError(f"{described}: {'; '.join(problems)}")
+    return found
+
+
+def by_declared_name(found: StructType) -> dict[str, StructField]:
+    """The columns of a file under the names that the library uses."""
+    fields = {field.name.lower(): field for field in found}
+    if "desc" in fields and "jrndesc" not in fields:
+        fields["jrndesc"] = fields.pop("desc")
+    return fields
+
 
-    actual = {field.name.lower(): field.dataType for field in found}
-    if "desc" in actual and "jrndesc" not in actual:
-        actual["jrndesc"] = actual.pop("desc")
-    problems = [f"extra column {name}" for name in actual if name not in table.columns]
+def schema_problems(table: Table, found: StructType, strict: bool = False) -> list[str]:
+    """Missing columns and types that don't widen without loss; if strict, any difference."""
+    actual = {name: field.dataType for name, field in by_declared_name(found).items()}
+    problems = [f"extra column {name}" for name in actual if strict and name not in table.columns]
     for field in table.schema:
-        if field.name not in actual:
+        given = actual.get(field.name)
+        if given is None:
             problems.append(f"missing column {field.name}")
-        elif actual[field.name] != field.dataType:
-            problems.append(
-                f"column {field.name} is {actual[field.name].simpleString()},"
-                f" not {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise InputError(f"{described}: {'; '.join(problems)}")
+        elif given != field.dataType and (strict or not _widens(given, field.dataType)):
+            wanted = field.dataType.simpleString()
+            problems.append(f"column {field.name} is {given.simpleString()}, not {wanted}")
+    return problems
+
+
+def _widens(given: DataType, wanted: DataType) -> bool:
+    if given in _WHOLE_DIGITS and wanted in _WHOLE_DIGITS:
+        return _WHOLE_DIGITS[given] <= _WHOLE_DIGITS[wanted]
+    given = DecimalType(_WHOLE_DIGITS[given]) if given in _WHOLE_DIGITS else given
+    if isinstance(given, DecimalType) and isinstance(wanted, DecimalType):
+        return 0 <= wanted.scale - given.scale <= wanted.precision - given.precision
+    return False
 
 
-def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
+def read_checked(spark: SparkSession, table: Table, path: str, strict: bool = False) -> DataFrame:
     """Like `scan`, after a `check` of the files."""
-    check(spark, table, path)
+    check(spark, table, path, strict)
     return scan(spark, table, path)
 
 
@@ -102,6 +125,11 @@ def read_vat_codes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, schemas.VAT_CODES)
 
 
+def read_vat_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How the VAT return treats each VAT code, one row per code."""
+    return read_table(spark, folder, schemas.VAT_RULES)
+
+
 def read_chart(spark: SparkSession, folder: str) -> DataFrame:
     """The chart of accounts, one row per account."""
     return read_table(spark, folder, schemas.CHART)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from vatloom.session import configured
 from vatloom.sources.scratch import scratch_scope
 
 # Spark skips files that are older than this, by default a week, when it first sees them.
@@ -41,13 +42,9 @@ class StoredStream(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, partitions or usual)
-        try:
+        width = {_SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with configured(stream.sparkSession, width):
             return writer.start(checkpointLocation=f"{self._path}/checkpoint")
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     @abstractmethod
     def read(self) -> DataFrame:

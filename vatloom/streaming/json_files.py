@@ -1,36 +1,37 @@
 """Converting JSON files to CSV as they land, each once, with a log of the outcome."""
 
+import os
+from collections.abc import Iterator
+from hashlib import blake2b
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from vatloom.landing.folder import LandingFolder
 from vatloom.landing.json_to_csv import LOG_SCHEMA, convert_json_files
-from vatloom.sources.hadoop import HadoopPath
+from vatloom.sources.footers import task_uri
+from vatloom.sources.scratch import materialize
 from vatloom.sources.stored import VersionedTable
-from vatloom.streaming.base import ANY_FILE_AGE, StoredStream, for_each_batch
+from vatloom.streaming.base import StoredStream, for_each_batch
 
 
-def landed_files(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-    """A stream of `filepath`, relative to the folder, for each JSON file that Spark sees landing.
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that announces, as `filepath`, a folder's JSON files whenever their set changes.
 
-    Spark overlooks empty files and names that start with `_` or `.`. Where those matter, give the
-    conversion a stream of the storage system's arrival notices instead.
+    Spark's own file source would overlook empty files and names that start with `_` or `.`.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
-    folder_depth = HadoopPath(spark, folder).uri().rstrip("/").count("/") + 1
-    within_folder = F.regexp_replace("path", f"^([^/]*/){{{folder_depth}}}", "")
-    return files.select(within_folder.alias("filepath"))
+    spark.dataSource.register(_LandedJsonFiles)
+    return spark.readStream.load(format=_LandedJsonFiles.name(), uri=task_uri(spark, folder))
 
 
 class JsonConversions(StoredStream):
-    """Converts the top-level `*.json` files that a stream of `filepath` announces in a folder."""
+    """Converts the top-level `*.json` files that a stream of `filepath` announces in a folder.
+
+    That stream is `landed_files`, or for a very large folder the store's own arrival notices.
+    """
 
     def __init__(self, spark: SparkSession, path: str, folder: str):
         super().__init__(spark, path)
@@ -42,13 +43,49 @@ class JsonConversions(StoredStream):
         return self._log.read().drop("version")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        new_names = (
-            stream.filter("endswith(filepath, '.json') AND NOT contains(filepath, '/')")
-            .selectExpr("filepath AS file_name")
-            .dropDuplicates()
-        )
-        return for_each_batch(new_names, self._convert)
-
-    def _convert(self, names: DataFrame, batch: int) -> None:
-        conversion = convert_json_files(self._folder, self._folder.with_sizes(names))
-        self._log.write_part(batch, conversion.log)
+        wanted = stream.filter("endswith(filepath, '.json') AND NOT contains(filepath, '/')")
+        return for_each_batch(wanted.select("filepath").dropDuplicates(), self._convert)
+
+    def _convert(self, new: DataFrame, batch: int) -> None:
+        names = (row.filepath for row in materialize(new).toLocalIterator(prefetchPartitions=True))
+        self._log.write_part(batch, convert_json_files(new.sparkSession, self._folder, names).log)
+
+
+class _FolderWatcher(DataSourceStreamReader):
+    """Its offset is a checksum of the names, so it stays small however many there are."""
+
+    def __init__(self, uri: str):
+        self._store, self._root = fs.FileSystem.from_uri(uri)
+
+    def initialOffset(self) -> dict[str, str]:
+        return {"names": ""}
+
+    def latestOffset(self) -> dict[str, str]:
+        digests = (blake2b(os.fsencode(name), digest_size=16).digest() for name in self._names())
+        return {"names": hex(sum(map(int.from_bytes, digests)))}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
+        return ((name,) for name in self._names())
+
+    def _names(self) -> Iterator[str]:
+        if isinstance(self._store, fs.LocalFileSystem):
+            names = (entry.name for entry in os.scandir(self._root) if entry.is_file())
+        else:
+            listed = self._store.get_file_info(fs.FileSelector(self._root))
+            names = (entry.base_name for entry in listed if entry.is_file)
+        return (name for name in names if name.endswith(".json"))
+
+
+class _LandedJsonFiles(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "landed_json_files"
+
+    def schema(self) -> str:
+        return "filepath string"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _FolderWatcher(self.options["uri"])

@@ -7,10 +7,10 @@ from pyspark.sql.types import ArrayType
 
 from vatloom.functions.amounts import minus, side_totals, total
 from vatloom.functions.dates import month_start
-from vatloom.operators.ranges import rows_with
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
-from vatloom.sources.stored import KeyedTable, VersionedTable
+from vatloom.sources.stored import VersionedTable
 from vatloom.streaming.base import StoredStream, for_each_batch
+from vatloom.streaming.history import History
 
 
 class ControlTotals(StoredStream):
@@ -54,23 +54,23 @@ class DistinctLines(StoredStream):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._lines = VersionedTable(spark, f"{path}/lines", LINES.schema)
+        self._lines = History(spark, f"{path}/lines", LINES.schema)
 
     def read(self) -> DataFrame:
-        return self._lines.read().drop("version")
+        return self._lines.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self._append_new)
 
     def _append_new(self, lines: DataFrame, batch: int) -> None:
         new = (
-            rows_with(self._lines.read_before(batch), lines, "nr")
+            self._lines.before(batch, lines)
             .unionByName(lines.withColumn("version", F.lit(batch)))
             .groupBy(*LINES.columns)
             .agg(F.min("version").alias("first_seen"))
             .filter(F.col("first_seen") == batch)
         )
-        self._lines.write_part(batch, new.sortWithinPartitions("nr"))
+        self._lines.write(batch, new.sortWithinPartitions("nr"))
 
 
 class LatestTransactions(StoredStream):
@@ -92,7 +92,7 @@ class LatestTransactions(StoredStream):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._table = KeyedTable(spark, f"{path}/transactions", self._STORED, key="nr")
+        self._table = History(spark, f"{path}/transactions", self._STORED, replacing=True)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(
@@ -103,10 +103,6 @@ class LatestTransactions(StoredStream):
             *self._AMOUNTS,
         )
 
-    def compact(self) -> None:
-        """Fold the batches so far into one copy of the table, which makes reading faster."""
-        self._table.compact()
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self._merge)
 
@@ -117,7 +113,7 @@ class LatestTransactions(StoredStream):
             *side_totals(),
             total("vatamnt").alias("vat_amount"),
         )
-        stored = rows_with(self._table.read(before=batch), deliveries, "nr").drop("version")
+        stored = self._table.before(batch, deliveries).drop("version")
         # A transaction has at most one row per delivery day here, and its stored row.
         is_newest = F.col("workdate") == F.max("workdate").over(Window.partitionBy("nr"))
         merged = (
@@ -131,4 +127,4 @@ class LatestTransactions(StoredStream):
                 *(total(F.expr(f"if(newest, {name}, 0)")).alias(name) for name in self._AMOUNTS),
             )
         )
-        self._table.replace(batch, merged.sortWithinPartitions("nr"))
+        self._table.write(batch, merged.sortWithinPartitions("nr"))

@@ -8,7 +8,6 @@ from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.functions.amounts import total
 from vatloom.functions.dates import month_start
 from vatloom.functions.journals import is_coded_memo, is_invoice, is_invoice_or_memo, is_memo
-from vatloom.operators.ranges import rows_with
 from vatloom.plans.signs import with_signs
 from vatloom.plans.vat_table import (
     BY_TRANSACTION_SCHEMA,
@@ -18,8 +17,9 @@ from vatloom.plans.vat_table import (
 )
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
 from vatloom.sources.scratch import materialize
-from vatloom.sources.stored import KeyedTable, VersionedTable
+from vatloom.sources.stored import VersionedTable
 from vatloom.streaming.base import StoredStream, for_each_batch
+from vatloom.streaming.history import History
 
 
 class MonthlyVatReturn(StoredStream):
@@ -41,7 +41,7 @@ class MonthlyVatReturn(StoredStream):
     def __init__(self, spark: SparkSession, path: str, accounts: Accounts = DEFAULT_ACCOUNTS):
         super().__init__(spark, path)
         self._accounts = accounts
-        self._subtotals = VersionedTable(spark, f"{path}/subtotals", struct(*self.SCHEMA, nr=LONG))
+        self._subtotals = History(spark, f"{path}/subtotals", struct(*self.SCHEMA, nr=LONG))
         self._totals = VersionedTable(spark, f"{path}/totals", self.SCHEMA)
 
     def read(self) -> DataFrame:
@@ -51,12 +51,11 @@ class MonthlyVatReturn(StoredStream):
         return for_each_batch(stream, self._add)
 
     def _add(self, lines: DataFrame, batch: int) -> None:
-        self._subtotals.write_part(batch, self._subtotal(lines))
-        arrived = self._subtotals.read([batch])
+        arrived = self._subtotals.write(batch, self._subtotal(lines))
         due = arrived.filter(is_invoice()).unionByName(self._memos_due(arrived, batch))
         totals = (
             due.select(*self.SCHEMA.names)
-            .unionByName(self._totals.read_latest(before=batch))
+            .unionByName(self._totals.read([batch - 1] if batch else []).drop("version"))
             .filter("line_count > 0")
             .groupBy("month_start", "jrntp", "vatid")
             .agg(
@@ -83,12 +82,11 @@ class MonthlyVatReturn(StoredStream):
 
     def _memos_due(self, arrived: DataFrame, batch: int) -> DataFrame:
         """A memo subtotal is due in its own batch or that of the memo's first code, if later."""
-        so_far = self._subtotals.read_before(batch + 1)
+        so_far = self._subtotals.before(batch, arrived).unionByName(arrived.filter(is_memo()))
         # This window sees one row per month, VAT code and batch, however many lines a memo has.
         first_coded = F.expr("min(nvl2(vatid, version, NULL))").over(Window.partitionBy("nr"))
         return (
-            rows_with(so_far, arrived, "nr")
-            .withColumn("first_coded", first_coded)
+            so_far.withColumn("first_coded", first_coded)
             .filter(f"first_coded IS NOT NULL AND greatest(version, first_coded) = {batch}")
             .drop("first_coded")
         )
@@ -110,25 +108,19 @@ class LiveVatTable(StoredStream):
     ):
         super().__init__(spark, path)
         self._master, self._accounts = master, accounts
-        self._lines = VersionedTable(spark, f"{path}/lines", LINES.schema)
-        self._records = KeyedTable(spark, f"{path}/records", BY_TRANSACTION_SCHEMA, key="nr")
+        self._lines = History(spark, f"{path}/lines", LINES.schema)
+        self._records = History(spark, f"{path}/records", BY_TRANSACTION_SCHEMA, replacing=True)
 
     def read(self) -> DataFrame:
         return merge_transactions(self._records.read())
 
-    def compact(self) -> None:
-        """Fold the batches so far into one copy of the table, which makes reading faster."""
-        self._records.compact()
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream.filter(is_invoice_or_memo()), self._rebuild_touched)
 
     def _rebuild_touched(self, lines: DataFrame, batch: int) -> None:
-        self._lines.write_part(batch, lines.sortWithinPartitions("nr"))
-        touched = self._lines.read([batch])
+        touched = self._lines.write(batch, lines.sortWithinPartitions("nr"))
         if batch > 0:
-            earlier = rows_with(self._lines.read_before(batch), touched, "nr")
-            touched = touched.unionByName(materialize(earlier))
+            touched = touched.unionByName(materialize(self._lines.before(batch, touched)))
         # Lines are only ever added, so a transaction that had records still has some.
         records = vat_table_by_transaction(touched.drop("version"), self._master, self._accounts)
-        self._records.replace(batch, records)
+        self._records.write(batch, records)
