@@ -83,6 +83,7 @@ _PARTY_POOLS = {
     "custbillingcountry": [None, "", "NL", "DE", "DE", "FR"],
     "custtranscountry": [None, None, "", "BE"],
 }
+_REVERSE_CHARGE = {"kind": "reverse_charge", "assessperc": "5.5"}
 
 
 def audit_file(seed=1):
@@ -103,6 +104,13 @@ def audit_file(seed=1):
         "line_deliveries": deliveries,
         "customer_supplier": _parties(draw),
         "company_header": [COMPANY],
+        "vat_code_rules": [
+            {"vatid": "S21", "direction": "sale", "kind": "standard", "returnbox": "A1"},
+            {"vatid": "S00", "direction": "sale", "kind": "exempt"},
+            {"vatid": "P55", "direction": "purchase", "returnbox": "A1"} | _REVERSE_CHARGE,
+            {"vatid": "s21", "direction": "purchase", "returnbox": "D1"},
+            {"vatid": "", "direction": "Sale", "returnbox": "A1"},
+        ],
         "vat_codes": [{"vatid": "S21", "vatdesc": "a | b"}, {"vatid": "S00"}, {"vatid": ""}],
         "general_ledger": _chart(),
         "transactions_total": _exports(draw),

@@ -42,7 +42,14 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(table: DataFrame, sql: str, folder: str) -> None:
     columns, expected = run_sql(sql, folder)
     assert table.columns == columns
-    assert_same_rows(rows_of(table), expected)
+    actual = rows_of(table)
+    assert_same_rows(actual, expected)
+    assert _value_types(columns, actual) == _value_types(columns, expected)
+
+
+def _value_types(columns: list[str], rows: list[tuple]) -> dict[str, set[type]]:
+    """Tells whole numbers, decimals and doubles apart, which compare as equal."""
+    return {name: set(map(type, values)) for name, values in zip(columns, zip(*rows))}
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -61,5 +61,5 @@ def awkward_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
-    """A company header and six tables without rows."""
+    """A company header and all other tables without rows."""
     return write_folder(tmp_path_factory.mktemp("empty"))

@@ -14,9 +14,17 @@ from vatloom.audit import (
     tie_outs,
 )
 from vatloom.models import forecast, suggestions, unusual
-from vatloom.plans import line_classes, parties, records, scope, signs, vat_table
+from vatloom.plans import line_classes, parties, records, scope, signs, vat_table, views
 from vatloom.plans.deliveries import vat_table_changes_query
-from vatloom.reports import balances, estimates, foreign_trade, party_ledgers, payments, vat_returns
+from vatloom.reports import (
+    balances,
+    estimates,
+    filing,
+    foreign_trade,
+    party_ledgers,
+    payments,
+    vat_returns,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -38,7 +46,9 @@ QUERIES: dict[str, Query] = {
     "vat_table": vat_table.vat_table_query,
     "duplicate_record_keys": vat_table.duplicate_record_keys_query,
     "vat_table_changes": vat_table_changes_query,
+    "view_summaries": views.view_summaries_query,
     # Reports
+    "deductible_proportion": filing.deductible_proportion_query,
     "vat_return": vat_returns.vat_return_query,
     "vat_return_corrections": vat_returns.vat_return_corrections_query,
     "late_postings": vat_returns.late_postings_query,

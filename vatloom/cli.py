@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vatloom.catalog import QUERIES
 from vatloom.functions.accounts import DEFAULT_ACCOUNTS, Accounts
 from vatloom.jobs.backfill import YearlyVatTable
+from vatloom.jobs.compaction import LedgerHistory
 from vatloom.jobs.export import export_vat_table
 from vatloom.jobs.incremental import StoredLedger, StoredVatTable
+from vatloom.jobs.intake import take_in
 from vatloom.jobs.layout import Layout
 from vatloom.jobs.many_companies import export_companies
 from vatloom.jobs.validation import validate_ledger
@@ -21,11 +23,19 @@ from vatloom.landing.folder import list_folder
 from vatloom.landing.json_to_csv import convert_json_folder
 from vatloom.models.suggestions import DEFAULT_LEARN_BEFORE
 from vatloom.plans.vat_table import read_master_data
+from vatloom.plans.views import create_views
+from vatloom.reports.filing import file_returns
 from vatloom.reports.party_ledgers import DEFAULT_REPORTING_DATE
 from vatloom.session import build_session
 from vatloom.sources.publish import publish_csv, publish_parquet
 from vatloom.sources.schemas import DELIVERIES, LINES
-from vatloom.sources.tables import InputError, check_folder, read_deliveries, read_lines
+from vatloom.sources.tables import (
+    InputError,
+    check_folder,
+    read_deliveries,
+    read_lines,
+    read_vat_rules,
+)
 from vatloom.streaming.base import arriving
 from vatloom.streaming.json_files import JsonConversions, landed_files
 from vatloom.streaming.ledger import ControlTotals, DistinctLines, LatestTransactions
@@ -101,6 +111,36 @@ def _update(spark: SparkSession, options: Namespace) -> None:
         table.compact()
 
 
+def _intake(spark: SparkSession, options: Namespace) -> None:
+    """Load an audit file with other spellings, narrower types or extra columns."""
+    _deliver(take_in(spark, options.data, options.target), options.out)
+
+
+def _file_returns(spark: SparkSession, options: Namespace) -> None:
+    """Publish each quarter's VAT return by box, and the lines that fit no return."""
+    lines = read_lines(spark, check_folder(spark, options.data))
+    rules = read_vat_rules(spark, options.data)
+    filing = file_returns(lines, rules, options.target, options.accounts)
+    log.info("lines to review: %d", filing.review.count())
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Append a ledger and its deliveries to a history of all versions."""
+    lines = read_lines(spark, check_folder(spark, options.data))
+    LedgerHistory(spark, options.target).catch_up(lines, read_deliveries(spark, options.data))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge a history's files, without the versions that were superseded by a date."""
+    LedgerHistory(spark, options.target).compact(options.cutoff)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL on the views cus, vatc, gl, head, main, xg, xa, xv and vat_table."""
+    create_views(spark, check_folder(spark, options.data), options.accounts)
+    _deliver(spark.sql(options.statement), options.out)
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Split ledger lines into accepted ones and a quarantine."""
     quarantine = validate_ledger(spark, options.lines, options.target).quarantine
@@ -122,8 +162,8 @@ def _list(spark: SparkSession, options: Namespace) -> None:
 
 def _convert_csv(spark: SparkSession, options: Namespace) -> None:
     """Convert a folder's semicolon CSV files into Parquet tables beside them."""
-    parts = convert_csv_folder(spark, options.folder).parts.rows
-    log.info("files converted: %d", parts.filter("is_last").count())
+    outputs = convert_csv_folder(spark, options.folder).outputs
+    log.info("files converted: %d", sum(map(len, outputs.values())))
 
 
 def _convert_json(spark: SparkSession, options: Namespace) -> None:
@@ -156,8 +196,6 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         case _:
             raise InputError("the VAT table needs --master-data")
     table.start(arriving(spark, options.inbox, schema), options.every).awaitTermination()
-    if options.compact and isinstance(table, LatestTransactions | LiveVatTable):
-        table.compact()
     if options.out:
         _deliver(table.read(), options.out)
 
@@ -185,6 +223,8 @@ _ARGUMENTS = {
     "folder": {"help": "landing folder"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "target": {"help": "folder of the table to keep"},
+    "cutoff": {"type": date.fromisoformat, "help": "earliest date for which the ledger is kept"},
+    "statement": {"help": "a Spark SQL query"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
     "--upload-date": {
         "type": date.fromisoformat,
@@ -250,6 +290,11 @@ def _parser() -> ArgumentParser:
         "data target --work-date --compact --trade-accounts",
         tables=("ledger", "vat_table"),
     )
+    add("intake", _intake, "data target --out")
+    add("file-returns", _file_returns, "data target --trade-accounts")
+    add("archive", _archive, "data target")
+    add("compact", _compact, "target cutoff")
+    add("sql", _sql, "data statement --out --trade-accounts")
     add("validate", _validate, "lines target")
     purposes = "".join(f"\n  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
     add(
@@ -265,7 +310,7 @@ def _parser() -> ArgumentParser:
     add(
         "stream",
         _stream,
-        "inbox target --master-data --every --compact --out --trade-accounts",
+        "inbox target --master-data --every --out --trade-accounts",
         tables=_STREAMS,
     )
     return parser
