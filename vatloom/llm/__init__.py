@@ -1,12 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library depends on this package. Operators that add columns keep the other
-columns of their input, and replace those that have the name of an added one.
+columns of their input, and replace those that have the name of an added one. An empty table always
+gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors don't need it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
