@@ -144,7 +144,7 @@ def convert_both(spark, folder, files):
 def test_a_rerun_replaces_outputs_whole_and_withdraws_those_of_emptied_files(spark, tmp_path):
     large = {"csv": confusing_csv(100), "json": confusing_json(100)}
     convert_both(spark, tmp_path, {f"{n}.{kind}": large[kind] for n in "xy" for kind in large})
-    stopped_run = {f".converting-{kind}/0/file_no=0/part-0": "half" for kind in large}
+    stopped_run = {f".converting-{kind}/file_no=0/part-0": "half" for kind in ("csv-0", "json")}
     changed = {"x.csv": confusing_csv(3), "x.json": confusing_json(3), "y.csv": "", "y.json": "[]"}
     convert_both(spark, tmp_path, stopped_run | changed)
     assert sorted(os.listdir(tmp_path)) == sorted([*changed, "x.parquet", "x.json.csv"])
