@@ -4,8 +4,8 @@ import pytest
 
 from tests import awkward
 from tests.rows import write_folder
-from tests.settings import AS_IF_LARGE, configured
-from vatloom.session import build_session
+from tests.settings import AS_IF_LARGE
+from vatloom.session import build_session, configured
 
 # On tables this small, fully optimising the generated code costs more than it saves.
 JVM_OPTIONS = (

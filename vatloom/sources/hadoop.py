@@ -32,14 +32,14 @@ class HadoopPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "HadoopPath":
-        return self._named(self._path, name)
+        return self._at(self._to_path(self._path, f"./{name}"))
 
     @property
     def name(self) -> str:
         return self._path.getName()
 
-    def sibling(self, name: str) -> "HadoopPath":
-        return self._named(self._path.getParent(), name)
+    def parent(self) -> "HadoopPath":
+        return self._at(self._path.getParent())
 
     def uri(self) -> str:
         """The absolute, percent-encoded form, as Spark reports it in `_metadata.file_path`."""
@@ -75,9 +75,9 @@ class HadoopPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"{self} can't be renamed to {target}")
 
-    def _named(self, parent: JavaObject, name: str) -> "HadoopPath":
+    def _at(self, path: JavaObject) -> "HadoopPath":
         other = copy(self)
-        other._path = self._to_path(parent, f"./{name}")
+        other._path = path
         return other
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from vatloom.sources.hadoop import HadoopPath
 from vatloom.sources.scratch import scratch_path
-from vatloom.sources.swap import is_replaceable, note_written, swap_in
+from vatloom.sources.swap import is_replaceable, note_written, restore, swap_in
 from vatloom.sources.tables import InputError, read_lines
 
 # Inner quotes are doubled. With a fixed line separator, a CR inside a value is read back as it is.
@@ -66,11 +66,15 @@ def pipe_csv_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
-    published, staged = (_output_path(spark, folder, each) for each in (name, f"tmp_{name}"))
-    writer.save(staged, mode="overwrite", partitionOverwriteMode="static")
-    swap_in(spark, note_written(HadoopPath(spark, staged)), HadoopPath(spark, published))
-    spark.catalog.refreshByPath(published)
-    return published
+    path = _output_path(spark, folder, name)
+    published = HadoopPath(spark, path)
+    staged = HadoopPath(spark, _output_path(spark, folder, f"tmp_{name}"))
+    if staged.exists():
+        restore(published)
+    writer.save(str(staged), mode="overwrite", partitionOverwriteMode="static")
+    swap_in(spark, note_written(staged), published)
+    spark.catalog.refreshByPath(path)
+    return path
 
 
 def _output_path(spark: SparkSession, folder: str, name: str) -> str:

@@ -33,6 +33,14 @@ def swap_in(spark: SparkSession, staged: HadoopPath, published: HadoopPath) -> N
     _release(spark, earlier)
 
 
+def restore(published: HadoopPath) -> None:
+    """After a stop between the two renames, show the earlier output again."""
+    if not published.exists():
+        names = (entry.name for entry in published.parent().entries())
+        if kept := [name for name in names if name.startswith(_aside_prefix(published))]:
+            (published.parent() / max(kept)).move_to(published)
+
+
 def retire(spark: SparkSession, output: HadoopPath) -> None:
     """Take an output, if there is one, out of sight in one step."""
     _release(spark, _set_aside(output))
@@ -53,11 +61,15 @@ def is_replaceable(path: HadoopPath) -> bool:
 def _set_aside(output: HadoopPath) -> HadoopPath | None:
     if not output.exists():
         return None
-    aside = output.sibling(f".{output.name}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    aside = output.parent() / f"{_aside_prefix(output)}{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     output.move_to(aside)
     return aside
 
 
+def _aside_prefix(output: HadoopPath) -> str:
+    return f".{output.name}.replaced-"
+
+
 def _release(spark: SparkSession, aside: HadoopPath | None) -> None:
     if aside is None:
         return
