@@ -1,7 +1,10 @@
 from collections import Counter
 from math import sqrt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tests.llm.corpus import (
@@ -13,7 +16,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from vatloom.llm.curriculum import mix_sources
+from vatloom.llm.curriculum import mix_sources, number_as_stored
 from vatloom.llm.queries import training_mix
 
 
@@ -83,3 +86,23 @@ def test_repeated_rows_and_null_ids_are_neither_lost_nor_multiplied(spark):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="none negative"):
         mix_sources(spark.createDataFrame(documents(["a"])), schedule(spark, web=[1.0, -1.0]))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_stored_rows_are_numbered_as_written_though_read_largest_file_first(spark, tmp_path):
+    first = 0
+    for part, size in {"00000": 2, "00001": 0, "00002": 900, "99999": 30, "100000": 400}.items():
+        table = pa.table({"id": pa.array(range(first, first + size), pa.int64())})
+        pq.write_table(table, tmp_path / f"part-{part}.parquet", row_group_size=100)
+        first += size
+    numbered = number_as_stored(spark.read.parquet(str(tmp_path)))
+    assert records(numbered, "id") == [{"id": n, "sequence_no": n} for n in range(first)]
+
+
+def test_rows_that_were_never_stored_are_numbered_as_they_come(spark):
+    docs = with_clashes(spark, documents(ODD_TEXTS * 2)).withColumn("_metadata", F.lit("own"))
+    numbered = number_as_stored(docs.orderBy(F.desc("doc_id")))
+    rows = records(numbered, "sequence_no")
+    assert numbered.columns == [*docs.columns, "sequence_no"]
+    assert [row["text"] for row in rows] == (ODD_TEXTS * 2)[::-1]
+    assert_clashes_survive(rows)

@@ -9,8 +9,10 @@ Only DataFrame functions are used. No task or list holds a whole source, or all
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,37 @@ def mix_sources(
     return Mix(docs, text, plan)
 
 
+def number_as_stored(rows: DataFrame) -> DataFrame:
+    """Add `sequence_no`, which numbers the rows of a Parquet table from 0 as they were written.
+
+    Spark reads a table's files largest first, so a stored mix doesn't come back in training order.
+    That order is recovered from each row's file and its place in it, without sorting the rows.
+    Rows that weren't read from one Parquet table are stored first, in the order that they have.
+    """
+    file, row, start = (unused_name(rows, name) for name in ("file", "row", "start"))
+    placed = _with_places(rows, file, row)
+    files = placed.groupBy(F.col(file).alias("name")).agg((F.max(row) + 1).alias("size"))
+    # Part numbers have five digits, or more if they need them.
+    written = OrderedRows.of(files, [F.length("name"), "name"]).running_sums(reached=F.col("size"))
+    starts = materialize(written.rows.selectExpr("name", "reached - size").toDF(file, start))
+    return (
+        lookup(placed, starts, file, "inner")
+        .withColumn("sequence_no", F.col(start) + F.col(row))
+        .drop(file, row, start)
+    )
+
+
+def _with_places(rows: DataFrame, file: str, row: str) -> DataFrame:
+    def placed(table: DataFrame) -> DataFrame:
+        origin = table.metadataColumn("_metadata")
+        return table.withColumns({file: origin["file_name"], row: origin["row_index"]})
+
+    if len({path.rpartition("/")[0] for path in rows.inputFiles()}) == 1:
+        with suppress(AnalysisException):
+            return placed(rows)
+    return placed(materialize(rows))
+
+
 def _unit(text: str) -> Column:
     return F.struct("doc_id", "source", F.xxhash64(text).alias("content"))
 
