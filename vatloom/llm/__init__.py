@@ -3,4 +3,7 @@
 Nothing else in the library depends on this package. Operators that add columns keep the other
 columns of their input, and replace those that have the name of an added one. An empty table always
 gives an empty result.
+
+A text may hold bytes that aren't UTF-8. Quality rules, personal data and tokens read them as
+U+FFFD, which a text that gets redacted keeps. The other operators take the bytes as they are.
 """

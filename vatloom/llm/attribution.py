@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.llm.arrays import Ragged, offsets_of, ranges, run_starts
-from vatloom.llm.batches import Columns, text_or_empty, with_computed
+from vatloom.llm.batches import Columns, readable_text, with_computed
 from vatloom.llm.bpe import BytePairCodec
 from vatloom.llm.vocabularies import MULTILINGUAL_RANKS, read_ranks, tokens_by_id
 
@@ -68,7 +68,7 @@ def count_tokens(
         spans = _character_spans(texts, token_sizes[tokens.values])
         return {"n_tokens": tokens.lengths, "section_counts": _attribute(*spans, tilings, rule)}
 
-    inputs = [text_or_empty(text)] + ([] if sections is None else [sections.cast(_SECTIONS)])
+    inputs = [readable_text(text)] + ([] if sections is None else [sections.cast(_SECTIONS)])
     return with_computed(docs, lambda: count, _COUNTS, *inputs)
 
 
@@ -76,10 +76,10 @@ def join_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, C
     """The text that some columns make when joined, nulls as empty, and a section for each."""
     start, sections = F.lit(0), []
     for name in fields:
-        end = start + F.length(text_or_empty(name))
+        end = start + F.length(readable_text(name))
         sections.append(F.struct(F.lit(name).alias("name"), start.alias("start"), end.alias("end")))
         start = end + len(separator)
-    return F.concat_ws(separator, *map(text_or_empty, fields)), F.array(*sections)
+    return F.concat_ws(separator, *map(readable_text, fields)), F.array(*sections)
 
 
 def _paragraphs(text: str) -> list[_Section]:

@@ -22,6 +22,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable_text(column: str) -> Column:
+    """Like `text_or_empty`, with U+FFFD in place of bytes that aren't UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like `name` that no column has."""
     taken = {column.lower() for column in rows.columns}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.llm.arrays import Ragged, offsets_of, scramble
-from vatloom.llm.batches import Columns, text_or_empty, with_computed
+from vatloom.llm.batches import Columns, readable_text, with_computed
 from vatloom.llm.pieces import PieceSplitter
 from vatloom.llm.vocabularies import MULTILINGUAL_RANKS, read_ranks, tokens_by_id
 
@@ -44,7 +44,7 @@ def encode_documents(
         return {"token_ids": ids.to_lists(), **decoded}
 
     added = "token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return with_computed(docs, lambda: encode, added, text_or_empty(text))
+    return with_computed(docs, lambda: encode, added, readable_text(text))
 
 
 def decode_documents(

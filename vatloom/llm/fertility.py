@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.llm.arrays import Ragged, dense_codes, run_starts
-from vatloom.llm.batches import Columns, text_or_empty, unused_name, with_computed
+from vatloom.llm.batches import Columns, readable_text, unused_name, with_computed
 from vatloom.llm.bpe import BytePairCodec
 from vatloom.llm.vocabularies import (
     MULTILINGUAL_RANKS,
@@ -75,6 +75,7 @@ class QualityRules:
 
     The band is that of its language and main script, or else of the script alone. Measures are
     averaged over the `vocabularies`, which are `.tiktoken` ranks or SentencePiece models.
+    `bands.fit_bands` derives the bands from a corpus.
     """
 
     min_words: int = 50
@@ -103,7 +104,7 @@ def judge_quality(
         tokenisers = [load() for load in loaders]
         return lambda texts, languages: _judge(texts, languages, rules, tokenisers)
 
-    return with_computed(docs, start, _MEASURES, text_or_empty(text), F.col(lang).cast("string"))
+    return with_computed(docs, start, _MEASURES, readable_text(text), F.col(lang).cast("string"))
 
 
 def drop_low_quality(

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vatloom.llm.batches import Columns, text_or_empty, unused_name, with_computed
+from vatloom.llm.batches import Columns, readable_text, unused_name, with_computed
 from vatloom.llm.pii.boosting import BoostedTrees, logistic
 from vatloom.llm.pii.candidates import SIGN_OF_DATA, propose
 from vatloom.llm.pii.features import describe
@@ -68,7 +68,7 @@ def find_personal_data(docs: DataFrame, detector: Detector, text: str = "text")
     def find(texts: pa.Array) -> Columns:
         return {"findings": detector.find(texts)}
 
-    return with_computed(docs, lambda: find, f"findings {_FINDINGS}", text_or_empty(text))
+    return with_computed(docs, lambda: find, f"findings {_FINDINGS}", readable_text(text))
 
 
 def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
@@ -83,7 +83,7 @@ def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame
         masked = [_masked(each.as_py(), found) if found else None for each, found in pairs]
         return {redacted: masked}
 
-    changed = with_computed(docs, lambda: replace, f"{redacted} string", text_or_empty(text))
+    changed = with_computed(docs, lambda: replace, f"{redacted} string", readable_text(text))
     return changed.withColumn(text, F.coalesce(redacted, text)).drop(redacted)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.llm.arrays import Ragged
-from vatloom.llm.batches import Columns, by_column, flat_map, text_or_empty, with_computed
+from vatloom.llm.batches import Columns, by_column, flat_map, readable_text, with_computed
 from vatloom.llm.pii.boosting import BoostedTrees, logistic
 from vatloom.llm.pii.candidates import propose
 from vatloom.llm.pii.detector import CANDIDATES_AT_ONCE, Detector
@@ -59,7 +59,7 @@ def _labelled_candidates(labelled: DataFrame) -> DataFrame:
             yield by_column(group)
 
     examples = labelled.select(
-        text_or_empty("text").alias("text"),
+        readable_text("text").alias("text"),
         F.col("spans").cast(SPANS_TYPE),
         F.xxhash64("text").alias("lot"),
     )
