@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to token ids, numbered in training order.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns they were given. What a stage does with null, empty and repeated rows is
@@ -8,8 +8,9 @@ stated at the operator that it calls.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatloom.llm.batches import text_or_empty
+from vatloom.llm.batches import readable_text
 from vatloom.llm.bpe import encode_documents
+from vatloom.llm.curriculum import number_as_stored
 from vatloom.llm.fertility import drop_low_quality
 from vatloom.llm.minhash import Similarity
 from vatloom.llm.near_duplicates import drop_near_duplicates
@@ -42,14 +43,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether decoding them gives the text back."""
-    return encode_documents(docs, round_trip=True).select(
+    """Each row's place in training, its token ids, and whether they decode to its text."""
+    return encode_documents(number_as_stored(docs), round_trip=True).select(
         "doc_id",
+        "sequence_no",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.col("decoded") == text_or_empty("text").cast("binary")).alias("round_trips"),
+        (F.col("decoded") == readable_text("text").cast("binary")).alias("round_trips"),
     )
 
 
