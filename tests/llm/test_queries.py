@@ -1,6 +1,7 @@
 """The queries on a data folder, and the pipeline."""
 
 from collections import Counter
+from hashlib import sha256
 from inspect import getmembers
 
 import pyarrow as pa
@@ -41,6 +42,39 @@ def test_empty_tables_give_no_rows(spark, small_folder, tmp_path, query):
     assert query(spark, folder_with(tmp_path, **tables)).collect() == []
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"nearest_vectors_query"}))
+def test_bytes_that_are_not_utf8_stop_no_query(spark, tmp_path, name):
+    # The corrupted texts and the address are made up for the test.
+    corrupted = [b"caf\xe9 jo@example.com \xff", prose(300, 0).encode() + b" a \xe2\x82", b"\x80"]
+    texts = pa.array(corrupted).view(pa.string())
+    pages = pa.table({"page_id": range(3), "url": texts, "html": texts})
+    result = QUERIES[name](spark, folder_with(tmp_path, documents=documents(texts), pages=pages))
+    rows = records(result, result.columns[0])
+    assert {row[result.columns[0]] for row in rows} == {0, 1, 2}
+
+    readable = [data.decode(errors="replace").encode() for data in corrupted]
+    expected = {
+        "decoded_sha256": [sha256(data).hexdigest() for data in readable],
+        "kept_sha256": [sha256(data).hexdigest() for data in corrupted],
+        "payload_bytes": list(map(len, corrupted)),
+        "spans": ["email:5:19", "", ""],
+        "n_words": [3, 302, 1],
+    }
+    for column in expected.keys() & set(result.columns):
+        assert [row[column] for row in rows] == expected[column]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tokens_are_numbered_in_the_order_of_the_mix(spark, small_folder):
+    mixed = corpus_pipeline.mix(spark, queries.read_documents(spark, small_folder), "")
+    order = mixed.toArrow()["doc_id"].to_pylist()
+    stored = materialize(mixed)
+    assert len(stored.inputFiles()) > 4
+    for docs in (stored, mixed):
+        rows = records(corpus_pipeline.tokenise(spark, docs, ""), "sequence_no")
+        assert [(row["sequence_no"], row["doc_id"]) for row in rows] == list(enumerate(order))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark):
     clean = [prose(300, seed) for seed in range(30)]
     # The address is made up for the test.
