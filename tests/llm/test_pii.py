@@ -86,12 +86,17 @@ def test_context_decides_what_is_redacted(spark, detector):
         f'token = "{"0123456789abcdef" * 2}" ok': 'token = "[SECRET]" ok',
         "from 2001:db8::8a2e:370:7334 and 192.0.2.1": "from [IP] and [IP]",
         "pay GB82 WEST 1234 5698 7654 32 now": "pay [IBAN] now",
+        "Jo lives at 12 Example Hill Road now": "Jo lives at [ADDRESS] now",
+        "Jo wohnt in der Musterstraße 7b.": "Jo wohnt in der [ADDRESS].",
+        "Adresse : 3 rue des Exemples, merci": "Adresse : [ADDRESS], merci",
+        "Jo vive en Calle Ejemplo 21 ahora": "Jo vive en [ADDRESS] ahora",
         f"{LONG_RUNS} x@example.org": f"{LONG_RUNS} [EMAIL]",
     }
     harmless = [
         "Your order 2025550147 has shipped",
         "published 1984-03-12 in the north",
         f"commit {'0123456789abcdef' * 2} fixes it",
+        "After the 1929 Wall Street crash, prices fell",
         "In 1990-2010 about 1,250,000 people left at 12:30:45, see version 2.0.",
         *ODD_TEXTS * 2,
     ]

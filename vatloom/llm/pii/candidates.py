@@ -9,6 +9,15 @@ _SPELLED_DOT = r"(?: ?[\[({]dot[\])}] ?| dot )"
 _MAILBOX = r"(?<![\w.%+-])[\w.%+-]{1,64}+"
 _LABEL = r"[\w-]{1,63}+"
 _SECRET_NAME = r"(?:password|passwd|pwd|secret|token|key)[\"']? ?[:=]"
+_NAME = r"[A-ZÀ-Þ][^\W\d_]{1,24}+"
+_NAMES = rf"{_NAME}(?:[ -]{_NAME}){{0,2}}"
+_HOUSE = r"[0-9]{1,5}+[A-Za-z]?"
+_ARTICLE = r"(?i:(?:de la|del|des|du|de) )?"
+# The words for a street in English, German, French and Spanish.
+_STREET = r"(?i:street|st|avenue|ave|road|rd|lane|drive|boulevard|blvd|court|way|place)"
+_STRASSE = r"(?i:straße|strasse|str\.|weg|gasse|platz|allee)"
+_RUE = r"(?i:rue|avenue|boulevard|impasse|chemin|allée)"
+_CALLE = r"(?i:calle|avenida|plaza|paseo)"
 
 # Every quantifier is bounded or possessive, so a search takes time in proportion to the text.
 _GENERATORS = (
@@ -24,6 +33,9 @@ _GENERATORS = (
     ("birth_date", r"(?<!\w)(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}[./-]){2}[0-9]{4})(?!\w)"),
     ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
     ("secret", rf"(?i){_SECRET_NAME} ?[\"']?(?P<value>[^\s\"',;]{{6,}}+)"),
+    ("address", rf"(?<!\w){_HOUSE}(?: {_NAMES} {_STREET}|,? {_RUE} {_ARTICLE}{_NAMES})(?!\w)"),
+    ("address", rf"(?<![\w-])[A-ZÄÖÜ][\w-]{{1,30}}{_STRASSE} {_HOUSE}(?!\w)"),
+    ("address", rf"(?<!\w){_CALLE} {_ARTICLE}{_NAMES},? {_HOUSE}(?!\w)"),
 )
 
 # A text without a match of this has no candidate and no certain span. It also suits Arrow's

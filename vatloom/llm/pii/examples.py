@@ -44,6 +44,10 @@ _AMBIGUOUS = {
     "national_id": ("#" * 9, "### ## ####"),
     "birth_date": ("19##-0#-1#", "20##-1#-2#", "2#/0#/19##", "1#.0#.200#", "#/#/19##"),
     "secret": ("%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23, "#" + "*" * 42 + "="),
+    "address": (
+        "### ^~ Street", "## ^~ ^~ Road", "#### ^~ Ave", "^~strasse ##", "^~weg #a",
+        "## rue de la ^~", "#, avenue ^~", "Calle ^~ ##", "Avenida del ^~, ###",
+    ),
 }
 _PASSWORDS = ("^~~##!", "#*********", "~_^~####")
 _HARMLESS = (

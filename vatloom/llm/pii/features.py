@@ -17,6 +17,7 @@ CUES = {
     "national_id": ("ssn", "social security", "national id", "passport", "tax id", "ausweis"),
     "birth_date": ("born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"),
     "secret": ("password", "passwd", "pwd", "secret", "token", "key", "bearer", "passwort"),
+    "address": ("address", "lives", "live", "ship to", "adresse", "wohnt", "habite", "vive en"),
 }
 # Words that announce numbers and codes that aren't personal.
 HARMLESS_CUES = (

@@ -5,7 +5,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "birth_date", "secret")
+KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "birth_date", "secret", "address")
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
