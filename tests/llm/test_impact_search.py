@@ -41,6 +41,13 @@ def test_many_shards_and_blocks_give_the_exact_ranking(spark):
     assert_same_rows(rows_of(hits), brute_force(rows, queries, 5))
 
 
+def test_a_saved_index_gives_the_exact_ranking(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).integers(-90, 90, (200, 8)).tolist()))
+    ImpactIndex.build(vector_table(spark, rows), shard_cells=200).save(f"{tmp_path}/index")
+    hits = ImpactIndex.load(spark, f"{tmp_path}/index").top_k(vector_table(spark, rows), 3, True)
+    assert_same_rows(rows_of(hits), brute_force(rows, rows, 3))
+
+
 def test_fewer_rows_than_asked_for_are_all_returned(spark):
     vectors = vector_table(spark, [(1, [2]), (2, [-3])]).withColumn("shard", F.lit("extra"))
     hits = ImpactIndex.build(vectors).top_k(vectors.filter("id = 1"), 5)

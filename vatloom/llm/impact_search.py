@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vatloom.llm.arrays import Ragged, offsets_of, run_starts
@@ -61,6 +61,17 @@ class ImpactIndex:
         dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(n_shards)))
         return cls(dealt.groupBy("shard").applyInArrow(_index_shard, _SHARD_COLUMNS), n_shards)
 
+    def save(self, folder: str) -> None:
+        """Write the index into a new folder, so that later searches needn't build it again."""
+        # A shard is a row of several megabytes, and a reader takes many rows of a file at once.
+        self.shards.write.option("maxRecordsPerFile", 4).parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ImpactIndex":
+        """The index that `save` wrote."""
+        shards = spark.read.schema(_SHARD_COLUMNS).parquet(folder)
+        return cls(shards, (shards.agg(F.max("shard")).first()[0] or 0) + 1)
+
     def top_k(
         self,
         queries: DataFrame,
