@@ -20,7 +20,9 @@ from vatloom.llm.arrays import Ragged, offsets_of, run_starts
 from vatloom.sources.scratch import materialize_with
 
 SHARD_CELLS = 1 << 19
-BLOCK_QUERIES = 1 << 10
+# Every block gets a copy of the index, so a block is about as large as a shard.
+BLOCK_QUERIES = 1 << 13
+_BLOCK_CELLS = 1 << 22
 _IMPACT_LEVELS = 32
 # The shares of a query's postings after which a proof is tried.
 _PROOF_POINTS = (1 / 16, 1 / 4, 1 / 2)
@@ -86,8 +88,10 @@ class ImpactIndex:
         """
         if k < 1:
             raise ValueError(f"k must be positive, not {k}")
-        queries, seen = materialize_with(_usable(queries), count=F.count("*"))
-        n_blocks = ceil(seen["count"] / block_queries) or 1
+        queries, seen = materialize_with(
+            _usable(queries), count=F.count("*"), cells=F.expr("nvl(sum(size(vector)), 0)")
+        )
+        n_blocks = ceil(max(seen["count"] / block_queries, seen["cells"] / _BLOCK_CELLS, 1))
         blocks = queries.selectExpr(
             "*",
             f"pmod(xxhash64(id, vector), {n_blocks}) AS block",
@@ -105,7 +109,8 @@ class ImpactIndex:
             return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "id", "score"])
 
         # A tile is much work for its size, so the partitions must not be merged by size.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # With spare tasks, tiles seldom wait for each other because their hashes collide.
+        tasks = 4 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards, blocks = (
             side.repartition(tasks, "shard", "block").groupBy("shard", "block")
             for side in (shards, blocks)
