@@ -1,11 +1,13 @@
 """Running array code on the rows of a DataFrame, a bounded amount of text at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +18,7 @@ Columns = Mapping[str, Any]
 
 # Working arrays are some tens of times as large as the text they describe.
 _CHUNK_SIZE = 1 << 21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: str) -> Column:
@@ -42,8 +45,10 @@ def with_computed(
 
     Every task calls `start` once. The function it returns gets each input as an Arrow array, for
     as many rows as keep the first input, a text or a list that is never null, to about 2 million
-    bytes or elements. A longer value is never cut.
+    bytes or elements. A longer value is never cut. A session that sets no limit on the bytes of an
+    Arrow batch is given one of about that size.
     """
+    _limit_batch_bytes(rows.sparkSession)
     declared = StructType.fromDDL(added)
     schema = to_arrow_schema(declared)
 
@@ -54,6 +59,8 @@ def with_computed(
             measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
             for chunk in chunks(measure(first).to_numpy(), _CHUNK_SIZE):
                 yield _batch(compute(*batch[chunk].flatten()), schema).to_struct_array()
+        del compute
+        release_memory()
 
     arguments = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     result = unused_name(rows, "computed")
@@ -75,6 +82,7 @@ def flat_map(
         for batch in batches:
             for columns in expand(batch):
                 yield _batch(columns, schema)
+        release_memory()
 
     return rows.mapInArrow(run, declared)
 
@@ -84,5 +92,19 @@ def by_column(rows: list[Columns]) -> Columns:
     return {name: [row[name] for row in rows] for name in rows[0]}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would hold its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _limit_batch_bytes(spark: SparkSession) -> None:
+    # A batch is buffered several times outside the heap. It ends with the row that passes the
+    # limit, so this one leaves room for that row within a chunk.
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _CHUNK_SIZE * 7 // 8)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(dict(columns), schema)

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from vatloom.llm.arrays import Ragged, dense_codes
-from vatloom.llm.batches import Columns, text_or_empty, unused_name, with_computed
+from vatloom.llm.batches import Columns, release_memory, text_or_empty, unused_name, with_computed
 from vatloom.llm.minhash import Similarity, band_buckets, shingle_sets
 from vatloom.operators.graphs import connected_components
 from vatloom.operators.joins import lookup
 from vatloom.sources.scratch import materialize, materialize_with
 
 BLOCK_SHINGLES = 500_000
+_LARGE_TILE_BYTES = 1 << 20
 
 
 def near_duplicate_groups(
@@ -189,7 +190,10 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
 
 def _further_stars(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def join_stars(tile: pa.Table) -> pa.Table:
-        return _join_stars(similarity, tile)
+        edges = _join_stars(similarity, tile)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
+        return edges
 
     filled = lookup(tiles, sets, "doc_id", "inner")
     return filled.groupBy("tile").applyInArrow(join_stars, "a long, b long")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vatloom.llm.batches import Columns, by_column, flat_map
 from vatloom.llm.pii.features import CUES, HARMLESS_CUES
 from vatloom.llm.pii.rules import KINDS, SPANS_TYPE, Span, digits_of, iban_remainder, passes_luhn
+from vatloom.sources.scratch import materialize
 
 # In a format, # is a digit, % a hex digit, ^ a capital, * a letter or digit, and ~ a filler word.
 _ALPHABETS = {
@@ -68,7 +69,8 @@ def made_up_examples(spark: SparkSession, n_examples: int = 8000, seed: int = 0)
         yield by_column([_example(Random(f"{seed}/{row}")) for row in batch["id"].to_pylist()])
 
     numbers = spark.range(n_examples, numPartitions=n_examples // 2000 + 1)
-    return flat_map(numbers, invent, f"text string, spans {SPANS_TYPE}")
+    # Unless stored, they would share a task with the next Python step and double the workers.
+    return materialize(flat_map(numbers, invent, f"text string, spans {SPANS_TYPE}"))
 
 
 def _example(random: Random) -> Columns:
