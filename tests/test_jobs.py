@@ -197,6 +197,34 @@ def test_a_backfill_that_dies_in_its_second_year_goes_on_without_the_ledger(
     assert_matches_sql(resumed.read(), spec_sql("vat_table"), small_folder)
 
 
+def test_a_backfill_writes_rows_as_they_come_instead_of_holding_them(spark, tmp_path, monkeypatch):
+    def two_years(_):
+        days = pa.array([date(2023, 1, 1), date(2024, 1, 1)] * 20_000)
+        for _ in range(50):
+            begun = pa.repeat(len(list(tmp_path.rglob("part-*"))), len(days))
+            yield pa.record_batch({"PostingDate_Invoice": days, "files_begun": begun})
+
+    columns = "PostingDate_Invoice date, files_begun long"
+    rows = spark.range(1, numPartitions=1).mapInArrow(two_years, columns)
+    monkeypatch.setattr("vatloom.jobs.backfill.vat_table", lambda *_: rows)
+    settings = spark.conf.getAll
+    years = YearlyVatTable(spark, str(tmp_path)).backfill(frame(spark, sale(1)), None)
+    assert years == ["2023", "2024"]
+    written = spark.read.parquet(str(tmp_path)).groupBy("year")
+    counted = written.agg(F.count("*"), F.max("files_begun"))
+    assert_same_rows(rows_of(counted), [(2023, 1_000_000, 2), (2024, 1_000_000, 2)])
+    assert spark.conf.getAll == settings
+
+
+def test_a_backfill_of_more_years_than_open_files_loses_no_row(spark, empty_folder, tmp_path):
+    lines = [row for nr in range(60) for row in sale(nr, trdt=date(1990 + nr % 30, 1, 1))]
+    table = YearlyVatTable(spark, str(tmp_path))
+    table.backfill(frame(spark, lines), read_master_data(spark, empty_folder))
+    published = rows_of(table.read().select("OrderID", "FinancialYear"))
+    assert_same_rows(published, [(nr, 1990 + nr % 30) for nr in range(60)])
+    assert len(table.complete_years()) == 30
+
+
 def test_more_companies_take_no_more_jobs(spark, tmp_path):
     layout, context = Layout.under(str(tmp_path)), spark.sparkContext
 

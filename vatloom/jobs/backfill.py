@@ -10,6 +10,7 @@ from vatloom.plans.parties import UNRESOLVED
 from vatloom.plans.scope import in_scope
 from vatloom.plans.vat_table import VAT_TABLE_SCHEMA, MasterData, read_master_data, vat_table
 from vatloom.sources.hadoop import WorkFolder
+from vatloom.sources.partitioned import writing_by_folder
 from vatloom.sources.schemas import TEXT, struct
 from vatloom.sources.scratch import scratch_path
 from vatloom.sources.stored import PartitionedTable
@@ -59,7 +60,8 @@ class YearlyVatTable:
         rows = vat_table(rows_near(lines, gross.filter(is_due), "nr"), master, accounts)
         due = rows.select("*", _year_of("PostingDate_Invoice")).filter(is_due)
         writer = due.write.option("partitionOverwriteMode", "static")
-        writer.parquet(str(self._staged), mode="overwrite", partitionBy="year")
+        with writing_by_folder(lines.sparkSession):
+            writer.parquet(str(self._staged), mode="overwrite", partitionBy="year")
         (self._staged / _STAGED).touch()
         return True
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from vatloom.operators.joins import lookup
 from vatloom.sources.hadoop import HadoopPath
+from vatloom.sources.partitioned import writing_by_folder
 from vatloom.sources.schemas import BOOLEAN, LONG, TEXT, struct
 from vatloom.sources.swap import swap_in
 
@@ -53,9 +54,9 @@ class PartitionedTable:
 
     def write_parts(self, parts: Iterable[int | str], rows: DataFrame) -> None:
         """Write several parts in one pass. `rows` must hold rows for each of them and no others."""
-        rows.select(*self._schema.names).write.option("partitionOverwriteMode", "dynamic").parquet(
-            self._path, mode="overwrite", partitionBy=self._column
-        )
+        writer = rows.select(*self._schema.names).write.option("partitionOverwriteMode", "dynamic")
+        with writing_by_folder(rows.sparkSession):
+            writer.parquet(self._path, mode="overwrite", partitionBy=self._column)
         for part in parts:
             self._mark(part)
 
