@@ -181,6 +181,24 @@ def test_many_small_files_are_shared_among_the_tasks_of_one_write(spark, tmp_pat
     assert len(set(tasks)) == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("kind", ["csv", "json"])
+def test_no_step_of_a_conversion_starts_a_task_per_file(spark, tmp_path, kind):
+    tracker = spark.sparkContext.statusTracker()
+    count = 40 + 4 * spark.sparkContext.defaultParallelism
+    earlier = set(tracker.getJobIdsForGroup())
+    if kind == "csv":
+        folder = write_files(tmp_path, {f"{n}.csv": f"a\n{n}\n" for n in range(count)})
+        found = convert_csv_folder(spark, folder).profile().select("output_name", "abs_sum")
+        assert dict(rows_of(found)) == {f"{n}.parquet": n for n in range(count)}
+    else:
+        folder = write_files(tmp_path, {f"{n}.json": json.dumps([{"a": n}]) for n in range(count)})
+        found = convert_json_folder(spark, folder).cells().select("output_name", "cell")
+        assert dict(rows_of(found)) == {f"{n}.json.csv": str(n) for n in range(count)}
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < count / 2
+
+
 def test_a_folder_without_matching_files_gives_nothing(spark, tmp_path):
     assert list_folder(spark, str(tmp_path)).collect() == []
     assert convert_csv_folder(spark, str(tmp_path)).profile().collect() == []

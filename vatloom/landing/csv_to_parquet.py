@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha224
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from vatloom.landing.folder import (
     LandingFolder,
     file_names,
+    listing_in_batches,
     pages,
     path_part,
     put_outputs,
@@ -112,9 +114,10 @@ def convert_csv_folder(spark: SparkSession, folder: str) -> CsvConversion:
     without even a header gets no output, and loses the one it had.
     """
     landing, outputs = LandingFolder.at(spark, folder), defaultdict(list)
-    for names in pages(file_names(spark, landing, ".csv")):
-        for schema, converted in _convert(spark, landing, names).items():
-            outputs[schema] += map(_output_name, converted)
+    with listing_in_batches(spark):
+        for names in pages(file_names(spark, landing, ".csv")):
+            for schema, converted in _convert(spark, landing, names).items():
+                outputs[schema] += map(_output_name, converted)
     return CsvConversion(spark, landing, dict(outputs))
 
 
@@ -193,16 +196,14 @@ def _write(
     spark: SparkSession, folder: LandingFolder, paths: dict[str, str], schema: _Schema, group: int
 ) -> None:
     """Write and publish the outputs of files with one schema, given each name's readable path."""
-    numbers = pa.table({"part": list(map(_last_part, paths.values())), _FILE: range(len(paths))})
     columns = (f"CAST(c{i} AS {to.name}) AS {_quoted(name)}" for i, (name, to) in enumerate(schema))
-    typed = (
-        _fields(spark, list(paths.values()), len(schema))
-        # A page of the listing bounds this broadcast.
-        .join(F.broadcast(spark.createDataFrame(numbers)), "part")
-        .selectExpr(*columns, _quoted(_FILE))
+    # A table is staged under the digest of its file's name, so tasks need no list of the files.
+    typed = _fields(spark, list(paths.values()), len(schema)).selectExpr(
+        *columns, f"sha2(part, 224) AS {_quoted(_FILE)}"
     )
     staged = stage(spark, folder, f"csv-{group}", typed.write.format("parquet").partitionBy(_FILE))
-    tables = [staged / f"{_FILE}={number}" for number in range(len(paths))]
+    digests = (sha224(_last_part(path).encode()).hexdigest() for path in paths.values())
+    tables = [staged / f"{_FILE}={digest}" for digest in digests]
     if without_rows := [table for table in tables if not table.exists()]:
         typed.drop(_FILE).limit(0).write.parquet(str(staged / "empty"))
         note_written(staged / "empty")
@@ -216,7 +217,8 @@ def _read_back(spark: SparkSession, paths: Sequence[str], schema: _Schema) -> Da
     declared = ", ".join(f"{_quoted(name)} {each.name}" for name, each in schema)
     # Adding zero gives -0.0 and 0.0, which are one value, one spelling.
     cells = (f"string({_quoted(name)}{' + 0' * (each.name == 'double')})" for name, each in schema)
-    tables = spark.read.schema(declared).parquet(*paths)
+    with listing_in_batches(spark):
+        tables = spark.read.schema(declared).parquet(*paths)
     return tables.select(path_part(2), F.expr(f"array({', '.join(cells)}) AS cells"))
 
 

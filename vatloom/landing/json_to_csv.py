@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 from vatloom.landing.folder import (
     LandingFolder,
     file_names,
+    listing_in_batches,
     pages,
     path_part,
     put_outputs,
@@ -149,7 +150,8 @@ def _read_back(
     parts = [path.rpartition("/")[2] for path in paths]
     outputs = pa.table({"part": parts, "output_name": list(headers), "width": widths})
     schema = ", ".join(f"c{i} string" for i in range(max(widths)))
-    files = spark.read.csv(paths, schema, multiLine=True, escape='"', lineSep="\n")
+    with listing_in_batches(spark):
+        files = spark.read.csv(paths, schema, multiLine=True, escape='"', lineSep="\n")
     # One task reads a file from its start, so its lines get consecutive numbers.
     number = F.monotonically_increasing_id().alias("number")
     lines = materialize(files.select(path_part(2), number, F.array(files.columns).alias("cells")))
