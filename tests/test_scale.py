@@ -9,6 +9,7 @@ from tests.rows import frame, sale
 from vatloom.audit.completeness import debit_credit_totals_query
 from vatloom.models.forecast import vat_forecast_query
 from vatloom.operators.ranges import rows_near
+from vatloom.operators.voting import suggest_labels
 from vatloom.plans.records import vat_records, vat_records_query
 from vatloom.plans.vat_table import read_master_data, vat_table
 from vatloom.reports.party_ledgers import party_statements
@@ -68,6 +69,17 @@ def test_the_statement_of_one_dominant_party_comes_from_many_tasks(spark, as_if_
     assert largest_share(statement) < 0.5
 
 
+def test_more_cases_or_labels_are_scored_by_more_tasks_not_larger_ones(spark):
+    for labels, cases in [(100, 100_000), (1_000, 100_000), (1_000, 300_000)]:
+        examples = spark.range(labels).selectExpr("id AS account", "array(id) AS clues")
+        asked = spark.range(cases).selectExpr("array(id) AS clues")
+        plan = plan_of(suggest_labels(examples, asked, "account"))
+        tasks, origin = re.search(r"\(case#\d+, (\d+)\), (REPARTITION\w+)", plan).groups()
+        assert labels * cases / int(tasks) <= 500_000
+        # Spark merges the partitions of any other kind of shuffle again.
+        assert origin == "REPARTITION_BY_NUM"
+
+
 def test_a_scan_reads_only_the_columns_in_use(spark, small_folder):
     plan = plan_of(debit_credit_totals_query(spark, small_folder))
     assert "ReadSchema: struct<amnttp:string,amnt:decimal(18,2)>" in plan

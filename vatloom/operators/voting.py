@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatloom.operators.joins import lookup
+from vatloom.sources.scratch import materialize_with
 
 # A clue weighs its chance of giving the same label twice, to this power.
 _SHARPNESS = 4
 # Votes are whole numbers, so that their sums, and with them any ties, don't depend on row order.
 _FULL_VOTE = 10**12
+# A task holds one score per case and label. This limit doesn't change any result.
+SCORES_PER_TASK = 500_000
 
 
 def clue(kind: str, *values: Column | str) -> Column:
@@ -25,18 +28,24 @@ def suggest_labels(examples: DataFrame, cases: DataFrame, label: str) -> DataFra
     """Add `suggestion` and `confidence`, its share of the votes, to each case.
 
     Both tables have `clues`, an array without repeats. Without examples both new columns are null.
-    Cases with the same clues are scored once.
+    Cases with the same clues are scored once. Calling this runs the jobs that learn the votes and
+    count the cases.
     """
     # Every row also has this clue, so a case with none but unknown clues gets the commonest label.
     each_clue = F.explode(F.array_append("clues", clue("any"))).alias("clue")
-    votes = _votes(examples.select(F.col(label).alias("label"), each_clue))
+    sightings = examples.select(F.col(label).alias("label"), each_clue)
+    votes, learned = materialize_with(_votes(sightings), labels=F.max(F.size("sightings")))
 
     keyed = cases.withColumn("case", F.unhex(F.md5(F.col("clues").cast("string"))))
-    asked = keyed.select("case", "clues").distinct().select("case", each_clue)
+    asked, seen = materialize_with(keyed.select("case", "clues").distinct(), cases=F.count("*"))
+    # Votes compress so well that Spark, going by their bytes, would give a task far too many cases.
+    scores = seen["cases"] * (learned["labels"] or 0)
+    tasks = max(scores // SCORES_PER_TASK + 1, cases.sparkSession.sparkContext.defaultParallelism)
     verdicts = (
-        lookup(asked, votes, "clue", "inner")
+        # Both tables are many times larger in memory than stored, so neither is broadcast.
+        lookup(asked.select("case", each_clue), votes.hint("merge"), "clue", "inner")
         # A clue's votes travel as one row. Both counts below then need no further shuffle.
-        .repartition("case")
+        .repartition(tasks, "case")
         .select("case", "weight", F.inline("sightings"))
         .groupBy("case", "label")
         .agg(F.expr("sum(ceil(weight * count)) AS score"))
