@@ -64,6 +64,19 @@ def test_bytes_that_are_not_utf8_stop_no_query(spark, tmp_path, name):
         assert [row[column] for row in rows] == expected[column]
 
 
+def test_a_shared_passage_is_removed_for_its_bytes_not_its_words(spark, tmp_path):
+    many_words, one_word = prose(99, 1)[:399], prose(150, 2).replace(" ", "")[:400]
+    assert len(many_words.split()) > 50
+    texts = [f"{mark}{passage}{mark}" for passage in (many_words, one_word) for mark in "12"]
+    result = queries.removed_repeats_query(spark, folder_with(tmp_path, documents=documents(texts)))
+    rows = records(result)
+
+    counts = [(row["n_bytes"], row["n_removed"], row["n_spans"]) for row in rows]
+    assert counts == [(401, 0, 0), (401, 0, 0), (402, 400, 1), (402, 400, 1)]
+    digests = [sha256(kept.encode()).hexdigest() for kept in (*texts[:2], "11", "22")]
+    assert [row["kept_sha256"] for row in rows] == digests
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_tokens_are_numbered_in_the_order_of_the_mix(spark, small_folder):
     mixed = corpus_pipeline.mix(spark, queries.read_documents(spark, small_folder), "")
