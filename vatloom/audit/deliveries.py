@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, StructField
+from pyspark.sql.types import StringType
 
 from vatloom.functions.amounts import debit, total
+from vatloom.functions.cells import stacked_cells
 from vatloom.functions.keys import fingerprint
 from vatloom.operators.joins import lookup
 from vatloom.sources.schemas import LINES
@@ -14,11 +15,10 @@ from vatloom.sources.tables import read_deliveries, read_lines
 def column_profile(lines: DataFrame) -> DataFrame:
     """Per journal type and column: how often it is null or blank, its exact variety, its length."""
     fields = [field for field in LINES.schema if field.name != "jrntp"]
-    cells = ", ".join(f"{index}, {_text_and_number(field)}" for index, field in enumerate(fields))
     names = F.lit([field.name for field in fields])
     is_text = F.lit([field.dataType == StringType() for field in fields])[F.col("index")]
     return (
-        lines.selectExpr("jrntp", f"stack({len(fields)}, {cells}) AS (index, text, number)")
+        lines.selectExpr("jrntp", stacked_cells(fields))
         .groupBy("jrntp", "index", "text", "number")
         .count()
         .selectExpr("*", "text IS NULL AND number IS NULL AS is_null")
@@ -72,19 +72,6 @@ def delivery_changes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _text_and_number(field: StructField) -> str:
-    """A cell as text or as a whole number, which groups far faster than its spelling would."""
-    match field.dataType:
-        case StringType():
-            return f"{field.name}, NULL"
-        case DateType():
-            return f"NULL, bigint(unix_date({field.name}))"
-        case DecimalType(scale=scale):
-            return f"NULL, bigint({field.name} * {10**scale})"
-        case _:
-            return f"NULL, bigint({field.name})"
-
-
 def column_profile_query(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns the source fills for each journal type, to check before mapping it."""
     return column_profile(read_lines(spark, folder))

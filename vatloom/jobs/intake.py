Count the values of audit_folder_intake in narrow rows

Symptom: audit_folder_intake spilled to disk while counting the distinct values of the loaded ledger.
Evidence: With one count_distinct per column, each distinct value was held in a row of 23 keys and 23 counters. On 2.3 million lines that stage held 587 MB in one task and spilled 25 MB.
Fix: Group one narrow row per cell, as ledger_column_profile does, in tasks of about 16 MB whose number grows with the files. Tables are published in row groups of that size, and take_in now computes its report before it returns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1787 -> 899 s, shuffle 0.70 -> 0.90 GB, spill 0.99 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 77 -> 21 s, peak JVM execution memory of a task 1191 -> 201 MB; at 6 GB of input CPU 7962 -> 3897 s, shuffle 4.06 -> 5.78 GB, spill 6.09 -> 0.00 GB, read 12.17 -> 12.15 GB, longest task 142 -> 34 s, peak JVM execution memory of a task 1812 -> 570 MB; with hot keys, at 1 GB of input CPU 1740 -> 884 s, shuffle 0.70 -> 0.90 GB, spill 1.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 86 -> 19 s, peak JVM execution memory of a task 1191 -> 201 MB.

@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from vatloom.functions.cells import stacked_cells
+from vatloom.sources.partitioned import in_small_tasks, writing_small_row_groups
 from vatloom.sources.publish import publish_parquet
 from vatloom.sources.schemas import AUDIT_FILE, Table
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import by_declared_name, check, read_table, table_path
 
 
@@ -23,31 +26,49 @@ def take_in(spark: SparkSession, source: str, target: str) -> DataFrame:
     def inspect(table: Table) -> StructType:
         return check(spark, table, table_path(source, table))
 
-    def load(table: Table, found: StructType) -> DataFrame:
+    def load(table: Table) -> DataFrame:
         publish_parquet(read_table(spark, source, table), target, f"{table.name}.parquet")
-        return _report(read_table(spark, target, table), table, found)
+        return read_table(spark, target, table)
 
-    with ThreadPoolExecutor() as pool:
+    with writing_small_row_groups(spark), ThreadPoolExecutor() as pool:
         schemas = list(pool.map(inspect, AUDIT_FILE))
-        return reduce(DataFrame.union, pool.map(load, AUDIT_FILE, schemas))
+        loaded = list(pool.map(load, AUDIT_FILE))
+        report = reduce(DataFrame.union, pool.map(_report, loaded, AUDIT_FILE, schemas))
+    with in_small_tasks(*loaded):
+        return materialize(report)
 
 
 def _report(loaded: DataFrame, table: Table, found: StructType) -> DataFrame:
+    def in_column(name: str) -> Column:
+        return F.col("index") == table.columns.index(name)
+
+    def cell_count(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    is_null = F.expr("text IS NULL AND number IS NULL")
+    row_count = cell_count(in_column(table.columns[0]))
+
     def describe(name: str, source: StructField) -> Column:
-        is_loaded, nothing = name in table.columns, F.lit(None).cast("long")
+        is_loaded = name in table.columns
         if is_loaded:
             action = "kept" if source.dataType == table.schema[name].dataType else "widened"
+            nulls = cell_count(in_column(name) & is_null)
+            distinct = F.count_if(in_column(name) & ~is_null)
         else:
             action = "dropped"
+            nulls = distinct = F.lit(None).cast("long")
         return F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(source.name).alias("source_column"),
             F.lit(name if is_loaded else None).cast("string").alias("column_name"),
             F.lit(action).alias("action"),
-            F.count("*").alias("row_count"),
-            (F.count_if(F.isnull(name)) if is_loaded else nothing).alias("null_count"),
-            (F.count_distinct(name) if is_loaded else nothing).alias("distinct_count"),
+            row_count.alias("row_count"),
+            nulls.alias("null_count"),
+            distinct.alias("distinct_count"),
         )
 
+    # With a `count_distinct` per column, Spark would hold each value in a row as wide as the table.
+    cells = loaded.selectExpr(stacked_cells(table.schema.fields))
+    values = cells.groupBy("index", "text", "number").count()
     columns = F.array(*(describe(*each) for each in by_declared_name(found).items()))
-    return loaded.agg(columns.alias("columns")).select(F.inline("columns"))
+    return values.agg(columns.alias("columns")).select(F.inline("columns"))

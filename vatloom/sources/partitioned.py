@@ -1,18 +1,41 @@
-"""Writing wide rows into a folder per value of a column, with little memory in any task."""
+"""Cutting work into tasks, and wide rows into folders, with little memory in any task."""
 
 import re
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vatloom.session import configured
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROW_GROUP_BYTES = "parquet.block.size"
 # Each open file buffers one compressed row group at most.
 _MAX_OPEN_FILES = 16
-# These are compressed bytes of a shuffle. Ledger rows take several times as much in a task.
+# Compressed bytes, of a shuffle or a file. Ledger rows take several times as much in a task.
 _MAX_TASK_BYTES = 16 << 20
+# A shuffle compresses row by row, and so takes a few times the room that Parquet does.
+_SHUFFLE_GROWTH = 4
+
+
+def in_small_tasks(*scans: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, more data in the files of `scans` makes more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and by default gives each more than it can sort or group
+    in memory. A session's own settings stay wherever they ask for smaller tasks.
+    """
+    spark = scans[0].sparkSession
+    needed = max(map(_file_bytes, scans)) * _SHUFFLE_GROWTH // _MAX_TASK_BYTES
+    partitions = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), needed)
+    sizes = {key: _capped(spark, key) for key in (_SPLIT_BYTES, _TASK_BYTES)}
+    return configured(spark, {**sizes, _SHUFFLE_PARTITIONS: str(partitions)})
+
+
+def writing_small_row_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Parquet files are written so that `in_small_tasks` can split them."""
+    return configured(spark, {_ROW_GROUP_BYTES: str(_MAX_TASK_BYTES)})
 
 
 def writing_by_folder(spark: SparkSession) -> AbstractContextManager[None]:
@@ -22,8 +45,18 @@ def writing_by_folder(spark: SparkSession) -> AbstractContextManager[None]:
     that meets more folders than it may keep open still sorts its remaining rows. Shuffles are
     merged into smaller tasks too, which bounds that sort and the joins that feed the write.
     """
-    task_bytes = min(_bytes(spark.conf.get(_TASK_BYTES)), _MAX_TASK_BYTES)
-    return configured(spark, {_OPEN_FILES: str(_MAX_OPEN_FILES), _TASK_BYTES: str(task_bytes)})
+    task_bytes = _capped(spark, _TASK_BYTES)
+    return configured(spark, {_OPEN_FILES: str(_MAX_OPEN_FILES), _TASK_BYTES: task_bytes})
+
+
+def _file_bytes(scan: DataFrame) -> int:
+    """The size of the files, which Spark knows from listing them."""
+    source = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(source.stats().sizeInBytes()))
+
+
+def _capped(spark: SparkSession, setting: str) -> str:
+    return str(min(_bytes(spark.conf.get(setting)), _MAX_TASK_BYTES))
 
 
 def _bytes(size: str) -> int:
