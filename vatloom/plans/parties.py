@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vatloom.operators.joins import lookup, repeat_for_each
+from vatloom.sources.scratch import materialize
 from vatloom.sources.tables import InputError, read_header, read_parties
 
 UNRESOLVED = "Error"
@@ -94,7 +95,8 @@ def beside_company(parties: DataFrame, header: DataFrame, by: Sequence[str] = ()
     Without `by` there is one company, and a header of any other length raises `InputError`.
     """
     if by:
-        return lookup(parties, company_records(parties, header, by), list(by))
+        # Unless it knows the records to be few, Spark sends all parties of a company to one task.
+        return lookup(parties, materialize(company_records(parties, header, by)), list(by))
     the_company(header)
     return repeat_for_each(parties, company_records(parties, header))
 

@@ -54,20 +54,25 @@ def line_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) ->
     return own.unionByName(memo_totals, allowMissingColumns=True)
 
 
-def combine_sides(lines: DataFrame, accounts: Accounts, by: Sequence[str] = ()) -> DataFrame:
+def combine_sides(
+    lines: DataFrame, accounts: Accounts, by: Sequence[str] = (), shuffle_first: bool = False
+) -> DataFrame:
     """The columns of each gross side in scope, with its transaction's `bases` and `vat_accounts`.
 
     Records made from these rows differ from all others, with or without the party's id among their
     columns, unless `may_repeat` is true. Calling this runs the job that counts the transactions.
+
+    To gather sides before the shuffle, a scanning task holds and sorts all that it reads. With
+    `shuffle_first` it passes them on as they come, which suits a session with small shuffle tasks.
     """
     transaction = [*by, "nr"]
     large, seen = materialize_with(_large_transactions(lines, accounts, by), count=F.count("*"))
     if not seen["count"]:
-        return _gathered(line_sides(lines, accounts, by), transaction)
+        return _gathered(line_sides(lines, accounts, by), transaction, shuffle_first)
 
     of_ordinary = lookup(lines, large, transaction, "left_anti")
     of_large = lookup(rows_near(lines, large, "nr"), large, transaction, "left_semi")
-    gathered = _gathered(line_sides(of_ordinary, accounts, by), transaction)
+    gathered = _gathered(line_sides(of_ordinary, accounts, by), transaction, shuffle_first)
     return gathered.unionByName(_joined(line_sides(of_large, accounts, by), transaction))
 
 
@@ -122,7 +127,9 @@ def _distinct_in_scope(side: str) -> Column:
     return F.expr(f"if(bool_or(coded), array_union({of_invoices}, {of_memos}), {of_invoices})")
 
 
-def _gathered(sides: DataFrame, transaction: list[str]) -> DataFrame:
+def _gathered(sides: DataFrame, transaction: list[str], shuffle_first: bool) -> DataFrame:
+    if shuffle_first:
+        sides = sides.repartition(*transaction)
     # Without an OrderID nothing tells two transactions apart, and two parties can look the same.
     may_repeat = "get(totals, 0).OrderID IS NULL OR size(array_distinct(totals.custsupid)) > 1"
     return (

@@ -123,10 +123,14 @@ def read_master_data(spark: SparkSession, folder: str) -> MasterData:
 
 
 def vat_table(
-    lines: DataFrame, master: MasterData, accounts: Accounts = DEFAULT_ACCOUNTS
+    lines: DataFrame,
+    master: MasterData,
+    accounts: Accounts = DEFAULT_ACCOUNTS,
+    shuffle_first: bool = False,
 ) -> DataFrame:
-    """The distinct 42-column rows for the ledger lines given."""
-    return merge_transactions(vat_table_by_transaction(lines, master, accounts), master.by)
+    """The distinct 42-column rows for the lines given. `combine_sides` explains `shuffle_first`."""
+    by_transaction = vat_table_by_transaction(lines, master, accounts, shuffle_first=shuffle_first)
+    return merge_transactions(by_transaction, master.by)
 
 
 def vat_table_by_transaction(
@@ -134,13 +138,14 @@ def vat_table_by_transaction(
     master: MasterData,
     accounts: Accounts = DEFAULT_ACCOUNTS,
     by: Sequence[str] = (),
+    shuffle_first: bool = False,
 ) -> DataFrame:
     """The table's rows with the `nr` they stem from, so that a transaction's can be replaced.
 
     Party details, two thirds of a row's width, are added after the last shuffle of the records.
     """
     ledger = (*master.by, *by)
-    combined = master.with_details(combine_sides(lines, accounts, ledger))
+    combined = master.with_details(combine_sides(lines, accounts, ledger, shuffle_first))
     rows = spell_out(combined, master.vat_codes, master.by)
     return rows.selectExpr(*ledger, *as_declared(BY_TRANSACTION_SCHEMA))
 
