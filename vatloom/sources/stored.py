@@ -4,6 +4,7 @@ Both kinds expect one writer at a time. Any number of readers may run beside it.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +47,16 @@ class PartitionedTable:
         (staged / _MARKER).touch()
         swap_in(self._spark, staged, HadoopPath(self._spark, self._folder(part)))
 
-    def write_part(self, part: int | str, rows: DataFrame) -> None:
-        """Write one part and then mark it complete."""
+    def write_part(self, part: int | str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Write one part and then mark it complete.
+
+        With `split_by`, which must be the same for all parts, each value of that column gets a
+        subfolder, and a filter on it reads no others.
+        """
         stored = [name for name in self._schema.names if name != self._column]
-        rows.select(*stored).write.mode("overwrite").parquet(self._folder(part))
+        writer = rows.select(*stored).write.option("partitionOverwriteMode", "static")
+        with writing_by_folder(rows.sparkSession) if split_by else nullcontext():
+            writer.parquet(self._folder(part), mode="overwrite", partitionBy=split_by)
         self._mark(part)
 
     def write_parts(self, parts: Iterable[int | str], rows: DataFrame) -> None:

@@ -21,24 +21,38 @@ _FAN_IN = 4
 class History:
     """Rows with `nr`, and as `version` the batch that wrote them. Batches count from 0, gapless.
 
-    With `replacing`, a batch's rows replace all earlier ones of their transactions.
+    With `replacing`, a batch's rows replace all earlier ones of their transactions. Finding those
+    takes another scan and a shuffle of all rows, unless the writer keeps `revised`: a history, from
+    batch 0 on, of the numbers in each batch that had rows before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, replacing: bool = False):
-        self._replacing = replacing
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        replacing: bool = False,
+        revised: "History | None" = None,
+    ):
+        self._replacing, self._revised = replacing, revised
         self._batches = VersionedTable(spark, f"{path}/batches", schema)
         self._merged = PartitionedTable(
             spark, f"{path}/merged", struct(*schema, version=LONG, batches=TEXT), "batches"
         )
 
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+    def has(self, batch: int) -> bool:
+        """Whether a batch is stored whole."""
+        return self._batches.has(batch)
+
+    def write(self, batch: int, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Store a batch, after any merge that is due, and return its stored rows."""
         runs = _runs(batch)
         if runs and len(due := runs[-1]) > 1 and not self._merged.has(_name(due)):
-            merged = self._current(self._read([run for run in _cover(batch) if run.start in due]))
+            merged = self._read_current([run for run in _cover(batch) if run.start in due])
             # The hash lets the rows of one huge transaction span several tasks.
-            self._merged.write_part(_name(due), merged.orderBy("nr", F.xxhash64(*merged.columns)))
-        self._batches.write_part(batch, rows)
+            in_order = merged.orderBy("nr", F.xxhash64(*merged.columns))
+            self._merged.write_part(_name(due), in_order, split_by)
+        self._batches.write_part(batch, rows, split_by)
         return self._batches.read([batch])
 
     def before(self, batch: int, touched: DataFrame) -> DataFrame:
@@ -49,7 +63,7 @@ class History:
     def read(self) -> DataFrame:
         """The rows after the last stored batch."""
         stored = max(self._batches.versions(), default=-1) + 1
-        return self._current(self._read(_cover(stored))).drop("version")
+        return self._read_current(_cover(stored)).drop("version")
 
     def _read(self, runs: list[range]) -> DataFrame:
         rows = self._batches.read([run.start for run in runs if len(run) == 1])
@@ -57,12 +71,19 @@ class History:
             return rows.unionByName(self._merged.read(merged).drop("batches"))
         return rows
 
+    def _read_current(self, runs: list[range]) -> DataFrame:
+        if runs and self._revised and self._revised.has(runs[-1][-1]):
+            return _without_replaced(self._read(runs), self._revised._read(runs))
+        return self._current(self._read(runs))
+
     def _current(self, rows: DataFrame) -> DataFrame:
-        if not self._replacing:
-            return rows
-        changes = rows.filter("version > 0").groupBy(F.col("nr").alias("changed"))
-        newest = changes.agg(F.max("version").alias("newest"))
-        return lookup(rows, newest, F.expr("nr = changed AND version < newest"), "left_anti")
+        return _without_replaced(rows, rows) if self._replacing else rows
+
+
+def _without_replaced(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+    changes = revisions.filter("version > 0").groupBy(F.col("nr").alias("changed"))
+    newest = changes.agg(F.max("version").alias("newest"))
+    return lookup(rows, newest, F.expr("nr = changed AND version < newest"), "left_anti")
 
 
 def _cover(count: int) -> list[range]:

@@ -17,7 +17,7 @@ from vatloom.plans.vat_table import (
 )
 from vatloom.sources.schemas import DATE, LINES, LONG, MONEY_TOTAL, TEXT, struct
 from vatloom.sources.scratch import materialize
-from vatloom.sources.stored import VersionedTable
+from vatloom.sources.stored import VersionedTable, empty_table
 from vatloom.streaming.base import StoredStream, for_each_batch
 from vatloom.streaming.history import History
 
@@ -109,7 +109,10 @@ class LiveVatTable(StoredStream):
         super().__init__(spark, path)
         self._master, self._accounts = master, accounts
         self._lines = History(spark, f"{path}/lines", LINES.schema)
-        self._records = History(spark, f"{path}/records", BY_TRANSACTION_SCHEMA, replacing=True)
+        self._revised = History(spark, f"{path}/revised", struct(nr=LONG))
+        self._records = History(
+            spark, f"{path}/records", BY_TRANSACTION_SCHEMA, replacing=True, revised=self._revised
+        )
 
     def read(self) -> DataFrame:
         return merge_transactions(self._records.read())
@@ -118,9 +121,17 @@ class LiveVatTable(StoredStream):
         return for_each_batch(stream.filter(is_invoice_or_memo()), self._rebuild_touched)
 
     def _rebuild_touched(self, lines: DataFrame, batch: int) -> None:
-        touched = self._lines.write(batch, lines.sortWithinPartitions("nr"))
+        # Memo totals take a scan of their own. It skips the other lines if the memos lie together.
+        touched = self._lines.write(batch, lines.sortWithinPartitions(is_invoice(), "nr"))
+        earlier = empty_table(self._spark, LINES.schema)
         if batch > 0:
-            touched = touched.unionByName(materialize(self._lines.before(batch, touched)))
+            earlier = materialize(self._lines.before(batch, touched))
+            touched = touched.unionByName(earlier)
         # Lines are only ever added, so a transaction that had records still has some.
         records = vat_table_by_transaction(touched.drop("version"), self._master, self._accounts)
-        self._records.write(batch, records)
+        if batch == 0 or self._revised.has(batch - 1):
+            self._revised.write(batch, earlier.select("nr").distinct())
+            self._records.write(batch, records, split_by="may_repeat")
+        else:
+            # A table that was begun without `revised` has no subfolders either, and stays that way.
+            self._records.write(batch, records)
